@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark.functions.numeric import ceil_div, floor_div
+from tidemark.functions.numeric import as_column, ceil_div, floor_div
 
 MICROS = 1_000_000
 SECONDS_PER_DAY = 86_400
@@ -43,6 +45,15 @@ def utc_text(ts: Column | str, pattern: str) -> Column:
     return F.when(F.isnotnull(ts), text)
 
 
-def latest(value: Column | str, *order: Column | str) -> Column:
-    """Aggregate: the non-null value that comes last in the given order."""
-    return F.max_by(value, F.when(F.isnotnull(value), F.struct(*order)))
+def recency(micros: Column | str, tie_break: Column | str) -> Column:
+    """One number that sorts like the pair of a time in microseconds and a long.
+
+    A struct would sort the same, but an aggregate that holds one has to sort its input, whereas
+    a decimal has a fixed width and can be kept in a hash table.
+    """
+    return as_column(micros).cast("decimal(18, 0)") * F.lit(Decimal(2**64)) + as_column(tie_break)
+
+
+def latest(value: Column | str, ts: str = "ts", tie_break: str = "event_id") -> Column:
+    """Aggregate: the newest non-null value; at equal times, the greater ``tie_break`` wins."""
+    return F.max_by(value, F.when(F.isnotnull(value), recency(F.unix_micros(ts), tie_break)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.bands import DRIFT_STATUS
 from tidemark.functions.clock import LOG_TIME, utc_text
 from tidemark.functions.numeric import finite
+from tidemark.sources.actions import together
 from tidemark.sources.stores import Log
 
 LOGGED_PLACES = 4
@@ -34,18 +35,25 @@ class DriftLog:
     """``drift_log``, CSV with a line per score, and ``outbox``, JSON with a message per alert."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
         self.lines = Log(spark, f"{folder}/drift_log", "csv")
         self.outbox = Log(spark, f"{folder}/outbox", "json")
 
     def append_new(self, entries: DataFrame, keys: Sequence[str]) -> None:
         """Record the :func:`log_entries` whose keys are not on record yet."""
-        self.lines.append_new(_lines(entries), keys)
-        self.outbox.append_new(_alerts(entries), keys)
+        together(
+            self.spark,
+            lambda: self.lines.append_new(_lines(entries), keys),
+            lambda: self.outbox.append_new(_alerts(entries), keys),
+        )
 
     def write(self, entries: DataFrame, step: int) -> None:
         """Record the :func:`log_entries` of one micro-batch."""
-        self.lines.write(_lines(entries), step)
-        self.outbox.write(_alerts(entries), step)
+        together(
+            self.spark,
+            lambda: self.lines.write(_lines(entries), step),
+            lambda: self.outbox.write(_alerts(entries), step),
+        )
 
 
 def _lines(entries: DataFrame) -> DataFrame:

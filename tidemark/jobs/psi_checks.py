@@ -14,6 +14,7 @@ from tidemark.jobs.drift_log import DriftLog, log_entries
 from tidemark.operators.binning import BINS, quantile_edges
 from tidemark.operators.drift import quantile_psi
 from tidemark.operators.profiles import Bins, Profile, baseline_histograms, histograms_to_bin_rows
+from tidemark.sources.actions import together
 from tidemark.sources.scratch import pin
 from tidemark.sources.stores import Log, Table
 from tidemark.sources.tables import FEATURES, MODEL
@@ -57,10 +58,13 @@ def check_batches(
     )
     spark = current.sparkSession
     entries = log_entries(scores.where("psi_score IS NOT NULL"), _COMPARISON, F.current_timestamp())
-    DriftLog(spark, folder).append_new(entries, _COMPARISON)
     failed = _failed_comparisons(profile, scores, batch_date)
-    Log(spark, f"{folder}/failed", "json").append_new(failed, _COMPARISON)
-    _update_gauges(Table(spark, f"{folder}/gauges"), scores)
+    together(
+        spark,
+        lambda: DriftLog(spark, folder).append_new(entries, _COMPARISON),
+        lambda: Log(spark, f"{folder}/failed", "json").append_new(failed, _COMPARISON),
+        lambda: _update_gauges(Table(spark, f"{folder}/gauges"), scores),
+    )
     return scores
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.clock import utc_midnight
 from tidemark.operators.messages import POSITION, decode_messages, encode_messages
 from tidemark.operators.prepare import feature_columns
+from tidemark.sources.actions import together
 from tidemark.sources.scratch import pin
 from tidemark.sources.stores import Log, Table
 from tidemark.sources.tables import FEATURES
@@ -55,7 +56,11 @@ def store_decoded(messages: DataFrame, folder: str) -> DataFrame:
     values = [*FEATURES, "target", "event_time"]
     raw = "if(accepted, NULL, payload) AS payload"
     decoded = pin(decode_messages(messages).selectExpr(*POSITION, "accepted", *values, raw))
-    accepted, rejected = decoded.where("accepted"), decoded.where("NOT accepted")
-    Table(spark, f"{folder}/decoded").write(accepted.select(*POSITION, *values))
-    Table(spark, f"{folder}/quarantine").write(rejected.select(*POSITION, "payload"))
+    accepted = decoded.where("accepted").select(*POSITION, *values)
+    rejected = decoded.where("NOT accepted").select(*POSITION, "payload")
+    together(
+        spark,
+        lambda: Table(spark, f"{folder}/decoded").write(accepted),
+        lambda: Table(spark, f"{folder}/quarantine").write(rejected),
+    )
     return decoded.drop("payload")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import registry
+from tidemark.sources.actions import together
 from tidemark.sources.files import no_rows
 from tidemark.sources.scratch import pin
 from tidemark.sources.stores import Log, Table
@@ -80,9 +81,13 @@ class ModelRegistry:
         relevant = calls.where(F.col("operation").isin(*operations))
         outcomes = pin(decide(before, self._calls.unseen(_once(relevant), ["call_id"], step)))
         call = ["call_id", "ts", "operation", "model_name", "version"]
-        self._calls.write(outcomes.select(*call), step)
-        self._refused.write(outcomes.where("refusal IS NOT NULL").select(*call, "refusal"), step)
-        self._events.write(_as_events(outcomes), step)
+        refused = outcomes.where("refusal IS NOT NULL").select(*call, "refusal")
+        together(
+            calls.sparkSession,
+            lambda: self._calls.write(outcomes.select(*call), step),
+            lambda: self._refused.write(refused, step),
+            lambda: self._events.write(_as_events(outcomes), step),
+        )
         self._versions.write(registry.after_outcomes(before, outcomes), step)
         return outcomes
 

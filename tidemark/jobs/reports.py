@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import perturb
 from tidemark.operators.csv_lines import typed_lines
-from tidemark.operators.joins import Lookup
+from tidemark.operators.shared_baselines import report_against_baselines
 from tidemark.operators.two_sample import Comparison, column_report, dataset_verdicts, with_verdict
 from tidemark.sources.csv_drops import DropFolder
 from tidemark.sources.files import export_csv
@@ -20,14 +20,13 @@ from tidemark.sources.tables import FEATURES, MODEL
 DRILL_COLUMNS = ("feature1", "feature2", "feature3", "target")
 
 
-def publish_report(comparison: Comparison, folder: str) -> DataFrame:
-    """Test the columns, and return the report with each group's ``dataset_drift``.
+def publish_report(tested: DataFrame, by: Sequence[str], folder: str) -> DataFrame:
+    """Save a column report, and return it with the ``dataset_drift`` of each group of ``by``.
 
     A group's report replaces its earlier one in the table ``reports``. Each drifted group gets
     a message in ``outbox`` that names the report, unless the same finding is there already.
     """
-    by = list(comparison.by)
-    report = pin(with_verdict(column_report(comparison), by))
+    report = pin(with_verdict(tested, by))
     spark = report.sparkSession
     reports = Table(spark, f"{folder}/reports")
     step = reports.next_step()
@@ -59,11 +58,7 @@ def report_on_files(drops: DropFolder, folder: str, features: Sequence[str] = FE
     pairs = manifest.where("baseline_id IS NOT NULL").select("file_id", "baseline_id")
     lines = typed_lines(drops.lines(drops.deliveries()), features)
     rows = pin(lines.select("file_id", "valid", *columns)).where("valid")
-    baseline = Lookup.of(pairs, ["baseline_id"]).onto(
-        rows.withColumnRenamed("file_id", "baseline_id"), "inner"
-    )
-    current = Lookup.of(pairs, ["file_id"]).onto(rows, "left_semi")
-    report = publish_report(Comparison(baseline, current, columns, by=["file_id"]), folder)
+    report = publish_report(report_against_baselines(rows, pairs, columns), ["file_id"], folder)
     skipped = _skipped_files(pairs.join(report, "file_id", "left_anti"), manifest, rows)
     Table(drops.spark, f"{folder}/skipped", "json").write(skipped)
     return report
@@ -92,4 +87,5 @@ def alarm_drill(baseline: DataFrame, folder: str, seed: int = perturb.SEED) -> D
     shifted = perturb.shift(original, "feature1", 100)
     drifted = perturb.replace_with_uniform(shifted, "feature2", 1000, 2000, "row_id", seed)
     saved = export_csv(drifted, f"{folder}/drifted_copy")
-    return publish_report(Comparison(original, saved, DRILL_COLUMNS, by=MODEL), folder)
+    tested = column_report(Comparison(original, saved, DRILL_COLUMNS, by=MODEL))
+    return publish_report(tested, MODEL, folder)

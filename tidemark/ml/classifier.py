@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.ml.split import SEED, split_counts
-from tidemark.sources.files import is_complete, read_folder, write_folder
+from tidemark.sources.stores import Table
 from tidemark.sources.tables import FEATURES
 
 MODEL_VERSION = "v1.0"
@@ -48,11 +48,15 @@ STANDARD_FOREST = Forest()
 
 @dataclass(frozen=True)
 class Classifier:
-    """A stored classifier: ``model`` holds the MLlib stages, and ``card`` what is known of it."""
+    """A stored classifier.
+
+    Each training at a path adds ``model-<n>``, the MLlib stages, and then step ``n`` of the table
+    ``cards``. Those who load the classifier meanwhile still get the one before.
+    """
 
-    spark: SparkSession
-    path: str
     model: PipelineModel
+    cards: Table
+    step: int
 
     @classmethod
     def train(
@@ -72,20 +76,21 @@ class Classifier:
             learner.setFeaturesCol("_inputs").setLabelCol("target"),
         ]
         fitted = Pipeline(stages=stages).fit(_training_set(usable, features))
-        fitted.write().overwrite().save(f"{path}/model")
-        stored = cls.load(usable.sparkSession, path)
-        write_folder(stored._measure(usable), f"{path}/card", "json")
+        cards = _cards(usable.sparkSession, path)
+        step = cards.next_step()
+        fitted.write().overwrite().save(f"{path}/model-{step}")
+        stored = cls(PipelineModel.load(f"{path}/model-{step}"), cards, step)
+        cards.write(stored._measure(usable), step)
         return stored
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
-        """Load what :meth:`train` stored."""
-        return cls(spark, path, PipelineModel.load(f"{path}/model"))
-
-    @staticmethod
-    def is_stored(spark: SparkSession, path: str) -> bool:
-        """Whether a training at that path ran to its end."""
-        return is_complete(spark, f"{path}/card")
+        """The classifier last trained at the path; ``FileNotFoundError`` if there is none."""
+        cards = _cards(spark, path)
+        step = cards.next_step() - 1
+        if step < 0:
+            raise FileNotFoundError(f"no classifier is stored in {path}")
+        return cls(PipelineModel.load(f"{path}/model-{step}"), cards, step)
 
     @property
     def features(self) -> list[str]:
@@ -94,7 +99,7 @@ class Classifier:
 
     def card(self) -> Row:
         """The features, the sample counts and the held-out accuracy, null without test rows."""
-        return read_folder(self.spark, f"{self.path}/card", _CARD, "json").first()
+        return self.cards.read_step(self.step, _CARD).first()
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` and its probability, ``confidence``, to rows with finite features."""
@@ -112,6 +117,10 @@ class Classifier:
         )
 
 
+def _cards(spark: SparkSession, path: str) -> Table:
+    return Table(spark, f"{path}/cards", "json")
+
+
 def _training_set(usable: DataFrame, features: Sequence[str]) -> DataFrame:
     """The 'train' rows, laid out by their ids alone.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import reduce
 
 import numpy as np
@@ -87,16 +87,14 @@ class Fleet:
 
     def _grow_in_shards(self, usable: DataFrame, counts: DataFrame) -> DataFrame:
         features = list(self.features)
-        n_trees, depth, bins, seed = (
-            self.forest.trees, self.forest.depth, self.forest.bins, self.forest.seed
-        )
+        n_trees, depth, bins, seed = astuple(self.forest)
 
         def grow(shard: pd.DataFrame) -> pd.DataFrame:
             shard = shard.sort_values("row_id")
             first = shard.iloc[0]
             numbers = range(first["shard"], n_trees, first["shards"])
             inputs, target = shard[features].to_numpy(float), shard["target"].to_numpy(np.int64)
-            trees = grow_trees(inputs, target, [(seed, n) for n in numbers], depth, bins)
+            trees = grow_trees(inputs, target, len(numbers), depth, bins, [seed, first["shard"]])
             return pd.DataFrame(trees).assign(model_name=first["model_name"], tree_no=numbers)
 
         shards = F.least(F.ceil(F.col("training_samples") / self.shard_rows), F.lit(n_trees))

@@ -15,65 +15,75 @@ from pyspark import cloudpickle
 
 TREE_FIELDS = "split_feature array<int>, threshold array<double>, leaf_share array<double>"
 
+# Trees are grown side by side until they have about this many sampled rows among them.
+_ROWS_AT_ONCE = 20_000
+
 
 def grow_trees(
-    inputs: np.ndarray, target: np.ndarray, seeds: list[tuple[int, int]], depth: int, bins: int
+    inputs: np.ndarray, target: np.ndarray, n_trees: int, depth: int, bins: int, seed: list[int]
 ) -> list[dict]:
-    """One tree per seed, each on a bootstrap sample and with splits at quantiles of the inputs."""
+    """Trees that each learn from a bootstrap sample, with splits at quantiles of the inputs."""
+    rng = np.random.default_rng(seed)
     cuts = np.quantile(inputs, np.arange(1, bins) / bins, axis=0, method="lower").T
-    binned = np.stack([np.searchsorted(own, column) for own, column in zip(cuts, inputs.T)], axis=1)
-    return [_grow(binned, target, cuts, np.random.default_rng(seed), depth) for seed in seeds]
+    binned = np.stack([np.searchsorted(own, column) for own, column in zip(cuts, inputs.T)])
+    at_once = math.ceil(_ROWS_AT_ONCE / len(target))
+    groups = [min(at_once, n_trees - done) for done in range(0, n_trees, at_once)]
+    return [tree for size in groups for tree in _grow(binned, target, cuts, size, depth, rng)]
 
 
 def _grow(
-    binned: np.ndarray, target: np.ndarray, cuts: np.ndarray, rng: np.random.Generator, depth: int
-) -> dict:
-    n_rows, n_features = binned.shape
-    n_tried, n_bins = math.ceil(math.sqrt(n_features)), cuts.shape[1] + 1
-    sample = rng.integers(n_rows, size=n_rows)
-    binned, target = binned[sample], target[sample]
-    rows, node = np.arange(n_rows), np.zeros(n_rows, dtype=np.int64)
-    share = np.array([target.mean()])
-    split_feature, threshold = [], []
-    for level in range(depth):
-        width = 2**level
-        tried = rng.random((width, n_features)).argsort(axis=1)[:, :n_tried]
-        cell = (node[:, None] * n_tried + np.arange(n_tried)) * n_bins
-        cell += binned[rows[:, None], tried[node]]
-        counts = np.bincount((2 * cell + target[:, None]).ravel(), minlength=tried.size * n_bins * 2)
-        running = counts.reshape(width, n_tried, n_bins, 2).cumsum(axis=2)
-        left, whole = running[:, :, :-1], running[:, :, -1:]
-        best = (_impurity(left) + _impurity(whole - left)).reshape(width, -1).argmin(axis=1)
-        choice, cut = np.divmod(best, n_bins - 1)
-        feature = tried[np.arange(width), choice]
-        split_feature.append(feature)
-        threshold.append(cuts[feature, cut])
-        node = 2 * node + (binned[rows, feature[node]] > cut[node])
-        sizes = np.bincount(node, minlength=2 * width)
-        ones = np.bincount(node, weights=target, minlength=2 * width)
+    binned: np.ndarray,
+    target: np.ndarray,
+    cuts: np.ndarray,
+    n_trees: int,
+    depth: int,
+    rng: np.random.Generator,
+) -> list[dict]:
+    """Grow trees level by level; the nodes of a level are numbered across all the trees."""
+    n_features, n_rows = binned.shape
+    row = rng.integers(n_rows, size=n_trees * n_rows)
+    node, target = np.arange(n_trees).repeat(n_rows), target[row]
+    share = target.reshape(n_trees, -1).mean(axis=1)
+    split_features, thresholds = [], []
+    for _ in range(depth):
+        width = len(share)
+        tried = rng.random((n_features, width)).argsort(axis=0)[: math.isqrt(n_features)]
+        costs = [
+            _split_costs(node, binned.take(own[node] * n_rows + row), target, width, cuts.shape[1])
+            for own in tried
+        ]
+        choice, cut = np.divmod(np.hstack(costs).argmin(axis=1), cuts.shape[1])
+        feature = tried[choice, np.arange(width)]
+        split_features.append(feature.reshape(n_trees, -1).astype(np.int32))
+        thresholds.append(cuts[feature, cut].reshape(n_trees, -1))
+        node = 2 * node + (binned.take(feature[node] * n_rows + row) > cut[node])
+        zeros, ones = np.bincount(2 * node + target, minlength=4 * width).reshape(-1, 2).T
         # A node that no row reaches answers as its parent does.
-        share = np.where(sizes > 0, ones / np.maximum(sizes, 1), share.repeat(2))
-    return {
-        "split_feature": np.concatenate(split_feature).astype(np.int32),
-        "threshold": np.concatenate(threshold),
-        "leaf_share": share,
-    }
+        share = np.where(zeros + ones > 0, ones / np.maximum(zeros + ones, 1), share.repeat(2))
+    parts = zip(np.hstack(split_features), np.hstack(thresholds), share.reshape(n_trees, -1))
+    return [dict(zip(("split_feature", "threshold", "leaf_share"), tree)) for tree in parts]
 
 
-def _impurity(class_counts: np.ndarray) -> np.ndarray:
-    """Gini impurity weighted by size, up to a constant factor."""
-    zeros, ones = class_counts[..., 0], class_counts[..., 1]
-    return zeros * ones / np.maximum(zeros + ones, 1)
+def _split_costs(
+    node: np.ndarray, bin_no: np.ndarray, target: np.ndarray, width: int, n_cuts: int
+) -> np.ndarray:
+    """For each node and cut, the Gini impurity of the two halves, weighted by their sizes."""
+    cell = (target * width + node) * (n_cuts + 1) + bin_no
+    counts = np.bincount(cell, minlength=2 * width * (n_cuts + 1)).reshape(2, width, -1)
+    running = counts.cumsum(axis=2)
+    halves = (running[:, :, :-1], running[:, :, -1:] - running[:, :, :-1])
+    return sum(zeros * ones / np.maximum(zeros + ones, 1) for zeros, ones in halves)
 
 
 def share_of_ones(trees: list[dict], inputs: np.ndarray) -> np.ndarray:
     """The forest's probability of class 1 for each row: the mean of its trees' leaf shares."""
-    rows, total = np.arange(len(inputs)), np.zeros(len(inputs))
+    values, row_starts = inputs.ravel(), np.arange(0, inputs.size, inputs.shape[1])
+    total = np.zeros(len(inputs))
     for tree in trees:
         inner_nodes = len(tree["threshold"])
         node = np.zeros(len(inputs), dtype=np.int64)
         for _ in range(inner_nodes.bit_length()):
-            goes_right = inputs[rows, tree["split_feature"][node]] > tree["threshold"][node]
+            goes_right = values[row_starts + tree["split_feature"][node]] > tree["threshold"][node]
             node = 2 * node + 1 + goes_right
         total += tree["leaf_share"][node - inner_nodes]
     return total / len(trees)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.sources.scratch import pin
 
 BROADCAST_SETTING = "spark.tidemark.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -51,15 +51,29 @@ class Lookup:
 
     table: DataFrame
     keys: tuple[str, ...]
-    fits_broadcast: bool
+    size_in_bytes: int
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
         """Compute and measure the table."""
-        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         table = pin(table)
         size = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
-        return cls(table, tuple(keys), (size or 0) <= limit)
+        return cls(table, tuple(keys), size or 0)
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table had no row when it was measured."""
+        return self.size_in_bytes == 0
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the table is small enough to send to every executor."""
+        limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return self.size_in_bytes <= int(limit)
+
+    def keyed_by(self, *keys: str) -> Lookup:
+        """The same table, to be joined on other columns."""
+        return replace(self, keys=keys)
 
     def select(self, *columns: Column | str) -> Lookup:
         """The same lookup with only its keys and the given columns."""

@@ -77,7 +77,8 @@ def running_totals(
     placed = pin(
         rows.repartitionByRange(*keys, *order).withColumn("_piece", F.spark_partition_id())
     )
-    in_piece = Window.partitionBy("_piece", *keys).orderBy(*order)
+    # Sorts compare their first column fastest, so a hash of the keys leads.
+    in_piece = Window.partitionBy("_hash", "_piece", *keys).orderBy(*order)
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_piece = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = {f"next_{lead}": F.lead(lead).over(in_piece)}
@@ -90,6 +91,7 @@ def running_totals(
         corrected[total] = F.coalesce(f"_total_{name}", total)
     # Every piece goes to a task of its own; hashing would pile some of them up.
     within = placed.repartitionById(shuffle_partitions(rows.sparkSession), "_piece")
+    within = within.withColumn("_hash", F.xxhash64("_piece", *keys))
     seams = _seams(placed, keys, lead, weights)
     return (
         join_on(within.withColumns(local), F.broadcast(seams), ["_piece", *keys], "left")

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.clock import MICROS, TICK_SECONDS
+from tidemark.functions.clock import MICROS, TICK_SECONDS, recency
 from tidemark.functions.labels import label, sorted_labels
 from tidemark.functions.numeric import is_finite, parse_decimal
 
@@ -25,6 +25,7 @@ SERIES = ("series_high", "series_low")
 LOOKBACK_SECONDS = 300
 BLOCK_SECONDS = 2 * 3600
 
+_KEY = (*SERIES, "range_seconds")
 _BEGINNING = -(10**11) * TICK_SECONDS
 
 
@@ -77,8 +78,7 @@ def as_of(series: DataFrame, ticks: Ticks) -> DataFrame:
     newest = (
         _with_ticks(series, ticks)
         .groupBy(*_KEY, "first_tick", "last_tick")
-        .agg(F.expr("max(struct(us, sample_id, value)) AS newest"))
-        .select(*_KEY, "first_tick", "last_tick", "newest.us", "newest.value")
+        .agg(F.max_by("value", recency("us", "sample_id")).alias("value"), F.max("us").alias("us"))
     )
     return _while_newest(_in_blocks(newest, ticks)).select(*_KEY, "tick", "us", "value")
 
@@ -185,9 +185,6 @@ def busy_percent() -> Column:
     return F.expr("100 - 100 * avg(irate)")
 
 
-_KEY = (*SERIES, "range_seconds")
-
-
 def _growth(earlier: Column, later: Column) -> Column:
     return F.when(later < earlier, later).otherwise(later - earlier)
 

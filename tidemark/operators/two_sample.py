@@ -94,7 +94,7 @@ class Comparison:
 def kolmogorov_smirnov(comparison: Comparison) -> DataFrame:
     """The largest gap between the distribution functions, with its asymptotic p-value."""
     return (
-        _summarise(_ordered_counts(comparison), comparison, "largest_gap")
+        _ordered_summary(comparison.cells(), comparison.keys, "largest_gap")
         .withColumn("p_value", _ks_p_value())
         .withColumnRenamed("largest_gap", "statistic")
         .withColumn("drifted", F.col("p_value") < SIGNIFICANCE)
@@ -104,7 +104,7 @@ def kolmogorov_smirnov(comparison: Comparison) -> DataFrame:
 def wasserstein(comparison: Comparison) -> DataFrame:
     """The area between the distribution functions; ``score`` is in baseline deviations."""
     return (
-        _summarise(_ordered_counts(comparison), comparison, "area", "spread")
+        _ordered_summary(comparison.cells(), comparison.keys, "area", "spread")
         .withColumn("score", _wasserstein_score())
         .withColumnRenamed("area", "distance")
         .withColumn("drifted", F.col("score") >= DISTANCE_LIMIT)
@@ -141,7 +141,7 @@ def proportion_z_test(comparison: Comparison) -> DataFrame:
     z = "(share_ref - share_cur) / sqrt(pooled * (1 - pooled) * (1 / n_ref + 1 / n_cur))"
     counts = _category_counts(comparison, _perhaps_at_most(2))
     return (
-        _summarise(counts, comparison, "n_categories", "greatest_value")
+        _summarise(counts, comparison.keys, "n_categories", "greatest_value")
         .where("n_categories <= 2")
         .selectExpr(
             "*",
@@ -156,17 +156,22 @@ def proportion_z_test(comparison: Comparison) -> DataFrame:
     )
 
 
-def column_report(comparison: Comparison, small_baseline: int = SMALL_BASELINE) -> DataFrame:
+def column_report(comparison: Comparison) -> DataFrame:
     """Test each column by the method that suits it: ``method, score, threshold, drifted``.
 
     Small baselines get a significance test. With large ones any trifle is significant, so
     they get a distance instead.
     """
+    return report_on_counts(comparison.cells(), comparison.keys)
+
+
+def report_on_counts(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`column_report` from rows like :meth:`Comparison.cells`, which may be added up."""
     continuous = f"n_categories > {FEW_VALUES} AND NOT is_text"
-    is_test = F.col("n_ref") <= small_baseline
+    is_test = F.col("n_ref") <= SMALL_BASELINE
     method = F.expr(
         f"""CASE
-            WHEN n_ref > {small_baseline} THEN if({continuous}, 'wasserstein', 'jensen_shannon')
+            WHEN n_ref > {SMALL_BASELINE} THEN if({continuous}, 'wasserstein', 'jensen_shannon')
             WHEN {continuous} THEN 'ks'
             ELSE if(n_categories <= 2, 'z_test', 'chi_square')
         END"""
@@ -182,7 +187,7 @@ def column_report(comparison: Comparison, small_baseline: int = SMALL_BASELINE)
     drifted = F.when(is_test, F.expr("score < threshold")).otherwise(F.expr("score >= threshold"))
     figures = [name for name in _FIGURES if name not in ("n_ref", "n_cur", "greatest_value")]
     return (
-        _summarise(_ordered_counts(comparison), comparison, *figures)
+        _ordered_summary(cells, keys, *figures)
         .withColumn("method", method)
         .withColumn("score", score)
         .withColumn("threshold", F.when(is_test, SIGNIFICANCE).otherwise(DISTANCE_LIMIT))
@@ -217,15 +222,17 @@ def _value_counts(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _ordered_counts(comparison: Comparison) -> DataFrame:
-    """Value counts with both distribution functions, from a sort that no group can skew."""
-    counts = _value_counts(comparison.cells(), comparison.keys)
-    weighted = counts.withColumn("ref_sum", F.expr("ref * number"))
-    return (
-        running_totals(weighted, comparison.keys, ["number", "text"], ["ref", "cur", "ref_sum"])
+def _ordered_summary(cells: DataFrame, keys: Sequence[str], *figures: str) -> DataFrame:
+    """Figures that need both distribution functions, from a sort that no group can skew."""
+    counts = _value_counts(cells, keys).withColumn("ref_sum", F.expr("ref * number"))
+    weights = ["ref", "cur", "ref_sum"] if "spread" in figures else ["ref", "cur"]
+    counts = counts.select(*keys, "number", "text", *weights)
+    steps = (
+        running_totals(counts, keys, ["number", "text"], weights)
         .where("total_ref > 0 AND total_cur > 0")
         .withColumn("gap", F.expr("abs(running_ref / total_ref - running_cur / total_cur)"))
     )
+    return _summarise(steps, keys, *figures)
 
 
 def _perhaps_at_most(n_values: int) -> str:
@@ -257,16 +264,16 @@ def _category_counts(comparison: Comparison, worth_counting: str) -> DataFrame:
 def _categorical_summary(comparison: Comparison, figure: str) -> DataFrame:
     counts = _category_counts(comparison, f"is_text OR {_perhaps_at_most(FEW_VALUES)}")
     return (
-        _summarise(counts, comparison, "is_text", "n_categories", figure)
+        _summarise(counts, comparison.keys, "is_text", "n_categories", figure)
         .where(f"is_text OR n_categories <= {FEW_VALUES}")
         .drop("is_text")
     )
 
 
-def _summarise(counts: DataFrame, comparison: Comparison, *figures: str) -> DataFrame:
+def _summarise(counts: DataFrame, keys: Sequence[str], *figures: str) -> DataFrame:
     shares = counts.selectExpr("*", "ref / total_ref AS p", "cur / total_cur AS q")
     aggregates = [F.expr(_FIGURES[name]).alias(name) for name in ("n_ref", "n_cur", *figures)]
-    return shares.groupBy(*comparison.keys).agg(*aggregates)
+    return shares.groupBy(*keys).agg(*aggregates)
 
 
 def _ks_p_value() -> Column:

@@ -21,7 +21,8 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_drift(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """One verdict per model, null where nothing could be tested; saves the report and alerts."""
     comparison = _all_columns(spark, data_dir)
-    report = reports.publish_report(comparison, output_folder(spark, out, "dataset-drift"))
+    folder = output_folder(spark, out, "dataset-drift")
+    report = reports.publish_report(two_sample.column_report(comparison), MODEL, folder)
     models = comparison.baseline.select(*MODEL).union(comparison.current.select(*MODEL)).distinct()
     verdicts = two_sample.dataset_verdicts(report, MODEL)
     return models.join(verdicts, list(MODEL), "left").fillna(0, ["n_columns", "n_drifted"])

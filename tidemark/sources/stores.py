@@ -98,6 +98,9 @@ class Table(_Steps):
 
     def read(self, schema: Schema | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those before a step. A schema allows an empty table."""
+        # A stream asks for the step just before its own, which is found without listing them all.
+        if before is not None and self.has(before - 1):
+            return self.read_step(before - 1, schema)
         return self._load(list(islice(self._newest_first(before), 1)), schema)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], step: int | None = None) -> None:

@@ -40,7 +40,7 @@ class ScoringConsumer(Consumer):
             ~all_finite(features), "a feature is not a number"
         )
         decoded = pin(
-            decode_messages(spread(batch, "msg_offset"), features)
+            decode_messages(spread(batch, *POSITION), features)
             .withColumn("problem", problem)
             .selectExpr(*POSITION, *features, "problem", "nvl2(problem, payload, NULL) AS payload")
         )

@@ -17,9 +17,10 @@ from tidemark.jobs.drift_log import DriftLog, log_entries
 from tidemark.operators import count_windows
 from tidemark.operators.count_windows import MESSAGE_WINDOW, CountWindow
 from tidemark.operators.joins import spread
-from tidemark.operators.messages import ARRIVAL_ORDER, decode_messages, prediction_inputs
+from tidemark.operators.messages import ARRIVAL_ORDER, POSITION, decode_messages, prediction_inputs
 from tidemark.operators.ordering import number_rows
 from tidemark.operators.profiles import Profile
+from tidemark.sources.actions import together
 from tidemark.sources.scratch import pin
 from tidemark.sources.tables import FEATURES
 from tidemark.streaming.consumer import Consumer
@@ -35,8 +36,8 @@ class Feed:
 
 
 def _decode_feature_messages(batch: DataFrame, features: Sequence[str]) -> DataFrame:
-    decoded = decode_messages(spread(batch, "msg_offset"), features)
-    return decoded.withColumn("payload", F.expr("if(accepted, NULL, payload)")).drop("event_time")
+    decoded = decode_messages(spread(batch, *POSITION), features).drop("msg_key", "event_time")
+    return decoded.withColumn("payload", F.expr("if(accepted, NULL, payload)"))
 
 
 def _decode_predictions(batch: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -78,9 +79,13 @@ class CountingConsumer(Consumer):
         decoded = pin(self.feed.decode(batch, self.features))
         before = self.counts(before=step)
         reached = before.withColumnRenamed("message_count", "group_size")
-        numbered = number_rows(decoded.where("accepted"), self.by, self.feed.order, reached)
+        accepted = decoded.where("accepted").drop("accepted", "payload")
         rejected = decoded.where("NOT accepted").drop("accepted", *self.features, "target")
-        self.log("quarantine").write(rejected, step)
+        numbered, _ = together(
+            self.spark,
+            lambda: number_rows(accepted, self.by, self.feed.order, reached),
+            lambda: self.log("quarantine").write(rejected, step),
+        )
         self.table("counts").write(self._counted(before, numbered, rejected), step)
         self.handle(numbered, step)
 
@@ -90,15 +95,15 @@ class CountingConsumer(Consumer):
 
     def _counted(self, before: DataFrame, numbered: DataFrame, rejected: DataFrame) -> DataFrame:
         checked_at = F.when(self.window.is_check("row_no"), F.col("ts"))
+        last_check = "max_by(last_drift_check, nvl2(last_drift_check, message_count, NULL))"
         return (
-            before.union(numbered.select(*self.by, F.lit(1), F.lit(0), checked_at))
+            before.union(numbered.select(*self.by, "row_no", F.lit(0), checked_at))
             .union(rejected.selectExpr(*self.by, "0", "1", "NULL"))
             .groupBy(*self.by)
             .agg(
-                F.expr("sum(message_count) AS message_count"),
+                F.expr("max(message_count) AS message_count"),
                 F.expr("sum(rejected_count) AS rejected_count"),
-                # A batch's checks come after the stored ones, and in time order among themselves.
-                F.expr("max(last_drift_check) AS last_drift_check"),
+                F.expr(f"{last_check} AS last_drift_check"),
             )
         )
 
@@ -134,14 +139,21 @@ class DriftConsumer(CountingConsumer):
         open_panes = self.table("panes").read(new_panes.schema, before=step)
         panes = pin(new_panes.unionByName(open_panes))
         scores = count_windows.score_panes(panes, self.profile, self.window)
-        checks = count_windows.window_checks(scores, self.by)
-        self.log("checks").write(checks, step)
-        checks = self.log("checks").read_step(step, checks.schema)
-
+        checks = pin(count_windows.window_checks(scores, self.by))
         counts = self.counts(before=step + 1).select(*self.by, "message_count")
-        self.table("panes").write(count_windows.open_panes(panes, counts, self.window), step)
         entries = log_entries(checks, [*self.by, "message_count"], "ts")
-        DriftLog(self.spark, self.folder).write(entries, step)
+        together(
+            self.spark,
+            lambda: self.log("checks").write(checks, step),
+            lambda: DriftLog(self.spark, self.folder).write(entries, step),
+            lambda: self._keep_open_panes(panes, counts, step),
+            lambda: self._update_metrics(checks, counts, step),
+        )
+
+    def _keep_open_panes(self, panes: DataFrame, counts: DataFrame, step: int) -> None:
+        self.table("panes").write(count_windows.open_panes(panes, counts, self.window), step)
+
+    def _update_metrics(self, checks: DataFrame, counts: DataFrame, step: int) -> None:
         earlier = self.table("metrics").read(before=step) if step > 0 else None
         tallies = count_windows.check_tallies(checks, self.by, earlier)
         numbers = [name for name in tallies.columns if name.startswith("n_")]
@@ -169,7 +181,7 @@ class StatusConsumer(CountingConsumer):
     def handle(self, numbered: DataFrame, step: int) -> None:
         self.publish_status(running=True)
 
-    def run(self, stream: DataFrame, seconds: float | None = None) -> None:
+    def run(self, stream: DataFrame, seconds: float = 0) -> None:
         try:
             super().run(stream, seconds)
         finally:
