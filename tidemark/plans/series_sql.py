@@ -131,7 +131,8 @@ def p95(buckets: str, by: str) -> str:
                 FROM (
                     SELECT {by}, {labels_text("label_map", "e.key <> 'le'")} AS labels, t,
                         try_cast(ltrim(label_map['le'], '+') AS DOUBLE) AS bound, sum(value) AS n,
-                        any_value(label_map) AS label_map
+                        map_from_entries(list_filter(
+                            map_entries(any_value(label_map)), lambda e: e.key <> 'le')) AS label_map
                     FROM {buckets} WHERE regexp_full_match(label_map['le'], '[+]Inf|{DECIMAL}')
                     GROUP BY ALL)
                 GROUP BY ALL)))"""
