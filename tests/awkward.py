@@ -15,6 +15,7 @@ from tidemark.sources.tables import FEATURES
 
 MODELS = ["busy", "busy", "busy", "Busy", "a,b=c \"é\"/_v", ""]
 DAY = 86_400
+GAUGE_LEVELS = [0.0, 0.1, 0.25, 1.0]
 
 RULES = [
     ("High", "value", "model_accuracy", None, {}, None, ">", 0.1, 40),
@@ -226,7 +227,8 @@ def _samples(rng):
         *[(rule[2], {}) for rule in RULES[1:4]],
         *[(metric, {}) for rule in RULES[8:10] for metric in rule[2:4]],
         *[("wait_seconds_bucket", {"le": le}) for le in ("0.5", "1", "1.0", "+Inf", "inf", "")],
-        *[("node_cpu_seconds_total", {"mode": m, "cpu": c}) for m in ("idle", "Idle") for c in "01"],
+        *[("node_cpu_seconds_total", {"mode": mode, "cpu": cpu})
+          for mode in ("idle", "Idle") for cpu in "01"],
         *[(f"node_filesystem_{part}_bytes", {"mountpoint": "/"}) for part in ("avail", "size")],
         ("kafka_consumer_messages_total", {"topic": "t"}),
         ("prefect_flow_runs_total", {"status": "failed"}),
@@ -239,7 +241,7 @@ def _samples(rng):
                 now += 300 * (rng.random() < 0.015)
                 if rng.random() < 0.3:
                     grown = rng.choice([value + 1.5, value + 7, value + 7, 0.0])
-                    value = grown if metric.endswith("_total") else rng.choice([0.0, 0.1, 0.25, 1.0])
+                    value = grown if metric.endswith("_total") else rng.choice(GAUGE_LEVELS)
                 labels = list({"instance": instance, **own}.items())
                 rows.append((metric, rng.sample(labels, len(labels)), at(now), _spoilt(rng, value)))
     rows = [row for row in rng.sample(rows, len(rows)) if row[2] < at(705)]

@@ -17,7 +17,9 @@ KEYS = ["hot"] * 6 + ["a", "b", "", None]
 
 def keyed_rows(n=900):
     rng = random.Random(1)
-    return [(rng.choice(KEYS), place, rng.randrange(-3, 9)) for place in rng.sample(range(5 * n), n)]
+    return [
+        (rng.choice(KEYS), place, rng.randrange(-3, 9)) for place in rng.sample(range(5 * n), n)
+    ]
 
 
 def groups_of(rows):
@@ -65,7 +67,8 @@ def test_runs_are_joined_across_blocks(spark, block):
         if rng.random() < density
     ]
     expected = []
-    for _, members in groupby(enumerate(rows), lambda pair: (pair[1][0], pair[1][1] - 15 * pair[0])):
+    islands = [((row[0], row[1] - 15 * number), row) for number, row in enumerate(rows)]
+    for _, members in groupby(islands, lambda pair: pair[0]):
         run = [row for _, row in members]
         expected.append((run[0][0], run[0][1], run[-1][1], max(row[2] for row in run)))
     table = frame(spark, "key string, tick bigint, peak double", rows)

@@ -42,9 +42,13 @@ def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, configure, out
 
 def test_cleaning_reports_its_cost_and_is_idempotent(spark, tmp_path, out):
     rows = [(1, "m", 1.0, 1.0, 1.0, 1.0, 1.0, "", 0), (2, "m", NAN, None, 1.0, 1.0, 1.0, "x", None)]
-    kept = rows_of(datasets.drop_incomplete(spark, write_tables(tmp_path / "a", baseline_rows=rows), out))
+    kept = rows_of(
+        datasets.drop_incomplete(spark, write_tables(tmp_path / "a", baseline_rows=rows), out)
+    )
     assert kept == rows[:1]
-    assert_rows(datasets.drop_incomplete(spark, write_tables(tmp_path / "b", baseline_rows=kept), out), kept)
+    assert_rows(
+        datasets.drop_incomplete(spark, write_tables(tmp_path / "b", baseline_rows=kept), out), kept
+    )
     report = Log(spark, f"{out}/cleaning", "json").read()
     assert_rows(report, [(2, 3, 1), (1, 0, 0)], "rows_read", "missing_cells", "rows_dropped")
 

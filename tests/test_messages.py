@@ -40,10 +40,13 @@ PAYLOADS = {
     '{"timestamp": "2025-03-03T24:00:00"}': (True, 0.0, 0, None),
     '{"timestamp": "2025-03-03 00:00:01"}': (True, 0.0, 0, None),
     '{"timestamp": "2025-03-03T00:00:01Z"}': (True, 0.0, 0, None),
-    **dict.fromkeys([None, "", "null", "1", '"{}"', "[]", "[1]", "[{}]", '{"feature1": 1'], REJECTED),
-    **dict.fromkeys(["{} x", "{}{}", "{},{}", '{},{"_seal":0}]', "{'a': 1}", '{"a": 1,}'], REJECTED),
-    **dict.fromkeys(['{"a": [1,,2]}', '{"feature1": 01}', '{"feature1": nan}', '{"a": {}'], REJECTED),
 }
+NOT_ONE_OBJECT = [
+    None, "", "null", "1", '"{}"', "[]", "[1]", "[{}]", '{"feature1": 1', '{"a": {}',
+    "{} x", "{}{}", "{},{}", '{},{"_seal":0}]', "{'a': 1}", '{"a": 1,}', '{"a": [1,,2]}',
+    '{"feature1": 01}', '{"feature1": nan}',
+]
+PAYLOADS |= dict.fromkeys(NOT_ONE_OBJECT, REJECTED)
 
 
 def test_decoding(spark):
@@ -60,7 +63,8 @@ def test_damaged_payloads_are_judged_as_a_strict_parser_judges_them(spark):
     texts = {whole[:end] for end in range(len(whole))}
     for _ in range(4000):
         place = rng.randrange(len(whole))
-        texts.add(whole[:place] + rng.choice(['', *'{}[]",:0.e- \\']) + whole[place + rng.randrange(3) :])
+        added = rng.choice(["", *'{}[]",:0.e- \\'])
+        texts.add(whole[:place] + added + whole[place + rng.randrange(3) :])
 
     def strictly(text):
         try:
@@ -81,7 +85,9 @@ def test_decoded_and_quarantined_messages_make_up_the_log(spark, awkward_tables,
         result.where("NOT accepted"), position
     )
     assert_rows(Table(spark, f"{out}/quarantine").read(), rows_of(rejected, *position, "payload"))
-    assert_rows(Table(spark, f"{out}/decoded").read(), rows_of(result.where("accepted").drop("accepted")))
+    assert_rows(
+        Table(spark, f"{out}/decoded").read(), rows_of(result.where("accepted").drop("accepted"))
+    )
 
 
 def test_published_messages_carry_each_row_exactly(spark, awkward_tables, out):
@@ -94,10 +100,13 @@ def test_published_messages_carry_each_row_exactly(spark, awkward_tables, out):
         }
         sent_time = f"{clock.astimezone(dt.UTC):%Y-%m-%dT%H:%M:%S.%f}"
         body |= {"segment": row["segment"], "timestamp": sent_time}
-        expected.append((row["model_name"], str(row["row_id"]), json.dumps(body, sort_keys=True), sent_time))
+        expected.append(
+            (row["model_name"], str(row["row_id"]), json.dumps(body, sort_keys=True), sent_time)
+        )
+    published = messages.publish_feature_batch(spark, awkward_tables, out)
     sent = [
         (topic, key, json.dumps(json.loads(payload), sort_keys=True), sent_time)
-        for topic, key, payload, sent_time in messages.publish_feature_batch(spark, awkward_tables, out).collect()
+        for topic, key, payload, sent_time in published.collect()
     ]
     assert sorted(sent) == sorted(expected)
     report = Log(spark, f"{out}/publish_reports", "json").read()
@@ -117,12 +126,18 @@ def test_published_messages_carry_each_row_exactly(spark, awkward_tables, out):
 def test_panes_add_up_to_the_last_messages(spark, window, n_messages, checked_at):
     values = np.random.default_rng(9).uniform(-1, 11, n_messages)
     profile = Profile.of(spark.range(11).selectExpr("'t' AS topic", "id AS x"), ["x"], ["topic"])
-    log = frame(spark, "topic string, ts timestamp, x double", [("t", at(n), x) for n, x in enumerate(values, 1)])
+    log = frame(
+        spark,
+        "topic string, ts timestamp, x double",
+        [("t", at(n), x) for n, x in enumerate(values, 1)],
+    )
     p = np.histogram(range(11), 10)[0] / 11
     expected = []
     for count in checked_at:
         seen = values[:count][-window.size :]
         q = np.histogram(seen, np.arange(11))[0] / len(seen)
-        expected.append((count, len(seen), at(count), ((p - q) * np.log((p + 1e-6) / (q + 1e-6))).sum()))
+        expected.append(
+            (count, len(seen), at(count), ((p - q) * np.log((p + 1e-6) / (q + 1e-6))).sum())
+        )
     scores = count_windows.window_scores(log, ["ts"], profile, window)
     assert_rows(scores, expected, "message_count", "window_size", "ts", "psi_score")

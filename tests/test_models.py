@@ -29,7 +29,10 @@ def example(rng, row_id, model, shift=0.0):
     target = int((values[0] + values[1] > 0) != (model == "contrary"))
     if rng.random() < 0.03:
         values[rng.randrange(5)] = rng.choice([None, NAN, INF])
-    labels = {"segment": rng.choice(["x"] * 40 + [None]), "target": rng.choice([target] * 60 + [None, 2])}
+    labels = {
+        "segment": rng.choice(["x"] * 40 + [None]),
+        "target": rng.choice([target] * 60 + [None, 2]),
+    }
     return {"row_id": row_id, "model_name": model, **dict(zip(FEATURES, values)), **labels}
 
 
@@ -44,18 +47,25 @@ def tables(spark, tmp_path_factory):
         example(rng, row_id, name, shifts[name]) | {"batch_date": at(0).date()}
         for row_id, name in enumerate(list(shifts) * 420)
     ]
-    scores = [("steady", 0, 0.9), ("steady", 1, 0.15), ("moved", 0, 0.2), ("moved", 1, NAN), ("unusable", 0, 9.0)]
+    scores = [
+        ("steady", 0, 0.9),
+        ("steady", 1, 0.15),
+        ("moved", 0, 0.2),
+        ("moved", 1, NAN),
+        ("unusable", 0, 9.0),
+    ]
+    log = [
+        (row["model_name"], 0, offset, at(offset), None, json.dumps(row, default=str))
+        for offset, row in enumerate(current)
+    ]
     return write_tables(
         tmp_path_factory.mktemp("learnable"),
         baseline_rows=baseline,
         current_rows=current + current[:200],
-        feature_messages=[
-            *[(row["model_name"], 0, row["row_id"], at(row["row_id"]), None, json.dumps(row, default=str)) for row in current],
-            ("steady", 1, 0, at(0), None, "[]"),
-        ],
+        feature_messages=[*log, ("steady", 1, 0, at(0), None, "[]")],
         metric_events=[
-            {"event_id": n, "ts": at(seconds), "kind": "drift", "model_name": name, "psi_score": score}
-            for n, (name, seconds, score) in enumerate(scores)
+            {"event_id": n, "ts": at(time), "kind": "drift", "model_name": name, "psi_score": psi}
+            for n, (name, time, psi) in enumerate(scores)
         ],
         model_versions=[("moved", "1.2.9", "sklearn", 0.5, at(0), [], {}, "old", None, "pending")],
     )
@@ -76,9 +86,11 @@ def test_the_split_takes_a_fifth_of_the_usable_rows_by_id_alone(spark, tables):
     split = models.train_test_split(spark, tables)
     usable = f"SELECT row_id FROM baseline_rows WHERE {FINITE} AND segment NOT NULL AND target < 2"
     assert_rows(split, zip(sql_result(tables, usable)["row_id"].to_pylist()), "row_id")
-    for row in split.rollup("model_name").agg(F.count("*"), F.expr("count_if(split = 'test')")).collect():
-        assert abs(row[2] - 0.2 * row[1]) <= 2 * row[1] ** 0.5 + 1
-    altered = read_table(spark, tables, "baseline_rows").repartition(3).withColumn("target", 1 - F.col("target"))
+    counts = split.rollup("model_name").agg(F.count("*"), F.expr("count_if(split = 'test')"))
+    for _, n_usable, n_test in counts.collect():
+        assert abs(n_test - 0.2 * n_usable) <= 2 * n_usable**0.5 + 1
+    baseline = read_table(spark, tables, "baseline_rows")
+    altered = baseline.repartition(3).withColumn("target", 1 - F.col("target"))
     assert_rows(usable_rows(altered), rows_of(split, "row_id", "split"), "row_id", "split")
 
 
@@ -93,7 +105,9 @@ def test_the_classifier_is_stored_with_its_held_out_accuracy(spark, trained):
 
 def test_neither_test_rows_nor_partitioning_shape_the_forest(spark, tables, trained, out):
     usable = usable_rows(read_table(spark, tables, "baseline_rows"))
-    misleading = usable.repartition(3).withColumn("target", F.expr("if(split = 'test', 1 - target, target)"))
+    misleading = usable.repartition(3).withColumn(
+        "target", F.expr("if(split = 'test', 1 - target, target)")
+    )
     answers = Classifier.train(misleading, out).predict(usable)
     assert_rows(answers, rows_of(trained[1], "row_id", "prediction"), "row_id", "prediction")
 
@@ -131,10 +145,12 @@ def test_live_scoring_equals_batch_scoring_and_publishes_once(spark, tables, tra
     streams.stream_score(spark, tables, folder, deliveries=3)
     live = streams.stream_score(spark, tables, folder)
     decoded = messages.decode_messages(spark, tables)
-    in_batch = Classifier.load(spark, model_folder(folder, "classifier")).predict(decoded.dropna(subset=FEATURES))
+    classifier = Classifier.load(spark, model_folder(folder, "classifier"))
+    in_batch = classifier.predict(decoded.dropna(subset=FEATURES))
     columns = (*POSITION, "prediction", "confidence")
     assert_rows(live, rows_of(in_batch, *columns), *columns)
-    assert Log(spark, f"{folder}/stream/quarantine").read().count() == decoded.count() - live.count()
+    set_aside = Log(spark, f"{folder}/stream/quarantine").read()
+    assert set_aside.count() == decoded.count() - live.count()
 
 
 def test_the_weekly_report_adds_up(spark, tables, trained, out):
@@ -159,7 +175,9 @@ def test_the_weekly_report_adds_up(spark, tables, trained, out):
 def test_only_models_strictly_above_the_threshold_are_retrained(spark, tables, out):
     result = models.retrain_on_drift(spark, tables, out)
     expected = [("steady", 0.15), ("unusable", 9.0), ("contrary", 0.0), ("new/é", 0.0)]
-    assert_rows(result.where("NOT retrained AND accuracy IS NULL"), expected, "model_name", "latest_psi")
+    assert_rows(
+        result.where("NOT retrained AND accuracy IS NULL"), expected, "model_name", "latest_psi"
+    )
     (decision,) = Log(spark, f"{out}/decisions", "json").read().where("retrained").collect()
     card = Classifier.load(spark, decision.model_path).card()
     assert (decision.model_name, decision.reason) == ("moved", "score above 0.15")
@@ -183,7 +201,10 @@ def test_a_release_that_broke_off_is_finished_and_not_repeated(spark, tables, ou
     assert_rows(good, expected, "model_name", "previous_version", "version")
     registry = ModelRegistry(spark, out)
     assert (released.count(), registry.versions().count()) == (2, 3)
-    assert_rows(registry.events().groupBy("event_type").count(), [("model_registered", 2), ("model_deployed", 2)])
+    assert_rows(
+        registry.events().groupBy("event_type").count(),
+        [("model_registered", 2), ("model_deployed", 2)],
+    )
     card = Classifier.load(spark, registry.model_path("moved")).card()
     assert card.usable_rows == released.agg(F.sum("usable_rows")).first()[0]
 
@@ -198,7 +219,9 @@ def test_trees_learn_an_interaction_and_cope_with_one_row():
     assert set(share_of_ones(lone, inputs)) == {1.0}
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_rows": 300}, {"shard_rows": 300, "largest_shard": 70}])
+@pytest.mark.parametrize(
+    "sizes", [{}, {"shard_rows": 300}, {"shard_rows": 300, "largest_shard": 70}]
+)
 def test_each_model_learns_its_own_rule_however_it_is_sharded(spark, tables, out, sizes):
     fleet = Fleet(spark, out, forest=Forest(trees=20), **sizes)
     baseline = read_table(spark, tables, "baseline_rows")
@@ -216,6 +239,7 @@ def test_each_model_learns_its_own_rule_however_it_is_sharded(spark, tables, out
 
 def test_current_rows_are_scored_by_their_own_model(spark, tables):
     scored = models.score_per_model(spark, tables)
-    scorable = f"SELECT DISTINCT row_id FROM current_rows WHERE {FINITE} AND model_name <> 'unusable'"
+    scorable = f"""
+        SELECT DISTINCT row_id FROM current_rows WHERE {FINITE} AND model_name <> 'unusable'"""
     assert_rows(scored, zip(sql_result(tables, scorable)["row_id"].to_pylist()), "row_id")
     assert accuracy(scored.join(read_table(spark, tables, "current_rows"), "row_id")) >= 0.9

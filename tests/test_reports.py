@@ -13,6 +13,7 @@ from tidemark.operators import sketches, two_sample
 from tidemark.operators.shared_baselines import MOST_COPIED_VALUES
 from tidemark.operators.two_sample import Comparison
 from tidemark.plans import reports, reports_sql
+from tidemark.sources.scratch import pin
 from tidemark.sources.stores import Log, Table
 
 
@@ -35,7 +36,9 @@ def test_chi_square_tail(statistic, degrees, tail):
 
 
 def test_kolmogorov_tail(spark):
-    tails = spark.range(1).select([kolmogorov_tail(F.lit(x)) for x in (0.1, 1.358099, 1.627624, 9.0)])
+    tails = spark.range(1).select(
+        [kolmogorov_tail(F.lit(x)) for x in (0.1, 1.358099, 1.627624, 9.0)]
+    )
     assert list(tails.first()) == pytest.approx([1, 0.05, 0.01, 0], abs=1e-6)
 
 
@@ -62,13 +65,9 @@ def hard_cases(spark):
         gaps = np.abs(below[0] - below[1])
         score = (gaps[:-1] * np.diff(grid)).sum() / max(ref.std(), 0.001)
         truth[name] = {"sizes": (len(ref), len(cur)), "ks": gaps.max(), "wasserstein": score}
-    tables = [
-        frame(spark, "name string, x double", [(n, float(x)) for n, c in cases.items() for x in c[i]])
-        .repartition(7)
-        .checkpoint()
-        for i in (0, 1)
-    ]
-    return tables, truth
+    sides = [[(name, float(x)) for name, case in cases.items() for x in case[i]] for i in (0, 1)]
+    tables = [frame(spark, "name string, x double", rows).repartition(7) for rows in sides]
+    return [pin(table) for table in tables], truth
 
 
 def test_exact_distances(hard_cases, as_if_large):
@@ -107,7 +106,9 @@ def test_sketched_wasserstein_keeps_its_bound(hard_cases):
         (reports.drift_wasserstein_approx, reports.drift_wasserstein, "score", {"abs": 0.0075}),
     ],
 )
-def test_sketches_leave_out_what_the_exact_tests_do(spark, awkward_tables, sketched, exact, figure, error):
+def test_sketches_leave_out_what_the_exact_tests_do(
+    spark, awkward_tables, sketched, exact, figure, error
+):
     columns = ("model_name", "column_name", "n_ref", "n_cur", figure)
     got, true = (
         {row[:4]: row[4] for row in rows_of(plan(spark, awkward_tables), *columns)}
@@ -117,10 +118,18 @@ def test_sketches_leave_out_what_the_exact_tests_do(spark, awkward_tables, sketc
 
 
 def test_two_tables_are_compared_on_their_shared_columns(spark, out):
-    baseline = spark.range(300).selectExpr("id AS x", "id % 2 AS flag", "string(id % 4) AS kind", "0 AS old")
-    current = spark.range(300).selectExpr("0 AS new", "'other' AS kind", "id % 2 AS flag", "id + 99 AS x")
+    baseline = spark.range(300).selectExpr(
+        "id AS x", "id % 2 AS flag", "string(id % 4) AS kind", "0 AS old"
+    )
+    current = spark.range(300).selectExpr(
+        "0 AS new", "'other' AS kind", "id % 2 AS flag", "id + 99 AS x"
+    )
     tested = two_sample.column_report(Comparison.of_shared_columns(baseline, current))
-    expected = [("x", "ks", True, True), ("flag", "z_test", False, True), ("kind", "chi_square", True, True)]
+    expected = [
+        ("x", "ks", True, True),
+        ("flag", "z_test", False, True),
+        ("kind", "chi_square", True, True),
+    ]
     report = publish_report(tested, [], out)
     assert_rows(report, expected, "column_name", "method", "drifted", "dataset_drift")
     assert Log(spark, f"{out}/outbox", "json").read().count() == 1
@@ -128,10 +137,13 @@ def test_two_tables_are_compared_on_their_shared_columns(spark, out):
 
 def test_each_drifted_model_gets_one_alert_that_names_its_report(spark, awkward_tables, out):
     reports.dataset_drift(spark, awkward_tables, out)
-    drifted = rows_of(reports.dataset_drift(spark, awkward_tables, out).where("dataset_drift"), "model_name")
+    drifted = rows_of(
+        reports.dataset_drift(spark, awkward_tables, out).where("dataset_drift"), "model_name"
+    )
     alerts = Log(spark, f"{out}/outbox", "json").read()
     assert drifted and rows_of(alerts, "model_name") == drifted
-    assert spark.read.parquet(alerts.first().report).count() == Table(spark, f"{out}/reports").read().count()
+    named = spark.read.parquet(alerts.first().report)
+    assert named.count() == Table(spark, f"{out}/reports").read().count()
 
 
 def test_files_that_cannot_be_compared_are_listed(spark, awkward_tables, out):

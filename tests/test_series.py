@@ -66,7 +66,9 @@ def test_the_newest_value_is_found_at_the_extremes_of_ids_and_times(spark):
 
 
 def test_placeholders_are_filled_once(spark):
-    rows = frame(spark, "text string, labels map<string,string>", [("{a}{b}, {c}!", {"a": "{b}", "b": "$1"})])
+    rows = frame(
+        spark, "text string, labels map<string,string>", [("{a}{b}, {c}!", {"a": "{b}", "b": "$1"})]
+    )
     assert rows.select(fill_template("text", "labels")).first()[0] == "{b}$1, !"
 
 
@@ -86,7 +88,9 @@ def test_a_rerun_updates_an_episode_instead_of_repeating_it(spark, tmp_path, out
     assert_rows(unusable, [("Broken", "unknown formula")], "alertname", "problem")
 
 
-def test_rules_on_too_many_metrics_for_a_filter_give_the_same_alerts(spark, awkward_tables, monkeypatch):
+def test_rules_on_too_many_metrics_for_a_filter_give_the_same_alerts(
+    spark, awkward_tables, monkeypatch
+):
     expected = rows_of(alerts.evaluate_alert_rules(spark, awkward_tables))
     monkeypatch.setattr(rules, "PUSHED_DOWN_METRICS", 1)
     assert_rows(alerts.evaluate_alert_rules(spark, awkward_tables), expected)

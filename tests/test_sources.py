@@ -78,7 +78,9 @@ def test_scratch_space_is_where_the_session_says(spark):
 
 def test_only_a_local_session_may_leave_the_shared_folder_unset():
     def session(master):
-        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=str)
+        context = SimpleNamespace(
+            master=master, getCheckpointDir=lambda: None, setCheckpointDir=str
+        )
         return SimpleNamespace(sparkContext=context, conf={})
 
     assert Path(shared_folder(session("local[2]"))).is_dir()
@@ -95,7 +97,9 @@ def test_actions_run_together_and_all_end_before_a_failure_is_raised(spark):
 
 
 def test_messages_survive_the_shape_of_kafka_records(spark):
-    sent = frame(spark, "feature_messages", [("t", 0, 0, None, key, '{"é": 1}') for key in ("", "7")])
+    sent = frame(
+        spark, "feature_messages", [("t", 0, 0, None, key, '{"é": 1}') for key in ("", "7")]
+    )
     records = broker.to_kafka_records(sent)
     assert records.dtypes == [("topic", "string"), ("key", "binary"), ("value", "binary")]
     delivered = records.selectExpr(

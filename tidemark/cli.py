@@ -48,11 +48,11 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidemark", description="Drift monitoring on Spark.")
     commands = parser.add_subparsers(required=True, metavar="plan")
     for name, plan in available_plans().items():
-        description = inspect.getdoc(plan)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        about = inspect.getdoc(plan)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(plan=plan)
         _add_parameters(command, plan)
-        command.add_argument("--save", help="a new Parquet folder for the result, instead of showing it")
+        command.add_argument("--save", help="write the result to this new Parquet folder")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
     return parser
 

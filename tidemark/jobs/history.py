@@ -14,14 +14,16 @@ from tidemark.sources.stores import Table
 _DAY = ["model_name", "event_date", "feature"]
 _HISTORY = """
     model_name string, event_date date, feature string, n_cur bigint, n_late bigint,
-    psi_score double, drift_status string, counts array<bigint>, batches array<date>"""
+    psi_score double, drift_status string,
+    batches map<date, struct<n_rows: bigint, n_late: bigint, counts: array<bigint>>>"""
 
 
 class DriftHistory:
     """The table ``history``: a score per model, day of observation and feature.
 
-    Each row keeps its histogram, so that a late row corrects its day without the earlier rows
-    being read again. It also lists the batches that it holds, so none is ever added twice.
+    Each row keeps the histogram that each batch gave it. A late row therefore corrects its day
+    without the earlier rows being read again, and a batch taken in twice replaces itself. The
+    histograms only fit the profile that they were made with; a new baseline needs a new history.
     """
 
     def __init__(self, spark: SparkSession, folder: str, profile: Profile) -> None:
@@ -29,29 +31,31 @@ class DriftHistory:
         self._table = Table(spark, f"{folder}/history")
 
     def take_in(self, current: DataFrame, batch_date: dt.date) -> None:
-        """Add the rows delivered on one day. Batches may come in any order, and again."""
-        stored = self._table.read(_HISTORY)
+        """Upsert the days that the rows delivered on one date belong to, in any order of dates."""
         batch = current.where(F.col("batch_date") == batch_date)
         dated = batch.withColumn("event_date", F.coalesce(utc_date("ts"), "batch_date"))
+        share = "struct(n_rows, if(batch_date > event_date, n_rows, 0L) AS n_late, counts)"
         arrived = self.profile.bins.count(dated, per=["event_date", "batch_date"]).selectExpr(
-            *_DAY, "batch_date", "n_rows AS new_rows", "counts AS new_counts"
-        )
-        is_new = "batch_date IS NOT NULL AND NOT ifnull(array_contains(batches, batch_date), false)"
-        added = "ifnull(zip_with(counts, new_counts, (a, b) -> a + b), new_counts)"
-        merged = (
-            stored.join(arrived, _DAY, "full")
-            .withColumn("is_new", F.expr(is_new))
-            .selectExpr(
-                *_DAY,
-                "ifnull(n_cur, 0) + if(is_new, new_rows, 0) AS n_rows",
-                "ifnull(n_late, 0) + if(is_new AND batch_date > event_date, new_rows, 0) AS n_late",
-                f"if(is_new, {added}, counts) AS counts",
-                "if(is_new, array_append(ifnull(batches, array()), batch_date), batches) AS batches",
-            )
+            *_DAY, f"map(batch_date, {share}) AS arrived"
         )
-        scored = self.profile.score(merged.withColumn("kept", F.col("counts")))
-        self._table.write(scored.withColumnRenamed("kept", "counts").select(*stored.columns))
+        stored = self._table.read(_HISTORY)
+        batches = """map_zip_with(
+            ifnull(batches, map()), ifnull(arrived, map()), (day, old, new) -> ifnull(new, old))"""
+        merged = stored.join(arrived, _DAY, "full").selectExpr(*_DAY, f"{batches} AS batches")
+        self._table.write(self.profile.score(_added_up(merged)).select(*stored.columns))
 
     def read(self) -> DataFrame:
         """The scores as they stand."""
-        return self._table.read(_HISTORY).drop("counts", "batches")
+        return self._table.read(_HISTORY).drop("batches")
+
+
+def _added_up(days: DataFrame) -> DataFrame:
+    total = """aggregate(slice(shares, 2, size(shares)), shares[0], (a, b) -> struct(
+        a.n_rows + b.n_rows AS n_rows,
+        a.n_late + b.n_late AS n_late,
+        zip_with(a.counts, b.counts, (x, y) -> x + y) AS counts))"""
+    return (
+        days.withColumn("shares", F.map_values("batches"))
+        .withColumn("total", F.expr(total))
+        .select(*days.columns, "total.*")
+    )

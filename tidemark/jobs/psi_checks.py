@@ -13,7 +13,7 @@ from tidemark.functions.bands import DRIFT_STATUS, DRIFT_VERDICT
 from tidemark.jobs.drift_log import DriftLog, log_entries
 from tidemark.operators.binning import BINS, quantile_edges
 from tidemark.operators.drift import quantile_psi
-from tidemark.operators.profiles import Bins, Profile, baseline_histograms, histograms_to_bin_rows
+from tidemark.operators.profiles import Bins, Profile, profile_rows
 from tidemark.sources.actions import together
 from tidemark.sources.scratch import pin
 from tidemark.sources.stores import Log, Table
@@ -24,20 +24,22 @@ logger = logging.getLogger(__name__)
 _COMPARISON = ["model_name", "batch_date", "feature"]
 
 
-def store_profile(baseline: DataFrame, folder: str, features: Sequence[str] = FEATURES) -> DataFrame:
+def store_profile(
+    baseline: DataFrame, folder: str, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Profile the given models into the table ``profile``; other models keep their rows."""
     table = Table(baseline.sparkSession, f"{folder}/profile")
     bins = Bins.equal_width(baseline, features, MODEL)
-    rebuilt = histograms_to_bin_rows(baseline_histograms(bins, baseline), MODEL)
+    rebuilt = profile_rows(bins, baseline)
     # A model that is rebuilt without any finite value has no new rows, but must lose its old.
-    others = table.read(rebuilt.schema).join(bins.edges.table, list(MODEL), "left_anti")
+    others = table.read(rebuilt.schema).join(bins.groups.table, list(MODEL), "left_anti")
     table.write(others.unionByName(rebuilt))
     return table.read(rebuilt.schema)
 
 
 def load_profile(spark: SparkSession, folder: str, features: Sequence[str] = FEATURES) -> Profile:
     """The profile that :func:`store_profile` left in the folder; an error if there is none."""
-    return Profile.from_bin_rows(Table(spark, f"{folder}/profile").read(), features, MODEL)
+    return Profile.from_rows(Table(spark, f"{folder}/profile").read(), features, MODEL)
 
 
 def check_batches(
@@ -70,7 +72,7 @@ def check_batches(
 
 def _failed_comparisons(profile: Profile, scores: DataFrame, only: dt.date | None) -> DataFrame:
     days = F.array(F.lit(only)) if only else scores.agg(F.collect_set("batch_date")).scalar()
-    expected = profile.bins.edges.table.select("model_name", "feature", days.alias("days")).select(
+    expected = profile.histograms.table.select("model_name", "feature", days.alias("days")).select(
         "model_name", F.explode("days").alias("batch_date"), "feature"
     )
     undelivered = expected.join(scores, _COMPARISON, "left_anti")
@@ -104,7 +106,7 @@ def check_on_quantiles(
     """PSI on the baseline's exact quantiles, with a verdict; warns where ties cost bins."""
     bins = Bins.of(quantile_edges(baseline, features, by, buckets), features, by, buckets)
     keys = [*by, "feature"]
-    reduced = bins.edges.table.where(F.size("edges") <= buckets)
+    reduced = bins.edges().where(F.size("edges") <= buckets)
     count, example = reduced.agg(F.count("*"), F.min(F.to_json(F.struct(*keys)))).first()
     if count:
         logger.warning("ties leave %d features under %d bins, such as %s", count, buckets, example)

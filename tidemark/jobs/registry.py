@@ -78,8 +78,8 @@ class ModelRegistry:
     ) -> DataFrame:
         step = self._versions.next_step() if step is None else step
         before = self.versions(step)
-        relevant = calls.where(F.col("operation").isin(*operations))
-        outcomes = pin(decide(before, self._calls.unseen(_once(relevant), ["call_id"], step)))
+        relevant = registry.distinct_calls(calls.where(F.col("operation").isin(*operations)))
+        outcomes = pin(decide(before, self._calls.unseen(relevant, ["call_id"], step)))
         call = ["call_id", "ts", "operation", "model_name", "version"]
         refused = outcomes.where("refusal IS NOT NULL").select(*call, "refusal")
         together(
@@ -92,11 +92,6 @@ class ModelRegistry:
         return outcomes
 
 
-def _once(calls: DataFrame) -> DataFrame:
-    """Copies go first, so that a call logged very often does not skew the join with the log."""
-    return calls.dropDuplicates(["call_id"])
-
-
 def _as_events(outcomes: DataFrame) -> DataFrame:
     blank = no_rows(outcomes.sparkSession, EVENT)
     events = (

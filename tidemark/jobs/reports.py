@@ -47,7 +47,9 @@ def publish_report(tested: DataFrame, by: Sequence[str], folder: str) -> DataFra
     return report
 
 
-def report_on_files(drops: DropFolder, folder: str, features: Sequence[str] = FEATURES) -> DataFrame:
+def report_on_files(
+    drops: DropFolder, folder: str, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Compare every file of a drop folder with its baseline file, and publish the reports.
 
     A column that either header lacks has no values on that side, so only the shared columns are

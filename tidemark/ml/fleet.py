@@ -130,8 +130,8 @@ class Fleet:
 
         def answer(shard: pd.DataFrame, forest: pd.DataFrame) -> pd.DataFrame:
             share = share_of_ones(forest["trees"].iloc[0], shard[features].to_numpy(float))
-            prediction = (share > 0.5).astype(np.int32)
-            return shard[columns].assign(prediction=prediction, confidence=np.fmax(share, 1 - share))
+            prediction, confidence = (share > 0.5).astype(np.int32), np.fmax(share, 1 - share)
+            return shard[columns].assign(prediction=prediction, confidence=confidence)
 
         sizes = rows.groupBy(*MODEL).agg(F.ceil(F.count("*") / self.shard_rows).alias("shards"))
         needed = pin(forests.select(*MODEL, "trees").join(sizes, list(MODEL)))

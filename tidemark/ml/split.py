@@ -40,4 +40,5 @@ def split_counts() -> list[Column]:
 
 def counts_per_model(baseline: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The :func:`split_counts` of every model, also of those without a usable row."""
-    return baseline.withColumn("split", split_of(features)).groupBy("model_name").agg(*split_counts())
+    split = baseline.withColumn("split", split_of(features))
+    return split.groupBy("model_name").agg(*split_counts())

@@ -140,9 +140,8 @@ def rank_buckets(
     ranked = number_rows(values, [*by, "feature"], ["value", row_key])
     reached = ceil_div(F.expr(f"(row_no - 1) * {buckets}"), F.expr("group_size - 1"))
     bucket = F.when(F.expr("group_size > 1"), F.greatest(reached - 1, F.lit(0)).cast("int"))
-    return ranked.select(
-        row_key, "feature", *by, "value", F.col("row_no").alias("value_rank"), bucket.alias("bucket")
-    )
+    rank = F.col("row_no").alias("value_rank")
+    return ranked.select(row_key, "feature", *by, "value", rank, bucket.alias("bucket"))
 
 
 def rank_bucket_sizes(n: str, buckets: int) -> Column:

@@ -82,7 +82,9 @@ def panel_data(
         labels_text("labels").alias("labels"),
         F.expr(f"inline(array_compact(array({', '.join(map(_place, panels))})))"),
     )
-    bands = [F.when(F.col("panel") == p.name, p.colours.label("value")) for p in panels if p.colours]
+    bands = [
+        F.when(F.col("panel") == p.name, p.colours.label("value")) for p in panels if p.colours
+    ]
     return (
         places.onto(values, "inner")
         .where(f"as_rate = is_rate AND (over_time OR tick = {last})")

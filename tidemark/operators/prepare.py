@@ -46,14 +46,13 @@ def feature_summaries(
 
     def summary(name: str) -> Column:
         value = f"if(abs(`{name}`) < double('inf'), double(`{name}`), NULL)"
-        fields = ", ".join(f"{sql.format(x=value)} AS {alias}" for alias, sql in figures.items())
-        return F.expr(f"struct({fields}) AS `{name}`")
+        fields = [F.expr(f"{sql.format(x=value)} AS {alias}") for alias, sql in figures.items()]
+        return F.struct(F.lit(name).alias("feature"), *fields)
 
     return (
         rows.groupBy(*by)
-        .agg(F.count("*").alias("n_rows"), *map(summary, features))
-        .unpivot([*by, "n_rows"], None, "feature", "figures")
-        .select(*by, "feature", "n_rows", "figures.*")
+        .agg(F.count("*").alias("n_rows"), F.array(*map(summary, features)).alias("summaries"))
+        .select(*by, "n_rows", F.inline("summaries"))
     )
 
 

@@ -17,15 +17,18 @@ from tidemark.operators.binning import (
     bin_of_value,
     equal_width_edges,
 )
-from tidemark.operators.joins import Lookup
-from tidemark.operators.prepare import long_form
+from tidemark.operators.joins import Lookup, join_on
 
 
 @dataclass(frozen=True)
 class Bins:
-    """The bin edges of each group and feature."""
+    """The bin edges of each group and feature.
 
-    edges: Lookup
+    ``groups`` holds them as one row per group, in the order of ``features``, so that an input
+    row is joined once and not once for each of its values.
+    """
+
+    groups: Lookup
     features: tuple[str, ...]
     size: int = BINS
 
@@ -34,7 +37,13 @@ class Bins:
         cls, edges: DataFrame, features: Sequence[str], by: Sequence[str] = (), size: int = BINS
     ) -> Bins:
         """Bins from any edges table of :mod:`tidemark.operators.binning`."""
-        return cls(Lookup.of(edges, [*by, "feature"]), tuple(features), size)
+        in_order = F.transform(F.lit(list(features)), lambda name: F.col("named")[name])
+        groups = (
+            edges.groupBy(*by)
+            .agg(F.expr("map_from_entries(collect_list(struct(feature, edges))) AS named"))
+            .select(*by, in_order.alias("all_edges"))
+        )
+        return cls(Lookup.of(groups, by), tuple(features), size)
 
     @classmethod
     def equal_width(
@@ -46,25 +55,46 @@ class Bins:
     @property
     def by(self) -> tuple[str, ...]:
         """The columns that name a group."""
-        return self.edges.keys[:-1]
+        return self.groups.keys
 
-    def count(self, rows: DataFrame, per: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+    @property
+    def keys(self) -> list[str]:
+        """The columns that name one set of bins."""
+        return [*self.by, "feature"]
+
+    def edges(self) -> DataFrame:
+        """One row per group and feature that has ``edges``."""
+        named = F.explode(F.map_from_arrays(F.lit(list(self.features)), "all_edges"))
+        unpacked = self.groups.table.select(*self.by, named.alias("feature", "edges"))
+        return unpacked.where("edges IS NOT NULL")
+
+    def count(
+        self, rows: DataFrame, per: Sequence[str] = (), carry: Sequence[str] = ()
+    ) -> DataFrame:
         """Histograms of the rows: one per group, value of ``per`` and feature.
 
         ``counts`` has the rows per bin and is null where there are no edges. ``n_rows`` also
         takes in ``n_missing``, ``n_below`` and ``n_above``, the rows in no bin. Each ``carry``
         column comes back as its maximum. Only partial histograms are shuffled.
         """
-        values = long_form(rows, [*self.by, *per, *carry], self.features)
-        binned = self.edges.select("edges").onto(values).withColumn("bin", bin_of_value(self.size))
+        values = F.posexplode(F.array(*self.features).cast("array<double>"))
+        kept = [*self.by, *per, *carry, "all_edges"]
         counts = ", ".join(f"count_if(bin = {number})" for number in range(self.size))
-        return binned.groupBy(*self.by, *per, "feature").agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"if(count(edges) > 0, array({counts}), NULL) AS counts"),
-            F.expr(f"count_if(bin = {MISSING_BIN}) AS n_missing"),
-            F.expr(f"count_if(bin = {BELOW_BIN}) AS n_below"),
-            F.expr(f"count_if(bin = {self.size}) AS n_above"),
-            *[F.max(name).alias(name) for name in carry],
+        return (
+            self._with_edges(rows)
+            .select(*kept, values.alias("feature", "value"))
+            .withColumn("edges", F.expr("all_edges[feature]"))
+            .withColumn("bin", bin_of_value(self.size))
+            .groupBy(*self.by, *per, "feature")
+            .agg(
+                F.expr("count(*) AS n_rows"),
+                F.expr(f"if(count(edges) > 0, array({counts}), NULL) AS counts"),
+                F.expr(f"count_if(bin = {MISSING_BIN}) AS n_missing"),
+                F.expr(f"count_if(bin = {BELOW_BIN}) AS n_below"),
+                F.expr(f"count_if(bin = {self.size}) AS n_above"),
+                *[F.max(name).alias(name) for name in carry],
+            )
+            .withColumn("feature", F.lit(list(self.features))[F.col("feature")])
         )
 
     def merged(self) -> list[Column]:
@@ -75,6 +105,11 @@ class Bins:
             F.expr(f"if(count(counts) > 0, array({sums}), NULL) AS counts"),
         ]
 
+    def _with_edges(self, rows: DataFrame) -> DataFrame:
+        if self.by:
+            return self.groups.onto(rows)
+        return rows.withColumn("all_edges", self.groups.table.scalar())
+
 
 def as_side(histograms: DataFrame, side: str) -> DataFrame:
     """Histograms under the names that the PSI formulas read; ``side`` is ``ref`` or ``cur``."""
@@ -91,22 +126,17 @@ def with_score(sides: DataFrame, formula: Callable[[], Column] = smoothed_psi) -
     )
 
 
-def baseline_histograms(bins: Bins, baseline: DataFrame) -> DataFrame:
-    """One row per group and feature: ``edges``, ``ref_counts`` and ``n_ref``."""
-    return bins.edges.select("edges").onto(as_side(bins.count(baseline), "ref"))
-
-
-def histograms_to_bin_rows(histograms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Lay :func:`baseline_histograms` out with a row per bin, the form in which they are stored."""
-    return histograms.select("*", F.posexplode("ref_counts").alias("bin", "bin_count")).selectExpr(
-        *by,
-        "feature",
+def profile_rows(bins: Bins, baseline: DataFrame) -> DataFrame:
+    """The baseline's histograms with a row per bin, the form in which a profile is stored."""
+    histograms = join_on(bins.count(baseline), bins.edges(), bins.keys)
+    return histograms.select("*", F.posexplode("counts").alias("bin", "bin_count")).selectExpr(
+        *bins.keys,
         "bin",
         "edges[bin] AS lower_edge",
         "edges[bin + 1] AS upper_edge",
         "bin_count",
-        "n_ref AS n_rows",
-        "bin_count / n_ref AS share",
+        "n_rows",
+        "bin_count / n_rows AS share",
     )
 
 
@@ -115,38 +145,33 @@ class Profile:
     """Bins together with the baseline's histograms in them; the baseline is not needed again."""
 
     bins: Bins
+    histograms: Lookup
 
     @classmethod
     def of(
         cls, baseline: DataFrame, features: Sequence[str], by: Sequence[str] = (), size: int = BINS
     ) -> Profile:
         """Profile a baseline on bins of equal width."""
-        histograms = baseline_histograms(Bins.equal_width(baseline, features, by, size), baseline)
-        return cls(Bins.of(histograms, features, by, size))
+        bins = Bins.equal_width(baseline, features, by, size)
+        return cls(bins, Lookup.of(as_side(bins.count(baseline), "ref"), bins.keys))
 
     @classmethod
-    def from_bin_rows(
+    def from_rows(
         cls, stored: DataFrame, features: Sequence[str], by: Sequence[str] = (), size: int = BINS
     ) -> Profile:
-        """Load a profile that was stored by way of :func:`histograms_to_bin_rows`."""
-        in_order = F.expr("sort_array(collect_list(struct(bin, lower_edge, upper_edge, bin_count)))")
-        histograms = (
-            stored.groupBy(*by, "feature")
-            .agg(in_order.alias("bins"), F.max("n_rows").alias("n_ref"))
-            .selectExpr(
-                *by,
-                "feature",
-                "n_ref",
-                "array_prepend(bins.upper_edge, bins[0].lower_edge) AS edges",
-                "bins.bin_count AS ref_counts",
-            )
+        """Load a profile from its :func:`profile_rows`."""
+        in_order = "sort_array(collect_list(struct(bin, lower_edge, upper_edge, bin_count)))"
+        whole = stored.groupBy(*by, "feature").agg(
+            F.expr(in_order).alias("bins"), F.max("n_rows").alias("n_ref")
         )
-        return cls(Bins.of(histograms, features, by, size))
+        edges = F.expr("array_prepend(bins.upper_edge, bins[0].lower_edge)")
+        bins = Bins.of(whole.withColumn("edges", edges), features, by, size)
+        histograms = whole.selectExpr(*bins.keys, "n_ref", "bins.bin_count AS ref_counts")
+        return cls(bins, Lookup.of(histograms, bins.keys))
 
     def score(self, histograms: DataFrame) -> DataFrame:
         """Turn current histograms into ``n_ref``, ``n_cur``, ``psi_score`` and ``drift_status``."""
-        baseline = self.bins.edges.select("n_ref", "ref_counts")
-        return with_score(baseline.onto(as_side(histograms, "cur"))).fillna(0, ["n_ref"])
+        return with_score(self.histograms.onto(as_side(histograms, "cur"))).fillna(0, ["n_ref"])
 
     def compare(self, current: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         """Score each feature of each group that has current rows, for each value of ``per``."""

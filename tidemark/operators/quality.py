@@ -50,7 +50,9 @@ def daily_accuracy_and_drift(predictions: DataFrame, profile: Profile) -> DataFr
         .select("prediction_id", *day, "prediction", "target", *features)
         .distinct()
     )
-    quality = rows.groupBy(*day).agg(F.count("*").alias("n_predictions"), accuracy().alias("accuracy"))
+    quality = rows.groupBy(*day).agg(
+        F.count("*").alias("n_predictions"), accuracy().alias("accuracy")
+    )
     drift = mean_psi(profile.compare(rows, per=["event_date"]), day)
     return quality.join(drift, day).select(
         *quality.columns,

@@ -40,6 +40,11 @@ _DETAILS = (
 )
 
 
+def distinct_calls(calls: DataFrame) -> DataFrame:
+    """Each call once."""
+    return calls.dropDuplicates(["call_id"])
+
+
 def is_deployed() -> Column:
     """Whether a version is deployed to any environment; a promotion ends that."""
     return F.col("deployment_status").contains("deployed")
@@ -85,7 +90,8 @@ def type_counts(versions: DataFrame) -> DataFrame:
     """The versions of each model type, with their share and their rank by number."""
     counts = versions.groupBy("model_type").agg(F.count("*").alias("n_versions"))
     shares = counts.withColumn("share", F.col("n_versions") / versions.agg(F.count("*")).scalar())
-    ranked = number_rows(shares, [], [F.desc("n_versions"), "model_type"])
+    one_list = shares.withColumn("list", F.lit("types"))
+    ranked = number_rows(one_list, ["list"], [F.desc("n_versions"), "model_type"])
     return ranked.selectExpr(*shares.columns, "int(row_no) AS type_rank")
 
 
@@ -139,7 +145,10 @@ def evaluation_outcomes(versions: DataFrame, calls: DataFrame, scores: DataFrame
     )
     requests = calls.where("operation = 'evaluate'").select(*_CALL, *VERSION_KEY).distinct()
     targets = Lookup.of(versions.withColumn("is_known", F.lit(True)), VERSION_KEY).onto(requests)
-    refusal = "CASE WHEN is_known IS NULL THEN 'unknown version' WHEN avg_psi IS NULL THEN 'no data' END"
+    refusal = """CASE
+        WHEN is_known IS NULL THEN 'unknown version'
+        WHEN avg_psi IS NULL THEN 'no data'
+    END"""
     changes = {
         "refusal": F.expr(refusal),
         "previous_score": F.col("drift_score"),
@@ -163,7 +172,12 @@ def after_outcomes(versions: DataFrame, outcomes: DataFrame) -> DataFrame:
 def deployments(outcomes: DataFrame) -> DataFrame:
     """Each deployment that took effect, in the shape that :func:`last_deployments` folds."""
     return outcomes.where("refusal IS NULL AND operation = 'deploy'").selectExpr(
-        "model_name", "environment", "version", "ts AS deployed_at", "call_id", "1L AS n_deployments"
+        "model_name",
+        "environment",
+        "version",
+        "ts AS deployed_at",
+        "call_id",
+        "1L AS n_deployments",
     )
 
 
@@ -182,7 +196,7 @@ def last_deployments(known: DataFrame) -> DataFrame:
 
 def _in_order(versions: DataFrame, calls: DataFrame) -> DataFrame:
     """Each call with its model's stored latest version, and the versions ``registered`` since."""
-    flagged = calls.dropDuplicates(["call_id"]).selectExpr("*", "int(operation = 'register') AS new")
+    flagged = distinct_calls(calls).selectExpr("*", "int(operation = 'register') AS new")
     counted = running_totals(flagged, ["model_name"], ["ts", "call_id"], ["new"])
     stored = latest_versions(versions).selectExpr("model_name", "parts", "version AS stored_latest")
     return Lookup.of(stored, ["model_name"]).onto(

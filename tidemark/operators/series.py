@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions.clock import MICROS, TICK_SECONDS, recency
@@ -89,16 +89,11 @@ def increase(series: DataFrame, ticks: Ticks) -> DataFrame:
     ``delta`` is the growth between the samples, a drop being a reset to 0. ``increase``
     stretches it to the ends of the range: all the way if a sample lies about one step from the
     end, else by half a step, and never back to where the counter would have been negative.
+    The result also has the ``irate`` of :func:`instant_rate`.
     """
-    neighbours = _in_blocks(_panes(series, ticks), ticks).withColumns(
-        {
-            "link": _growth(F.lag("last_value").over(_in_block()), F.col("first_value")),
-            "link_until": F.lag("last_tick").over(_in_block()),
-        }
-    )
     # The grouping includes the block, so panes are added up where they are, without a shuffle.
     ranges = (
-        _each_tick(neighbours, "until_tick")
+        _each_tick(_linked_panes(series, ticks), "until_tick")
         .groupBy(*_KEY, "block", "tick")
         .agg(
             F.expr("sum(n) AS n_samples"),
@@ -106,10 +101,12 @@ def increase(series: DataFrame, ticks: Ticks) -> DataFrame:
             F.expr("min(first_us) AS first_us"),
             F.expr("max(last_us) AS last_us"),
             F.expr("min_by(first_value, first_us) AS first_value"),
+            F.expr("max_by(irate, last_us) AS irate"),
         )
         .where("n_samples >= 2")
     )
-    near = "if(10 * ({0}) * (n_samples - 1) >= 11 * span, span / (n_samples - 1) / 2, {0})"
+    # A gap is wide from 1.1 steps on. Whole numbers keep that comparison exact.
+    near = "if(10 * ({0}) > (11 * span - 1) DIV (n_samples - 1), span / (n_samples - 1) / 2, {0})"
     start_gap = near.format(f"first_us - (tick - range_seconds) * {MICROS}")
     end_gap = near.format(f"tick * {MICROS} - last_us")
     since_zero = "if(delta > 0 AND first_value >= 0, span * first_value / delta, NULL)"
@@ -119,20 +116,16 @@ def increase(series: DataFrame, ticks: Ticks) -> DataFrame:
         "n_samples",
         "delta",
         f"delta * (span + least({start_gap}, {since_zero}) + {end_gap}) / span AS increase",
+        "irate",
     )
 
 
 def instant_rate(series: DataFrame, ticks: Ticks) -> DataFrame:
     """``irate``: a counter's growth per second between the last two samples in each range."""
-    earlier = {
-        f"before_{name}": F.coalesce(f"before_{name}", F.lag(f"last_{name}").over(_in_block()))
-        for name in ("us", "value")
-    }
-    growth = _growth(F.col("before_value"), F.col("last_value"))
     return (
-        _while_newest(_in_blocks(_panes(series, ticks), ticks).withColumns(earlier))
+        _while_newest(_linked_panes(series, ticks))
         .where(f"before_us > (tick - range_seconds) * {MICROS}")
-        .select(*_KEY, "tick", (growth / F.expr(f"(last_us - before_us) / {MICROS}")).alias("irate"))
+        .select(*_KEY, "tick", "irate")
     )
 
 
@@ -222,6 +215,24 @@ def _panes(series: DataFrame, ticks: Ticks) -> DataFrame:
     )
 
 
+def _linked_panes(series: DataFrame, ticks: Ticks) -> DataFrame:
+    """Panes in their blocks, each with the ``irate`` at its end.
+
+    ``link`` is the growth since the pane before, which is in range up to the tick ``link_until``.
+    """
+    us, value, tick = (F.lag(f"last_{name}").over(_in_block()) for name in ("us", "value", "tick"))
+    linked = _in_blocks(_panes(series, ticks), ticks).withColumns(
+        {
+            "link": _growth(value, F.col("first_value")),
+            "link_until": tick,
+            "before_us": F.coalesce("before_us", us),
+            "before_value": F.coalesce("before_value", value),
+        }
+    )
+    growth = _growth(F.col("before_value"), F.col("last_value"))
+    return linked.withColumn("irate", growth / F.expr(f"(last_us - before_us) / {MICROS}"))
+
+
 def _in_blocks(panes: DataFrame, ticks: Ticks) -> DataFrame:
     """Give each pane to the blocks of its ticks, with the ticks that it has in that block."""
     first, last = f"greatest(first_tick, {ticks.first})", f"least(last_tick, {ticks.last})"
@@ -233,7 +244,7 @@ def _in_blocks(panes: DataFrame, ticks: Ticks) -> DataFrame:
     )
 
 
-def _in_block() -> Window:
+def _in_block() -> WindowSpec:
     return Window.partitionBy(*_KEY, "block").orderBy("first_tick", "last_tick")
 
 

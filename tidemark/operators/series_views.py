@@ -126,7 +126,9 @@ def histogram_p95(samples: DataFrame, ticks: Ticks) -> DataFrame:
     )
 
 
-def ratios(samples: DataFrame, ticks: Ticks, wanted: Sequence[Ratio] = RESOURCE_RATIOS) -> DataFrame:
+def ratios(
+    samples: DataFrame, ticks: Ticks, wanted: Sequence[Ratio] = RESOURCE_RATIOS
+) -> DataFrame:
     """Each ratio's ``percent`` per label set and tick; null where the divisor is 0."""
     inputs = samples.where(F.col("metric").isin([name for r in wanted for name in (r.a, r.b)]))
     uses = F.array(*[_use(ratio, operand) for ratio in wanted for operand in "ab"])

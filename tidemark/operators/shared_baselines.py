@@ -30,7 +30,9 @@ _BASELINE = ["baseline_id", "column_name"]
 _FILE = ["file_id", "column_name"]
 
 
-def report_against_baselines(rows: DataFrame, pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
+def report_against_baselines(
+    rows: DataFrame, pairs: DataFrame, columns: Sequence[str]
+) -> DataFrame:
     """Test the numeric columns of each file against those of its baseline file.
 
     ``rows`` holds the rows of all files under their ``file_id``, and ``pairs`` each file to test
@@ -54,10 +56,10 @@ def report_against_baselines(rows: DataFrame, pairs: DataFrame, columns: Sequenc
     is_large = f"least(n_rows, values) > {MOST_COPIED_VALUES}"
     large = Lookup.of(sizes.where(is_large), _BASELINE).select("centre", "spread")
 
-    counts = large.onto(ref, "left_anti").groupBy(*_BASELINE, "number").agg(F.expr("count(*) AS ref"))
+    counts = large.onto(ref, "left_anti").groupBy(*_BASELINE, "number").count()
     # Spread first, so that no single task copies a popular baseline for all its users.
     counts = counts.repartition(shuffle_partitions(rows.sparkSession), *_BASELINE, "number")
-    both = users.onto(counts, "inner").selectExpr(*_FILE, "number", "ref", "0 AS cur")
+    both = users.onto(counts, "inner").selectExpr(*_FILE, "number", "count AS ref", "0 AS cur")
     both = both.union(large.onto(cur, "left_anti").selectExpr(*_FILE, "number", "0", "1"))
     report = report_on_counts(both.withColumn("text", F.expr("string(NULL)")), _FILE)
     if large.is_empty:
@@ -83,8 +85,10 @@ def _wasserstein_by_rank(ref: DataFrame, cur: DataFrame) -> DataFrame:
     """
     counts = cur.groupBy("baseline_id", *_FILE, "z").agg(F.expr("count(*) AS cur"))
     spans = running_totals(counts, _FILE, ["z"], ["cur"]).drop("next_z")
-    merged = ref.selectExpr(*_BASELINE, "z", "1 AS ref", "z AS sum", "spark_partition_id() AS tie")
-    merged = merged.unionByName(spans.selectExpr("*", "0 AS ref", "0D AS sum"), True)
+    # The order among equal values does not matter; ``tie`` lets the sort cut a long run of them.
+    ranked = ref.selectExpr(*_BASELINE, "z", "1 AS ref", "z AS sum", "spark_partition_id() AS tie")
+    probes = spans.selectExpr("*", "0 AS ref", "0D AS sum")
+    merged = ranked.unionByName(probes, allowMissingColumns=True)
     swept = pin(running_totals(merged, _BASELINE, ["z", "tie", "file_id"], ["ref", "sum"]))
     sums = swept.where("ref = 1").selectExpr(
         *_BASELINE, "running_ref AS rank", "z AS ranked_z", "running_sum AS ranked_sum"
@@ -93,7 +97,8 @@ def _wasserstein_by_rank(ref: DataFrame, cur: DataFrame) -> DataFrame:
         swept.where("ref = 0")
         .withColumn("a", F.expr("(running_cur - cur) / total_cur * total_ref"))
         .withColumn("b", F.expr("running_cur / total_cur * total_ref"))
-        .selectExpr("*", "stack(3, a, 1, b, 1, greatest(a, least(b, running_ref)), -2) AS (t, sign)")
+        .withColumn("m", F.expr("greatest(a, least(b, running_ref))"))
+        .selectExpr("*", "stack(3, a, 1, b, 1, m, -2) AS (t, sign)")
         .withColumn("rank", F.expr("greatest(ceil(t), 1)"))
     )
     cost = "sign * (ranked_sum - (rank - t) * ranked_z - z * t)"

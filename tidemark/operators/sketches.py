@@ -35,7 +35,8 @@ def sketched_ks(
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         figures = {f"n_{name}": "count({x})", name: sketch}
-        return feature_summaries(rows, by, features, **figures).where(f"n_{name} > 0").drop("n_rows")
+        summaries = feature_summaries(rows, by, features, **figures)
+        return summaries.where(f"n_{name} > 0").drop("n_rows")
 
     keys = [*by, "feature"]
     steps = """inline(concat(
@@ -88,7 +89,9 @@ def sketched_wasserstein(
     return (
         points.withColumn("strip", strip)
         .groupBy(*keys)
-        .agg(F.expr("sum(ref) AS n_ref"), F.expr("sum(cur) AS n_cur"), F.expr("sum(strip) AS score"))
+        .agg(
+            F.expr("sum(ref) AS n_ref"), F.expr("sum(cur) AS n_cur"), F.expr("sum(strip) AS score")
+        )
         .where("n_cur > 0")
         .withColumn("drifted", F.col("score") >= DISTANCE_LIMIT)
     )

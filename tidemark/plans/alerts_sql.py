@@ -39,14 +39,14 @@ def _episodes(values: str) -> str:
             SELECT *, min(t) OVER (PARTITION BY alertname, labels, run) AS since,
                 t - since >= for_seconds * 1000000 AS held
             FROM (
-                SELECT *, t - 15000000 * row_number() OVER (PARTITION BY alertname, labels ORDER BY t)
-                    AS run
+                SELECT *, t - 15000000 * row_number() OVER (
+                    PARTITION BY alertname, labels ORDER BY t) AS run
                 FROM ({values}) JOIN alert_rules USING (alertname) WHERE {_BREACH}))
         GROUP BY alertname, labels, since)"""
 
 
-_LEVELS = f"""WITH {KEPT_SAMPLES},
-    levels AS MATERIALIZED {as_of("metric IN (SELECT unnest([metric, other_metric]) FROM alert_rules)")}"""
+_IS_WATCHED = "metric IN (SELECT unnest([metric, other_metric]) FROM alert_rules)"
+_LEVELS = f"WITH {KEPT_SAMPLES}, levels AS MATERIALIZED {as_of(_IS_WATCHED)}"
 _PLAIN = f"""
     SELECT alertname, series AS labels, label_map, t, value FROM {_watched("levels", "'value'")}"""
 
@@ -58,7 +58,8 @@ SUSTAINED_ALERTS = f"""{_LEVELS}
     FROM {_episodes(_PLAIN)}"""
 
 _RANGED = """(FROM kept JOIN (
-    SELECT DISTINCT metric, range_seconds FROM alert_rules WHERE range_seconds > 0) USING (metric))"""
+    SELECT DISTINCT metric, range_seconds FROM alert_rules WHERE range_seconds > 0)
+    USING (metric))"""
 _ALL_VALUES = f"""{_PLAIN}
     UNION ALL SELECT alertname, labels, label_map, t, p95
         FROM {p95(_watched("levels", "'p95'"), "alertname")}
@@ -135,9 +136,11 @@ GROUP_ALERTS = f"""{_ALERTS}
 
 DISPATCH_ALERTS = f"""{_ALERTS},
     heard AS (
-        FROM notices ANTI JOIN muted USING (alert_id, notice, notify_at) WHERE notice <> 'resolved'),
+        FROM notices ANTI JOIN muted USING (alert_id, notice, notify_at)
+        WHERE notice <> 'resolved'),
     sent AS (
-        FROM heard UNION ALL FROM notices SEMI JOIN heard USING (alert_id) WHERE notice = 'resolved')
+        FROM heard UNION ALL
+        FROM notices SEMI JOIN heard USING (alert_id) WHERE notice = 'resolved')
     SELECT receiver, alertname, cluster, service,
         to_timestamp(epoch_us(notify_at) // 10000000 * 10) AS window_start,
         count(*) FILTER (notice <> 'resolved') AS n_firing,

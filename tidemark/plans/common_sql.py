@@ -8,7 +8,9 @@ FEATURE_LIST = "feature1, feature2, feature3, feature4, feature5"
 DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 
 
-def status(score: str, words: tuple[str, ...] = ("No Drift", "Possible Drift", "Likely Drift")) -> str:
+def status(
+    score: str, words: tuple[str, ...] = ("No Drift", "Possible Drift", "Likely Drift")
+) -> str:
     """The wording of a PSI score."""
     return f"""CASE WHEN {score} < 0.1 THEN '{words[0]}' WHEN {score} < 0.25 THEN '{words[1]}'
         WHEN {score} IS NOT NULL THEN '{words[2]}' END"""

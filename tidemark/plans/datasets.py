@@ -73,4 +73,5 @@ def export_noisy_dataset(
 
 
 def _labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "baseline_rows").select("row_id", *MODEL, *FEATURES, "target")
+    baseline = read_table(spark, data_dir, "baseline_rows")
+    return baseline.select("row_id", *MODEL, *FEATURES, "target")

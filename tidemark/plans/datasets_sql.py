@@ -5,7 +5,8 @@ from tidemark.plans.common_sql import DECIMAL, FEATURE_LIST, long
 _FEATURES = FEATURE_LIST.split(", ")
 _READ = [*_FEATURES, "target"]
 _NUMBERS = ", ".join(
-    f"if(valid, try_cast(own[{i}] AS DOUBLE), NULL) AS {name}" for i, name in enumerate(_FEATURES, 1)
+    f"if(valid, try_cast(own[{i}] AS DOUBLE), NULL) AS {name}"
+    for i, name in enumerate(_FEATURES, 1)
 )
 
 INGEST_CSV_BATCHES = rf"""
@@ -60,7 +61,8 @@ MISSING_VALUES = f"""
         (sum(n_missing) OVER model)::BIGINT AS total_missing
     FROM (
         {_missing("baseline_rows", _FEATURES, ["segment", "target"])} UNION ALL
-        {_missing("current_rows", [*_FEATURES, "feature6"], ["batch_date", "ts", "segment", "target"])})
+        {_missing("current_rows", [*_FEATURES, "feature6"],
+                  ["batch_date", "ts", "segment", "target"])})
     WINDOW model AS (PARTITION BY table_name, model_name)"""
 
 DROP_INCOMPLETE = """

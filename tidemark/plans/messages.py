@@ -20,7 +20,8 @@ def publish_feature_batch(spark: SparkSession, data_dir: str, out: str | None =
     current = spread(read_table(spark, data_dir, "current_rows"), "row_id")
     folder = output_folder(spark, out, "publish")
     sent = publishing.publish(publishing.feature_messages(current), folder)
-    return sent.select("topic", "msg_key", "payload", utc_text("ts", MESSAGE_TIME).alias("sent_time"))
+    sent_time = utc_text("ts", MESSAGE_TIME).alias("sent_time")
+    return sent.select("topic", "msg_key", "payload", sent_time)
 
 
 def decode_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -32,7 +32,8 @@ NUMBERED_LOG = f"""
 _CHECKS = f"WITH {NUMBERED_LOG}, {window_checks('numbered', 1000, 100)}"
 
 WINDOW_DRIFT_BACKFILL = f"""{_CHECKS}
-    SELECT model_name AS topic, message_count, feature, n_cur AS window_size, psi_score, drift_status
+    SELECT model_name AS topic, message_count, feature, n_cur AS window_size, psi_score,
+        drift_status
     FROM scores"""
 
 WINDOW_DRIFT = f"{_CHECKS} SELECT * RENAME (model_name AS topic) FROM checks"

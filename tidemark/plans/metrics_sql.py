@@ -5,7 +5,8 @@ _VERSION = "'model_name=' || model_name || ',version=' || version"
 # For each metric: the events that update it, its label text, and the value.
 _UPDATES = {
     "kafka_producer_messages_total": (
-        "kind = 'kafka' AND operation = 'produce'", "'status=' || status || ',topic=' || topic", "1"),
+        "kind = 'kafka' AND operation = 'produce'",
+        "'status=' || status || ',topic=' || topic", "1"),
     "kafka_consumer_messages_total": (
         "kind = 'kafka' AND operation = 'consume'",
         "'group_id=' || group_id || ',topic=' || topic", "1"),
@@ -37,7 +38,8 @@ _UPDATES = {
     "data_quality_score": (
         "kind = 'data_quality'", "'dataset=' || dataset || ',metric=' || e.metric", "score"),
     "business_impact_score": (
-        "kind = 'business_impact'", "'metric=' || e.metric || ',model_name=' || model_name", "score"),
+        "kind = 'business_impact'",
+        "'metric=' || e.metric || ',model_name=' || model_name", "score"),
 }
 _ALL_UPDATES = " UNION ALL ".join(
     f"""SELECT event_id, '{metric}' AS metric, {labels} AS labels, ts, {value}::DOUBLE AS value
@@ -109,4 +111,5 @@ RUN_STATS = """
         count(*) FILTER (isfinite(duration)) AS n_timed,
         avg(duration) FILTER (isfinite(duration)) AS avg_duration,
         max(duration) FILTER (isfinite(duration)) AS max_duration
-    FROM (SELECT DISTINCT * FROM metric_events WHERE kind IN ('flow', 'pipeline')) GROUP BY 1, 2, 3"""
+    FROM (SELECT DISTINCT * FROM metric_events WHERE kind IN ('flow', 'pipeline'))
+    GROUP BY 1, 2, 3"""

@@ -144,7 +144,8 @@ def _ranked(table: str) -> str:
         if(n > 1, greatest(0, ((value_rank - 1) * 10 + n - 2) // (n - 1) - 1), NULL)::INT AS bucket
     FROM (
         SELECT *, count(*) OVER (PARTITION BY model_name, feature) AS n,
-            row_number() OVER (PARTITION BY model_name, feature ORDER BY value, row_id) AS value_rank
+            row_number() OVER (PARTITION BY model_name, feature ORDER BY value, row_id)
+                AS value_rank
         FROM {long(table, "row_id, model_name")} WHERE isfinite(value))"""
 
 

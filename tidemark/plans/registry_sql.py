@@ -74,7 +74,8 @@ _LIFECYCLE = f"""
     WITH all_versions AS MATERIALIZED (
         FROM model_versions UNION ALL BY NAME FROM ({REGISTER_MODELS})),
     changes AS (
-        SELECT c.call_id, if(operation = 'deploy', 'model_deployed', 'model_promoted') AS event_type,
+        SELECT c.call_id,
+            if(operation = 'deploy', 'model_deployed', 'model_promoted') AS event_type,
             ts, v.model_name, v.version, v.model_type, v.accuracy, v.drift_score,
             if(operation = 'deploy', 'deployed_' || coalesce(stage, 'production'),
                 'promoted_' || coalesce(stage, 'staging')) AS deployment_status,
@@ -85,7 +86,8 @@ _LIFECYCLE = f"""
             AND (v.call_id IS NULL OR (v.training_date, v.call_id) < (c.ts, c.call_id))
             AND (c.version = v.version
                 OR c.version IS NULL AND operation = 'deploy' AND {_WELL_FORMED})
-        QUALIFY row_number() OVER (PARTITION BY c.call_id ORDER BY {_PARTS} DESC, v.version DESC) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY c.call_id ORDER BY {_PARTS} DESC, v.version DESC) = 1)"""
 
 REGISTRY_EVENTS = f"""{_LIFECYCLE}
     FROM changes UNION ALL

@@ -115,7 +115,7 @@ SERIES_RATIO = f"WITH {KEPT_SAMPLES}" + " UNION ALL ".join(
 
 
 def p95(buckets: str, by: str) -> str:
-    """The percentile per ``by``, label text without ``le`` and tick, from as-of rows with labels."""
+    """The percentile per ``by``, labels without ``le`` and tick, from as-of rows with labels."""
     return f"""(
         SELECT {by}, labels, t, label_map, total,
             CASE WHEN total IS NULL OR total <= 0 THEN NULL WHEN isinf(bounds[i]) THEN bounds[i - 1]
@@ -131,8 +131,8 @@ def p95(buckets: str, by: str) -> str:
                 FROM (
                     SELECT {by}, {labels_text("label_map", "e.key <> 'le'")} AS labels, t,
                         try_cast(ltrim(label_map['le'], '+') AS DOUBLE) AS bound, sum(value) AS n,
-                        map_from_entries(list_filter(
-                            map_entries(any_value(label_map)), lambda e: e.key <> 'le')) AS label_map
+                        map_from_entries(list_filter(map_entries(any_value(label_map)),
+                            lambda e: e.key <> 'le')) AS label_map
                     FROM {buckets} WHERE regexp_full_match(label_map['le'], '[+]Inf|{DECIMAL}')
                     GROUP BY ALL)
                 GROUP BY ALL)))"""
@@ -146,12 +146,14 @@ HISTOGRAM_QUANTILE = f"""
     FROM {p95(_BUCKETS, "metric")}"""
 
 _PSI_BAND = status("value", ("green", "yellow", "red"))
-_RUN_BAND = "CASE WHEN value >= 5 THEN 'red' WHEN value >= 1 THEN 'yellow' WHEN value < 1 THEN 'green' END"
+_RUN_BAND = """CASE WHEN value >= 5 THEN 'red' WHEN value >= 1 THEN 'yellow'
+    WHEN value < 1 THEN 'green' END"""
 
 THRESHOLD_BANDS = f"""
     SELECT *, if(metric = 'prefect_flow_runs_total', {_RUN_BAND}, {_PSI_BAND}) AS band
     FROM (
-        SELECT * REPLACE ({labels_text("labels")} AS labels, if(isfinite(value), value, NULL) AS value)
+        SELECT * REPLACE (
+            {labels_text("labels")} AS labels, if(isfinite(value), value, NULL) AS value)
         FROM metric_samples WHERE metric IN (
             'drift_detection_psi_score', 'feature_drift_psi_score', 'prefect_flow_runs_total'))"""
 

@@ -39,7 +39,8 @@ STREAM_CONSUMER_STATUS = f"""
 
 PUBLISH_AND_DETECT = f"""
     WITH numbered AS (
-        SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY row_id) AS n FROM current_rows),
+        SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY row_id) AS n
+        FROM current_rows),
     {window_checks("numbered", 1000, 100)}
     SELECT topic, sent AS sent_messages, sent AS message_count, least(sent, 1000) AS window_size,
         count(checks.message_count) AS n_checks, count(*) FILTER (psi_score >= 0.1) AS n_drifted,

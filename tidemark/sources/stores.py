@@ -86,7 +86,8 @@ class Log(_Steps):
         """The rows whose keys are not in the log."""
         # CSV columns are found by position, so only a CSV log must be read in full width.
         stored = rows if self.file_format == "csv" else rows.select(*keys)
-        return join_on(rows, self.read(stored.schema, before).select(*keys), keys, "left_anti")
+        seen = self.read(stored.schema, before).select(*keys).distinct()
+        return join_on(rows, seen, keys, "left_anti")
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys are not in the log yet."""

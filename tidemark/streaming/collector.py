@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.functions.labels import labels_text
 from tidemark.operators import exposition
 from tidemark.operators.metrics import fan_out
-from tidemark.sources.scratch import pin
-from tidemark.streaming.consumer import Consumer
+from tidemark.streaming.consumer import Consumer, computed
 
 
 def each_event_once(events: DataFrame, horizon: str | None = None) -> DataFrame:
@@ -43,5 +42,6 @@ class MetricsCollector(Consumer):
         return exposition.fold(fan_out(each_event_once(stream, self.horizon)))
 
     def process(self, batch: DataFrame, step: int) -> None:
-        changed = pin(exposition.exposed_series(batch).withColumn("labels", labels_text("labels")))
-        self.table("metrics").upsert(changed, ["metric", "labels"], step)
+        series = exposition.exposed_series(batch).withColumn("labels", labels_text("labels"))
+        with computed(series) as changed:
+            self.table("metrics").upsert(changed, ["metric", "labels"], step)
