@@ -15,6 +15,7 @@ from tidemark.sources.tables import FEATURES
 
 MODELS = ["busy", "busy", "busy", "Busy", "a,b=c \"é\"/_v", ""]
 DAY = 86_400
+SENDER_TIMES = ["2025-03-09T02:30:00.5", "1200-01-01T00:00:00", "2025-02-30T00:00:00", None, 5]
 GAUGE_LEVELS = [0.0, 0.1, 0.25, 1.0]
 
 RULES = [
@@ -134,7 +135,7 @@ def _messages(rng):
     for offset in range(2800):
         body = _features(rng, shift=0.9 * (300 < offset < 700)) | {
             "target": rng.choice([0, 1, 1.0, 2, "1", None]),
-            "timestamp": rng.choice(["2025-03-09T02:30:00.5", "2025-02-30T00:00:00", None, 5]),
+            "timestamp": rng.choice(SENDER_TIMES),
         }
         if rng.random() < 0.1:
             del body[rng.choice(list(body))]

@@ -47,10 +47,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) ->
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
-    """A folder with all monitoring tables; those not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
+    """A folder with all monitoring tables, of three files each; those not given are empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+        rows, table = list(tables.get(name, [])), folder / f"{name}.parquet"
+        table.mkdir(parents=True)
+        for part in range(3):
+            pq.write_table(arrow_table(schema, rows[part::3]), table / f"{part}.parquet")
     return str(folder)
 
 
@@ -64,7 +66,9 @@ def sql_result(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
-            database.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+            table = Path(data_dir, f"{name}.parquet")
+            files = table / "*.parquet" if table.is_dir() else table
+            database.sql(f"CREATE VIEW {name} AS FROM '{files}'")
         return pa.table(database.sql(statement).arrow())
 
 

@@ -1,9 +1,12 @@
-"""The command line."""
+"""The command line, and its commands for CSV data sets and Kafka."""
 
 import datetime as dt
 
+from tests.support import assert_rows, differences, rows_of, sql_result
 from tidemark import cli
-from tidemark.plans import psi
+from tidemark.plans import external, psi, streams_sql
+from tidemark.sources import broker
+from tidemark.sources.tables import read_table, stream_table
 
 
 def test_options_follow_the_parameters_of_the_plan():
@@ -23,3 +26,32 @@ def test_a_result_is_saved_or_shown(spark, awkward_tables, out, capsys, monkeypa
     assert spark.read.parquet(out).selectExpr("max(n_bins)").first()[0] == 4
     cli.main(["registry_stats", awkward_tables])
     assert "deployed_models" in capsys.readouterr().out
+
+
+def test_two_csv_files_are_compared_on_the_columns_they_share(spark, tmp_path, out):
+    baseline, current = tmp_path / "baseline.csv", tmp_path / "current.csv"
+    baseline.write_text("value,target\n" + "".join(f"{n},{n % 2}\n" for n in range(100)))
+    current.write_text("target,new,value\n" + "".join(f"{n % 2},x,{n + 60}\n" for n in range(100)))
+    report = external.csv_drift_report(spark, str(baseline), str(current), out)
+    assert_rows(report, [("value", True), ("target", False)], "column_name", "drifted")
+    verdicts = [("value", "Significant drift detected!"), ("target", "No significant drift.")]
+    checked = external.csv_psi_check(spark, str(baseline), str(current))
+    assert_rows(checked, verdicts, "feature", "verdict")
+
+
+def test_the_kafka_commands_with_files_in_place_of_the_broker(
+    spark, awkward_tables, out, monkeypatch
+):
+    sent = []
+    log = stream_table(spark, awkward_tables, "feature_messages")
+    monkeypatch.setattr(broker, "kafka_stream", lambda *_: log)
+    monkeypatch.setattr(broker, "send_to_kafka", lambda messages, _: sent.append(messages.count()))
+    checks = external.kafka_drift_detection(
+        spark, awkward_tables, "host:1", "t", out, run_seconds=0
+    )
+    expected = sql_result(awkward_tables, streams_sql.STREAM_DRIFT_DETECTION)
+    assert differences(checks.toArrow(), expected) == ""
+    current = read_table(spark, awkward_tables, "current_rows")
+    counts = external.kafka_publish(spark, awkward_tables, "host:1")
+    assert_rows(counts, rows_of(current.groupBy("model_name").count()))
+    assert sent == [current.count()]

@@ -142,7 +142,7 @@ def test_each_current_row_is_scored_or_set_aside(spark, tables, trained):
 
 def test_live_scoring_equals_batch_scoring_and_publishes_once(spark, tables, trained):
     folder, _ = trained
-    streams.stream_score(spark, tables, folder, deliveries=3)
+    streams.stream_score(spark, tables, folder, files_per_batch=1)
     live = streams.stream_score(spark, tables, folder)
     decoded = messages.decode_messages(spark, tables)
     classifier = Classifier.load(spark, model_folder(folder, "classifier"))

@@ -11,12 +11,14 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tidemark.plans import (
     alerts,
     datasets,
+    external,
     messages,
     metrics,
     models,
@@ -30,14 +32,16 @@ from tidemark.session import build_session
 
 Plan = Callable[..., DataFrame]
 
-_MODULES = (datasets, psi, reports, messages, streams, models, registry, metrics, series, alerts)
+_OVER_TABLES = (
+    datasets, psi, reports, messages, streams, models, registry, metrics, series, alerts
+)
 
 
-def available_plans() -> dict[str, Plan]:
-    """The public functions of the plan modules, by name."""
+def available_plans(modules: Sequence[ModuleType] = _OVER_TABLES) -> dict[str, Plan]:
+    """The public functions of plan modules by name; by default, those over a folder of tables."""
     return {
         name: plan
-        for module in _MODULES
+        for module in modules
         for name, plan in vars(module).items()
         if inspect.isfunction(plan) and plan.__module__ == module.__name__ and name[0] != "_"
     }
@@ -47,7 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per plan."""
     parser = argparse.ArgumentParser(prog="tidemark", description="Drift monitoring on Spark.")
     commands = parser.add_subparsers(required=True, metavar="plan")
-    for name, plan in available_plans().items():
+    for name, plan in available_plans([*_OVER_TABLES, external]).items():
         about = inspect.getdoc(plan)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(plan=plan)

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames; none of them writes a result."""
+"""Transformations from DataFrames to DataFrames.
+
+None of them stores a result. Those that must measure a table, or read one twice, compute it into a
+checkpoint when they are called.
+"""

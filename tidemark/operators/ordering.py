@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import floor_div
-from tidemark.operators.joins import Lookup, join_on, shuffle_partitions
+from tidemark.operators.joins import Lookup, join_on
 from tidemark.sources.scratch import pin
 
 RUN_BLOCK = 4096
@@ -90,7 +90,7 @@ def running_totals(
         corrected[running] = F.expr(f"{running} + coalesce(_before_{name}, 0)")
         corrected[total] = F.coalesce(f"_total_{name}", total)
     # Every piece goes to a task of its own; hashing would pile some of them up.
-    within = placed.repartitionById(shuffle_partitions(rows.sparkSession), "_piece")
+    within = placed.repartitionById(max(placed.rdd.getNumPartitions(), 1), "_piece")
     within = within.withColumn("_hash", F.xxhash64("_piece", *keys))
     seams = _seams(placed, keys, lead, weights)
     return (

@@ -1,9 +1,9 @@
 """Ready-made queries and jobs over a folder of monitoring tables.
 
-Every public function takes ``(spark, data_dir)`` and returns a DataFrame. Those that store
-something also take ``out``, the folder for their tables, logs and outboxes. Pass the same
-folder again to continue where the last run stopped; without it a new folder is made under
-``spark.checkpoint.dir``.
+Outside ``external``, every public function takes ``(spark, data_dir)`` and returns a DataFrame.
+Those that store something also take ``out``, the folder for their tables, logs and outboxes. Pass
+the same folder again to continue where the last run stopped; without it a new folder is made
+under ``spark.checkpoint.dir``.
 
 Each ``*_sql`` module states the same results in plain DuckDB SQL, for the tests.
 """

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 FEATURES = ("feature1", "feature2", "feature3", "feature4", "feature5")
 MODEL = ("model_name",)
 TOPIC = ("topic",)
+FILES_PER_BATCH = 1000
 
 _FEATURE_FIELDS = ", ".join(f"{name} double" for name in FEATURES)
 
@@ -66,6 +67,15 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A table's files as a stream, for consumers to which the order of rows means nothing."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # A stream takes a folder or a pattern. As a pattern, the name may be a single file too.
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+
+
 def read_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The two sides of a drift comparison: the baseline rows and the current rows."""
     return read_table(spark, data_dir, "baseline_rows"), read_table(spark, data_dir, "current_rows")

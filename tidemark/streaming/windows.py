@@ -25,6 +25,11 @@ from tidemark.sources.scratch import pin
 from tidemark.sources.tables import FEATURES
 from tidemark.streaming.consumer import Consumer
 
+_COUNTS = "message_count bigint, rejected_count bigint, last_drift_check timestamp"
+_CHECK = """
+    message_count bigint, window_size bigint, ts timestamp, psi_score double,
+    drift_status string"""
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -72,8 +77,7 @@ class CountingConsumer(Consumer):
 
     def counts(self, before: int | None = None) -> DataFrame:
         """The key, ``message_count``, ``rejected_count`` and ``last_drift_check``."""
-        figures = "message_count bigint, rejected_count bigint, last_drift_check timestamp"
-        return self.table("counts").read(f"{self.feed.key} string, {figures}", before)
+        return self.table("counts").read(f"{self.feed.key} string, {_COUNTS}", before)
 
     def process(self, batch: DataFrame, step: int) -> None:
         decoded = pin(self.feed.decode(batch, self.features))
@@ -128,7 +132,7 @@ class DriftConsumer(CountingConsumer):
 
     def checks(self) -> DataFrame:
         """Every check so far."""
-        return self.log("checks").read()
+        return self.log("checks").read(f"{self.feed.key} string, {_CHECK}")
 
     def metrics(self) -> DataFrame:
         """Each key's message count, latest PSI and number of checks by status."""
