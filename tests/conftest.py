@@ -24,25 +24,13 @@ def spark():
     return session
 
 
-@pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    changed = []
-
-    def change(name, value):
-        changed.append(name)
-        spark.conf.set(name, value)
-
-    yield change
-    for name in changed:
-        spark.conf.unset(name)
-
-
-@pytest.fixture
-def as_if_large(configure):
-    """Take the paths of large data: groups cut into pieces, and lookups too big to broadcast."""
-    configure(BROADCAST_SETTING, "0")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    """A session that takes the paths of large data: groups are cut, and nothing is broadcast."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "0")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -100,6 +102,18 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple], *columns: str) ->
         assert same(got, wanted), f"got {got}, expected {wanted}"
 
 
+def selected(request: pytest.FixtureRequest, parameter: str) -> list:
+    """The values of a parameter among the selected tests that use the requesting fixture."""
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    return [item.callspec.params[parameter] for item in users]
+
+
+def side_by_side(work: Callable, cases: Iterable) -> dict[object, Future]:
+    """Do the work for several cases at once; on small data, one plan leaves most cores idle."""
+    with ThreadPoolExecutor(5) as pool:
+        return {case: pool.submit(work, case) for case in cases}
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = [
         column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column

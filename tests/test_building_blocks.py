@@ -26,10 +26,10 @@ def groups_of(rows):
     return {key: sorted(row for row in rows if row[0] == key) for key in set(KEYS)}
 
 
-def test_rows_are_numbered_across_pieces(spark, as_if_large):
+def test_rows_are_numbered_across_pieces(large_spark):
     rows, start = keyed_rows(), {"hot": 1000, None: 5, "gone": 3}
-    earlier = frame(spark, "key string, group_size bigint", start.items())
-    table = frame(spark, "key string, place int, weight int", rows)
+    earlier = frame(large_spark, "key string, group_size bigint", start.items())
+    table = frame(large_spark, "key string, place int, weight int", rows)
     expected = [
         (key, place, start.get(key, 0) + number, start.get(key, 0) + len(group))
         for key, group in groups_of(rows).items()
@@ -39,21 +39,23 @@ def test_rows_are_numbered_across_pieces(spark, as_if_large):
     assert_rows(numbered, expected, "key", "place", "row_no", "group_size")
 
 
-def test_copies_get_distinct_numbers_and_do_not_share_one_task(spark, as_if_large):
-    copies = spark.range(0, 8000, 1, 16).selectExpr("'hot' AS key", "int(id % 2) * id AS place")
+def test_copies_get_distinct_numbers(large_spark):
+    copies = large_spark.range(0, 8000, 1, 16).selectExpr(
+        "'hot' AS key", "int(id % 2) * id AS place"
+    )
     numbered = number_rows(copies, ["key"], ["place"])
     assert rows_of(numbered, "row_no") == [(n,) for n in range(1, 8001)]
     assert numbered.where("place = 0").agg(F.max("row_no")).first()[0] == 4000
 
 
-def test_running_totals_are_carried_across_pieces(spark, as_if_large):
+def test_running_totals_are_carried_across_pieces(large_spark):
     rows = keyed_rows()
     expected = []
     for group in groups_of(rows).values():
         totals = list(accumulate(weight for _, _, weight in group))
         following = [place for _, place, _ in group[1:]] + [None]
         expected += [(*row, *rest, totals[-1]) for row, *rest in zip(group, following, totals)]
-    table = frame(spark, "key string, place int, weight int", rows)
+    table = frame(large_spark, "key string, place int, weight int", rows)
     assert_rows(running_totals(table, ["key"], ["place"], ["weight"]), expected)
 
 
@@ -76,17 +78,17 @@ def test_runs_are_joined_across_blocks(spark, block):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
-    rows = frame(spark, "key string, place int, weight int", keyed_rows())
-    table = frame(spark, "key string, word string", [("hot", "x"), ("hot", "y"), (None, "z")])
+def test_salted_lookup_equals_a_plain_join(large_spark, how):
+    rows = frame(large_spark, "key string, place int, weight int", keyed_rows())
+    table = frame(large_spark, "key string, word string", [("hot", "x"), ("hot", "y"), (None, "z")])
     lookup = Lookup.of(table, ["key"])
     assert not lookup.fits_broadcast
     assert rows_of(lookup.onto(rows, how)) == rows_of(join_on(rows, table, ["key"], how))
 
 
-def test_salted_lookup_divides_identical_rows_among_tasks(spark, as_if_large):
-    rows = spark.range(0, 16_000, 1, 16).selectExpr("if(id % 4 = 0, id, -1) AS key")
-    joined = Lookup.of(spark.range(-1, 16_000).toDF("key"), ["key"]).onto(rows)
+def test_salted_lookup_divides_identical_rows_among_tasks(large_spark):
+    rows = large_spark.range(0, 16_000, 1, 16).selectExpr("if(id % 4 = 0, id, -1) AS key")
+    joined = Lookup.of(large_spark.range(-1, 16_000).toDF("key"), ["key"]).onto(rows)
     tasks = Counter(rows_of(joined.select("key", F.spark_partition_id())))
     assert max(tasks.values()) <= 6000
 
@@ -98,7 +100,7 @@ def test_only_narrow_scans_are_spread(spark):
     assert spread(spark.range(0, 100, 1, 1), "id").rdd.getNumPartitions() == cores
 
 
-def test_covering_intervals_equal_all_pairs(spark, as_if_large):
+def test_covering_intervals_equal_all_pairs(large_spark):
     rng = random.Random(3)
     scopes = ["storm"] * 8 + ["calm", "rare"]
     intervals = []
@@ -116,8 +118,8 @@ def test_covering_intervals_equal_all_pairs(spark, as_if_large):
         ]
 
     tables = (
-        frame(spark, "scope string, at bigint, n int", moments),
-        frame(spark, "scope string, interval_id bigint, start bigint, end bigint", intervals),
+        frame(large_spark, "scope string, at bigint, n int", moments),
+        frame(large_spark, "scope string, interval_id bigint, start bigint, end bigint", intervals),
     )
     found = {moment: covering(*moment[:2]) for moment in moments}
     assert_rows(mark_covered(*tables), [(*moment, bool(ids)) for moment, ids in found.items()])

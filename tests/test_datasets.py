@@ -32,10 +32,10 @@ def test_each_file_is_loaded_once_and_bad_lines_keep_their_text(spark, out):
     assert_rows(quarantine, [(1, 4, "1,two"), (1, 5, "0")], "file_id", "line_no", "line")
 
 
-def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, configure, out):
-    drops = DropFolder(spark, out)
+def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, out):
+    drops = DropFolder(spark.newSession(), out)
     deliver(drops, f1="\n".join(map(str, range(1, 3001))), f2="1\n2")
-    configure("spark.sql.files.maxPartitionBytes", "1000")
+    drops.spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     lines = drops.lines(drops.deliveries())
     assert lines.count() == lines.where("line = string(line_no)").count() == 3002
 

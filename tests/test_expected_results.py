@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-from tests.support import differences, sql_result
+from tests.support import differences, selected, side_by_side, sql_result
 from tidemark.cli import available_plans
 
 
@@ -15,57 +15,84 @@ def statement_of(plan):
 
 PLANS = available_plans()
 STATED = [name for name, plan in PLANS.items() if statement_of(plan)]
-UNSTATED = [name for name in PLANS if name not in STATED]
 NEED_TRAINING_ROWS = ("train_classifier", "score_batch", "stream_score", "train_score_watch")
+CUT_OR_SALTED = (
+    "feature_drift",
+    "quantile_psi_check",
+    "retrain_backtest",
+    "drift_report",
+    "ingest_csv_batches",
+    "window_drift_episodes",
+    "registry_events",
+    "counter_totals",
+    "sustained_alerts",
+    "inhibit_alerts",
+    "dispatch_alerts",
+)
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def check(spark, name, data_dir):
-    result = PLANS[name](spark, data_dir)
-    assert differences(result.toArrow(), sql_result(data_dir, statement_of(PLANS[name]))) == ""
-    return result
+def run_plans(request, spark, data_dir):
+    """For each plan under test: its result, the rows of that, and the rows that SQL expects."""
 
+    def run(name):
+        result = PLANS[name](spark, data_dir)
+        statement = statement_of(PLANS[name])
+        return result, result.toArrow(), statement and sql_result(data_dir, statement)
+
+    return side_by_side(run, selected(request, "name"))
+
+
+@pytest.fixture(scope="module")
+def on_samples(request, spark, sample_tables):
+    return run_plans(request, spark, sample_tables)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_tables):
+    return run_plans(request, spark, awkward_tables)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_tables, name, capsys):
-    check(spark, name, sample_tables).explain()
-    physical_plan = capsys.readouterr().out
-    assert [node for node in UNSCALABLE if node in physical_plan] == []
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_tables):
+    return run_plans(request, spark, empty_tables)
+
+
+@pytest.fixture(scope="module")
+def on_large_paths(request, large_spark, awkward_tables):
+    return run_plans(request, large_spark, awkward_tables)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_tables, name):
-    assert not check(spark, name, awkward_tables).isEmpty()
+def test_on_sample_tables(on_samples, name, capsys):
+    result, rows, expected = on_samples[name].result()
+    assert differences(rows, expected) == ""
+    result.explain()
+    physical_plan = capsys.readouterr().out
+    assert [node for node in UNSCALABLE if node in physical_plan] == []
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_tables, name):
-    check(spark, name, empty_tables)
+def test_on_awkward_tables(on_awkward, name):
+    _, rows, expected = on_awkward[name].result()
+    assert differences(rows, expected) == ""
+    assert rows.num_rows > 0
 
 
-@pytest.mark.parametrize("name", UNSTATED)
-def test_other_plans_on_empty_tables(spark, empty_tables, name):
+@pytest.mark.parametrize("name", PLANS)
+def test_on_empty_tables(on_empty, name):
     if name in NEED_TRAINING_ROWS:
         with pytest.raises(ValueError, match="no usable training row"):
-            PLANS[name](spark, empty_tables)
+            on_empty[name].result()
+        return
+    _, rows, expected = on_empty[name].result()
+    if name in STATED:
+        assert differences(rows, expected) == ""
     else:
-        assert PLANS[name](spark, empty_tables).isEmpty()
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "feature_drift",
-        "quantile_psi_check",
-        "drift_report",
-        "ingest_csv_batches",
-        "window_drift_episodes",
-        "registry_events",
-        "counter_totals",
-        "sustained_alerts",
-        "inhibit_alerts",
-        "dispatch_alerts",
-    ],
-)
-def test_on_the_paths_of_large_data(spark, awkward_tables, as_if_large, name):
-    check(spark, name, awkward_tables)
+        assert rows.num_rows == 0
+
+
+@pytest.mark.parametrize("name", CUT_OR_SALTED)
+def test_on_the_paths_of_large_data(on_large_paths, name):
+    _, rows, expected = on_large_paths[name].result()
+    assert differences(rows, expected) == ""

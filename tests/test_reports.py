@@ -43,7 +43,7 @@ def test_kolmogorov_tail(spark):
 
 
 @pytest.fixture(scope="module")
-def hard_cases(spark):
+def hard_cases(large_spark):
     """Pairs of samples that trouble sketches, with their true distances."""
     rng = np.random.default_rng(5)
     normal = rng.normal(size=40_000)
@@ -66,11 +66,11 @@ def hard_cases(spark):
         score = (gaps[:-1] * np.diff(grid)).sum() / max(ref.std(), 0.001)
         truth[name] = {"sizes": (len(ref), len(cur)), "ks": gaps.max(), "wasserstein": score}
     sides = [[(name, float(x)) for name, case in cases.items() for x in case[i]] for i in (0, 1)]
-    tables = [frame(spark, "name string, x double", rows).repartition(7) for rows in sides]
+    tables = [frame(large_spark, "name string, x double", rows).repartition(7) for rows in sides]
     return [pin(table) for table in tables], truth
 
 
-def test_exact_distances(hard_cases, as_if_large):
+def test_exact_distances(hard_cases):
     tables, truth = hard_cases
     comparison = Comparison(*tables, ["x"], by=["name"])
     statistics = dict(rows_of(two_sample.kolmogorov_smirnov(comparison), "name", "statistic"))
