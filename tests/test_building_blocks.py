@@ -39,13 +39,16 @@ def test_rows_are_numbered_across_pieces(large_spark):
     assert_rows(numbered, expected, "key", "place", "row_no", "group_size")
 
 
-def test_copies_get_distinct_numbers(large_spark):
-    copies = large_spark.range(0, 8000, 1, 16).selectExpr(
+def test_copies_get_distinct_numbers_in_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    copies = session.range(0, 8000, 1, 16).selectExpr(
         "'hot' AS key", "int(id % 2) * id AS place"
     )
     numbered = number_rows(copies, ["key"], ["place"])
     assert rows_of(numbered, "row_no") == [(n,) for n in range(1, 8001)]
     assert numbered.where("place = 0").agg(F.max("row_no")).first()[0] == 4000
+    assert max(Counter(rows_of(numbered.select(F.spark_partition_id()))).values()) <= 2000
 
 
 def test_running_totals_are_carried_across_pieces(large_spark):

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import INF, NAN, assert_rows, at, frame, rows_of
 from tidemark.sources import broker
@@ -11,6 +12,7 @@ from tidemark.sources.actions import together
 from tidemark.sources.files import export_csv, read_csv
 from tidemark.sources.scratch import CHECKPOINT_SETTING, output_folder, shared_folder
 from tidemark.sources.stores import Log, Table
+from tidemark.sources.tables import stream_table
 
 PAIR = "key string, n int"
 TEXTS = ["", " padded ", 'a,"b"', "two\nlines", "cr\rlf\r\n", "back\\slash", "#é", None]
@@ -59,6 +61,11 @@ def test_an_empty_store_needs_a_schema(spark, out):
         Table(spark, out).read()
 
 
+def test_a_missing_table_cannot_be_streamed(spark, out):
+    with pytest.raises(AnalysisException):
+        stream_table(spark, out, "metric_events")
+
+
 def test_csv_export_replaces_the_folder_and_can_be_read_with_inferred_types(spark, out):
     schema = "feature1 double, target int"
     export_csv(frame(spark, schema, [(9.0, 9)]), out)

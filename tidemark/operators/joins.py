@@ -13,6 +13,9 @@ from tidemark.sources.scratch import pin
 BROADCAST_SETTING = "spark.tidemark.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# Hot keys are cut finer than partitions, since hashing sends several parts to some partitions.
+_PARTS_PER_PARTITION = 4
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
@@ -91,7 +94,6 @@ class Lookup:
         """Join the table onto the rows: ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
         if self.fits_broadcast:
             return join_on(rows, F.broadcast(self.table), self.keys, how)
-        # Each hot key has over a partition's share of the rows, so partitions outnumber them.
         hot = F.broadcast(_hot_keys(rows, self.keys))
         # Unlike a hash of the row, the source partition separates identical rows; unlike a
         # random number, it is the same when a task is retried.
@@ -107,8 +109,11 @@ class Lookup:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that would overfill a shuffle partition, with the number of parts they need."""
+    """The keys with more rows than one part, and the number of parts that each needs.
+
+    All rows together make a fixed number of parts, which therefore bounds the number of keys.
+    """
+    parts = _PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    share = F.col("_rows") / sizes.agg(F.sum("_rows")).scalar()
-    salts = F.ceil(share * shuffle_partitions(rows.sparkSession)).cast("int")
+    salts = F.ceil(F.col("_rows") / sizes.agg(F.sum("_rows")).scalar() * parts).cast("int")
     return pin(sizes.select(*keys, salts.alias("_salts")).where("_salts > 1"))

@@ -31,7 +31,7 @@ def number_rows(
     ``earlier`` holds the keys and the ``group_size`` reached before these rows; numbering then
     continues from there. Rows that tie in ``order`` are numbered in no particular order.
     """
-    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    ordered = _in_ranges(rows, [*keys, *order]).sortWithinPartitions(*keys, *order)
     return number_pieces(ordered, keys, F.spark_partition_id(), earlier)
 
 
@@ -74,9 +74,7 @@ def running_totals(
     ``next_<column>`` is the first ``order`` column of the group's following row.
     """
     lead = order[0]
-    placed = pin(
-        rows.repartitionByRange(*keys, *order).withColumn("_piece", F.spark_partition_id())
-    )
+    placed = pin(_in_ranges(rows, [*keys, *order]).withColumn("_piece", F.spark_partition_id()))
     # Sorts compare their first column fastest, so a hash of the keys leads.
     in_piece = Window.partitionBy("_hash", "_piece", *keys).orderBy(*order)
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -100,6 +98,16 @@ def running_totals(
     )
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Partitions of even size that follow each other in the order.
+
+    Rows that tie are told apart by the partition that they come from, so that even a flood of
+    copies is cut up. A retried task sees the same partition, and so makes the same cuts.
+    """
+    tagged = rows.withColumn("_source", F.spark_partition_id())
+    return tagged.repartitionByRange(*order, "_source").drop("_source")
+
+
 def _seams(placed: DataFrame, keys: Sequence[str], lead: str, weights: Sequence[str]) -> DataFrame:
     """What a group has in other pieces, for the groups that were cut.
 

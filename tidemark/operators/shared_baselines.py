@@ -43,25 +43,8 @@ def report_against_baselines(
     currents = users.keyed_by("file_id").onto(rows, "inner")
     ref = _cells(baselines, ["baseline_id"], columns)
     cur = _cells(currents, ["file_id", "baseline_id"], columns)
-
-    # The sketched count only chooses between two exact methods, far from where they differ.
-    sizes = feature_summaries(
-        baselines,
-        ["baseline_id"],
-        columns,
-        values="approx_count_distinct({x}, 0.1)",
-        centre="avg({x})",
-        spread=f"greatest(stddev_pop({{x}}), {LEAST_SPREAD}D)",
-    ).withColumnRenamed("feature", "column_name")
-    is_large = f"least(n_rows, values) > {MOST_COPIED_VALUES}"
-    large = Lookup.of(sizes.where(is_large), _BASELINE).select("centre", "spread")
-
-    counts = large.onto(ref, "left_anti").groupBy(*_BASELINE, "number").count()
-    # Spread first, so that no single task copies a popular baseline for all its users.
-    counts = counts.repartition(shuffle_partitions(rows.sparkSession), *_BASELINE, "number")
-    both = users.onto(counts, "inner").selectExpr(*_FILE, "number", "count AS ref", "0 AS cur")
-    both = both.union(large.onto(cur, "left_anti").selectExpr(*_FILE, "number", "0", "1"))
-    report = report_on_counts(both.withColumn("text", F.expr("string(NULL)")), _FILE)
+    large = _large_columns(baselines, columns)
+    report = _report_on_copies(large.onto(ref, "left_anti"), large.onto(cur, "left_anti"), users)
     if large.is_empty:
         return report
     ref, cur = (
@@ -76,6 +59,34 @@ def _cells(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> Data
     return cells.withColumnsRenamed({"feature": "column_name", "value": "number"})
 
 
+def _large_columns(baselines: DataFrame, columns: Sequence[str]) -> Lookup:
+    """The baseline columns with too many values to copy, with their ``centre`` and ``spread``.
+
+    The count is only sketched, but the limit lies far above the size from which both ways of
+    computing give the same result.
+    """
+    sizes = feature_summaries(
+        baselines,
+        ["baseline_id"],
+        columns,
+        values="approx_count_distinct({x}, 0.1)",
+        centre="avg({x})",
+        spread=f"greatest(stddev_pop({{x}}), {LEAST_SPREAD}D)",
+    ).withColumnRenamed("feature", "column_name")
+    large = sizes.where(f"least(n_rows, values) > {MOST_COPIED_VALUES}")
+    return Lookup.of(large, _BASELINE).select("centre", "spread")
+
+
+def _report_on_copies(ref: DataFrame, cur: DataFrame, users: Lookup) -> DataFrame:
+    """The report from a copy of the baseline's value counts for each file that uses it."""
+    value = [*_BASELINE, "number"]
+    # Spread first, so that no single task copies a popular baseline for all its users.
+    counts = ref.groupBy(*value).count().repartition(shuffle_partitions(ref.sparkSession), *value)
+    copies = users.onto(counts, "inner").selectExpr(*_FILE, "number", "count AS ref", "0 AS cur")
+    both = copies.union(cur.selectExpr(*_FILE, "number", "0", "1"))
+    return report_on_counts(both.withColumn("text", F.expr("string(NULL)")), _FILE)
+
+
 def _wasserstein_by_rank(ref: DataFrame, cur: DataFrame) -> DataFrame:
     """The distance of standardised values ``z``, in time linear in each file's own size.
 
@@ -85,11 +96,10 @@ def _wasserstein_by_rank(ref: DataFrame, cur: DataFrame) -> DataFrame:
     """
     counts = cur.groupBy("baseline_id", *_FILE, "z").agg(F.expr("count(*) AS cur"))
     spans = running_totals(counts, _FILE, ["z"], ["cur"]).drop("next_z")
-    # The order among equal values does not matter; ``tie`` lets the sort cut a long run of them.
-    ranked = ref.selectExpr(*_BASELINE, "z", "1 AS ref", "z AS sum", "spark_partition_id() AS tie")
+    ranked = ref.selectExpr(*_BASELINE, "z", "1 AS ref", "z AS sum")
     probes = spans.selectExpr("*", "0 AS ref", "0D AS sum")
     merged = ranked.unionByName(probes, allowMissingColumns=True)
-    swept = pin(running_totals(merged, _BASELINE, ["z", "tie", "file_id"], ["ref", "sum"]))
+    swept = pin(running_totals(merged, _BASELINE, ["z"], ["ref", "sum"]))
     sums = swept.where("ref = 1").selectExpr(
         *_BASELINE, "running_ref AS rank", "z AS ranked_z", "running_sum AS ranked_sum"
     )

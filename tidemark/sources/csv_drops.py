@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import spread
+from tidemark.operators.joins import shuffle_partitions
 from tidemark.operators.ordering import number_pieces
 from tidemark.sources.stores import Log
 
@@ -31,7 +31,7 @@ class DropFolder:
 
     def deliver(self, files: DataFrame) -> None:
         """Lay out the files not delivered before, given their manifest columns and ``content``."""
-        new = self._manifest.unseen(spread(files, "file_id"), ["file_id"])
+        new = self._manifest.unseen(files, ["file_id"])
         delivery = self._manifest.next_step()
         if delivery > 0 and new.isEmpty():
             return
@@ -40,6 +40,8 @@ class DropFolder:
         marked = F.col("content").startswith(_BYTE_ORDER_MARK)
         text = F.concat(F.when(marked, _BYTE_ORDER_MARK).otherwise(""), "content")
         texts = new.where("content <> ''").select("file_id", text)
+        # Creating the files costs more than moving their text, so they are dealt out evenly.
+        texts = texts.repartition(shuffle_partitions(self.spark), "file_id")
         texts.write.mode("overwrite").partitionBy("file_id").text(
             self._folder(delivery), lineSep="\r\n"
         )

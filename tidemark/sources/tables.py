@@ -71,8 +71,10 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A table's files as a stream, for consumers to which the order of rows means nothing."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    # A stream takes a folder or a pattern. As a pattern, the name may be a single file too.
+    # A stream takes a folder or a pattern, and only a pattern also matches a single file. It
+    # would not notice a missing table, but the batch reader does.
+    schema = read_table(spark, data_dir, name).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 
 

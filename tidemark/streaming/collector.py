@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.labels import labels_text
@@ -16,6 +20,13 @@ def each_event_once(events: DataFrame, horizon: str | None = None) -> DataFrame:
     Without a ``horizon`` every id is remembered, so an event counts however late it comes. With
     one, such as "2 days", ids are forgotten after that long, and events later than that are lost.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
+
+    # A stream is not deduplicated before its shuffle, so a flood of copies would reach one task.
+    events = events.mapInArrow(thin_out, events.schema)
     if horizon is None:
         return events.dropDuplicates(["event_id"])
     return events.withWatermark("ts", horizon).dropDuplicatesWithinWatermark(["event_id"])
