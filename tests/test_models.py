@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import INF, NAN, assert_rows, at, rows_of, sql_result, write_tables
 from tidemark.jobs.registry import ModelRegistry
-from tidemark.jobs.training import model_folder
+from tidemark.jobs.training import model_folder, registered_classifier
 from tidemark.ml.classifier import Classifier, Forest
 from tidemark.ml.fleet import Fleet
 from tidemark.ml.split import usable_rows
@@ -205,7 +205,7 @@ def test_a_release_that_broke_off_is_finished_and_not_repeated(spark, tables, ou
         registry.events().groupBy("event_type").count(),
         [("model_registered", 2), ("model_deployed", 2)],
     )
-    card = Classifier.load(spark, registry.model_path("moved")).card()
+    card = registered_classifier(registry, "moved").card()
     assert card.usable_rows == released.agg(F.sum("usable_rows")).first()[0]
 
 

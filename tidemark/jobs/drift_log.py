@@ -21,7 +21,7 @@ def log_entries(scores: DataFrame, keys: Sequence[str], at: Column | str) -> Dat
 
     The status is that of the exact score, so 0.09997 is logged as 0.1 and "No Drift".
     """
-    message = F.format_string("Drift detected: PSI %.4f, status %s", "psi_score", "drift_status")
+    message = F.format_string("Drift detected: PSI %s, status %s", _score_text(), "drift_status")
     return scores.select(
         *keys,
         utc_text(at, LOG_TIME).alias("logged_at"),
@@ -56,8 +56,14 @@ class DriftLog:
         )
 
 
+def _score_text() -> Column:
+    """The score with all its places; a double would be written as 2.0E-4."""
+    return F.when(F.isnotnull("psi_score"), F.format_string(f"%.{LOGGED_PLACES}f", "psi_score"))
+
+
 def _lines(entries: DataFrame) -> DataFrame:
-    return entries.drop("status_code", "message").withColumnRenamed("logged_at", "timestamp")
+    lines = entries.drop("status_code", "message").withColumn("psi_score", _score_text())
+    return lines.withColumnRenamed("logged_at", "timestamp")
 
 
 def _alerts(entries: DataFrame) -> DataFrame:

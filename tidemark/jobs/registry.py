@@ -31,6 +31,7 @@ class ModelRegistry:
 
     def __init__(self, spark: SparkSession, folder: str, initial: DataFrame | None = None) -> None:
         """``initial`` holds the versions from before the first call, if there were any."""
+        self.spark = spark
         self._initial = no_rows(spark, SCHEMAS["model_versions"]) if initial is None else initial
         self._versions = Table(spark, f"{folder}/versions")
         self._calls = Log(spark, f"{folder}/calls")
@@ -83,7 +84,7 @@ class ModelRegistry:
         call = ["call_id", "ts", "operation", "model_name", "version"]
         refused = outcomes.where("refusal IS NOT NULL").select(*call, "refusal")
         together(
-            calls.sparkSession,
+            self.spark,
             lambda: self._calls.write(outcomes.select(*call), step),
             lambda: self._refused.write(refused, step),
             lambda: self._events.write(_as_events(outcomes), step),

@@ -69,8 +69,10 @@ class Fleet:
             .groupBy(*MODEL)
             .agg(F.expr("avg(int(prediction = target)) AS accuracy"))
         )
-        measured = counts.join(accuracy, list(MODEL), "left").join(forests, list(MODEL), "left")
-        trained = pin(measured.withColumn("features", F.lit(list(self.features))))
+        measured = pin(counts.join(accuracy, list(MODEL), "left"))
+        trained = measured.join(forests, list(MODEL), "left").withColumn(
+            "features", F.lit(list(self.features))
+        )
         self._table.upsert(trained, MODEL)
         return trained
 
@@ -98,9 +100,10 @@ class Fleet:
             return pd.DataFrame(trees).assign(model_name=first["model_name"], tree_no=numbers)
 
         shards = F.least(F.ceil(F.col("training_samples") / self.shard_rows), F.lit(n_trees))
+        shard_counts = Lookup.of(counts.select(*MODEL, shards.alias("shards")), MODEL)
         tree = F.struct("tree_no", "split_feature", "threshold", "leaf_share")
         return (
-            _dealt(usable.where("split = 'train'"), counts.select(*MODEL, shards.alias("shards")))
+            _dealt(usable.where("split = 'train'"), shard_counts)
             .groupBy(*_SHARD)
             .applyInPandas(grow, f"model_name string, tree_no int, {TREE_FIELDS}")
             .groupBy(*MODEL)
@@ -134,22 +137,22 @@ class Fleet:
             return shard[columns].assign(prediction=prediction, confidence=confidence)
 
         sizes = rows.groupBy(*MODEL).agg(F.ceil(F.count("*") / self.shard_rows).alias("shards"))
-        needed = pin(forests.select(*MODEL, "trees").join(sizes, list(MODEL)))
-        copies = needed.selectExpr(
+        shard_counts = Lookup.of(sizes.join(forests, list(MODEL), "left_semi"), MODEL)
+        copies = shard_counts.onto(forests, "inner").selectExpr(
             "model_name AS owner", "explode(sequence(0L, shards - 1)) AS copy", "trees"
         )
         schema = StructType(rows.schema.fields[:]).add("prediction", "integer")
         return (
-            _dealt(rows, needed.drop("trees"))
+            _dealt(rows, shard_counts)
             .groupBy(*_SHARD)
             .cogroup(copies.groupBy("owner", "copy"))
             .applyInPandas(answer, schema.add("confidence", "double"))
         )
 
 
-def _dealt(rows: DataFrame, shard_counts: DataFrame) -> DataFrame:
+def _dealt(rows: DataFrame, shard_counts: Lookup) -> DataFrame:
     """The rows of the listed models, each with the ``shard`` that its id hashes to."""
-    listed = Lookup.of(shard_counts, MODEL).onto(rows, "inner")
+    listed = shard_counts.onto(rows, "inner")
     dealt = listed.withColumn("shard", F.expr("pmod(xxhash64(row_id), shards)"))
     # A stated number of partitions keeps Spark from merging shards that are small but costly.
     return dealt.repartition(shuffle_partitions(rows.sparkSession), *_SHARD)
