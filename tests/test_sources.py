@@ -37,12 +37,13 @@ def test_upsert_replaces_all_rows_of_a_key(spark, out):
     assert table.read(before=1).count() == 4
 
 
-def test_a_repeated_step_starts_from_the_state_before_it(spark, out):
-    table = Table(spark, out)
-    table.upsert(frame(spark, PAIR, [("a", 1)]), ["key"], step=0)
-    table.upsert(frame(spark, PAIR, [("lost", 2)]), ["key"], step=1)
-    table.upsert(frame(spark, PAIR, [("b", 3)]), ["key"], step=1)
-    assert_rows(table.read(), [("a", 1), ("b", 3)])
+def test_a_repeated_step_leaves_the_files_that_readers_may_have_seen(spark, out):
+    log = Log(spark, out)
+    log.write(spark.range(3), step=0)
+    files = log.read().inputFiles()
+    log.write(spark.range(3), step=0)
+    assert sorted(log.read().inputFiles()) == sorted(files)
+    assert log.read().count() == 3
 
 
 @pytest.mark.parametrize("kind", [Log, Table])

@@ -47,8 +47,8 @@ class DriftLog:
             lambda: self.outbox.append_new(_alerts(entries), keys),
         )
 
-    def write(self, entries: DataFrame, step: int) -> None:
-        """Record the :func:`log_entries` of one micro-batch."""
+    def write(self, entries: DataFrame, step: int | None = None) -> None:
+        """Record the :func:`log_entries` of one run or micro-batch."""
         together(
             self.spark,
             lambda: self.lines.write(_lines(entries), step),

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tidemark.operators import registry
 from tidemark.sources.actions import together
 from tidemark.sources.files import no_rows
-from tidemark.sources.scratch import pin
 from tidemark.sources.stores import Log, Table
 from tidemark.sources.tables import SCHEMAS
 
@@ -23,10 +22,10 @@ EVENT = """
 
 
 class ModelRegistry:
-    """The table ``versions``, with the logs ``events``, ``refused`` and ``calls`` beside it.
+    """The table ``versions``, with the logs ``outcomes``, ``events`` and ``refused`` beside it.
 
-    A batch of calls is one step of all four. The table is written last and decides whether the
-    step took place, so a step that broke off is done again from the state before it.
+    A batch of calls is one step of all four. Its outcomes are stored first and the rest follows
+    from them, so a step that broke off is finished later without deciding any call again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, initial: DataFrame | None = None) -> None:
@@ -34,7 +33,7 @@ class ModelRegistry:
         self.spark = spark
         self._initial = no_rows(spark, SCHEMAS["model_versions"]) if initial is None else initial
         self._versions = Table(spark, f"{folder}/versions")
-        self._calls = Log(spark, f"{folder}/calls")
+        self._outcomes = Log(spark, f"{folder}/outcomes")
         self._events = Log(spark, f"{folder}/events", "json")
         self._refused = Log(spark, f"{folder}/refused")
 
@@ -46,11 +45,11 @@ class ModelRegistry:
 
     def events(self) -> DataFrame:
         """The event of every call that took effect."""
-        return self._events.read(EVENT, before=self._versions.next_step())
+        return self._events.read(EVENT)
 
     def refused(self) -> DataFrame:
         """Every call that was refused, with the reason."""
-        return self._refused.read(before=self._versions.next_step())
+        return self._refused.read()
 
     def model_path(self, model_name: str, version: str | None = None) -> str:
         """Where a version is stored; by default the model's latest."""
@@ -77,19 +76,27 @@ class ModelRegistry:
         decide: Callable[[DataFrame, DataFrame], DataFrame],
         step: int | None,
     ) -> DataFrame:
-        step = self._versions.next_step() if step is None else step
-        before = self.versions(step)
-        relevant = registry.distinct_calls(calls.where(F.col("operation").isin(*operations)))
-        outcomes = pin(decide(before, self._calls.unseen(relevant, ["call_id"], step)))
-        call = ["call_id", "ts", "operation", "model_name", "version"]
-        refused = outcomes.where("refusal IS NOT NULL").select(*call, "refusal")
+        if step is None:
+            step = self._outcomes.next_step()
+            if step > 0 and not self._versions.has(step - 1):
+                self._carry_out(step - 1)
+        if not self._outcomes.has(step):
+            relevant = registry.distinct_calls(calls.where(F.col("operation").isin(*operations)))
+            new = self._outcomes.unseen(relevant, ["call_id"])
+            self._outcomes.write(decide(self.versions(before=step), new), step)
+        return self._carry_out(step)
+
+    def _carry_out(self, step: int) -> DataFrame:
+        outcomes = self._outcomes.read_step(step)
+        refused = outcomes.where("refusal IS NOT NULL").select(
+            "call_id", "ts", "operation", "model_name", "version", "refusal"
+        )
         together(
             self.spark,
-            lambda: self._calls.write(outcomes.select(*call), step),
             lambda: self._refused.write(refused, step),
             lambda: self._events.write(_as_events(outcomes), step),
         )
-        self._versions.write(registry.after_outcomes(before, outcomes), step)
+        self._versions.write(registry.after_outcomes(self.versions(before=step), outcomes), step)
         return outcomes
 
 

@@ -14,12 +14,14 @@ def _cells(table: str, by: str, side: str, with_segment: bool) -> str:
 
 
 def _chi_square_tail(statistic: str, degrees: str) -> str:
-    """One minus the power series of the lower incomplete gamma function."""
+    """The incomplete gamma function: a power series, or in the far tail a continued fraction."""
     x, a = f"({statistic} / 2)", f"({degrees} / 2)"
-    lower = f"""list_sum(list_transform(range(400 + 4 * {degrees}), lambda k:
+    lower = f"""list_sum(list_transform(range(200 + {degrees}), lambda k:
         exp(({a} + k) * ln({x}) - {x} - lgamma({a} + k + 1))))"""
-    return f"""CASE WHEN {degrees} = 0 OR {x} = 0 THEN 1 WHEN {x} > 100 + 2 * {degrees} THEN 0
-        ELSE 1 - {lower} END"""
+    fraction = f"""list_reduce(range(200 + {degrees}, 0, -1)::DOUBLE[], lambda rest, k:
+        k * ({a} - k) / ({x} + 2 * k + 1 - {a} + rest))"""
+    return f"""CASE WHEN {degrees} = 0 OR {x} = 0 THEN 1 WHEN {x} < {a} + 1 THEN 1 - {lower}
+        ELSE exp({a} * ln({x}) - {x} - lgamma({a})) / ({x} + 1 - {a} + {fraction}) END"""
 
 
 def _tests(baseline: str, current: str, by: str, with_segment: bool) -> str:

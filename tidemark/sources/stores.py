@@ -1,9 +1,9 @@
 """Logs and tables on plain files, written in numbered steps.
 
-Each step is a folder of its own, which counts only once it is complete. Readers therefore
-never see half a write, and a job that repeats a step after a crash, as a stream repeats its
-last micro-batch, replaces that step instead of adding to it. One job at a time may write to a
-store. Superseded snapshots stay in place until the storage's retention rules expire them.
+Each step is a folder of its own, which counts only once it is complete and never changes after
+that. Readers therefore never see half a write, and a job that repeats a step after a crash, as a
+stream repeats its last micro-batch, only fills in what is missing. One job at a time may write to
+a store. Superseded snapshots stay in place until the storage's retention rules expire them.
 """
 
 from __future__ import annotations
@@ -51,9 +51,10 @@ class _Steps:
         return next(self._newest_first(), -1) + 1
 
     def write(self, rows: DataFrame, step: int | None = None) -> None:
-        """Store the rows as the given step, by default the next one."""
+        """Store the rows as the given step, by default the next one, unless it is complete."""
         step = self.next_step() if step is None else step
-        write_folder(rows, self.folder(step), self.file_format, self.partition_by)
+        if not self.has(step):
+            write_folder(rows, self.folder(step), self.file_format, self.partition_by)
 
     def read_step(self, step: int, schema: Schema | None = None) -> DataFrame:
         """The rows of one step."""
@@ -82,11 +83,11 @@ class Log(_Steps):
         """All entries, or those of the steps before one. A schema allows an empty log."""
         return self._load(list(self._newest_first(before)), schema)
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose keys are not in the log."""
         # CSV columns are found by position, so only a CSV log must be read in full width.
         stored = rows if self.file_format == "csv" else rows.select(*keys)
-        seen = self.read(stored.schema, before).select(*keys).distinct()
+        seen = self.read(stored.schema).select(*keys).distinct()
         return join_on(rows, seen, keys, "left_anti")
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
