@@ -39,6 +39,25 @@ def test_two_csv_files_are_compared_on_the_columns_they_share(spark, tmp_path, o
     assert_rows(checked, verdicts, "feature", "verdict")
 
 
+def test_csv_columns_may_have_any_name(spark, tmp_path):
+    names = [
+        "sepal.length",
+        "width (cm)",
+        "ref",
+        "cur",
+        "feature",
+        "edges",
+        "n_rows",
+        "{x}",
+        "it's",
+    ]
+    data = tmp_path / "data.csv"
+    data.write_text("\n".join(",".join(line) for line in [names, "1" * 9, "2" * 9]))
+    expected = [(name,) for name in names]
+    assert_rows(external.csv_drift_report(spark, str(data), str(data)), expected, "column_name")
+    assert_rows(external.csv_psi_check(spark, str(data), str(data)), expected, "feature")
+
+
 def test_the_kafka_commands_with_files_in_place_of_the_broker(
     spark, awkward_tables, out, monkeypatch
 ):

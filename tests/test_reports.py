@@ -10,8 +10,8 @@ from tests.support import assert_rows, at, differences, frame, rows_of, sql_resu
 from tidemark.functions.tails import chi_square_survival, kolmogorov_tail
 from tidemark.jobs.reports import publish_report
 from tidemark.operators import sketches, two_sample
+from tidemark.operators.comparison import Comparison
 from tidemark.operators.shared_baselines import MOST_COPIED_VALUES
-from tidemark.operators.two_sample import Comparison
 from tidemark.plans import reports, reports_sql
 from tidemark.sources.scratch import pin
 from tidemark.sources.stores import Log, Table
@@ -135,6 +135,16 @@ def test_two_tables_are_compared_on_their_shared_columns(spark, out):
     assert Log(spark, f"{out}/outbox", "json").read().count() == 1
 
 
+def test_the_single_tests_need_no_groups(spark):
+    baseline, current = (spark.range(300).selectExpr(f"int(id < {n}) AS x") for n in (150, 180))
+    comparison = Comparison(baseline, current, ["x"])
+    assert two_sample.chi_square(comparison).first().statistic == pytest.approx(12)
+    z = -0.1 / math.sqrt(0.55 * 0.45 * 2 / 300)
+    assert two_sample.proportion_z_test(comparison).first().z == pytest.approx(z)
+    sketched = sketches.sketched_wasserstein(baseline, current, ["x"])
+    assert sketched.first().score == pytest.approx(0.2)
+
+
 def test_each_drifted_model_gets_one_alert_that_names_its_report(spark, awkward_tables, out):
     reports.dataset_drift(spark, awkward_tables, out)
     drifted = rows_of(

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.clock import utc_date
+from tidemark.operators.prepare import batch_dates
 from tidemark.operators.profiles import Profile
+from tidemark.sources.scratch import pin
 from tidemark.sources.stores import Table
 
 _DAY = ["model_name", "event_date", "feature"]
@@ -30,24 +30,29 @@ class DriftHistory:
         self.profile = profile
         self._table = Table(spark, f"{folder}/history")
 
-    def take_in(self, current: DataFrame, batch_date: dt.date) -> None:
-        """Upsert the days that the rows delivered on one date belong to, in any order of dates."""
-        batch = current.where(F.col("batch_date") == batch_date)
-        dated = batch.withColumn("event_date", F.coalesce(utc_date("ts"), "batch_date"))
+    def take_in(self, current: DataFrame) -> None:
+        """Take in the whole batches that these rows make up, each as one upsert.
+
+        Batches may come in any order. Their rows are read once, however many there are.
+        """
+        dated = current.withColumn("event_date", F.coalesce(utc_date("ts"), "batch_date"))
+        histograms = pin(self.profile.bins.count(dated, per=["event_date", "batch_date"]))
+        for day in batch_dates(histograms):
+            self._upsert(histograms.where(F.col("batch_date") == day))
+
+    def read(self) -> DataFrame:
+        """The scores as they stand."""
+        return self._table.read(_HISTORY).drop("batches")
+
+    def _upsert(self, histograms: DataFrame) -> None:
         share = "struct(n_rows, if(batch_date > event_date, n_rows, 0L) AS n_late, counts)"
-        arrived = self.profile.bins.count(dated, per=["event_date", "batch_date"]).selectExpr(
-            *_DAY, f"map(batch_date, {share}) AS arrived"
-        )
+        arrived = histograms.selectExpr(*_DAY, f"map(batch_date, {share}) AS arrived")
         stored = self._table.read(_HISTORY)
         batches = """map_zip_with(
             ifnull(batches, map()), ifnull(arrived, map()), (day, old, new) -> ifnull(new, old))"""
         merged = stored.join(arrived, _DAY, "full").selectExpr(*_DAY, f"{batches} AS batches")
         self._table.write(self.profile.score(_added_up(merged)).select(*stored.columns))
 
-    def read(self) -> DataFrame:
-        """The scores as they stand."""
-        return self._table.read(_HISTORY).drop("batches")
-
 
 def _added_up(days: DataFrame) -> DataFrame:
     total = """aggregate(slice(shares, 2, size(shares)), shares[0], (a, b) -> struct(

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import perturb
+from tidemark.operators.comparison import Comparison
 from tidemark.operators.csv_lines import typed_lines
 from tidemark.operators.shared_baselines import report_against_baselines
-from tidemark.operators.two_sample import Comparison, column_report, dataset_verdicts, with_verdict
+from tidemark.operators.two_sample import column_report, dataset_verdicts, with_verdict
 from tidemark.sources.csv_drops import DropFolder
 from tidemark.sources.files import export_csv
 from tidemark.sources.scratch import pin

@@ -91,7 +91,13 @@ class Lookup:
         return replace(self, table=self.table.distinct())
 
     def onto(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join the table onto the rows: ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
+        """Join the table onto the rows: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+
+        A lookup without keys has a single row, whose values every row gets.
+        """
+        if not self.keys:
+            names = self.table.columns
+            return rows.withColumns({name: self.table.select(name).scalar() for name in names})
         if self.fits_broadcast:
             return join_on(rows, F.broadcast(self.table), self.keys, how)
         hot = F.broadcast(_hot_keys(rows, self.keys))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
+from itertools import chain
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,11 @@ from pyspark.sql import functions as F
 FEATURE_PREFIX = "feature"
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark must be given it if it may hold dots, blanks or the like."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def feature_columns(rows: DataFrame, prefix: str = FEATURE_PREFIX) -> list[str]:
     """The columns whose name marks them as model inputs."""
     return [name for name in rows.columns if name.startswith(prefix)]
@@ -20,7 +26,7 @@ def feature_columns(rows: DataFrame, prefix: str = FEATURE_PREFIX) -> list[str]:
 
 def shared_columns(baseline: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both tables cut to the columns that they have in common, in the baseline's order."""
-    shared = [name for name in baseline.columns if name in current.columns]
+    shared = [quoted(name) for name in baseline.columns if name in current.columns]
     return baseline.select(*shared), current.select(*shared)
 
 
@@ -31,8 +37,9 @@ def batch_dates(current: DataFrame) -> list[dt.date]:
 
 def long_form(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
     """One row per input row and feature: the ``keep`` columns, ``feature`` and ``value``."""
-    values = [F.expr(f"cast(`{name}` AS double) AS `{name}`") for name in features]
-    return rows.select(*keep, *values).unpivot(list(keep), None, "feature", "value")
+    pairs = [(F.lit(name), F.expr(f"double({quoted(name)})")) for name in features]
+    stacked = F.stack(F.lit(len(pairs)), *chain.from_iterable(pairs))
+    return rows.select(*keep, stacked.alias("feature", "value"))
 
 
 def feature_summaries(
@@ -45,7 +52,7 @@ def feature_summaries(
     """
 
     def summary(name: str) -> Column:
-        value = f"if(abs(`{name}`) < double('inf'), double(`{name}`), NULL)"
+        value = f"if(abs({quoted(name)}) < double('inf'), double({quoted(name)}), NULL)"
         fields = [F.expr(f"{sql.format(x=value)} AS {alias}") for alias, sql in figures.items()]
         return F.struct(F.lit(name).alias("feature"), *fields)
 
@@ -94,4 +101,5 @@ def completeness_report(rows: DataFrame) -> DataFrame:
 
 def _is_missing(rows: DataFrame, name: str) -> Column:
     can_be_nan = rows.schema[name].dataType.typeName() in ("double", "float")
-    return F.expr(f"isnull(`{name}`) OR isnan(`{name}`)" if can_be_nan else f"isnull(`{name}`)")
+    cell = F.col(quoted(name))
+    return cell.isNull() | F.isnan(cell) if can_be_nan else cell.isNull()

@@ -18,6 +18,7 @@ from tidemark.operators.binning import (
     equal_width_edges,
 )
 from tidemark.operators.joins import Lookup, join_on
+from tidemark.operators.prepare import quoted
 
 
 @dataclass(frozen=True)
@@ -77,12 +78,12 @@ class Bins:
         takes in ``n_missing``, ``n_below`` and ``n_above``, the rows in no bin. Each ``carry``
         column comes back as its maximum. Only partial histograms are shuffled.
         """
-        values = F.posexplode(F.array(*self.features).cast("array<double>"))
-        kept = [*self.by, *per, *carry, "all_edges"]
+        kept = [*self.by, *per, *carry]
+        values = F.array(*map(quoted, self.features)).cast("array<double>").alias("values")
         counts = ", ".join(f"count_if(bin = {number})" for number in range(self.size))
         return (
-            self._with_edges(rows)
-            .select(*kept, values.alias("feature", "value"))
+            self.groups.onto(rows.select(*kept, values))
+            .selectExpr(*kept, "all_edges", "posexplode(values) AS (feature, value)")
             .withColumn("edges", F.expr("all_edges[feature]"))
             .withColumn("bin", bin_of_value(self.size))
             .groupBy(*self.by, *per, "feature")
@@ -105,11 +106,6 @@ class Bins:
             F.expr(f"if(count(counts) > 0, array({sums}), NULL) AS counts"),
         ]
 
-    def _with_edges(self, rows: DataFrame) -> DataFrame:
-        if self.by:
-            return self.groups.onto(rows)
-        return rows.withColumn("all_edges", self.groups.table.scalar())
-
 
 def as_side(histograms: DataFrame, side: str) -> DataFrame:
     """Histograms under the names that the PSI formulas read; ``side`` is ``ref`` or ``cur``."""

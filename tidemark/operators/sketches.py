@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import Lookup, join_on
+from tidemark.operators.comparison import Comparison
+from tidemark.operators.joins import join_on
 from tidemark.operators.prepare import feature_summaries
-from tidemark.operators.two_sample import DISTANCE_LIMIT, LEAST_SPREAD, Comparison
+from tidemark.operators.two_sample import DISTANCE_LIMIT, LEAST_SPREAD
 
 
 def sketched_ks(
@@ -74,8 +75,7 @@ def sketched_wasserstein(
     scales = feature_summaries(baseline, by, features, centre="avg({x})", spread=spread)
     scales = scales.where("centre IS NOT NULL").withColumnRenamed("feature", "column_name")
     points = (
-        Lookup.of(scales, keys)
-        .onto(comparison.cells(), "inner")
+        comparison.cells_with(scales.drop("n_rows"))
         .withColumn("z", F.expr("(number - centre) / spread"))
         .groupBy(*keys, F.col("ref").alias("side"), F.floor(F.asinh("z") / resolution))
         .agg(F.expr("avg(z) AS z"), F.expr("sum(ref) AS ref"), F.expr("sum(cur) AS cur"))

@@ -8,16 +8,13 @@ sides to be tested. Results have ``by…, column_name, n_ref, n_cur`` and the te
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from tidemark.functions.tails import chi_square_tail, kolmogorov_tail, two_sided_normal_tail
-from tidemark.operators.joins import Lookup
+from tidemark.operators.comparison import Comparison
 from tidemark.operators.ordering import running_totals
-from tidemark.operators.prepare import shared_columns
 
 SIGNIFICANCE = 0.05
 DISTANCE_LIMIT = 0.1
@@ -46,51 +43,6 @@ _FIGURES = {
 }
 
 
-@dataclass(frozen=True)
-class Comparison:
-    """Two tables, and which of their columns to compare within each group of ``by``."""
-
-    baseline: DataFrame
-    current: DataFrame
-    numeric: Sequence[str]
-    text: Sequence[str] = ()
-    by: Sequence[str] = ()
-
-    @classmethod
-    def of_shared_columns(
-        cls, baseline: DataFrame, current: DataFrame, by: Sequence[str] = ()
-    ) -> Comparison:
-        """Compare all columns that both tables have; those not numeric in both count as text."""
-        baseline, current = shared_columns(baseline, current)
-        names = [name for name in baseline.columns if name not in by]
-        numeric = [
-            name
-            for name in names
-            if isinstance(baseline.schema[name].dataType, NumericType)
-            and isinstance(current.schema[name].dataType, NumericType)
-        ]
-        return cls(baseline, current, numeric, [n for n in names if n not in numeric], by)
-
-    @property
-    def keys(self) -> list[str]:
-        """The columns that name one test."""
-        return [*self.by, "column_name"]
-
-    def cells(self) -> DataFrame:
-        """One row per usable cell: its ``number`` or ``text``, and 1 under ``ref`` or ``cur``."""
-        as_number = "struct(double(`{0}`) AS number, string(NULL) AS text) AS `{0}`"
-        as_text = "struct(double(NULL) AS number, string(`{0}`) AS text) AS `{0}`"
-        values = [*map(as_number.format, self.numeric), *map(as_text.format, self.text)]
-        baseline = self.baseline.selectExpr(*self.by, "1 AS ref", "0 AS cur", *values)
-        current = self.current.selectExpr(*self.by, "0 AS ref", "1 AS cur", *values)
-        return (
-            baseline.unionByName(current)
-            .unpivot([*self.by, "ref", "cur"], None, "column_name", "cell")
-            .select(*self.keys, "ref", "cur", "cell.*")
-            .where("abs(number) < double('inf') OR text IS NOT NULL")
-        )
-
-
 def kolmogorov_smirnov(comparison: Comparison) -> DataFrame:
     """The largest gap between the distribution functions, with its asymptotic p-value."""
     return (
@@ -246,19 +198,13 @@ def _category_counts(comparison: Comparison, worth_counting: str) -> DataFrame:
     A first pass sketches the number of distinct values, so that the values of continuous
     columns, which would be nearly all of the shuffle, never enter it.
     """
-    cells = comparison.cells()
-    totals = (
-        cells.groupBy(*comparison.keys)
-        .agg(
-            F.expr("sum(ref) AS total_ref"),
-            F.expr("sum(cur) AS total_cur"),
-            F.expr("count(text) > 0 AS is_text"),
-            F.expr("approx_count_distinct(xxhash64(number, text), 0.1) AS rough_categories"),
-        )
+    keys = [*comparison.keys, "total_ref", "total_cur"]
+    wanted = (
+        comparison.sizes()
+        .withColumn("is_text", F.col("column_name").isin(list(comparison.text)))
         .where(f"total_ref > 0 AND total_cur > 0 AND ({worth_counting})")
     )
-    wanted = Lookup.of(totals, comparison.keys).select("total_ref", "total_cur")
-    return _value_counts(wanted.onto(cells, "inner"), [*comparison.keys, "total_ref", "total_cur"])
+    return _value_counts(comparison.cells_with(wanted.select(*keys)), keys)
 
 
 def _categorical_summary(comparison: Comparison, figure: str) -> DataFrame:

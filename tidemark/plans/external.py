@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.jobs import psi_checks, publishing
 from tidemark.jobs.reports import publish_report
 from tidemark.operators.binning import BINS
+from tidemark.operators.comparison import Comparison
 from tidemark.operators.count_windows import MESSAGE_WINDOW, CountWindow
 from tidemark.operators.profiles import Profile
-from tidemark.operators.two_sample import Comparison, column_report
+from tidemark.operators.two_sample import column_report
 from tidemark.sources import broker
 from tidemark.sources.files import read_csv
 from tidemark.sources.scratch import output_folder

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs import reports
 from tidemark.operators import sketches, two_sample
+from tidemark.operators.comparison import Comparison
 from tidemark.operators.perturb import SEED
-from tidemark.operators.two_sample import Comparison
 from tidemark.sources.csv_drops import DropFolder
 from tidemark.sources.scratch import output_folder
 from tidemark.sources.tables import FEATURES, MODEL, read_sides, read_table
