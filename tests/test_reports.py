@@ -1,6 +1,7 @@
 """Two-sample tests against published values and NumPy, and the jobs that publish reports."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, at, differences, frame, rows_of, sql_result, write_tables
 from tidemark.functions.tails import chi_square_survival, kolmogorov_tail
 from tidemark.jobs.reports import publish_report
-from tidemark.operators import sketches, two_sample
+from tidemark.operators import shared_baselines, sketches, two_sample
 from tidemark.operators.comparison import Comparison
 from tidemark.operators.shared_baselines import MOST_COPIED_VALUES
 from tidemark.plans import reports, reports_sql
@@ -175,12 +176,15 @@ def test_a_large_shared_baseline_gives_the_same_report_without_being_copied(spar
     def content(values):
         return "feature1,target\n" + "\n".join(f"{x:.4f},{int(x > 500)}" for x in values)
 
-    baseline = rng.normal(500, 1, 3 * MOST_COPIED_VALUES)
+    baseline = rng.normal(500, 1, MOST_COPIED_VALUES // 2)
     currents = [baseline, baseline[:77], rng.normal(500.2, 3, 300), [-1e6], [500.0] * 9, [900, 901]]
     files = [(0, None, "m", at(0), content(baseline))]
     files += [(n, 0, "m", at(0), content(values)) for n, values in enumerate(currents, 1)]
     data_dir = write_tables(tmp_path, batch_files=files)
-    report = reports.daily_drift_report(spark, data_dir).toArrow()
+    by_rank = shared_baselines.wasserstein_by_rank
+    with mock.patch.object(shared_baselines, "wasserstein_by_rank", wraps=by_rank) as spy:
+        report = reports.daily_drift_report(spark, data_dir).toArrow()
+    assert spy.called
     assert differences(report, sql_result(data_dir, reports_sql.DAILY_DRIFT_REPORT)) == ""
 
 

@@ -1,8 +1,8 @@
 """The drift report for many data sets that share a few baselines.
 
 Giving every data set its own copy of its baseline would multiply the work by the number of
-data sets. Only columns with few distinct baseline values are copied, as value counts. For all
-others the report's test is the Wasserstein distance, which is read off one sorted baseline.
+data sets. A baseline column is copied, as value counts, only if it is small or seldom used. For
+all others the report's test is the Wasserstein distance, which is read off one sorted baseline.
 """
 
 from __future__ import annotations
@@ -18,13 +18,14 @@ from tidemark.operators.ordering import running_totals
 from tidemark.operators.prepare import feature_summaries, long_form
 from tidemark.operators.two_sample import (
     DISTANCE_LIMIT,
+    FEW_VALUES,
     LEAST_SPREAD,
     SMALL_BASELINE,
     report_on_counts,
 )
 from tidemark.sources.scratch import pin
 
-MOST_COPIED_VALUES = 4 * SMALL_BASELINE
+MOST_COPIED_VALUES = 50_000
 
 _BASELINE = ["baseline_id", "column_name"]
 _FILE = ["file_id", "column_name"]
@@ -43,7 +44,7 @@ def report_against_baselines(
     currents = users.keyed_by("file_id").onto(rows, "inner")
     ref = _cells(baselines, ["baseline_id"], columns)
     cur = _cells(currents, ["file_id", "baseline_id"], columns)
-    large = _large_columns(baselines, columns)
+    large = _large_columns(baselines, users.table, columns)
     report = _report_on_copies(large.onto(ref, "left_anti"), large.onto(cur, "left_anti"), users)
     if large.is_empty:
         return report
@@ -51,7 +52,7 @@ def report_against_baselines(
         large.onto(cells, "inner").withColumn("z", F.expr("(number - centre) / spread"))
         for cells in (ref, cur)
     )
-    return report.unionByName(_wasserstein_by_rank(ref, cur))
+    return report.unionByName(wasserstein_by_rank(ref, cur))
 
 
 def _cells(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -59,21 +60,25 @@ def _cells(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> Data
     return cells.withColumnsRenamed({"feature": "column_name", "value": "number"})
 
 
-def _large_columns(baselines: DataFrame, columns: Sequence[str]) -> Lookup:
-    """The baseline columns with too many values to copy, with their ``centre`` and ``spread``.
+def _large_columns(baselines: DataFrame, pairs: DataFrame, columns: Sequence[str]) -> Lookup:
+    """The continuous, large columns that are too costly to copy, with ``centre`` and ``spread``.
 
-    The count is only sketched, but the limit lies far above the size from which both ways of
-    computing give the same result.
+    Distinct values are only sketched, so a column must be well beyond few values to qualify.
     """
     sizes = feature_summaries(
         baselines,
         ["baseline_id"],
         columns,
+        n_ref="count({x})",
         values="approx_count_distinct({x}, 0.1)",
         centre="avg({x})",
         spread=f"greatest(stddev_pop({{x}}), {LEAST_SPREAD}D)",
     ).withColumnRenamed("feature", "column_name")
-    large = sizes.where(f"least(n_rows, values) > {MOST_COPIED_VALUES}")
+    large = (
+        sizes.where(f"n_ref > {SMALL_BASELINE} AND values > {10 * FEW_VALUES}")
+        .join(pairs.groupBy("baseline_id").agg(F.expr("count(*) AS users")), "baseline_id")
+        .where(f"(users - 1) * values > {MOST_COPIED_VALUES}")
+    )
     return Lookup.of(large, _BASELINE).select("centre", "spread")
 
 
@@ -87,7 +92,7 @@ def _report_on_copies(ref: DataFrame, cur: DataFrame, users: Lookup) -> DataFram
     return report_on_counts(both.withColumn("text", F.expr("string(NULL)")), _FILE)
 
 
-def _wasserstein_by_rank(ref: DataFrame, cur: DataFrame) -> DataFrame:
+def wasserstein_by_rank(ref: DataFrame, cur: DataFrame) -> DataFrame:
     """The distance of standardised values ``z``, in time linear in each file's own size.
 
     In sorted order, a current value z stands against the baseline's ranks from a to b, of which

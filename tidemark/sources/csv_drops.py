@@ -68,7 +68,9 @@ class DropFolder:
             F.col("_metadata.file_block_start").alias("split"),
             F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
         )
-        numbered = number_pieces(splits, ["file_id"], F.col("split"))
+        # Small files would otherwise make a task, and a checkpoint file, for every few of them.
+        tasks = max(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
+        numbered = number_pieces(splits.coalesce(tasks), ["file_id"], F.col("split"))
         return numbered.selectExpr("file_id", "row_no AS line_no", "line")
 
     def _folder(self, delivery: int) -> str:
