@@ -11,7 +11,7 @@ from tidemark.sources import broker
 from tidemark.sources.actions import together
 from tidemark.sources.files import export_csv, read_csv
 from tidemark.sources.scratch import CHECKPOINT_SETTING, output_folder, shared_folder
-from tidemark.sources.stores import Log, Table
+from tidemark.sources.stores import Log, PartitionedTable, Table
 from tidemark.sources.tables import stream_table
 
 PAIR = "key string, n int"
@@ -37,6 +37,13 @@ def test_upsert_replaces_all_rows_of_a_key(spark, out):
     assert table.read(before=1).count() == 4
 
 
+def test_a_step_replaces_only_the_partitions_that_it_has(spark, out):
+    table = PartitionedTable(spark, out, "n")
+    table.write(frame(spark, PAIR, [("a", 1), ("b", 2), ("c", 2)]))
+    table.write(frame(spark, PAIR, [("d", 2), ("e", 3)]))
+    assert_rows(table.read(PAIR), [("a", 1), ("d", 2), ("e", 3)])
+
+
 def test_a_repeated_step_leaves_the_files_that_readers_may_have_seen(spark, out):
     log = Log(spark, out)
     log.write(spark.range(3), step=0)

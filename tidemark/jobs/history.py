@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.clock import utc_date
-from tidemark.operators.prepare import batch_dates
 from tidemark.operators.profiles import Profile
 from tidemark.sources.scratch import pin
-from tidemark.sources.stores import Table
+from tidemark.sources.stores import PartitionedTable
 
 _DAY = ["model_name", "event_date", "feature"]
 _HISTORY = """
@@ -28,7 +29,7 @@ class DriftHistory:
 
     def __init__(self, spark: SparkSession, folder: str, profile: Profile) -> None:
         self.profile = profile
-        self._table = Table(spark, f"{folder}/history")
+        self._table = PartitionedTable(spark, f"{folder}/history", "event_date")
 
     def take_in(self, current: DataFrame) -> None:
         """Take in the whole batches that these rows make up, each as one upsert.
@@ -37,17 +38,20 @@ class DriftHistory:
         """
         dated = current.withColumn("event_date", F.coalesce(utc_date("ts"), "batch_date"))
         histograms = pin(self.profile.bins.count(dated, per=["event_date", "batch_date"]))
-        for day in batch_dates(histograms):
-            self._upsert(histograms.where(F.col("batch_date") == day))
+        touched = histograms.groupBy("batch_date").agg(F.collect_set("event_date")).collect()
+        for batch_date, days in sorted(touched):
+            self._upsert(histograms.where(F.col("batch_date") == batch_date), days)
 
     def read(self) -> DataFrame:
         """The scores as they stand."""
-        return self._table.read(_HISTORY).drop("batches")
+        scores = self._table.read(_HISTORY)
+        return scores.select(*_DAY, "n_cur", "n_late", "psi_score", "drift_status")
 
-    def _upsert(self, histograms: DataFrame) -> None:
+    def _upsert(self, histograms: DataFrame, days: list[dt.date]) -> None:
+        """Merge one batch into the days that it touches; no other day is read or written."""
         share = "struct(n_rows, if(batch_date > event_date, n_rows, 0L) AS n_late, counts)"
         arrived = histograms.selectExpr(*_DAY, f"map(batch_date, {share}) AS arrived")
-        stored = self._table.read(_HISTORY)
+        stored = self._table.read(_HISTORY).where(F.col("event_date").isin(days))
         batches = """map_zip_with(
             ifnull(batches, map()), ifnull(arrived, map()), (day, old, new) -> ifnull(new, old))"""
         merged = stored.join(arrived, _DAY, "full").selectExpr(*_DAY, f"{batches} AS batches")

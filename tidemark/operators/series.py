@@ -59,17 +59,50 @@ def catalogue(samples: DataFrame) -> DataFrame:
     )
 
 
-def points(samples: DataFrame, range_seconds: Column | int = LOOKBACK_SECONDS) -> DataFrame:
-    """The samples with a finite value, each to be seen by the ticks within ``range_seconds``."""
-    return samples.where(is_finite("value")).select(
-        *identity("metric", "labels"),
-        F.lit(range_seconds).cast("bigint").alias("range_seconds"),
-        F.unix_micros("ts").alias("us"),
+def points(samples: DataFrame, range_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
+    """The samples with a finite value, each to be seen by the ticks within ``range_seconds``.
+
+    ``metric`` is there to filter on; it is gone before the first shuffle.
+    """
+    return _as_points(samples.select(*identity("metric", "labels"), "*"), range_seconds)
+
+
+def _as_points(identified: DataFrame, range_seconds: int) -> DataFrame:
+    return identified.where(is_finite("value")).selectExpr(
+        *SERIES,
+        "metric",
+        f"{range_seconds}L AS range_seconds",
+        "unix_micros(ts) AS us",
         "sample_id",
         "value",
     )
 
 
+@dataclass(frozen=True)
+class Scraped:
+    """Samples, taken apart into their :func:`catalogue` and their :func:`points`."""
+
+    catalogue: DataFrame
+    points: DataFrame
+
+    @classmethod
+    def of(cls, samples: DataFrame) -> Scraped:
+        """From rows with the columns of ``metric_samples``."""
+        return cls(catalogue(samples), points(samples))
+
+    @classmethod
+    def repeated(cls, levels: DataFrame) -> Scraped:
+        """From rows of ``metric, labels, value`` that were each seen at several ``times``."""
+        identified = levels.select(*identity("metric", "labels"), "*")
+        seen = identified.selectExpr("*", "explode(times) AS ts", "0L AS sample_id")
+        return cls(catalogue(levels), _as_points(seen, LOOKBACK_SECONDS))
+
+    def union(self, other: Scraped) -> Scraped:
+        """The samples of both."""
+        listed = catalogue(self.catalogue.union(other.catalogue))
+        return Scraped(listed, self.points.union(other.points))
+
+
 def as_of(series: DataFrame, ticks: Ticks) -> DataFrame:
     """Each series' latest ``value`` in the range of each tick, and its time ``us``.
 

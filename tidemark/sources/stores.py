@@ -58,7 +58,7 @@ class _Steps:
 
     def read_step(self, step: int, schema: Schema | None = None) -> DataFrame:
         """The rows of one step."""
-        return self._load([step], schema)
+        return self._load([self.folder(step)], schema)
 
     def _newest_first(self, before: int | None = None) -> Iterator[int]:
         names = list_names(self.spark, self.path)
@@ -66,9 +66,8 @@ class _Steps:
         wanted = [step for step in steps if before is None or step < before]
         return filter(self.has, sorted(wanted, reverse=True))
 
-    def _load(self, steps: Sequence[int], schema: Schema | None) -> DataFrame:
-        if steps:
-            folders = [self.folder(step) for step in steps]
+    def _load(self, folders: list[str], schema: Schema | None) -> DataFrame:
+        if folders:
             rows = read_folder(self.spark, folders, schema, self.file_format, basePath=self.path)
             return rows.drop("step")
         if schema is None:
@@ -79,9 +78,9 @@ class _Steps:
 class Log(_Steps):
     """An append-only table: the rows of all its steps together."""
 
-    def read(self, schema: Schema | None = None, before: int | None = None) -> DataFrame:
-        """All entries, or those of the steps before one. A schema allows an empty log."""
-        return self._load(list(self._newest_first(before)), schema)
+    def read(self, schema: Schema | None = None) -> DataFrame:
+        """All entries. A schema allows an empty log."""
+        return self._load([self.folder(step) for step in self.steps()], schema)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose keys are not in the log."""
@@ -103,7 +102,8 @@ class Table(_Steps):
         # A stream asks for the step just before its own, which is found without listing them all.
         if before is not None and self.has(before - 1):
             return self.read_step(before - 1, schema)
-        return self._load(list(islice(self._newest_first(before), 1)), schema)
+        newest = islice(self._newest_first(before), 1)
+        return self._load([self.folder(step) for step in newest], schema)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], step: int | None = None) -> None:
         """Store the rows in place of those that share their keys; of all, if there are no keys."""
@@ -111,3 +111,20 @@ class Table(_Steps):
             stored = self.read(rows.schema, before=step)
             rows = join_on(stored, rows.select(*keys), keys, "left_anti").unionByName(rows)
         self.write(rows, step)
+
+
+class PartitionedTable(_Steps):
+    """A table too large to rewrite: a step replaces only the partitions for which it has rows."""
+
+    def __init__(self, spark: SparkSession, path: str, column: str) -> None:
+        super().__init__(spark, path, partition_by=(column,))
+
+    def read(self, schema: Schema) -> DataFrame:
+        """Each partition as its newest step has it. The partition column comes last."""
+        newest = {
+            name: f"{self.folder(step)}/{name}"
+            for step in self.steps()
+            for name in list_names(self.spark, self.folder(step))
+            if name.startswith(f"{self.partition_by[0]}=")
+        }
+        return self._load(list(newest.values()), schema)
