@@ -7,14 +7,16 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.sources.scratch import pin
+from tidemark.sources.scratch import pin, pin_measured
 
 BROADCAST_SETTING = "spark.tidemark.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # Hot keys are cut finer than partitions, since hashing sends several parts to some partitions.
 _PARTS_PER_PARTITION = 4
+_SLOT_BYTES = 8
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -58,9 +60,9 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
-        """Compute and measure the table."""
-        table = pin(table)
-        size = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
+        """Compute the table, and measure it on the way."""
+        fields = [_bytes(_quoted(field.name), field.dataType) for field in table.schema]
+        table, (size,) = pin_measured(table, F.expr(f"sum({' + '.join(fields)})"))
         return cls(table, tuple(keys), size or 0)
 
     @property
@@ -90,21 +92,25 @@ class Lookup:
         """The same lookup without repeated rows."""
         return replace(self, table=self.table.distinct())
 
-    def onto(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def onto(self, rows: DataFrame, how: str = "left", like: DataFrame | None = None) -> DataFrame:
         """Join the table onto the rows: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
-        A lookup without keys has a single row, whose values every row gets.
+        A lookup without keys has a single row, whose values every row gets. Finding the hot keys
+        takes a pass of its own, so for rows that are costly to compute, pass as ``like`` a cheap
+        table whose keys are spread like theirs.
         """
         if not self.keys:
             names = self.table.columns
             return rows.withColumns({name: self.table.select(name).scalar() for name in names})
         if self.fits_broadcast:
             return join_on(rows, F.broadcast(self.table), self.keys, how)
-        hot = F.broadcast(_hot_keys(rows, self.keys))
-        # Unlike a hash of the row, the source partition separates identical rows; unlike a
-        # random number, it is the same when a task is retried.
+        hot = F.broadcast(_hot_keys(rows if like is None else like, self.keys))
+        # The values separate the rows of one partition, and the partition separates identical
+        # rows. Unlike a random number, both are the same when a task is retried.
+        plain = [_quoted(f.name) for f in rows.schema if isinstance(f.dataType, T.AtomicType)]
+        draw = F.xxhash64(F.spark_partition_id(), *plain)
         salted = join_on(rows, hot, self.keys, "left").withColumn(
-            "_salt", F.expr("spark_partition_id() % coalesce(_salts, 1)")
+            "_salt", F.pmod(draw, F.coalesce("_salts", F.lit(1))).cast("int")
         )
         copies = join_on(self.table, hot, self.keys, "left").withColumn(
             "_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
@@ -113,6 +119,32 @@ class Lookup:
         joined = join_on(salted.drop("_salts"), copies.drop("_salts").hint("merge"), keys, how)
         return joined.drop("_salt")
 
+    def onto_even(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """:meth:`onto` for keys that are ids, so that no pass is spent on looking for hot ones."""
+        table = F.broadcast(self.table) if self.fits_broadcast else self.table
+        return join_on(rows, table, self.keys, how)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _bytes(value: str, kind: T.DataType) -> str:
+    """SQL for the bytes that a value takes in a row: a slot, and its content if that varies."""
+    content = "0"
+    if isinstance(kind, T.StringType | T.BinaryType):
+        content = f"octet_length({value})"
+    elif isinstance(kind, T.StructType):
+        content = " + ".join(_bytes(f"{value}.{_quoted(f.name)}", f.dataType) for f in kind)
+    elif isinstance(kind, T.MapType):
+        keys = _bytes(f"map_keys({value})", T.ArrayType(kind.keyType))
+        content = f"{keys} + {_bytes(f'map_values({value})', T.ArrayType(kind.valueType))}"
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        content = f"{_SLOT_BYTES}L * array_size({value})"
+    elif isinstance(kind, T.ArrayType):
+        content = f"aggregate({value}, 0L, (n, item) -> n + {_bytes('item', kind.elementType)})"
+    return f"({_SLOT_BYTES}L + coalesce({content}, 0))"
+
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more rows than one part, and the number of parts that each needs.

@@ -92,6 +92,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in filesystem.listStatus(folder)]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, so that it means the same to other libraries too."""
+    filesystem, located = _locate(spark, path)
+    return filesystem.makeQualified(located).toString()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system and path, so that every scheme Spark can read works here too."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,3 +35,12 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a reliable checkpoint, and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def pin_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """:func:`pin`, and the values of some aggregates, which are taken in the same pass."""
+    observation = Observation()
+    named = [aggregate.alias(f"figure{n}") for n, aggregate in enumerate(aggregates)]
+    pinned = pin(rows.observe(observation, *named))
+    figures = observation.get
+    return pinned, [figures.get(f"figure{n}") for n in range(len(aggregates))]
