@@ -21,7 +21,9 @@ WORKING_NAMES = (
     "row", "id", "digest", "draw", "lane", "ahead", "serial", "figures", "tokens", "best", "a.b"
 )
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "É\u00a0é 日本語\x00 𝔘\u2003x", "a b\r\na b\n\n a b\na b"]
+ODD_TEXTS = [
+    None, "", " \t\r\n\x0b\x0c", "one", "É\u00a0é 日本語\x00 𝔘\u2003x", "a b\r\na b\n\n a b\na b"
+]
 
 
 def words_of(text: str | None) -> list[str]:

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 from tidemark.operators.joins import Lookup, shuffle_partitions
 from tidemark.sources.scratch import output_folder
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 _LANES_PER_PARTITION = 4
 _LANE_BITS = 31
 
@@ -22,6 +25,16 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session sets a size of its own.
+
+    A batch is held several times outside the heap, which at Spark's default of 64 MB takes more
+    memory than a small executor has beside its heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
     """The caller's columns in one struct ``row``, so that no working column can clash with them."""
     columns = [column.alias(name) for name, column in working.items()]

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.frames import bring_back, named, set_aside
+from tidemark.llm.frames import bring_back, limit_batches, named, set_aside
 from tidemark.llm.words import WORD, Words, cut, flat, reduce_runs, slices, utf8
 from tidemark.sources.scratch import pin
 
@@ -66,6 +66,7 @@ def train_grader(
     each grade that it has, however often it is repeated. With a single grade the model always gives
     that one, and without rows it gives none.
     """
+    limit_batches(rated.sparkSession)
     rows = rated.select(named(grade).cast("double").alias("grade"), utf8(named(text)).alias("text"))
     rows = rows.dropna()
     draw = F.pmod(F.xxhash64("text", "grade"), F.lit(1 << 32)) / (1 << 32)
@@ -105,6 +106,7 @@ def grade_documents(
     it gets the figures of the score zero and is never kept. A model without grades gives null
     figures and keeps every text that has a word. No rows give no rows.
     """
+    limit_batches(docs.sparkSession)
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
 
     @F.arrow_udf("double")
@@ -193,9 +195,8 @@ def _total(examples: DataFrame, grades: list[float], term: Callable) -> np.ndarr
     """The sum of ``term(features, ranks)`` over all batches; each task returns one vector."""
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = [term(rows["features"], np.searchsorted(grades, rows["grade"])) for rows in batches]
-        if terms:
-            yield pa.record_batch({"total": [np.sum(terms, axis=0, dtype=float).tobytes()]})
+        terms = (term(rows["features"], np.searchsorted(grades, rows["grade"])) for rows in batches)
+        yield pa.record_batch({"total": [sum(terms, np.zeros(1)).tobytes()]})
 
     totals = examples.mapInArrow(sum_up, "total binary").collect()
     return sum(np.frombuffer(row.total) for row in totals)

@@ -22,7 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.frames import bring_back, named, set_aside
+from tidemark.llm.frames import bring_back, limit_batches, named, set_aside
 from tidemark.llm.words import flat, reduce_runs, slices, utf8
 from tidemark.sources.scratch import pin
 
@@ -115,6 +115,7 @@ def train_languages(
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
+    limit_batches(docs.sparkSession)
     labelled = docs.where(named(lang).isNotNull()).select(
         named(lang).cast("string").alias("lang"), utf8(named(text)).alias("text")
     )
@@ -142,6 +143,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     the first language by name. A text that is null, empty or has no letter, like any text under a
     model without languages, is :data:`UNDETERMINED` with score 0 and no bits. No rows give no rows.
     """
+    limit_batches(docs.sparkSession)
     # A plain broadcast would name the model's classes instead of carrying them.
     shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
 

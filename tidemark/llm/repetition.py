@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.frames import bring_back, named, set_aside
+from tidemark.llm.frames import bring_back, limit_batches, named, set_aside
 from tidemark.llm.words import WORD, Words, reduce_runs, slices, utf8
 
 SYMBOL = r"[#*$%&|<>]"
@@ -55,6 +55,7 @@ def judge_repetition(
     figure and is rejected as too short. Each row is judged alone and whole, however long it is,
     so repeated rows agree, and a figure exactly on its limit passes. No rows give no rows.
     """
+    limit_batches(docs.sparkSession)
     figures = F.arrow_udf(_measurer(rules), ", ".join(f"{name} long" for name in _FIGURES))
     # Otherwise a filter on the verdict makes the optimizer measure every text a second time.
     figures = figures.asNondeterministic()

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.frames import bring_back, named, set_aside, stage
+from tidemark.llm.frames import bring_back, limit_batches, named, set_aside, stage
 from tidemark.llm.words import Words, reduce_runs, slices, utf8
 from tidemark.operators.joins import Lookup
 from tidemark.sources.scratch import pin, pin_measured
@@ -74,6 +74,7 @@ def near_duplicate_groups(
     a row. A null id is never the least, so ``component_id`` is null only if all of its group's
     ids are. Other columns are ignored, and no rows give no rows.
     """
+    limit_batches(docs.sparkSession)
     prints = fingerprint(named(text), settings.shingle_words).alias("fingerprint")
     members = pin(docs.select(named(doc_id).alias("doc_id"), prints))
     leaders = _leaders(members, F.col("doc_id"), settings)
@@ -89,6 +90,7 @@ def drop_near_duplicates(
 
     Exactly one stays even where rows or ids are repeated, or ids are null.
     """
+    limit_batches(docs.sparkSession)
     prints = fingerprint(named(text), settings.shingle_words)
     members = set_aside(docs, id=named(doc_id), fingerprint=prints)
     members = stage(members.withColumn("serial", F.monotonically_increasing_id()), "simhash")

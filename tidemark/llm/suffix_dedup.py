@@ -28,7 +28,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.frames import bring_back, named, set_aside
+from tidemark.llm.frames import bring_back, limit_batches, named, set_aside
 from tidemark.llm.words import WORD, Words, slices, utf8
 from tidemark.operators.joins import Lookup
 from tidemark.sources.scratch import pin
@@ -81,6 +81,7 @@ def remove_repeated_passages(
     last, and texts under one id are ordered by their hashes. Rows equal in both id and text are one
     document: they are cut alike, and are no repeats of each other. No rows give no rows.
     """
+    limit_batches(docs.sparkSession)
     keyed = set_aside(
         docs,
         id=F.coalesce(named(doc_id).cast("long"), F.lit(_LAST_ID)),

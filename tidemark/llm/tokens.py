@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.frames import named
+from tidemark.llm.frames import limit_batches, named
 from tidemark.llm.words import cut, flat, slices, utf8
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -53,6 +53,7 @@ def token_pieces(
     file of the ``tokenizers`` library, by default in the folder ``$TOKENIZER_DIR``; executors need
     not have it.
     """
+    limit_batches(docs.sparkSession)
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
     added = {"piece": "integer", "start": "long", "length": "long", "ids": "binary"}

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidemark.functions.clock import utc_text
-from tidemark.llm.frames import named
+from tidemark.llm.frames import limit_batches, named
 from tidemark.llm.words import utf8
 from tidemark.operators.joins import Lookup
 from tidemark.sources.files import qualified
@@ -106,6 +106,7 @@ def write_archives(
     folder too, and only the files that it names count: a task that was lost may have left others.
     """
     spark = transactions.sparkSession
+    limit_batches(spark)
     write = partial(_write_files, folder=qualified(spark, folder), limit=file_bytes, level=level)
     files = transactions.select("records").mapInArrow(
         write, "path string, n_records long, n_bytes long"

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,7 +47,7 @@ def cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``size`` bytes, which bound the working memory of a task."""
-    stretch = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
+    stretch = flat(texts)[1][:-1] // size
     starts = np.flatnonzero(np.diff(stretch, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
