@@ -223,7 +223,8 @@ def _list_suffixes(
 
 
 def _stretches(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    spaced = memoryview(words.spaced)
+    # Bytes, not memory views: Arrow never releases a view that it has converted.
+    spaced = words.spaced.tobytes()
     spans = zip(words.bounds[starts].tolist(), words.bounds[ends].tolist())
     return pa.array([spaced[start:end] for start, end in spans], pa.binary())
 
