@@ -129,7 +129,7 @@ def _sorted_suffixes(texts: DataFrame, passages: Passages) -> DataFrame:
         F.count("*").alias("n"), *[F.min(name).alias(name) for name in [*_KEY, "position"]]
     )
     lone = lone.where("n = 1").groupBy(*_KEY).agg(F.collect_list("position").alias("lone"))
-    suffixes = Lookup.of(lone, _KEY).onto_even(texts).mapInArrow(
+    suffixes = texts.join(lone, _KEY, "left").mapInArrow(
         partial(_list_suffixes, passages=passages),
         "id long, digest long, position int, n_before int, before binary, suffix binary",
     )
