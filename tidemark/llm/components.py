@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import Lookup
 from tidemark.sources.scratch import pin, pin_measured
 
 
@@ -13,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots themselves have no row. Each step moves links towards lesser nodes and never adds to
     their number, until every component is a star; long chains take logarithmically many steps.
-    A node's links meet only in a partial minimum and in joins that Spark can split, so a component
+    A node's links meet only in a partial minimum and in lookups that split hot keys, so a component
     may be of any size.
     """
     ordered = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
@@ -25,20 +26,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select("node", "root")
 
 
-def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root")).toDF(key, "least")
+def _least_neighbours(edges: DataFrame, key: str) -> Lookup:
+    return Lookup.of(edges.groupBy("node").agg(F.min("root")).toDF(key, "least"), [key])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each link past its lesser end, at that end's least neighbour."""
-    return edges.join(_least_neighbours(edges, "root"), "root", "left").selectExpr(
+    return _least_neighbours(edges, "root").onto(edges).selectExpr(
         "node", "coalesce(least, root) AS root", "least IS NOT NULL AS moved"
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node the link to its least neighbour, and link its other lesser ones to that."""
-    relinked = edges.join(_least_neighbours(edges, "node"), "node").selectExpr(
+    relinked = _least_neighbours(edges, "node").onto(edges).selectExpr(
         "if(root = least, node, root) AS node", "least AS root", "root != least AS moved"
     )
     return relinked.groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
