@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.frames import bring_back, limit_batches, named, set_aside, stage
+from tidemark.llm.frames import bring_back, limit_batches, named, set_aside
 from tidemark.llm.words import Words, reduce_runs, slices, utf8
 from tidemark.operators.joins import Lookup
 from tidemark.sources.scratch import pin, pin_measured
@@ -76,11 +76,8 @@ def near_duplicate_groups(
     """
     limit_batches(docs.sparkSession)
     prints = fingerprint(named(text), settings.shingle_words).alias("fingerprint")
-    members = pin(docs.select(named(doc_id).alias("doc_id"), prints))
-    leaders = _leaders(members, F.col("doc_id"), settings)
-    return members.join(leaders, "fingerprint").select(
-        "doc_id", "fingerprint", F.col("leader").alias("component_id")
-    )
+    members = pin(docs.select(named(doc_id).alias("own"), prints))
+    return _with_leaders(members, settings).toDF("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -91,12 +88,16 @@ def drop_near_duplicates(
     Exactly one stays even where rows or ids are repeated, or ids are null.
     """
     limit_batches(docs.sparkSession)
-    prints = fingerprint(named(text), settings.shingle_words)
-    members = set_aside(docs, id=named(doc_id), fingerprint=prints)
-    members = stage(members.withColumn("serial", F.monotonically_increasing_id()), "simhash")
-    precedence = F.struct(F.isnull("id"), "id", "serial")
-    kept = _leaders(members, precedence, settings).where("own = leader").select("leader.serial")
-    return bring_back(Lookup.of(kept, ["serial"]).onto_even(members, "left_semi"))
+    own = F.struct(F.isnull(named(doc_id)), named(doc_id), F.xxhash64(named(text)))
+    prints = fingerprint(named(text), settings.shingle_words).alias("fingerprint")
+    members = _with_leaders(pin(docs.select(own.alias("own"), prints)), settings)
+    fates = members.groupBy("own", F.expr("own = leader AS leads")).count()
+    exceptions = Lookup.of(fates.where("NOT leads OR count > 1"), ["own"])
+    marked = exceptions.onto_even(set_aside(docs, own=own))
+    kept = marked.where("leads IS NULL")
+    if not exceptions.table.where("leads").isEmpty():
+        kept = kept.union(marked.where("leads").dropDuplicates(["own"]))
+    return bring_back(kept)
 
 
 def hamming_links(prints: DataFrame, count: int, settings: SimHash) -> DataFrame:
@@ -146,15 +147,15 @@ def _fingerprints(words: Words, shingle_words: int) -> np.ndarray:
     return prints.view(np.int64)
 
 
-def _leaders(members: DataFrame, precedence: Column, settings: SimHash) -> DataFrame:
-    """For each fingerprint, the least precedence of its ``own`` rows and of its group's."""
-    distinct = members.groupBy("fingerprint").agg(F.min(precedence).alias("own"))
-    distinct, (count,) = pin_measured(distinct, F.count("*"))
+def _with_leaders(members: DataFrame, settings: SimHash) -> DataFrame:
+    """Rows of ``own`` and ``fingerprint``, with the least ``own`` of their group as ``leader``."""
+    distinct, (count,) = pin_measured(members.select("fingerprint").distinct(), F.count("*"))
     roots = connected_components(hamming_links(distinct, count or 0, settings))
-    rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "own", F.coalesce("root", "fingerprint").alias("root")
-    )
-    return rooted.join(rooted.groupBy("root").agg(F.min("own").alias("leader")), "root")
+    rooted = Lookup.of(roots.toDF("fingerprint", "root"), ["fingerprint"]).onto(members)
+    rooted = pin(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    groups = rooted.groupBy("root").agg(F.min("own").alias("leader"), F.count("*").alias("n"))
+    led = Lookup.of(groups.where("n > 1"), ["root"]).onto(rooted)
+    return led.selectExpr("own", "fingerprint", "coalesce(leader, own) AS leader")
 
 
 def _key_masks(count: int, max_distance: int) -> list[int]:
