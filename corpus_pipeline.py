@@ -22,13 +22,16 @@ from tidemark.llm.queries import CURRICULUM
 from tidemark.llm.repetition import drop_repetitive
 from tidemark.llm.simhash import SimHash, drop_near_duplicates
 from tidemark.llm.suffix_dedup import remove_repeated_passages
-from tidemark.llm.tokens import token_pieces
+from tidemark.llm.tokens import checksum, token_pieces
 from tidemark.llm.words import word_count
 from tidemark.session import build_session
 from tidemark.sources.scratch import output_folder
 from tidemark.sources.stores import Table
 from tidemark.sources.tables import read_as_stored
 
+# The vocabulary has fewer than 65,536 ids.
+ID_BYTES = 2
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat themselves or are too short, as null and empty ones are."""
@@ -64,9 +67,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Sequence ids ascend phase by phase of the order in which the documents are stored.
     """
-    pieces = token_pieces(stored_progress(docs.select("doc_id", "text")))
-    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
-    return pack(pieces, progress=F.col("progress")).drop("progress")
+    pieces = token_pieces(stored_progress(docs.select("doc_id", "text")), id_bytes=ID_BYTES)
+    packed = pack(pieces, progress=F.col("progress")).drop("progress")
+    return packed.withColumn("ids_crc32", checksum("ids", ID_BYTES))
 
 
 STAGES = [

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import zlib
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -40,13 +41,15 @@ def token_pieces(
     max_tokens: int = 2048,
     tokenizer_file: str | None = None,
     end_id: int = 0,
+    id_bytes: int = 4,
     text: str = "text",
 ) -> DataFrame:
     """One row for each piece of each document, with the document's columns apart from its text.
 
     A document is its token ids and then ``end_id``. One of over ``max_tokens`` is cut into full
     pieces, and only its first may be shorter. Added are ``piece``, from 0; ``start``, the number of
-    ids before it; ``length``; and ``ids``, as little-endian unsigned 32-bit integers.
+    ids before it; ``length``; and ``ids``, as little-endian unsigned integers of ``id_bytes``. Two
+    bytes halve the size, and are an error if an id needs more.
 
     A null or empty text is ``end_id`` alone. The names of special tokens are ordinary text.
     Repeated rows each give their pieces, and no rows give no rows. ``tokenizer_file`` is a JSON
@@ -69,7 +72,10 @@ def token_pieces(
         for batch in batches:
             *others, texts = batch.columns
             for part in slices(texts, _SLICE_BYTES):
-                owners, columns = _pieces(*encoder.encode(texts[part]), max_tokens, end_id)
+                ids, offsets = encoder.encode(texts[part])
+                ended = pa.array(np.insert(ids, offsets[1:], end_id)).cast(f"uint{8 * id_bytes}")
+                stored = np.asarray(ended, f"<u{id_bytes}")
+                owners, columns = _pieces(stored, np.diff(offsets) + 1, max_tokens)
                 repeated = [column[part].take(owners) for column in others]
                 yield pa.record_batch([*repeated, *columns], names=schema.names)
 
@@ -77,6 +83,17 @@ def token_pieces(
     return sent.toDF(*[f"column{n}" for n in range(len(carried) + 1)]).mapInArrow(split, schema)
 
 
+def checksum(ids: Column | str, id_bytes: int) -> Column:
+    """The CRC-32 that the ids have as 32-bit integers, however many bytes they are stored in."""
+
+    @F.arrow_udf("long")
+    def widened_crc32(pieces: pa.Array) -> pa.Array:
+        wide = (np.frombuffer(piece, f"<u{id_bytes}").astype(ID) for piece in pieces.to_pylist())
+        return pa.array(map(zlib.crc32, wide), pa.int64())
+
+    return widened_crc32(ids)
+
+
 class Encoder:
     """A tokenizer that sees each distinct word of a task once, and gives the same ids for that.
 
@@ -156,15 +173,12 @@ def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
-def _pieces(
-    ids: np.ndarray, offsets: np.ndarray, max_tokens: int, end_id: int
-) -> tuple[np.ndarray, list]:
+def _pieces(ids: np.ndarray, sizes: np.ndarray, max_tokens: int) -> tuple[np.ndarray, list]:
     """For each piece the number of its document, and the columns that describe the pieces."""
-    ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
     counts = -(-sizes // max_tokens)
     owners = np.repeat(np.arange(len(sizes)), counts)
     piece = np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
     end = sizes[owners] - (counts[owners] - 1 - piece) * max_tokens
     length = np.minimum(end, max_tokens)
-    packed = cut(ids.view(np.uint8), np.append(0, np.cumsum(length)) * ID.itemsize)
+    packed = cut(ids.view(np.uint8), np.append(0, np.cumsum(length)) * ids.itemsize)
     return owners, [piece.astype(np.int32), end - length, length, packed.cast(pa.binary())]
