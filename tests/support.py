@@ -27,6 +27,8 @@ START = dt.datetime(2025, 3, 3, tzinfo=dt.UTC)
 
 def data_folder(name: str) -> str:
     """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

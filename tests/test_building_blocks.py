@@ -96,6 +96,18 @@ def test_salted_lookup_divides_identical_rows_among_tasks(large_spark):
     assert max(tasks.values()) <= 6000
 
 
+def test_salted_lookup_divides_a_key_that_lies_in_one_partition(large_spark):
+    rows = large_spark.range(0, 16_000, 1, 1).selectExpr("-1L AS key", "id")
+    joined = Lookup.of(large_spark.range(-1, 9).toDF("key"), ["key"]).onto(rows)
+    assert max(Counter(rows_of(joined.select(F.spark_partition_id()))).values()) <= 6000
+
+
+def test_a_lookup_is_measured_with_all_that_it_nests(spark):
+    nested = "map('k', array(struct(repeat('x', 1000), sequence(1, 125)))) AS `a.b`"
+    assert 20_000 < Lookup.of(spark.range(10).selectExpr(nested), []).size_in_bytes < 22_000
+    assert Lookup.of(spark.range(0), ["id"]).is_empty
+
+
 def test_only_narrow_scans_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(0, 100, 1, cores)

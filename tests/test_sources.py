@@ -7,11 +7,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.support import INF, NAN, assert_rows, at, frame, rows_of
-from tidemark.sources import broker
+from tidemark.sources import broker, files
 from tidemark.sources.actions import together
 from tidemark.sources.files import export_csv, read_csv
 from tidemark.sources.scratch import CHECKPOINT_SETTING, output_folder, shared_folder
-from tidemark.sources.stores import Log, PartitionedTable, Table
+from tidemark.sources.stores import KeyedTable, Log, PartitionedTable, Table
 from tidemark.sources.tables import stream_table
 
 PAIR = "key string, n int"
@@ -30,13 +30,42 @@ def test_a_log_takes_each_key_once_and_returns_it_exactly(spark, out, file_forma
 
 
 def test_upsert_replaces_all_rows_of_a_key(spark, out):
-    table = Table(spark, out)
-    table.upsert(frame(spark, PAIR, [("a", 1), ("a", 2), ("b", 3), (None, 4)]), ["key"])
-    table.upsert(frame(spark, PAIR, [("a", 5), (None, 6)]), ["key"])
+    table = KeyedTable(spark, out, ["key"])
+    table.upsert(frame(spark, PAIR, [("a", 1), ("a", 2), ("b", 3), (None, 4)]))
+    table.upsert(frame(spark, PAIR, [("a", 5), (None, 6)]))
     assert_rows(table.read(), [("a", 5), ("b", 3), (None, 6)])
     assert table.read(before=1).count() == 4
 
 
+def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, out):
+    table = KeyedTable(spark, out, ["id"])
+    table.upsert(spark.range(1000).selectExpr("id", "0 AS n"))
+    table.upsert(spark.range(1).selectExpr("id", "1 AS n"))
+    assert [len(list(Path(table.folder(step)).glob("bucket=*"))) for step in (0, 1)] == [16, 1]
+    assert_rows(table.read().groupBy("n").count(), [(0, 999), (1, 1)])
+
+
+def test_an_append_reads_no_other_day(spark, out):
+    log = Log(spark, out, partition_by=("n",))
+    log.append_new(frame(spark, PAIR, [("a", 1), ("b", 2)]), ["key"])
+    for file in Path(out).glob("*/n=1/*.parquet"):
+        file.write_text("deliberately corrupted, so that reading it would fail")
+    log.append_new(frame(spark, PAIR, [("b", 2), ("c", 2)]), ["key"])
+    assert_rows(log.read_step(1), [("c", 2)])
+
+
+def test_the_surplus_over_a_log_counts_copies(spark, out):
+    log = Log(spark, out)
+    log.write(frame(spark, PAIR, [("a", 1), ("a", 1), ("b", 2), (None, 3)]))
+    rows = frame(spark, PAIR, [("a", 1)] * 70_002 + [(None, 3), ("c", 4)])
+    assert_rows(log.surplus(rows, ["key"]).groupBy("key").count(), [("a", 70_000), ("c", 1)])
+
+
+def test_a_large_export_is_read_by_many_tasks(spark, out):
+    exported = export_csv(spark.range(0, 3 * files.CSV_ROWS_PER_FILE, numPartitions=1), out)
+    assert exported.rdd.getNumPartitions() == 3
+
+
 def test_a_step_replaces_only_the_partitions_that_it_has(spark, out):
     table = PartitionedTable(spark, out, "n")
     table.write(frame(spark, PAIR, [("a", 1), ("b", 2), ("c", 2)]))
@@ -111,6 +140,11 @@ def test_actions_run_together_and_all_end_before_a_failure_is_raised(spark):
     assert ended == [4]
 
 
+def test_kafka_reports_where_its_partitions_end(spark):
+    ends = broker.kafka_log_ends(spark, '{"t": {"0": 5, "1": 7}}')
+    assert_rows(ends, [("t", 0, 5), ("t", 1, 7)])
+
+
 def test_messages_survive_the_shape_of_kafka_records(spark):
     sent = frame(
         spark, "feature_messages", [("t", 0, 0, None, key, '{"é": 1}') for key in ("", "7")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +35,11 @@ def log_entries(scores: DataFrame, keys: Sequence[str], at: Column | str) -> Dat
 class DriftLog:
     """``drift_log``, CSV with a line per score, and ``outbox``, JSON with a message per alert."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, by_day: bool = False) -> None:
+        """``by_day`` files entries under their ``day``, so that an append reads no other days."""
         self.spark = spark
-        self.lines = Log(spark, f"{folder}/drift_log", "csv")
-        self.outbox = Log(spark, f"{folder}/outbox", "json")
+        self.lines = Log(spark, f"{folder}/drift_log", "csv", ("day",) if by_day else ())
+        self.outbox = replace(self.lines, path=f"{folder}/outbox", file_format="json")
 
     def append_new(self, entries: DataFrame, keys: Sequence[str]) -> None:
         """Record the :func:`log_entries` whose keys are not on record yet."""

@@ -60,11 +60,14 @@ def check_batches(
     )
     spark = current.sparkSession
     entries = log_entries(scores.where("psi_score IS NOT NULL"), _COMPARISON, F.current_timestamp())
-    failed = _failed_comparisons(profile, scores, batch_date)
+    entries, failed = (
+        rows.withColumn("day", F.col("batch_date"))
+        for rows in (entries, _failed_comparisons(profile, scores, batch_date))
+    )
     together(
         spark,
-        lambda: DriftLog(spark, folder).append_new(entries, _COMPARISON),
-        lambda: Log(spark, f"{folder}/failed", "json").append_new(failed, _COMPARISON),
+        lambda: DriftLog(spark, folder, by_day=True).append_new(entries, _COMPARISON),
+        lambda: Log(spark, f"{folder}/failed", "json", ("day",)).append_new(failed, _COMPARISON),
         lambda: _update_gauges(Table(spark, f"{folder}/gauges"), scores),
     )
     return scores

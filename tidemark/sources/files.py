@@ -12,6 +12,9 @@ from tidemark.functions.numeric import nan_to_null
 
 Schema = StructType | str
 
+# Text may hold line ends, so a CSV file is read by one task and must not grow without bound.
+CSV_ROWS_PER_FILE = 500_000
+
 _DONE_MARKER = "_SUCCESS"
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _CSV = {"header": "true", "escape": '"'}
@@ -23,6 +26,7 @@ _WRITE_OPTIONS = {
         **_CSV,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        "maxRecordsPerFile": str(CSV_ROWS_PER_FILE),
     },
 }
 _READ_OPTIONS = {
@@ -84,12 +88,31 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(marker)
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
-    filesystem, folder = _locate(spark, path)
-    if not filesystem.exists(folder):
-        return []
-    return [entry.getPath().getName() for entry in filesystem.listStatus(folder)]
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, located = _locate(spark, path)
+    return filesystem.exists(located)
+
+
+def find(spark: SparkSession, path: str, *pattern: str) -> list[list[str]]:
+    """What matches a glob pattern for each level below a folder, as the names on those levels."""
+    filesystem, wanted = _locate(spark, "/".join([path, *pattern]))
+    matches = filesystem.globStatus(wanted) or []
+    return [match.getPath().toString().split("/")[-len(pattern) :] for match in matches]
+
+
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly inside this one whose writes ran to their end."""
+    return [name for name, _ in find(spark, path, "*", _DONE_MARKER)]
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Put a folder of files in a place that is free, and mark it as complete there."""
+    filesystem, place = _locate(spark, target)
+    filesystem.mkdirs(place.getParent())
+    if not filesystem.rename(_locate(spark, source)[1], place):
+        raise OSError(f"cannot move {source} to {target}")
+    filesystem.createNewFile(_locate(spark, f"{target}/{_DONE_MARKER}")[1])
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -8,23 +8,30 @@ a store. Superseded snapshots stay in place until the storage's retention rules
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.operators.joins import join_on
+from tidemark.operators.joins import Lookup, join_on
 from tidemark.sources.files import (
     Schema,
+    complete_folders,
+    exists,
+    find,
     is_complete,
-    list_names,
+    move_folder,
     no_rows,
     read_folder,
     write_folder,
 )
+from tidemark.sources.scratch import pin_measured
+
+BUCKETS = 16
 
 _PREFIX = "step="
+_COPIES_AT_ONCE = 65_536
 
 
 @dataclass(frozen=True)
@@ -34,8 +41,8 @@ class _Steps:
     file_format: str = "parquet"
     partition_by: tuple[str, ...] = ()
 
-    def folder(self, step: int) -> str:
-        """Where one step is stored."""
+    def folder(self, step: int | str) -> str:
+        """Where one step is stored; for ``*``, a pattern of all."""
         return f"{self.path}/{_PREFIX}{step}"
 
     def has(self, step: int) -> bool:
@@ -44,11 +51,12 @@ class _Steps:
 
     def steps(self) -> list[int]:
         """The complete steps, oldest first."""
-        return sorted(self._newest_first())
+        names = complete_folders(self.spark, self.path)
+        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
 
     def next_step(self) -> int:
         """The number after the last complete step."""
-        return next(self._newest_first(), -1) + 1
+        return max(self.steps(), default=-1) + 1
 
     def write(self, rows: DataFrame, step: int | None = None) -> None:
         """Store the rows as the given step, by default the next one, unless it is complete."""
@@ -60,11 +68,8 @@ class _Steps:
         """The rows of one step."""
         return self._load([self.folder(step)], schema)
 
-    def _newest_first(self, before: int | None = None) -> Iterator[int]:
-        names = list_names(self.spark, self.path)
-        steps = [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
-        wanted = [step for step in steps if before is None or step < before]
-        return filter(self.has, sorted(wanted, reverse=True))
+    def _steps_before(self, before: int | None) -> list[int]:
+        return [step for step in self.steps() if before is None or step < before]
 
     def _load(self, folders: list[str], schema: Schema | None) -> DataFrame:
         if folders:
@@ -83,11 +88,43 @@ class Log(_Steps):
         return self._load([self.folder(step) for step in self.steps()], schema)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose keys are not in the log."""
+        """The rows whose keys are not in the log.
+
+        In a partitioned log, equal keys must share their partition, and only those of the rows are
+        read.
+        """
+        if self.next_step() == 0:
+            return rows
         # CSV columns are found by position, so only a CSV log must be read in full width.
-        stored = rows if self.file_format == "csv" else rows.select(*keys)
-        seen = self.read(stored.schema).select(*keys).distinct()
-        return join_on(rows, seen, keys, "left_anti")
+        stored = rows if self.file_format == "csv" else rows.select(*{*keys, *self.partition_by})
+        entries = self.read(stored.schema)
+        for column in self.partition_by:
+            values = [value for (value,) in rows.select(column).distinct().collect()]
+            entries = entries.where(F.col(column).isin(values) | F.isnull(column))
+        return join_on(rows, entries.select(*keys).distinct(), keys, "left_anti")
+
+    def surplus(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """The rows that the log lacks, counting copies: rows of equal identity are equal."""
+        if self.next_step() == 0:
+            return rows
+        wanted = rows.select(*identity)
+        logged = self.read(wanted.schema).select(*identity, F.lit(-1))
+        balance = wanted.withColumn("_due", F.lit(1)).union(logged)
+        due = balance.groupBy(*identity).agg(F.sum("_due").alias("_due")).where("_due > 0")
+        return (
+            Lookup.of(due, identity)
+            .onto(rows, "inner")
+            .dropDuplicates(list(identity))
+            .selectExpr("*", f"explode(sequence(0, _due - 1, {_COPIES_AT_ONCE})) AS _done")
+            .selectExpr("*", f"explode(sequence(1, least(_due - _done, {_COPIES_AT_ONCE}))) AS _no")
+            .select(*rows.columns)
+        )
+
+    def adopt(self, folder: str, schema: Schema) -> None:
+        """Make a folder of files that this job has just written the next step, without a copy."""
+        if exists(self.spark, self.folder(self.next_step())):
+            self.write(no_rows(self.spark, schema))
+        move_folder(self.spark, folder, self.folder(self.next_step()))
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys are not in the log yet."""
@@ -102,16 +139,9 @@ class Table(_Steps):
         # A stream asks for the step just before its own, which is found without listing them all.
         if before is not None and self.has(before - 1):
             return self.read_step(before - 1, schema)
-        newest = islice(self._newest_first(before), 1)
+        newest = self._steps_before(before)[-1:]
         return self._load([self.folder(step) for step in newest], schema)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], step: int | None = None) -> None:
-        """Store the rows in place of those that share their keys; of all, if there are no keys."""
-        if keys:
-            stored = self.read(rows.schema, before=step)
-            rows = join_on(stored, rows.select(*keys), keys, "left_anti").unionByName(rows)
-        self.write(rows, step)
-
 
 class PartitionedTable(_Steps):
     """A table too large to rewrite: a step replaces only the partitions for which it has rows."""
@@ -119,12 +149,43 @@ class PartitionedTable(_Steps):
     def __init__(self, spark: SparkSession, path: str, column: str) -> None:
         super().__init__(spark, path, partition_by=(column,))
 
-    def read(self, schema: Schema) -> DataFrame:
+    def read(self, schema: Schema | None = None, before: int | None = None) -> DataFrame:
         """Each partition as its newest step has it. The partition column comes last."""
-        newest = {
-            name: f"{self.folder(step)}/{name}"
-            for step in self.steps()
-            for name in list_names(self.spark, self.folder(step))
-            if name.startswith(f"{self.partition_by[0]}=")
-        }
-        return self._load(list(newest.values()), schema)
+        return self._load(list(self._partitions(before).values()), schema)
+
+    def _partitions(self, before: int | None) -> dict[str, str]:
+        """The folder of each partition's newest rows, by the partition's value."""
+        steps = {f"{_PREFIX}{step}": step for step in self._steps_before(before)}
+        found = find(self.spark, self.path, f"{_PREFIX}*", f"{self.partition_by[0]}=*")
+        complete = sorted((steps[step], name) for step, name in found if step in steps)
+        return {name.partition("=")[2]: f"{self.folder(step)}/{name}" for step, name in complete}
+
+
+class KeyedTable(PartitionedTable):
+    """A table in buckets, of which an upsert reads and rewrites only those that it touches."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), bucket: Column | None = None
+    ) -> None:
+        """``bucket`` is an integer that follows from the keys, such as a day; by default a hash."""
+        super().__init__(spark, path, "bucket")
+        self.keys = list(keys)
+        self.bucket = F.pmod(F.xxhash64(F.lit(0), *keys), BUCKETS) if bucket is None else bucket
+
+    def read(self, schema: Schema | None = None, before: int | None = None) -> DataFrame:
+        """The current rows, or those before a step. A schema allows an empty table."""
+        return super().read(schema, before).drop("bucket")
+
+    def upsert(self, rows: DataFrame, step: int | None = None) -> None:
+        """Store the rows in place of those that share their keys; of all, if there are no keys."""
+        step = self.next_step() if step is None else step
+        if self.has(step):
+            return
+        placed = rows.withColumn("bucket", self.bucket)
+        if folders := self._partitions(step):
+            placed, (buckets,) = pin_measured(placed, F.collect_set(F.col("bucket").cast("string")))
+            touched = [folders[bucket] for bucket in buckets or [] if bucket in folders]
+            stored = self._load(touched, rows.schema).withColumn("bucket", self.bucket)
+            replaced = placed.select(*self.keys, "bucket").distinct()
+            placed = placed.unionByName(join_on(stored, replaced, replaced.columns, "left_anti"))
+        self.write(placed.hint("rebalance", "bucket"), step)
