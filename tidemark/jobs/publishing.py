@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.clock import utc_midnight
-from tidemark.operators.messages import POSITION, decode_messages, encode_messages
+from tidemark.operators.messages import (
+    PARTITION,
+    POSITION,
+    decode_messages,
+    encode_messages,
+    log_ends,
+)
+from tidemark.operators.ordering import number_rows
 from tidemark.operators.prepare import feature_columns
 from tidemark.sources.actions import together
 from tidemark.sources.scratch import pin
@@ -18,11 +26,13 @@ from tidemark.sources.tables import FEATURES
 logger = logging.getLogger(__name__)
 
 
-def feature_messages(current: DataFrame) -> DataFrame:
+def feature_messages(
+    current: DataFrame, key: str = "row_id", keep: Sequence[str] = ()
+) -> DataFrame:
     """A message per row, on its model's topic. A row without a time is dated by its batch."""
     fields = [*feature_columns(current), "segment", "target"]
     clock = F.coalesce("ts", utc_midnight("batch_date"))
-    return encode_messages(current, fields, topic="model_name", sequence="row_id", clock=clock)
+    return encode_messages(current, fields, "model_name", "row_id", key, clock, keep)
 
 
 def message_log(spark: SparkSession, folder: str) -> Log:
@@ -47,6 +57,34 @@ def publish(messages: DataFrame, folder: str) -> DataFrame:
     return sent
 
 
+def publish_by_key(current: DataFrame, folder: str, key: str, partitions: int) -> DataFrame:
+    """Append the rows not sent yet to the partitioned log ``messages``, and return all of it.
+
+    Equal keys share a partition, and rows without one are spread by their ids. If the rows have no
+    column ``key``, ``row_id`` is the key. Each partition's offsets go on from its last, in the
+    order of batch and id. Rows attempted and messages sent per batch go to ``publish_reports``.
+    """
+    spark = current.sparkSession
+    broker = Log(spark, f"{folder}/messages", partition_by=("batch_date",))
+    new = broker.surplus(current, ["row_id"])
+    draw = F.expr("if(msg_key IS NULL, xxhash64(row_id), xxhash64(msg_key))")
+    messages = (
+        feature_messages(new, key if key in current.columns else "row_id", ["row_id", "batch_date"])
+        .withColumn("partition_id", F.pmod(draw, partitions))
+        .drop("ts")
+    )
+    ends = log_ends(broker.read(messages.schema)).withColumnRenamed("end_offset", "group_size")
+    numbered = number_rows(messages, PARTITION, ["batch_date", "row_id"], ends)
+    step = broker.next_step()
+    broker.write(numbered.withColumn("msg_offset", F.expr("row_no - 1")).select(messages.columns))
+    attempted = current.groupBy("batch_date").agg(F.count("*").alias("attempted"))
+    stored = broker.read_step(step, messages.schema)
+    sent = stored.groupBy("batch_date").agg(F.count("*").alias("sent"))
+    report = attempted.join(sent, "batch_date", "left").fillna(0)
+    Log(spark, f"{folder}/publish_reports", "json").write(report, step)
+    return broker.read(messages.schema)
+
+
 def store_decoded(messages: DataFrame, folder: str) -> DataFrame:
     """Decode the messages into the table ``decoded``, and return all of them.
 

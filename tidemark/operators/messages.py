@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.clock import MESSAGE_TIME, utc_text
+from tidemark.functions.clock import MESSAGE_TIME, floor_time, utc_text
 from tidemark.functions.numeric import finite
 from tidemark.operators.joins import Lookup
 from tidemark.sources.tables import FEATURES
 
-POSITION = ("topic", "partition_id", "msg_offset")
+PARTITION = ("topic", "partition_id")
+POSITION = (*PARTITION, "msg_offset")
 ARRIVAL_ORDER = ("ts", "partition_id", "msg_offset")
 
+_LAG_BLOCK_SECONDS = 600
+_BARE_WORD = r"(?<=[:,\[\s])(?:NaN|-?Infinity)"
 _ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
@@ -24,12 +27,18 @@ def json_payload(*fields: Column | str) -> Column:
 
 
 def encode_messages(
-    rows: DataFrame, fields: Sequence[str], topic: str, sequence: str, clock: Column
+    rows: DataFrame,
+    fields: Sequence[str],
+    topic: str,
+    sequence: str,
+    key: str,
+    clock: Column,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One message per row, with the ``fields`` and the sender's ``timestamp`` as its payload.
 
-    The column ``sequence`` serves as the message's key and as its place in the topic. JSON has
-    no NaN or infinity, so those are sent as null.
+    The column ``sequence`` is the message's place in the topic, and ``key`` as text its key, of
+    which an empty one is none. JSON has no NaN or infinity, so those are sent as null.
     """
     types = dict(rows.dtypes)
     values = [finite(name).alias(name) if types[name] == "double" else name for name in fields]
@@ -38,8 +47,9 @@ def encode_messages(
         F.lit(0).cast("bigint").alias("partition_id"),
         F.col(sequence).alias("msg_offset"),
         clock.alias("ts"),
-        F.col(sequence).cast("string").alias("msg_key"),
+        F.nullif(F.col(key).cast("string"), F.lit("")).alias("msg_key"),
         json_payload(*values, utc_text(clock, MESSAGE_TIME).alias("timestamp")).alias("payload"),
+        *keep,
     )
 
 
@@ -51,15 +61,19 @@ def decode_messages(messages: DataFrame, features: Sequence[str] = FEATURES) ->
     are all values of a rejected message. Of a repeated key, the last counts.
     """
     # Variants keep apart what a plain schema turns into the same null: an absent key, a JSON
-    # null and a string.
+    # null and a string. Unless told otherwise, they refuse a nested object with a repeated key.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     fields = ", ".join(f"`{name}`: variant" for name in (*features, "target", "timestamp"))
     # Spark's parser stops after the first value and ignores what follows. Followed by a seal
     # that the payload cannot foresee, it must be one value for the seal to come second.
     seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    parsed = F.from_json(
-        sealed, f"array<struct<{fields}, _seal: variant>>", {"allowSingleQuotes": "false"}
-    )
+    # Of the bare words that Spark would take for numbers only these are, and all are unusable.
+    payload = F.col("payload")
+    has_word = payload.contains("NaN") | payload.contains("Infinity")
+    strict = F.when(has_word, F.regexp_replace(payload, _BARE_WORD, "null")).otherwise(payload)
+    sealed = F.concat(F.lit("["), strict, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(sealed, f"array<struct<{fields}, _seal: variant>>", options)
     accepted = F.expr(
         """size(_parsed) = 2 AND get(_parsed, 0) IS NOT NULL
         AND try_cast(get(_parsed, 1)._seal AS bigint) = xxhash64(payload)"""
@@ -117,3 +131,47 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         .withColumn("lag", F.expr("end_offset - next_offset"))
         .select("group_id", "topic", "partition_id", "end_offset", "next_offset", "lag")
     )
+
+
+def log_ends(messages: DataFrame) -> DataFrame:
+    """The ``end_offset`` of each partition: that after its last message."""
+    return messages.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("end_offset"))
+
+
+def reader_lag(consumed: DataFrame, ends: DataFrame) -> DataFrame:
+    """How far a reader is behind on each partition of which it has consumed a message."""
+    positions = log_ends(consumed).withColumnRenamed("end_offset", "next_offset")
+    return (
+        positions.join(ends, list(PARTITION), "left")
+        .withColumn("end_offset", F.greatest("end_offset", "next_offset"))
+        .withColumn("lag", F.expr("end_offset - next_offset"))
+    )
+
+
+def lag_at_commits(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Each commit's lag behind the messages up to its time ``ts``, if there are any.
+
+    Of a group's commits at one time the greatest counts. The end of a partition is a running
+    maximum, which is taken in blocks of time so that a busy partition is shared among tasks.
+    """
+    offsets = messages.groupBy(*PARTITION, "ts").agg(F.max("msg_offset").alias("offset"))
+    saved = commits.groupBy("group_id", *PARTITION, "ts").agg(F.max("next_offset").alias("next"))
+    both = offsets.unionByName(saved, allowMissingColumns=True)
+    both = both.withColumn("block", floor_time("ts", _LAG_BLOCK_SECONDS))
+    block = [*PARTITION, "block"]
+    earlier = Window.partitionBy(*PARTITION).orderBy("block")
+    carried = F.max(F.max("offset")).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    in_block = F.max("offset").over(Window.partitionBy(*block).orderBy("ts"))
+    return (
+        both.join(both.groupBy(*block).agg(carried.alias("carried")), block)
+        .withColumn("end_offset", F.greatest("carried", in_block) + 1)
+        .where("group_id IS NOT NULL AND end_offset IS NOT NULL")
+        .selectExpr(
+            "group_id",
+            *PARTITION,
+            "ts AS committed_at",
+            "end_offset",
+            "next AS next_offset",
+            "end_offset - next AS lag",
+        )
+    )

@@ -12,18 +12,39 @@ from tidemark.operators.joins import spread
 from tidemark.operators.messages import ARRIVAL_ORDER, POSITION
 from tidemark.operators.profiles import Profile
 from tidemark.sources.scratch import output_folder, pin
-from tidemark.sources.tables import FEATURES, TOPIC, read_table, read_topic_baselines
+from tidemark.sources.tables import (
+    FEATURES,
+    TOPIC,
+    read_as_stored,
+    read_table,
+    read_topic_baselines,
+)
 
 
-def publish_feature_batch(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def publish_feature_batch(
+    spark: SparkSession, data_dir: str, out: str | None = None, key_column: str = "row_id"
+) -> DataFrame:
     """Publish the current rows as keyed JSON messages, one topic per model."""
     current = spread(read_table(spark, data_dir, "current_rows"), "row_id")
     folder = output_folder(spark, out, "publish")
-    sent = publishing.publish(publishing.feature_messages(current), folder)
+    sent = publishing.publish(publishing.feature_messages(current, key_column), folder)
     sent_time = utc_text("ts", MESSAGE_TIME).alias("sent_time")
     return sent.select("topic", "msg_key", "payload", sent_time)
 
 
+def publish_partitioned_log(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    key_column: str = "segment",
+    partitions: int = 4,
+) -> DataFrame:
+    """Send the batches' new rows to a partitioned log, in which each key keeps its order."""
+    current = spread(read_as_stored(spark, data_dir, "current_rows"), "row_id")
+    folder = output_folder(spark, out, "partitioned-log")
+    return publishing.publish_by_key(current, folder, key_column, partitions)
+
+
 def decode_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Decode the message log into a typed table, and quarantine what is not a JSON object."""
     return publishing.store_decoded(_log(spark, data_dir), output_folder(spark, out, "decode"))

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.functions.labels import labels_text
 from tidemark.operators import exposition
-from tidemark.operators.metrics import fan_out
+from tidemark.operators.metrics import CATALOGUE, fan_out
+from tidemark.sources.stores import KeyedTable
 from tidemark.streaming.consumer import Consumer, computed
 
+_LANES = 64
+
 
 def each_event_once(events: DataFrame, horizon: str | None = None) -> DataFrame:
     """Drop the copies from a stream of events.
@@ -20,16 +20,11 @@ def each_event_once(events: DataFrame, horizon: str | None = None) -> DataFrame:
     Without a ``horizon`` every id is remembered, so an event counts however late it comes. With
     one, such as "2 days", ids are forgotten after that long, and events later than that are lost.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
-
-    # A stream is not deduplicated before its shuffle, so a flood of copies would reach one task.
-    events = events.mapInArrow(thin_out, events.schema)
-    if horizon is None:
-        return events.dropDuplicates(["event_id"])
-    return events.withWatermark("ts", horizon).dropDuplicatesWithinWatermark(["event_id"])
+    if horizon is not None:
+        return events.withWatermark("ts", horizon).dropDuplicatesWithinWatermark(["event_id"])
+    # A stream is not thinned before its shuffle, so a flood of copies is first split in lanes.
+    in_lanes = events.withColumn("lane", F.spark_partition_id() % _LANES)
+    return in_lanes.dropDuplicates(["event_id", "lane"]).drop("lane").dropDuplicates(["event_id"])
 
 
 class MetricsCollector(Consumer):
@@ -44,15 +39,17 @@ class MetricsCollector(Consumer):
     def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None) -> None:
         super().__init__(spark, folder)
         self.horizon = horizon
+        self._metrics = KeyedTable(spark, f"{folder}/metrics", ["metric", "labels"])
 
     def metrics(self) -> DataFrame:
         """``metric, labels, value`` as they stand."""
-        return self.table("metrics").read("metric string, labels string, value double")
+        return self._metrics.read("metric string, labels string, value double")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return exposition.fold(fan_out(each_event_once(stream, self.horizon)))
+        known = stream.where(F.col("kind").isin(sorted({metric.kind for metric in CATALOGUE})))
+        return exposition.fold(fan_out(each_event_once(known, self.horizon)))
 
     def process(self, batch: DataFrame, step: int) -> None:
         series = exposition.exposed_series(batch).withColumn("labels", labels_text("labels"))
         with computed(series) as changed:
-            self.table("metrics").upsert(changed, ["metric", "labels"], step)
+            self._metrics.upsert(changed, step)

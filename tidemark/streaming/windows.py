@@ -17,7 +17,14 @@ from tidemark.jobs.drift_log import DriftLog, log_entries
 from tidemark.operators import count_windows
 from tidemark.operators.count_windows import MESSAGE_WINDOW, CountWindow
 from tidemark.operators.joins import spread
-from tidemark.operators.messages import ARRIVAL_ORDER, POSITION, decode_messages, prediction_inputs
+from tidemark.operators.messages import (
+    ARRIVAL_ORDER,
+    PARTITION,
+    POSITION,
+    decode_messages,
+    prediction_inputs,
+    reader_lag,
+)
 from tidemark.operators.ordering import number_rows
 from tidemark.operators.profiles import Profile
 from tidemark.sources.actions import together
@@ -58,7 +65,8 @@ class CountingConsumer(Consumer):
     """Numbers each key's accepted messages across micro-batches.
 
     The table ``counts`` has each key's totals and the time of its last check. Messages that
-    cannot be decoded go to the log ``quarantine``, and the stream goes on.
+    cannot be decoded go to the log ``quarantine``, and the stream goes on. For a log of messages,
+    the table ``lag`` has how far the consumer is behind on each partition.
     """
 
     def __init__(
@@ -90,13 +98,26 @@ class CountingConsumer(Consumer):
             lambda: number_rows(accepted, self.by, self.feed.order, reached),
             lambda: self.log("quarantine").write(rejected, step),
         )
-        self.table("counts").write(self._counted(before, numbered, rejected), step)
+        together(
+            self.spark,
+            lambda: self.table("counts").write(self._counted(before, numbered, rejected), step),
+            lambda: self._record_lag(decoded, step),
+        )
         self.handle(numbered, step)
 
     @abstractmethod
     def handle(self, numbered: DataFrame, step: int) -> None:
         """Take in a micro-batch's accepted messages, each with its ``row_no`` under its key."""
 
+    def _record_lag(self, decoded: DataFrame, step: int) -> None:
+        if not set(POSITION) <= set(decoded.columns):
+            return
+        table, consumed = self.table("lag"), decoded.select(*POSITION)
+        if step > 0:
+            earlier = table.read(before=step)
+            consumed = consumed.union(earlier.selectExpr(*PARTITION, "next_offset - 1"))
+        table.write(reader_lag(consumed, self.log_ends()), step)
+
     def _counted(self, before: DataFrame, numbered: DataFrame, rejected: DataFrame) -> DataFrame:
         checked_at = F.when(self.window.is_check("row_no"), F.col("ts"))
         last_check = "max_by(last_drift_check, nvl2(last_drift_check, message_count, NULL))"
@@ -116,7 +137,8 @@ class DriftConsumer(CountingConsumer):
     """Checks each key's window against its baseline profile.
 
     Checks go to the log ``checks``, to the drift log and its outbox, and into the table
-    ``metrics``. Between batches only histograms of the open ``panes`` are kept, no messages.
+    ``metrics``; the PSI of each of their features goes to the log ``feature_scores``. Between
+    batches only histograms of the open ``panes`` are kept, no messages.
     """
 
     def __init__(
@@ -142,13 +164,14 @@ class DriftConsumer(CountingConsumer):
         new_panes = count_windows.pane_histograms(numbered, self.profile, self.window)
         open_panes = self.table("panes").read(new_panes.schema, before=step)
         panes = pin(new_panes.unionByName(open_panes))
-        scores = count_windows.score_panes(panes, self.profile, self.window)
+        scores = pin(count_windows.score_panes(panes, self.profile, self.window))
         checks = pin(count_windows.window_checks(scores, self.by))
         counts = self.counts(before=step + 1).select(*self.by, "message_count")
         entries = log_entries(checks, [*self.by, "message_count"], "ts")
         together(
             self.spark,
             lambda: self.log("checks").write(checks, step),
+            lambda: self.log("feature_scores").write(scores, step),
             lambda: DriftLog(self.spark, self.folder).write(entries, step),
             lambda: self._keep_open_panes(panes, counts, step),
             lambda: self._update_metrics(checks, counts, step),
