@@ -136,21 +136,20 @@ def increase(series: DataFrame, ticks: Ticks) -> DataFrame:
             F.expr("min_by(first_value, first_us) AS first_value"),
             F.expr("max_by(irate, last_us) AS irate"),
         )
-        .where("n_samples >= 2")
     )
+    return extrapolated(ranges).select(*_KEY, "tick", "n_samples", "delta", "increase", "irate")
+
+
+def extrapolated(ranges: DataFrame) -> DataFrame:
+    """The summaries of ranges that have two samples or more, with their :func:`increase`."""
     # A gap is wide from 1.1 steps on. Whole numbers keep that comparison exact.
     near = "if(10 * ({0}) > (11 * span - 1) DIV (n_samples - 1), span / (n_samples - 1) / 2, {0})"
     start_gap = near.format(f"first_us - (tick - range_seconds) * {MICROS}")
     end_gap = near.format(f"tick * {MICROS} - last_us")
     since_zero = "if(delta > 0 AND first_value >= 0, span * first_value / delta, NULL)"
-    return ranges.withColumn("span", F.expr("last_us - first_us")).selectExpr(
-        *_KEY,
-        "tick",
-        "n_samples",
-        "delta",
-        f"delta * (span + least({start_gap}, {since_zero}) + {end_gap}) / span AS increase",
-        "irate",
-    )
+    stretched = f"delta * (span + least({start_gap}, {since_zero}) + {end_gap}) / span"
+    spanned = ranges.where("n_samples >= 2").withColumn("span", F.expr("last_us - first_us"))
+    return spanned.withColumn("increase", F.expr(f"if(span > 0, {stretched}, NULL)"))
 
 
 def instant_rate(series: DataFrame, ticks: Ticks) -> DataFrame:
@@ -211,7 +210,8 @@ def busy_percent() -> Column:
     return F.expr("100 - 100 * avg(irate)")
 
 
-def _growth(earlier: Column, later: Column) -> Column:
+def growth(earlier: Column, later: Column) -> Column:
+    """What a counter gained between two values, a drop being a reset to 0."""
     return F.when(later < earlier, later).otherwise(later - earlier)
 
 
@@ -237,7 +237,7 @@ def _panes(series: DataFrame, ticks: Ticks) -> DataFrame:
         .groupBy(*pane)
         .agg(
             F.expr("count(*) AS n"),
-            F.zeroifnull(F.sum(_growth(F.col("before_value"), F.col("value")))).alias("growth"),
+            F.zeroifnull(F.sum(growth(F.col("before_value"), F.col("value")))).alias("growth"),
             F.expr("min(us) AS first_us"),
             F.expr("max(us) AS last_us"),
             F.expr("min_by(value, us) AS first_value"),
@@ -256,14 +256,14 @@ def _linked_panes(series: DataFrame, ticks: Ticks) -> DataFrame:
     us, value, tick = (F.lag(f"last_{name}").over(_in_block()) for name in ("us", "value", "tick"))
     linked = _in_blocks(_panes(series, ticks), ticks).withColumns(
         {
-            "link": _growth(value, F.col("first_value")),
+            "link": growth(value, F.col("first_value")),
             "link_until": tick,
             "before_us": F.coalesce("before_us", us),
             "before_value": F.coalesce("before_value", value),
         }
     )
-    growth = _growth(F.col("before_value"), F.col("last_value"))
-    return linked.withColumn("irate", growth / F.expr(f"(last_us - before_us) / {MICROS}"))
+    gained = growth(F.col("before_value"), F.col("last_value"))
+    return linked.withColumn("irate", gained / F.expr(f"(last_us - before_us) / {MICROS}"))
 
 
 def _in_blocks(panes: DataFrame, ticks: Ticks) -> DataFrame:

@@ -62,14 +62,16 @@ def tick_time() -> Column:
 
 def latest_values(samples: DataFrame, ticks: Ticks) -> DataFrame:
     """Every series at every tick, by its latest sample of the past five minutes."""
-    values = names(samples).onto(series.as_of(series.points(samples), ticks))
+    points = series.points(samples)
+    values = names(samples).onto(series.as_of(points, ticks), like=points)
     sample_ts = F.timestamp_micros("us").alias("sample_ts")
     return values.select("metric", "labels", tick_time(), sample_ts, "value")
 
 
 def increases(samples: DataFrame, ticks: Ticks, range_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
     """Every series' growth as a counter over the trailing range, in all and per second."""
-    grown = names(samples).onto(series.increase(series.points(samples, range_seconds), ticks))
+    points = series.points(samples, range_seconds)
+    grown = names(samples).onto(series.increase(points, ticks), like=points)
     rate = F.expr("increase / range_seconds AS rate")
     return grown.select("metric", "labels", tick_time(), "n_samples", "delta", "increase", rate)
 
@@ -78,7 +80,8 @@ def instant_rates(
     samples: DataFrame, ticks: Ticks, range_seconds: int = LOOKBACK_SECONDS
 ) -> DataFrame:
     """Every series' growth per second between its last two samples."""
-    rates = names(samples).onto(series.instant_rate(series.points(samples, range_seconds), ticks))
+    points = series.points(samples, range_seconds)
+    rates = names(samples).onto(series.instant_rate(points, ticks), like=points)
     return rates.select("metric", "labels", tick_time(), "irate")
 
 
@@ -87,7 +90,7 @@ def cpu_usage(samples: DataFrame, ticks: Ticks) -> DataFrame:
     idle = samples.where((F.col("metric") == CPU_SECONDS) & (label("labels", "mode") == "idle"))
     return (
         describe(idle, label("labels", "instance").alias("instance"))
-        .onto(series.instant_rate(series.points(idle), ticks))
+        .onto(series.instant_rate(series.points(idle), ticks), like=series.points(idle))
         .groupBy("instance", tick_time())
         .agg(F.count("*").alias("n_series"), series.busy_percent().alias("busy_percent"))
     )
@@ -99,7 +102,7 @@ def message_rates(samples: DataFrame, ticks: Ticks) -> DataFrame:
     rate = "sum(if(metric = '{}', increase / range_seconds, NULL))"
     return (
         describe(counters, "metric", label("labels", "topic").alias("topic"))
-        .onto(series.increase(series.points(counters), ticks))
+        .onto(series.increase(series.points(counters), ticks), like=series.points(counters))
         .groupBy("topic", tick_time())
         .agg(
             F.expr(rate.format(PRODUCED)).alias("produce_rate"),
@@ -120,7 +123,8 @@ def histogram_p95(samples: DataFrame, ticks: Ticks) -> DataFrame:
         labels_text(without_label("labels", "le")).alias("labels"),
         series.bucket_bound("labels").alias("bound"),
     ).where("bound IS NOT NULL")
-    counts = bounds.onto(series.as_of(series.points(buckets), ticks), "inner")
+    points = series.points(buckets)
+    counts = bounds.onto(series.as_of(points, ticks), "inner", like=points)
     return series.bucket_quantile(counts, ["metric", "labels"]).select(
         "metric", "labels", tick_time(), "total", F.col("quantile").alias("p95")
     )
@@ -134,7 +138,7 @@ def ratios(
     uses = F.array(*[_use(ratio, operand) for ratio in wanted for operand in "ab"])
     operands = describe(
         inputs, labels_text("labels").alias("labels"), F.inline(F.array_compact(uses))
-    ).onto(series.as_of(series.points(inputs), ticks), "inner")
+    ).onto(series.as_of(series.points(inputs), ticks), "inner", like=series.points(inputs))
     return series.paired(operands, ["ratio_name", "formula", "labels"]).select(
         "ratio_name", "labels", tick_time(), series.percentage().alias("percent")
     )

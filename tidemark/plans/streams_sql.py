@@ -72,3 +72,56 @@ STREAM_ALERT_STATE = f"""
             unnest([fired_at, resolved_at]) AS tick, severity, team
         FROM ({SUSTAINED_ALERTS}) JOIN alert_rules USING (alertname) WHERE fired_at IS NOT NULL)
     WHERE tick IS NOT NULL"""
+
+STREAM_LAG_HISTORY = """
+    SELECT group_id, topic, partition_id, committed_at, max(msg_offset) + 1 AS end_offset,
+        max(next_offset) AS next_offset, max(msg_offset) + 1 - max(next_offset) AS lag
+    FROM consumer_commits JOIN feature_messages USING (topic, partition_id)
+    WHERE ts <= committed_at GROUP BY group_id, topic, partition_id, committed_at"""
+
+STREAM_FEATURE_ALERTS = rf"""
+    WITH {NUMBERED_LOG}, {window_checks("numbered", 1000, 100)},
+    settings AS (
+        FROM (
+            SELECT 'drift_detection_psi_score' AS metric, 'feature' AS label, model_name, feature,
+                epoch_us(ts) AS us, message_count, psi_score AS value FROM scores
+            UNION ALL SELECT 'feature_drift_psi_score', 'feature_name', model_name, feature,
+                epoch_us(ts), message_count, psi_score FROM scores
+            UNION ALL SELECT 'drift_detection_psi_score', 'feature', model_name, 'overall',
+                epoch_us(ts), message_count, psi_score FROM checks)
+        WHERE value IS NOT NULL
+        QUALIFY message_count = max(message_count) OVER (
+            PARTITION BY metric, model_name, feature, us)),
+    ticks AS (
+        SELECT metric, model_name, feature, last_tick,
+            unnest(generate_series(min(us) // 15000000 * 15, last_tick, 15)) AS t
+        FROM settings,
+            (SELECT max(epoch_us(ts)) // 15000000 * 15 AS last_tick FROM feature_messages)
+        GROUP BY metric, model_name, feature, last_tick),
+    readings AS (
+        SELECT s.*, t, last_tick
+        FROM (SELECT *, t // 10 * 10000000 AS us FROM ticks)
+        ASOF JOIN settings s USING (metric, model_name, feature, us)),
+    breaches AS (
+        SELECT *, t - 15 * row_number() OVER (
+            PARTITION BY alertname, model_name, feature ORDER BY t) AS run
+        FROM readings JOIN alert_rules USING (metric)
+        WHERE formula = 'value'
+            AND list_has_all(
+                map_entries(map([label, 'model_name'], [feature, model_name])),
+                map_entries(matchers))
+            AND CASE op WHEN '>' THEN value > threshold WHEN '<' THEN value < threshold
+                WHEN '==' THEN value = threshold END),
+    timed AS (
+        SELECT *, min(t) OVER (PARTITION BY alertname, model_name, feature, run) AS since,
+            t - since >= for_seconds AS held
+        FROM breaches)
+    SELECT alertname, model_name, feature, to_timestamp(since) AS active_at,
+        to_timestamp(min(t)) AS fired_at,
+        to_timestamp(nullif(max(t), last_tick) + 15) AS resolved_at,
+        arg_min(value, t) AS value, severity,
+        regexp_replace(
+            replace(replace(summary, '{{model_name}}', model_name), '{{' || label || '}}', feature),
+            '\{{[^{{}}]+\}}', '', 'g') AS summary
+    FROM timed WHERE held
+    GROUP BY alertname, model_name, feature, since, last_tick, severity, summary, label"""
