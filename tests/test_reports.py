@@ -15,7 +15,7 @@ from tidemark.operators.comparison import Comparison
 from tidemark.operators.shared_baselines import MOST_COPIED_VALUES
 from tidemark.plans import reports, reports_sql
 from tidemark.sources.scratch import pin
-from tidemark.sources.stores import Log, Table
+from tidemark.sources.stores import KeyedTable, Log, Table
 
 
 @pytest.mark.parametrize(
@@ -154,13 +154,13 @@ def test_each_drifted_model_gets_one_alert_that_names_its_report(spark, awkward_
     alerts = Log(spark, f"{out}/outbox", "json").read()
     assert drifted and rows_of(alerts, "model_name") == drifted
     named = spark.read.parquet(alerts.first().report)
-    assert named.count() == Table(spark, f"{out}/reports").read().count()
+    assert named.count() == KeyedTable(spark, f"{out}/reports").read().count()
 
 
 def test_files_that_cannot_be_compared_are_listed(spark, awkward_tables, out):
     first = rows_of(reports.daily_drift_report(spark, awkward_tables, out))
-    assert_rows(reports.daily_drift_report(spark, f"{out}/drops", out, is_drop_folder=True), first)
-    assert Table(spark, f"{out}/reports").read().count() == len(first)
+    assert_rows(reports.daily_drift_report(spark, awkward_tables, out), first)
+    assert KeyedTable(spark, f"{out}/reports").read().count() == len(first)
     expected = [
         *[(file_id, "no valid line") for file_id in (7, 8, 9)],
         (10, "no shared column with values"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, at, frame, rows_of
 from tidemark.jobs import alerting
 from tidemark.operators import routing
-from tidemark.operators.routing import STANDARD_POLICY, Inhibition, Policy, Route
+from tidemark.operators.routing import Inhibition, Policy, Route
 from tidemark.plans import alerts
 
 HOUR = 3600
@@ -66,7 +66,7 @@ def test_each_bundle_is_queued_once_in_its_receivers_folder(spark, awkward_table
 
 def test_a_storm_is_sent_in_pages(spark):
     storm = frame(spark, "received_alerts", [(n, "A", {}, None, None, at(0)) for n in range(500)])
-    bundled = routing.in_bundles(storm.withColumn("notice", F.lit("firing")), "fired_at")
-    pages = alerting.outbox_messages(bundled, STANDARD_POLICY, per_page=100).collect()
+    bundled = routing.in_bundles(routing.notices(storm, F.lit(at(0))), "notify_at")
+    pages = alerting.outbox_messages(bundled, Policy(notices_per_page=100)).collect()
     assert sorted((page.page, page.pages) for page in pages) == [(n, 5) for n in range(1, 6)]
     assert sorted(alert.alert_id for page in pages for alert in page.alerts) == list(range(500))

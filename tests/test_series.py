@@ -8,7 +8,7 @@ from tidemark.functions.labels import fill_template
 from tidemark.operators import rules, series_views
 from tidemark.operators.series import Ticks
 from tidemark.plans import alerts, series
-from tidemark.sources.stores import Table
+from tidemark.sources.stores import KeyedTable, Table
 
 RULE = ("High", "value", "m", None, {}, None, ">", 0.5, 300, "warning", "ml", "on {host}")
 
@@ -80,7 +80,8 @@ def test_a_rerun_updates_an_episode_instead_of_repeating_it(spark, tmp_path, out
             tmp_path / str(minutes), metric_samples=sample_rows(points), alert_rules=[RULE, broken]
         )
         alerts.evaluate_alert_rules(spark, data_dir, out)
-        return rows_of(Table(spark, f"{out}/alerts").read(), "fired_at", "resolved_at", "summary")
+        stored = KeyedTable(spark, f"{out}/alerts").read()
+        return rows_of(stored, "fired_at", "resolved_at", "summary")
 
     assert evaluate(minutes=5) == [(at(300), None, "on a")]
     assert evaluate(minutes=6) == [(at(300), at(360), "on a")]

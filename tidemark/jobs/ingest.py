@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.csv_lines import typed_lines
-from tidemark.operators.joins import Lookup
 from tidemark.operators.prepare import complete_rows, completeness_report
+from tidemark.sources.actions import together
 from tidemark.sources.csv_drops import DropFolder
 from tidemark.sources.scratch import pin
 from tidemark.sources.stores import Log
@@ -28,13 +29,16 @@ def ingest(drops: DropFolder, folder: str, features: Sequence[str] = FEATURES) -
     """
     typed = Log(drops.spark, f"{folder}/rows")
     quarantine = Log(drops.spark, f"{folder}/quarantine")
-    models = Lookup.of(drops.manifest().select("file_id", "model_name"), ["file_id"])
-    for delivery in drops.deliveries():
-        if typed.has(delivery):
-            continue
-        lines = pin(models.onto(typed_lines(drops.lines([delivery]), features)))
-        quarantine.write(lines.where("NOT valid").select(*_ORIGIN, "line"), delivery)
-        typed.write(lines.where("valid").select(*_ORIGIN, *features, "target"), delivery)
+    models = drops.manifest().select("file_id", "model_name")
+    loaded = set(typed.steps()) & set(quarantine.steps())
+    for delivery in sorted(set(drops.deliveries()) - loaded):
+        lines = typed_lines(drops.delivered_lines([delivery]), features, models)
+        valid = lines.where("valid").select(*_ORIGIN, *features, "target")
+        together(
+            drops.spark,
+            partial(typed.write, valid, delivery),
+            partial(quarantine.write, lines.where("NOT valid").select(*_ORIGIN, "line"), delivery),
+        )
     good = typed.read().withColumn("valid", F.lit(True))
     bad = quarantine.read().withColumn("valid", F.lit(False))
     everything = good.unionByName(bad, allowMissingColumns=True)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import registry
 from tidemark.sources.actions import together
 from tidemark.sources.files import no_rows
-from tidemark.sources.stores import Log, Table
+from tidemark.sources.stores import KeyedTable, Log
 from tidemark.sources.tables import SCHEMAS
 
 EVENT = """
@@ -32,7 +31,7 @@ class ModelRegistry:
         """``initial`` holds the versions from before the first call, if there were any."""
         self.spark = spark
         self._initial = no_rows(spark, SCHEMAS["model_versions"]) if initial is None else initial
-        self._versions = Table(spark, f"{folder}/versions")
+        self._versions = KeyedTable(spark, f"{folder}/versions", registry.VERSION_KEY)
         self._outcomes = Log(spark, f"{folder}/outcomes")
         self._events = Log(spark, f"{folder}/events", "json")
         self._refused = Log(spark, f"{folder}/refused")
@@ -66,7 +65,10 @@ class ModelRegistry:
 
     def evaluate(self, calls: DataFrame, scores: DataFrame) -> DataFrame:
         """Answer the evaluate calls not seen before from feature scores; returns their outcomes."""
-        decide = partial(registry.evaluation_outcomes, scores=scores)
+
+        def decide(versions: DataFrame, new: DataFrame) -> DataFrame:
+            return registry.evaluation_outcomes(versions, new, scores, self.events())
+
         return self._commit(calls, ["evaluate"], decide, None)
 
     def _commit(
@@ -96,7 +98,11 @@ class ModelRegistry:
             lambda: self._refused.write(refused, step),
             lambda: self._events.write(_as_events(outcomes), step),
         )
-        self._versions.write(registry.after_outcomes(self.versions(before=step), outcomes), step)
+        changed = registry.changed_versions(outcomes)
+        if step == 0:
+            untouched = self._initial.join(changed, registry.VERSION_KEY, "left_anti")
+            changed = untouched.unionByName(changed)
+        self._versions.upsert(changed, step)
         return outcomes
 
 

@@ -10,30 +10,46 @@ from pyspark.sql import functions as F
 from tidemark.operators import perturb
 from tidemark.operators.comparison import Comparison
 from tidemark.operators.csv_lines import typed_lines
+from tidemark.operators.joins import Lookup
 from tidemark.operators.shared_baselines import report_against_baselines
 from tidemark.operators.two_sample import column_report, dataset_verdicts, with_verdict
-from tidemark.sources.csv_drops import DropFolder
+from tidemark.sources.csv_drops import CsvFiles
 from tidemark.sources.files import export_csv
 from tidemark.sources.scratch import pin
-from tidemark.sources.stores import Log, Table
+from tidemark.sources.stores import KeyedTable, Log, Table
 from tidemark.sources.tables import FEATURES, MODEL
 
 DRILL_COLUMNS = ("feature1", "feature2", "feature3", "target")
 
+_EXAMINED = "file_id bigint, baseline_id bigint, fingerprint bigint, reason string"
 
-def publish_report(tested: DataFrame, by: Sequence[str], folder: str) -> DataFrame:
+
+def report_on(comparison: Comparison, folder: str) -> DataFrame:
+    """Test every column of a comparison, and publish the report."""
+    tested = column_report(comparison)
+    return publish_report(tested, comparison.by, folder, comparison.fingerprints())
+
+
+def publish_report(
+    tested: DataFrame, by: Sequence[str], folder: str, inputs: DataFrame | None = None
+) -> DataFrame:
     """Save a column report, and return it with the ``dataset_drift`` of each group of ``by``.
 
-    A group's report replaces its earlier one in the table ``reports``. Each drifted group gets
-    a message in ``outbox`` that names the report, unless the same finding is there already.
+    A group's report replaces its earlier one in the table ``reports``. Each drifted group gets a
+    message in ``outbox`` that names the report. ``inputs`` has a ``fingerprint`` of each group's
+    data, and the same data raises no second alert; without it, every run counts as new.
     """
     report = pin(with_verdict(tested, by))
     spark = report.sparkSession
-    reports = Table(spark, f"{folder}/reports")
+    reports = KeyedTable(spark, f"{folder}/reports", by)
     step = reports.next_step()
-    reports.upsert(report, by, step)
+    reports.upsert(report, step)
     sizes = [F.max("n_ref").alias("n_ref"), F.max("n_cur").alias("n_cur")]
-    findings = dataset_verdicts(report, by, *sizes).where("dataset_drift")
+    findings = dataset_verdicts(report, by, *sizes).where("dataset_drift").drop("dataset_drift")
+    if inputs is None:
+        findings = findings.withColumn("fingerprint", F.lit(step).cast("bigint"))
+    else:
+        findings = Lookup.of(inputs, by).onto(findings)
     location = F.lit(reports.folder(step))
     message = F.format_string(
         "Data drift detected in %d of %d columns; see the report for %s in %s",
@@ -42,45 +58,56 @@ def publish_report(tested: DataFrame, by: Sequence[str], folder: str) -> DataFra
         F.concat_ws("/", *by) if by else F.lit("the data set"),
         location,
     )
-    finding = [*by, "n_ref", "n_cur", "n_columns", "n_drifted"]
-    alerts = findings.select(*finding, location.alias("report"), message.alias("message"))
-    Log(spark, f"{folder}/outbox", "json").append_new(alerts, finding)
+    alerts = findings.withColumns({"report": location, "message": message})
+    Log(spark, f"{folder}/outbox", "json").append_new(alerts, [*by, "fingerprint"])
     return report
 
 
-def report_on_files(
-    drops: DropFolder, folder: str, features: Sequence[str] = FEATURES
-) -> DataFrame:
-    """Compare every file of a drop folder with its baseline file, and publish the reports.
+def report_on_files(files: CsvFiles, folder: str, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Compare each new or changed file with its baseline file; returns the reports of all files.
 
-    A column that either header lacks has no values on that side, so only the shared columns are
-    tested. Files that cannot be compared are listed in the table ``skipped``, with the reason.
+    No other files are read. A column that either header lacks has no values on that side, so only
+    the shared columns are tested. The table ``examined`` has every pair, and ``skipped`` those that
+    cannot be compared, with the reason.
     """
-    columns = [*features, "target"]
-    manifest = drops.manifest()
-    pairs = manifest.where("baseline_id IS NOT NULL").select("file_id", "baseline_id")
-    lines = typed_lines(drops.lines(drops.deliveries()), features)
-    rows = pin(lines.select("file_id", "valid", *columns)).where("valid")
-    report = publish_report(report_against_baselines(rows, pairs, columns), ["file_id"], folder)
-    skipped = _skipped_files(pairs.join(report, "file_id", "left_anti"), manifest, rows)
-    Table(drops.spark, f"{folder}/skipped", "json").write(skipped)
-    return report
+    spark, columns, manifest = files.spark, [*features, "target"], files.manifest()
+    examined = KeyedTable(spark, f"{folder}/examined", ["file_id"])
+    baselines = manifest.selectExpr("file_id AS baseline_id", "struct(revision) AS baseline")
+    pairs = manifest.where("baseline_id IS NOT NULL").join(baselines, "baseline_id", "left")
+    state = F.to_json(F.struct("revision", "baseline_id", "baseline"))
+    pairs = pairs.withColumn("fingerprint", F.xxhash64(state))
+    new = pin(pairs.join(examined.read(_EXAMINED), ["file_id", "fingerprint"], "left_anti"))
+    needed = new.select(F.explode(F.array("file_id", "baseline_id")).alias("file_id")).distinct()
+    only = manifest.join(needed, "file_id", "left_semi") if examined.next_step() else None
+    lines = typed_lines(files.lines(only), features)
+    rows = pin(lines.where("valid").select("file_id", *columns))
+
+    tested = report_against_baselines(rows, new.select("file_id", "baseline_id"), columns)
+    report = publish_report(tested, ["file_id"], folder, new.select("file_id", "fingerprint"))
+    examined.upsert(_with_reasons(new, report, rows))
+    outcomes = examined.read(_EXAMINED).join(pairs, "file_id", "left_semi").drop("fingerprint")
+    Table(spark, f"{folder}/skipped", "json").write(outcomes.where("reason IS NOT NULL"))
+    stored = KeyedTable(spark, f"{folder}/reports").read(report.schema)
+    return stored.join(outcomes.where("reason IS NULL"), "file_id", "left_semi")
+
 
+def _with_reasons(pairs: DataFrame, report: DataFrame, rows: DataFrame) -> DataFrame:
+    def flag(files: DataFrame, key: str, name: str) -> DataFrame:
+        return files.select("file_id", F.lit(True)).distinct().toDF(key, name)
 
-def _skipped_files(unreported: DataFrame, manifest: DataFrame, rows: DataFrame) -> DataFrame:
-    filled = rows.select("file_id", F.lit(True).alias("filled")).distinct()
-    files = manifest.select("file_id").join(filled, "file_id", "left").fillna(False)
-    baselines = files.selectExpr("file_id AS baseline_id", "filled AS baseline_filled")
     reason = """CASE
-        WHEN baseline_filled IS NULL THEN 'unknown baseline'
-        WHEN NOT filled THEN 'no valid line'
-        WHEN NOT baseline_filled THEN 'no valid line in the baseline'
+        WHEN reported THEN NULL
+        WHEN baseline IS NULL THEN 'unknown baseline'
+        WHEN revision IS NULL THEN 'file is missing or empty'
+        WHEN filled IS NULL THEN 'no valid line'
+        WHEN baseline_filled IS NULL THEN 'no valid line in the baseline'
         ELSE 'no shared column with values'
     END AS reason"""
     return (
-        unreported.join(files, "file_id")
-        .join(baselines, "baseline_id", "left")
-        .selectExpr("file_id", "baseline_id", reason)
+        pairs.join(flag(report, "file_id", "reported"), "file_id", "left")
+        .join(flag(rows, "file_id", "filled"), "file_id", "left")
+        .join(flag(rows, "baseline_id", "baseline_filled"), "baseline_id", "left")
+        .selectExpr("file_id", "baseline_id", "fingerprint", reason)
     )
 
 
@@ -90,5 +117,4 @@ def alarm_drill(baseline: DataFrame, folder: str, seed: int = perturb.SEED) -> D
     shifted = perturb.shift(original, "feature1", 100)
     drifted = perturb.replace_with_uniform(shifted, "feature2", 1000, 2000, "row_id", seed)
     saved = export_csv(drifted, f"{folder}/drifted_copy")
-    tested = column_report(Comparison(original, saved, DRILL_COLUMNS, by=MODEL))
-    return publish_report(tested, MODEL, folder)
+    return report_on(Comparison(original, saved, DRILL_COLUMNS, by=MODEL), folder)

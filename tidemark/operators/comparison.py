@@ -64,6 +64,14 @@ class Comparison:
             .drop("facts")
         )
 
+    def fingerprints(self) -> DataFrame:
+        """Per group, a ``fingerprint`` of the compared rows of both sides, whatever their order."""
+        rows = self._rows()
+        # A hash skips nulls, so each column also enters with whether it has a value.
+        values = [part for name in rows.columns for part in (F.isnull(name), F.col(name))]
+        total = F.sum(F.xxhash64(*values).cast("decimal(28, 0)"))
+        return rows.groupBy(*self.by).agg(F.xxhash64(total).alias("fingerprint"))
+
     def sizes(self) -> DataFrame:
         """Per column: ``total_ref`` and ``total_cur`` usable cells, and ``rough_categories``."""
         slots = self._slots()

@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import parse_decimal
 from tidemark.operators.joins import Lookup
+from tidemark.operators.prepare import FEATURE_PREFIX
 
 MISSING_CELLS = ("", "NaN")
 
 
-def typed_lines(lines: DataFrame, features: Sequence[str]) -> DataFrame:
+def typed_lines(
+    lines: DataFrame, features: Sequence[str], files: DataFrame | None = None
+) -> DataFrame:
     """Read each data line by its file's header: adds ``valid``, the features and ``target``.
 
-    ``lines`` has ``file_id, line_no, line``, the header being line 1. Empty lines are skipped.
-    A line is valid if it has as many cells as the header, each cell that is read is missing or
-    a finite number, and the target is 0 or 1. The values of an invalid line are all null.
+    ``lines`` has ``file_id, line_no, line``, the header being line 1. Empty lines are skipped. A
+    line is valid if it has as many cells as the header, each cell that is read is missing or a
+    finite number, and the target is 0 or 1. The values of an invalid line are all null. Each line
+    also gets its file's columns of ``files``.
     """
     names = [*features, "target"]
     header = F.split("line", ",")
@@ -27,12 +31,14 @@ def typed_lines(lines: DataFrame, features: Sequence[str]) -> DataFrame:
         F.size(header).alias("_width"),
         F.transform(F.lit(names), lambda name: F.array_position(header, name)).alias("_places"),
     )
+    layouts = layouts if files is None else layouts.join(files, "file_id")
+    kept = [*lines.columns, *layouts.columns[3:]]
     cells = (
         Lookup.of(layouts, ["file_id"])
         .onto(lines.where("line_no > 1 AND line <> ''"))
         .withColumn("_cells", F.split("line", ","))
         .selectExpr(
-            *lines.columns,
+            *kept,
             "size(_cells) = _width AS _fits",
             *[f"get(_cells, int(_places[{i}]) - 1) AS _{name}" for i, name in enumerate(names)],
         )
@@ -40,14 +46,49 @@ def typed_lines(lines: DataFrame, features: Sequence[str]) -> DataFrame:
     )
     readable = [f"(isnotnull({name}) OR ifnull(_{name}, '') IN {MISSING_CELLS})" for name in names]
     valid = " AND ".join(["_fits", *readable, "ifnull(target, 0) IN (0, 1)"])
-    return cells.withColumn("valid", F.expr(valid)).selectExpr(
-        *lines.columns,
+    # Coming out of a generator, the cells are not parsed again in every filter that follows.
+    return cells.withColumn("valid", F.expr(f"explode(array({valid}))")).selectExpr(
+        *kept,
         "valid",
         *[f"if(valid, {name}, NULL) AS {name}" for name in features],
         "int(if(valid, target, NULL)) AS target",
     )
 
 
+def feature_lists(lines: DataFrame) -> DataFrame:
+    """Each file's ``features``: the distinct names in its header that mark model inputs."""
+    names = F.filter(_column_names("line"), lambda name: name.startswith(FEATURE_PREFIX))
+    return lines.where("line_no = 1").select("file_id", names.alias("features"))
+
+
+def lines_as_inputs(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """:func:`typed_lines` for ``files`` that each list their ``features``, as ``inputs``."""
+    places = "transform(array_append(features, 'target'), name -> array_position(header, name))"
+    headers = lines.where("line_no = 1").select("file_id", F.split("line", ",").alias("header"))
+    layouts = files.join(headers, "file_id").selectExpr(
+        *files.columns, "size(header) AS _width", f"{places} AS _places"
+    )
+    readable = f"""forall(
+        zip_with(_read, _numbers, (cell, x) -> isnotnull(x) OR ifnull(cell, '') IN {MISSING_CELLS}),
+        good -> good)"""
+    target = "element_at(_numbers, -1)"
+    valid = f"size(_cells) = _width AND {readable} AND ifnull({target}, 0) IN (0, 1)"
+    return (
+        Lookup.of(layouts, ["file_id"])
+        .onto(lines.where("line_no > 1 AND line <> ''"), "inner")
+        .withColumn("_cells", F.split("line", ","))
+        .withColumn("_read", F.expr("transform(_places, place -> get(_cells, int(place) - 1))"))
+        .withColumn("_numbers", F.transform("_read", parse_decimal))
+        .withColumn("valid", F.expr(valid))
+        .selectExpr(
+            *dict.fromkeys([*lines.columns, *files.columns]),
+            "valid",
+            "if(valid, slice(_numbers, 1, size(features)), NULL) AS inputs",
+            f"int(if(valid, {target}, NULL)) AS target",
+        )
+    )
+
+
 def column_overlap(files: DataFrame) -> DataFrame:
     """For each file with a known ``baseline_id``: the columns that both have, and the others."""
     headers = Lookup.of(

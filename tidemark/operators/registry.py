@@ -136,15 +136,23 @@ def lifecycle_outcomes(versions: DataFrame, calls: DataFrame) -> DataFrame:
     return created.unionByName(changes, allowMissingColumns=True).drop("registered", "since")
 
 
-def evaluation_outcomes(versions: DataFrame, calls: DataFrame, scores: DataFrame) -> DataFrame:
-    """What each evaluate call does, given each model's feature PSI; shaped as other outcomes."""
+def evaluation_outcomes(
+    versions: DataFrame, calls: DataFrame, scores: DataFrame, earlier_events: DataFrame
+) -> DataFrame:
+    """What each evaluate call does, given each model's feature PSI; shaped as other outcomes.
+
+    A late call does not set ``last_evaluation`` back behind a call that was answered before it.
+    """
+    answered = earlier_events.where(F.col("event_type") == EVENT_TYPES["evaluate"])
+    answered = answered.groupBy(*VERSION_KEY).agg(F.max("timestamp").alias("answered_at"))
+    known = versions.join(answered, VERSION_KEY, "left").withColumn("is_known", F.lit(True))
     result = F.struct("feature", F.struct("psi_score", "drift_status"))
     results = F.map_from_entries(F.sort_array(F.collect_list(result))).alias("feature_results")
     measured = mean_psi(scores, ["model_name"], results).selectExpr(
         "model_name", "avg_psi", "drift_status AS overall_status", "feature_results"
     )
     requests = calls.where("operation = 'evaluate'").select(*_CALL, *VERSION_KEY).distinct()
-    targets = Lookup.of(versions.withColumn("is_known", F.lit(True)), VERSION_KEY).onto(requests)
+    targets = Lookup.of(known, VERSION_KEY).onto(requests)
     refusal = """CASE
         WHEN is_known IS NULL THEN 'unknown version'
         WHEN avg_psi IS NULL THEN 'no data'
@@ -153,20 +161,20 @@ def evaluation_outcomes(versions: DataFrame, calls: DataFrame, scores: DataFrame
         "refusal": F.expr(refusal),
         "previous_score": F.col("drift_score"),
         "drift_score": F.col("avg_psi"),
-        "last_evaluation": F.col("ts"),
+        "last_evaluation": F.greatest("ts", "answered_at"),
     }
-    return Lookup.of(measured, ["model_name"]).onto(targets).withColumns(changes).drop("is_known")
+    outcomes = Lookup.of(measured, ["model_name"]).onto(targets).withColumns(changes)
+    return outcomes.drop("is_known", "answered_at")
 
 
-def after_outcomes(versions: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The registry with the outcomes merged in; the last call on a version wins."""
-    changed = (
+def changed_versions(outcomes: DataFrame) -> DataFrame:
+    """The registry rows that the outcomes leave behind; the last call on a version wins."""
+    return (
         outcomes.where("refusal IS NULL")
         .groupBy(*VERSION_KEY)
         .agg(F.max_by(F.struct(*_DETAILS), F.struct("ts", "call_id")).alias("last"))
         .select(*VERSION_KEY, "last.*")
     )
-    return versions.join(changed, VERSION_KEY, "left_anti").unionByName(changed)
 
 
 def deployments(outcomes: DataFrame) -> DataFrame:

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs import psi_checks, publishing
-from tidemark.jobs.reports import publish_report
+from tidemark.jobs.reports import report_on
 from tidemark.operators.binning import BINS
 from tidemark.operators.comparison import Comparison
 from tidemark.operators.count_windows import MESSAGE_WINDOW, CountWindow
 from tidemark.operators.profiles import Profile
-from tidemark.operators.two_sample import column_report
 from tidemark.sources import broker
 from tidemark.sources.files import read_csv
 from tidemark.sources.scratch import output_folder
@@ -22,8 +21,8 @@ def csv_drift_report(
     spark: SparkSession, baseline_csv: str, current_csv: str, out: str | None = None
 ) -> DataFrame:
     """Test the columns that two CSV data sets share; save the report, and alert on drift."""
-    tested = column_report(_csv_pair(spark, baseline_csv, current_csv))
-    return publish_report(tested, [], output_folder(spark, out, "csv-report"))
+    pair = _csv_pair(spark, baseline_csv, current_csv)
+    return report_on(pair, output_folder(spark, out, "csv-report"))
 
 
 def csv_psi_check(

@@ -8,7 +8,7 @@ from tidemark.jobs import reports
 from tidemark.operators import sketches, two_sample
 from tidemark.operators.comparison import Comparison
 from tidemark.operators.perturb import SEED
-from tidemark.sources.csv_drops import DropFolder
+from tidemark.sources.csv_drops import csv_files
 from tidemark.sources.scratch import output_folder
 from tidemark.sources.tables import FEATURES, MODEL, read_sides, read_table
 
@@ -22,24 +22,23 @@ def dataset_drift(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """One verdict per model, null where nothing could be tested; saves the report and alerts."""
     comparison = _all_columns(spark, data_dir)
     folder = output_folder(spark, out, "dataset-drift")
-    report = reports.publish_report(two_sample.column_report(comparison), MODEL, folder)
+    report = reports.report_on(comparison, folder)
     models = comparison.baseline.select(*MODEL).union(comparison.current.select(*MODEL)).distinct()
     verdicts = two_sample.dataset_verdicts(report, MODEL)
     return models.join(verdicts, list(MODEL), "left").fillna(0, ["n_columns", "n_drifted"])
 
 
 def daily_drift_report(
-    spark: SparkSession, data_dir: str, out: str | None = None, is_drop_folder: bool = False
+    spark: SparkSession, data_dir: str, out: str | None = None, pairs: str | None = None
 ) -> DataFrame:
     """Compare each dropped-off CSV file with its baseline file; save the reports and alerts.
 
-    The files come from the table ``batch_files``, unless ``data_dir`` itself ``is_drop_folder``.
+    The files come from the table ``batch_files``. With ``pairs``, a CSV or Parquet table of
+    ``file_id``, ``baseline_id`` and ``file_name``, they are ordinary files in ``data_dir`` instead.
     """
     folder = output_folder(spark, out, "daily-report")
-    drops = DropFolder(spark, data_dir if is_drop_folder else f"{folder}/drops")
-    if not is_drop_folder:
-        drops.deliver(read_table(spark, data_dir, "batch_files"))
-    return reports.report_on_files(drops, folder).drop("threshold")
+    files = csv_files(spark, data_dir, pairs, f"{folder}/drops")
+    return reports.report_on_files(files, folder).drop("threshold")
 
 
 def drift_alarm_drill(

@@ -1,28 +1,70 @@
-"""A drop folder of CSV feature files, each with a header of its own.
+"""Folders of CSV feature files, each with a header of its own.
 
-Files arrive in numbered deliveries. ``files/delivery=<n>/file_id=<id>/`` holds a file's text.
-Step ``n`` of the ``manifest`` log lists that delivery's files and marks it as complete. Spark's
-CSV reader assumes one header for all files and does not number lines, so they are read as text.
+Spark's CSV reader assumes one header for all files and does not number lines, so they are read as
+text. A large file is read in splits by many tasks, and its line numbers are put together after.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import shuffle_partitions
+from tidemark.operators.joins import Lookup, shuffle_partitions
 from tidemark.operators.ordering import number_pieces
+from tidemark.sources.files import qualified, read_csv
+from tidemark.sources.scratch import pin_measured
 from tidemark.sources.stores import Log
+from tidemark.sources.tables import read_table
 
 MANIFEST = "file_id bigint, baseline_id bigint, model_name string, delivered_at timestamp"
 
 _BYTE_ORDER_MARK = chr(0xFEFF)
 
 
+class CsvFolder:
+    """Ordinary CSV files, written by anyone, that a table of pairs names."""
+
+    def __init__(self, path: str, pairs: DataFrame) -> None:
+        """``pairs`` has each ``file_id``, its ``baseline_id`` and its ``file_name`` in the folder.
+
+        A folder that cannot be read, or that has none of the files, is an error.
+        """
+        self.spark = pairs.sparkSession
+        listing = self.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        found = listing.select("path", F.xxhash64("length", "modificationTime").alias("revision"))
+        named = pairs.select(
+            *[F.col(name).cast("bigint") for name in ("file_id", "baseline_id")],
+            F.concat(F.lit(f"{qualified(self.spark, path)}/"), "file_name").alias("path"),
+        )
+        self._files, (n_named, n_found) = pin_measured(
+            named.join(found, "path", "left"), F.count("*"), F.count("revision")
+        )
+        if n_named and not n_found:
+            raise FileNotFoundError(f"none of the {n_named} paired files is in {path}")
+
+    def manifest(self) -> DataFrame:
+        """One row per named file. ``revision`` changes with it, and is null without content."""
+        return self._files.drop("path")
+
+    def lines(self, only: DataFrame | None = None) -> DataFrame:
+        """``file_id, line_no, line`` for all files, or only for these rows of the manifest."""
+        files = self._files.where("revision IS NOT NULL").select("file_id", "path")
+        files = files if only is None else files.join(only, "file_id", "left_semi")
+        # Spark holds the list of the files that it reads in one place anyway.
+        paths = [path for (path,) in files.select("path").distinct().collect()]
+        path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+        numbered = _numbered_lines(self.spark, paths, path).withColumnRenamed("file", "path")
+        return Lookup.of(files, ["path"]).onto(numbered).select("file_id", "line_no", "line")
+
+
 class DropFolder:
-    """The files of a drop folder, and what is known about them."""
+    """Files that arrive in numbered deliveries, and never change after that.
+
+    ``files/delivery=<n>/file_id=<id>/`` holds a file as plain CSV. Step ``n`` of the ``manifest``
+    log lists that delivery's files and marks it as complete.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -45,33 +87,58 @@ class DropFolder:
         texts.write.mode("overwrite").partitionBy("file_id").text(
             self._folder(delivery), lineSep="\r\n"
         )
-        self._manifest.write(new.drop("content"), delivery)
+        facts = {"revision": F.lit(delivery), "has_content": F.expr("content <> ''")}
+        self._manifest.write(new.withColumns(facts).drop("content"), delivery)
 
     def deliveries(self) -> list[int]:
         """The numbers of the complete deliveries."""
         return self._manifest.steps()
 
     def manifest(self) -> DataFrame:
-        """One row per delivered file, also for those without content."""
-        return self._manifest.read(MANIFEST)
+        """One row per delivered file, even without content; ``revision`` is its delivery."""
+        return self._manifest.read(f"{MANIFEST}, revision int, has_content boolean")
 
-    def lines(self, deliveries: Sequence[int]) -> DataFrame:
-        """``file_id, line_no, line`` for the files of those deliveries; lines end in LF or CRLF.
+    def lines(self, only: DataFrame | None = None) -> DataFrame:
+        """``file_id, line_no, line`` for all files, or only for these rows of the manifest."""
+        if only is None:
+            return self.delivered_lines(self.deliveries())
+        files = only.where("has_content").select("revision", "file_id").collect()
+        return self._lines([f"{self._folder(number)}/file_id={name}" for number, name in files])
 
-        A large file is read in splits by many tasks, and its line numbers put together after.
-        """
-        folders = [self._folder(delivery) for delivery in deliveries]
-        text = self.spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
+    def delivered_lines(self, deliveries: Sequence[int]) -> DataFrame:
+        """:meth:`lines` for the files of those deliveries."""
+        return self._lines([self._folder(delivery) for delivery in deliveries])
+
+    def _lines(self, folders: list[str]) -> DataFrame:
         from_id_on = F.substring_index("_metadata.file_path", "/file_id=", -1)
-        splits = text.select(
-            F.substring_index(from_id_on, "/", 1).cast("bigint").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
-        )
-        # Small files would otherwise make a task, and a checkpoint file, for every few of them.
-        tasks = max(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
-        numbered = number_pieces(splits.coalesce(tasks), ["file_id"], F.col("split"))
-        return numbered.selectExpr("file_id", "row_no AS line_no", "line")
+        file_id = F.substring_index(from_id_on, "/", 1).cast("bigint")
+        return _numbered_lines(self.spark, folders, file_id).withColumnRenamed("file", "file_id")
 
     def _folder(self, delivery: int) -> str:
         return f"{self.path}/files/delivery={delivery}"
+
+
+CsvFiles = CsvFolder | DropFolder
+
+
+def csv_files(spark: SparkSession, data_dir: str, pairs: str | None, drop_folder: str) -> CsvFiles:
+    """The files in ``data_dir`` that a table of pairs names, or else those of ``batch_files``."""
+    if pairs is not None:
+        table = read_csv(spark, pairs) if pairs.endswith(".csv") else spark.read.parquet(pairs)
+        return CsvFolder(data_dir, table)
+    drops = DropFolder(spark, drop_folder)
+    drops.deliver(read_table(spark, data_dir, "batch_files"))
+    return drops
+
+
+def _numbered_lines(spark: SparkSession, paths: list[str], file: Column) -> DataFrame:
+    """``file, line_no, line`` for all text under the paths; lines end in LF or CRLF."""
+    splits = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        file.alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
+    )
+    # Small files would otherwise make a task, and a checkpoint file, for every few of them.
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    numbered = number_pieces(splits.coalesce(tasks), ["file"], F.col("split"))
+    return numbered.selectExpr("file", "row_no AS line_no", "line")
