@@ -8,13 +8,13 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from tests.support import INF, NAN, assert_rows, at, rows_of, sql_result, write_tables
+from tests.support import INF, NAN, assert_rows, at, frame, rows_of, sql_result, write_tables
 from tidemark.jobs.registry import ModelRegistry
 from tidemark.jobs.training import model_folder, registered_classifier
 from tidemark.ml.classifier import Classifier, Forest
 from tidemark.ml.fleet import Fleet
 from tidemark.ml.split import usable_rows
-from tidemark.ml.trees import grow_trees, share_of_ones
+from tidemark.ml.trees import grow_forests, vote
 from tidemark.operators.messages import POSITION
 from tidemark.plans import common_sql, messages, models, streams
 from tidemark.sources.stores import Log
@@ -129,6 +129,7 @@ def test_accuracy_on_the_sample_tables(spark, sample_tables, plan):
 
 def test_each_current_row_is_scored_or_set_aside(spark, tables, trained):
     folder, _ = trained
+    models.score_batch(spark, tables, folder)
     scored = models.score_batch(spark, tables, folder)
     current = read_table(spark, tables, "current_rows").distinct()
     set_aside = Log(spark, f"{folder}/unscorable").read()
@@ -209,34 +210,44 @@ def test_a_release_that_broke_off_is_finished_and_not_repeated(spark, tables, ou
     assert card.usable_rows == released.agg(F.sum("usable_rows")).first()[0]
 
 
-def test_trees_learn_an_interaction_and_cope_with_one_row():
-    inputs = np.random.default_rng(12).uniform(-1, 1, (3000, 4))
-    target = ((inputs[:, 0] > 0.3) != (inputs[:, 1] > -0.3)).astype(np.int64)
-    trees = grow_trees(inputs[:2000], target[:2000], n_trees=25, depth=6, bins=32, seed=[1])
-    assert len(trees) == 25
-    assert np.mean((share_of_ones(trees, inputs[2000:]) > 0.5) == target[2000:]) > 0.95
-    lone = grow_trees(inputs[:1], np.array([1]), n_trees=3, depth=2, bins=32, seed=[1])
-    assert set(share_of_ones(lone, inputs)) == {1.0}
+def test_trees_learn_an_interaction_and_cope_with_one_row(spark):
+    inputs = np.random.default_rng(12).uniform(-1, 1, (3000, 4)).tolist()
+    rows = [("xor", n, x, int((x[0] > 0.3) != (x[1] > -0.3))) for n, x in enumerate(inputs)]
+    rows += [("lone", n, [float(n)], 1) for n in range(1999, 2100)]
+    examples = frame(spark, "model string, row_id int, inputs array<double>, target int", rows)
+    trees = grow_forests(examples.where("row_id < 2000"), "model", Forest(trees=25))
+    assert trees.count() == 50
+    held_out = examples.where("row_id >= 2000")
+    scored = held_out.join(vote(held_out, trees, "model"), ["model", "row_id"])
+    assert accuracy(scored.where("model = 'xor'")) > 0.95
+    assert_rows(scored.where("model = 'lone'"), [(1, 1.0)] * 100, "prediction", "confidence")
 
 
-@pytest.mark.parametrize(
-    "sizes", [{}, {"shard_rows": 300}, {"shard_rows": 300, "largest_shard": 70}]
-)
-def test_each_model_learns_its_own_rule_however_it_is_sharded(spark, tables, out, sizes):
-    fleet = Fleet(spark, out, forest=Forest(trees=20), **sizes)
-    baseline = read_table(spark, tables, "baseline_rows")
-    rows = {row.model_name: row for row in fleet.train(baseline).collect()}
+def test_each_model_learns_its_own_rule_under_any_partitioning(spark, large_spark, tables, out):
+    def train(session, parts):
+        fleet = Fleet(session, f"{out}/{parts}", forest=Forest(trees=20))
+        fleet.train(read_table(session, tables, "baseline_rows").repartition(parts))
+        return fleet, {row.model_name: row for row in fleet.models().collect()}
+
+    fleet, rows = train(spark, 1)
+    assert train(large_spark, 7)[1] == rows
     unusable = rows.pop("unusable")
     assert (unusable.usable_rows, unusable.accuracy, unusable.trees) == (0, None, None)
-    by_mllib = {name for name, row in rows.items() if row.model_path}
-    assert by_mllib == ({"steady", "moved"} if "largest_shard" in sizes else set())
-    assert all(len(row.trees) == 20 for name, row in rows.items() if name not in by_mllib)
-    assert all(row.accuracy >= 0.85 for row in rows.values())
-    scored = fleet.predict(usable_rows(baseline).where("split = 'test'"))
+    assert all(len(row.trees) == 20 and row.accuracy >= 0.85 for row in rows.values())
+    held_out = usable_rows(read_table(spark, tables, "baseline_rows")).where("split = 'test'")
+    scored = fleet.predict(held_out.select(held_out.columns[::-1]))
     as_stored = scored.groupBy("model_name").agg(F.expr("avg(int(prediction = target))"))
     assert_rows(as_stored, [(name, row.accuracy) for name, row in rows.items()])
 
 
+def test_a_table_of_three_features_and_no_segment_trains_and_scores(spark, tables, tmp_path):
+    own = ["feature1 AS feature_a", "feature2 AS feature_b", "feature3 AS feature_c"]
+    for name in ("baseline_rows", "current_rows"):
+        rows = read_table(spark, tables, name).selectExpr("row_id", "model_name", *own, "target")
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert accuracy(models.score_batch(spark, str(tmp_path)).join(rows, "row_id")) >= 0.85
+
+
 def test_current_rows_are_scored_by_their_own_model(spark, tables):
     scored = models.score_per_model(spark, tables)
     scorable = f"""

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.ml.split import SEED, split_counts
+from tidemark.operators.prepare import feature_columns
 from tidemark.sources.stores import Table
-from tidemark.sources.tables import FEATURES
 
 MODEL_VERSION = "v1.0"
 
@@ -63,13 +63,15 @@ class Classifier:
         cls,
         usable: DataFrame,
         path: str,
-        features: Sequence[str] = FEATURES,
+        features: Sequence[str] | None = None,
         estimator: ProbabilisticClassifier | None = None,
     ) -> Classifier:
         """Learn ``target`` from the 'train' rows, store the model, and measure it as stored.
 
-        Any probabilistic MLlib classifier may stand in for the standard forest.
+        The features are by default all columns named as such. Any probabilistic MLlib classifier
+        may stand in for the standard forest.
         """
+        features = features or feature_columns(usable)
         learner = (estimator or STANDARD_FOREST.estimator()).copy()
         stages = [
             VectorAssembler(inputCols=list(features), outputCol="_inputs"),

@@ -1,158 +1,95 @@
-"""A forest for every model of a fleet, all trained in one pass.
+"""A forest for every model of a fleet, all trained together.
 
-MLlib fits one model at a time, which is slow for thousands of small ones. Here a model's rows
-are dealt at random into shards, and its trees are shared out among them. A small model is one
-shard that grows all its trees; a large one has up to a shard per tree. Every training row is in
-a shard. Only a model too large even for that is left to MLlib, with the whole cluster.
+MLlib fits one model at a time, which is slow for thousands of them. Here one learner grows all
+forests in the same few passes, each on all of its model's training rows, whatever their number.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
-from dataclasses import astuple, dataclass
-from functools import reduce
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tidemark.ml.classifier import STANDARD_FOREST, Classifier, Forest
-from tidemark.ml.split import counts_per_model, usable_rows
-from tidemark.ml.trees import TREE_FIELDS, grow_trees, share_of_ones
-from tidemark.operators.joins import Lookup, shuffle_partitions
+from tidemark.functions.numeric import is_finite
+from tidemark.ml.classifier import STANDARD_FOREST, Forest
+from tidemark.ml.split import split_counts, with_split
+from tidemark.ml.trees import TREE, grow_forests, vote
+from tidemark.operators.joins import Lookup
+from tidemark.operators.prepare import feature_columns
 from tidemark.sources.scratch import pin
-from tidemark.sources.stores import Table
-from tidemark.sources.tables import FEATURES, MODEL
+from tidemark.sources.stores import KeyedTable
 
-_SHARD = ["model_name", "shard"]
+_MODEL = """
+    features array<string>, usable_rows bigint, training_samples bigint, test_samples bigint,
+    accuracy double, trees array<struct<
+        tree_no: int, split_feature: array<int>, threshold: array<double>, leaf_share: array<double>
+    >>"""
 
 
 @dataclass(frozen=True)
 class Fleet:
-    """The table ``fleet``: each model's forest under its name, with its counts and accuracy.
-
-    Shards have about ``shard_rows`` rows, and never many more than ``largest_shard``.
-    """
+    """The table ``fleet``: each model's ``trees``, ``features``, counts and accuracy by ``key``."""
 
     spark: SparkSession
     folder: str
-    features: Sequence[str] = FEATURES
+    key: str = "model_name"
+    key_type: str = "string"
     forest: Forest = STANDARD_FOREST
-    shard_rows: int = 25_000
-    largest_shard: int = 1_000_000
 
     def models(self) -> DataFrame:
-        """The stored models. Each has its ``trees``, or a ``model_path`` if MLlib trained it."""
-        return self._table.read()
+        """The stored models. One without training rows has no trees."""
+        return self._table.read(f"{self.key} {self.key_type}, {_MODEL}")
 
     def is_stored(self) -> bool:
         """Whether a training ran to its end."""
         return self._table.next_step() > 0
 
     def train(self, baseline: DataFrame) -> DataFrame:
-        """Train, measure and store the baseline's models, and return their rows of the table."""
-        counts = pin(counts_per_model(baseline, self.features))
-        usable = usable_rows(baseline, self.features).select(
-            "row_id", *MODEL, *self.features, "target", "split"
-        )
-        is_giant = F.col("training_samples") > self.forest.trees * self.largest_shard
-        forests = pin(
-            self._grow_in_shards(usable, counts.where(~is_giant)).unionByName(
-                self._fit_with_mllib(usable, counts.where(is_giant)), allowMissingColumns=True
-            )
-        )
+        """:meth:`train_on` a table with a column for each feature, found by its name."""
+        features = feature_columns(baseline)
+        layout = {"features": F.lit(features), "inputs": F.array(*features).cast("array<double>")}
+        return self.train_on(with_split(baseline).withColumns(layout))
+
+    def train_on(self, examples: DataFrame) -> DataFrame:
+        """Train, measure and store the examples' models, and return their rows of the table.
+
+        An example has the key, a ``row_id``, the names of its model's ``features``, their values as
+        ``inputs``, a ``target``, and a ``split`` that is null if it is not usable.
+        """
+        trees = grow_forests(examples.where("split = 'train'"), self.key, self.forest)
+        held_out = examples.where("split = 'test'")
         accuracy = (
-            self._predict(usable.where("split = 'test'"), forests)
-            .groupBy(*MODEL)
+            held_out.join(vote(held_out, trees, self.key), [self.key, "row_id"])
+            .groupBy(self.key)
             .agg(F.expr("avg(int(prediction = target)) AS accuracy"))
         )
-        measured = pin(counts.join(accuracy, list(MODEL), "left"))
-        trained = measured.join(forests, list(MODEL), "left").withColumn(
-            "features", F.lit(list(self.features))
+        forests = trees.groupBy(self.key).agg(
+            F.sort_array(F.collect_list(F.struct(*TREE))).alias("trees")
         )
-        self._table.upsert(trained, MODEL)
+        counts = examples.groupBy(self.key, "features").agg(*split_counts())
+        trained = pin(counts.join(accuracy, self.key, "left").join(forests, self.key, "left"))
+        self._table.upsert(trained)
         return trained
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` and ``confidence`` by each row's own model, where it has one.
-
-        The rows need distinct values of ``row_id`` and finite features.
+        """:meth:`predict_on` a table in whose columns each model finds its features by name."""
+        names = feature_columns(rows)
+        by_name = F.map_from_arrays(F.lit(names), F.array(*names).cast("array<double>"))
+        models = Lookup.of(self.models().select(self.key, "features"), [self.key])
+        inputs = F.transform("features", lambda name: by_name[name])
+        examples = models.onto(rows, "inner").withColumn("inputs", inputs)
+        complete = examples.where(F.forall("inputs", is_finite))
+        return self.predict_on(complete).select(*rows.columns, "prediction", "confidence")
+
+    def predict_on(self, examples: DataFrame) -> DataFrame:
+        """Add ``prediction`` and ``confidence`` by each example's stored model, where it has one.
+
+        A model's examples need distinct values of ``row_id``, and finite ``inputs``.
         """
-        return self._predict(rows, self.models())
+        trees = self.models().select(self.key, F.inline("trees"))
+        return examples.join(vote(examples, trees, self.key), [self.key, "row_id"])
 
     @property
-    def _table(self) -> Table:
-        return Table(self.spark, f"{self.folder}/fleet")
-
-    def _grow_in_shards(self, usable: DataFrame, counts: DataFrame) -> DataFrame:
-        features = list(self.features)
-        n_trees, depth, bins, seed = astuple(self.forest)
-
-        def grow(shard: pd.DataFrame) -> pd.DataFrame:
-            shard = shard.sort_values("row_id")
-            first = shard.iloc[0]
-            numbers = range(first["shard"], n_trees, first["shards"])
-            inputs, target = shard[features].to_numpy(float), shard["target"].to_numpy(np.int64)
-            trees = grow_trees(inputs, target, len(numbers), depth, bins, [seed, first["shard"]])
-            return pd.DataFrame(trees).assign(model_name=first["model_name"], tree_no=numbers)
-
-        shards = F.least(F.ceil(F.col("training_samples") / self.shard_rows), F.lit(n_trees))
-        shard_counts = Lookup.of(counts.select(*MODEL, shards.alias("shards")), MODEL)
-        tree = F.struct("tree_no", "split_feature", "threshold", "leaf_share")
-        return (
-            _dealt(usable.where("split = 'train'"), shard_counts)
-            .groupBy(*_SHARD)
-            .applyInPandas(grow, f"model_name string, tree_no int, {TREE_FIELDS}")
-            .groupBy(*MODEL)
-            .agg(F.sort_array(F.collect_list(tree)).alias("trees"))
-        )
-
-    def _fit_with_mllib(self, usable: DataFrame, giants: DataFrame) -> DataFrame:
-        """Giants are few by their very size, so they can be listed and fitted in turn."""
-        place = F.lit(f"{self.folder}/large_models/{uuid.uuid4().hex}/")
-        paths = giants.select(*MODEL, F.concat(place, F.sha1("model_name")).alias("model_path"))
-        for name, path in paths.collect():
-            own = usable.where(F.col("model_name") == name)
-            Classifier.train(own, path, self.features, self.forest.estimator())
-        return paths
-
-    def _predict(self, rows: DataFrame, forests: DataFrame) -> DataFrame:
-        giants = forests.where("model_path IS NOT NULL").select(*MODEL, "model_path").collect()
-        by_mllib = [
-            Classifier.load(self.spark, path).predict(rows.where(F.col("model_name") == name))
-            for name, path in giants
-        ]
-        in_shards = self._predict_in_shards(rows, forests.where("trees IS NOT NULL"))
-        return reduce(DataFrame.unionByName, by_mllib, in_shards)
-
-    def _predict_in_shards(self, rows: DataFrame, forests: DataFrame) -> DataFrame:
-        features, columns = list(self.features), rows.columns
-
-        def answer(shard: pd.DataFrame, forest: pd.DataFrame) -> pd.DataFrame:
-            share = share_of_ones(forest["trees"].iloc[0], shard[features].to_numpy(float))
-            prediction, confidence = (share > 0.5).astype(np.int32), np.fmax(share, 1 - share)
-            return shard[columns].assign(prediction=prediction, confidence=confidence)
-
-        sizes = rows.groupBy(*MODEL).agg(F.ceil(F.count("*") / self.shard_rows).alias("shards"))
-        shard_counts = Lookup.of(sizes.join(forests, list(MODEL), "left_semi"), MODEL)
-        copies = shard_counts.onto(forests, "inner").selectExpr(
-            "model_name AS owner", "explode(sequence(0L, shards - 1)) AS copy", "trees"
-        )
-        schema = StructType(rows.schema.fields[:]).add("prediction", "integer")
-        return (
-            _dealt(rows, shard_counts)
-            .groupBy(*_SHARD)
-            .cogroup(copies.groupBy("owner", "copy"))
-            .applyInPandas(answer, schema.add("confidence", "double"))
-        )
-
-
-def _dealt(rows: DataFrame, shard_counts: Lookup) -> DataFrame:
-    """The rows of the listed models, each with the ``shard`` that its id hashes to."""
-    listed = shard_counts.onto(rows, "inner")
-    dealt = listed.withColumn("shard", F.expr("pmod(xxhash64(row_id), shards)"))
-    # A stated number of partitions keeps Spark from merging shards that are small but costly.
-    return dealt.repartition(shuffle_partitions(rows.sparkSession), *_SHARD)
+    def _table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/fleet", [self.key])

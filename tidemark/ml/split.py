@@ -2,31 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import draws
 from tidemark.functions.numeric import all_finite
-from tidemark.sources.tables import FEATURES
+from tidemark.operators.prepare import feature_columns
 
 SEED = 42
 TEST_SHARE = 0.2
 
 
-def split_of(
-    features: Sequence[str] = FEATURES, test_share: float = TEST_SHARE, seed: int = SEED
-) -> Column:
-    """'train' or 'test', drawn from ``row_id`` alone; null for a row that is not usable."""
-    usable = all_finite(features) & F.expr("segment IS NOT NULL AND target IN (0, 1)")
-    held_out = draws.uniform("row_id", seed, "split") < test_share
-    return F.when(usable, F.when(held_out, "test").otherwise("train"))
+def is_held_out(test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
+    """Whether a row is kept for testing, drawn from its ``row_id`` alone."""
+    return draws.uniform("row_id", seed, "split") < test_share
+
+
+def with_split(baseline: DataFrame) -> DataFrame:
+    """Add ``split``: 'train' or 'test', or null for a row that is not usable.
+
+    A usable row has a label of 0 or 1, finite values in all columns named as features, and a
+    ``segment`` if the table has that column.
+    """
+    usable = all_finite(feature_columns(baseline)) & F.expr("target IN (0, 1)")
+    if "segment" in baseline.columns:
+        usable &= F.isnotnull("segment")
+    split = F.when(is_held_out(), "test").otherwise("train")
+    return baseline.withColumn("split", F.when(usable, split))
 
 
-def usable_rows(baseline: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def usable_rows(baseline: DataFrame) -> DataFrame:
     """The complete, finite and labelled rows, each with its ``split``."""
-    return baseline.withColumn("split", split_of(features)).where("split IS NOT NULL")
+    return with_split(baseline).where("split IS NOT NULL")
 
 
 def split_counts() -> list[Column]:
@@ -38,7 +45,6 @@ def split_counts() -> list[Column]:
     ]
 
 
-def counts_per_model(baseline: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def counts_per_model(baseline: DataFrame) -> DataFrame:
     """The :func:`split_counts` of every model, also of those without a usable row."""
-    split = baseline.withColumn("split", split_of(features))
-    return split.groupBy("model_name").agg(*split_counts())
+    return with_split(baseline).groupBy("model_name").agg(*split_counts())

@@ -1,93 +1,147 @@
-"""Growing and applying decision trees on the rows of one task (Breiman, 2001).
+"""Growing the random forests of many models at once, from Spark histograms (Breiman, 2001).
 
-A tree is complete and stored level by level: node ``i`` sends a row to ``2i + 1`` if its value
-of ``split_feature[i]`` is at most ``threshold[i]``, else to ``2i + 2``. ``leaf_share`` is the
-share of class 1 in each leaf.
+A tree is one row, complete and stored level by level: node ``i`` sends an example to ``2i + 1`` if
+its input ``split_feature[i]`` is at most ``threshold[i]``, else to ``2i + 2``. ``leaf_share`` is
+the share of class 1 in each leaf. Each level is one pass: examples are joined to their model's
+trees, and counted by tree, node, feature and bin. Only those counts are shuffled, and every draw is
+a hash, so the forests do not depend on how the examples are partitioned.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-
-import numpy as np
-from pyspark import cloudpickle
-
-TREE_FIELDS = "split_feature array<int>, threshold array<double>, leaf_share array<double>"
-
-# Trees are grown side by side until they have about this many sampled rows among them.
-_ROWS_AT_ONCE = 20_000
-
-
-def grow_trees(
-    inputs: np.ndarray, target: np.ndarray, n_trees: int, depth: int, bins: int, seed: list[int]
-) -> list[dict]:
-    """Trees that each learn from a bootstrap sample, with splits at quantiles of the inputs."""
-    rng = np.random.default_rng(seed)
-    cuts = np.quantile(inputs, np.arange(1, bins) / bins, axis=0, method="lower").T
-    binned = np.stack([np.searchsorted(own, column) for own, column in zip(cuts, inputs.T)])
-    at_once = math.ceil(_ROWS_AT_ONCE / len(target))
-    groups = [min(at_once, n_trees - done) for done in range(0, n_trees, at_once)]
-    return [tree for size in groups for tree in _grow(binned, target, cuts, size, depth, rng)]
-
-
-def _grow(
-    binned: np.ndarray,
-    target: np.ndarray,
-    cuts: np.ndarray,
-    n_trees: int,
-    depth: int,
-    rng: np.random.Generator,
-) -> list[dict]:
-    """Grow trees level by level; the nodes of a level are numbered across all the trees."""
-    n_features, n_rows = binned.shape
-    row = rng.integers(n_rows, size=n_trees * n_rows)
-    node, target = np.arange(n_trees).repeat(n_rows), target[row]
-    share = target.reshape(n_trees, -1).mean(axis=1)
-    split_features, thresholds = [], []
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tidemark.functions import draws
+from tidemark.ml.classifier import Forest
+from tidemark.operators.joins import Lookup, shuffle_partitions
+from tidemark.operators.ordering import number_rows
+from tidemark.sources.scratch import pin
+
+TREE = ("tree_no", "split_feature", "threshold", "leaf_share")
+
+# How likely a bootstrap sample is to hold an example at most 0, 1, 2, ... times.
+_POISSON = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(8)))
+# Votes are whole numbers, whose sum does not depend on their order.
+_VOTE = 10**9
+
+
+def grow_forests(examples: DataFrame, key: str, forest: Forest) -> DataFrame:
+    """The :data:`TREE` rows of each ``key``, from its ``row_id``, ``inputs`` and ``target``."""
+    binned = _binned(examples.select(key, "row_id", "inputs", "target"), key, forest.bins)
+    binned = pin(binned.repartitionByRange(shuffle_partitions(binned.sparkSession), key, "row_id"))
+    roots = binned.groupBy(key).agg(F.array(F.avg("target")).alias("leaf_share"))
+    roots = roots.selectExpr(
+        key,
+        f"explode(sequence(0, {forest.trees - 1})) AS tree_no",
+        "cast(array() AS array<int>) AS split_feature",
+        "cast(array() AS array<double>) AS threshold",
+        "leaf_share",
+    )
+    trees = Lookup.of(roots, [key])
+    for depth in range(forest.depth):
+        placed = _descended(_bootstrapped(trees.onto(binned, "inner"), forest.seed), depth)
+        splits = _best_splits(_histograms(placed, key, forest.seed), key)
+        trees = Lookup.of(_one_level_deeper(trees.table, splits, key, depth), [key])
+    return trees.table
+
+
+def vote(rows: DataFrame, trees: DataFrame, key: str) -> DataFrame:
+    """For each ``key`` and ``row_id`` with a forest: its ``prediction`` and ``confidence``."""
+    forests = Lookup.of(trees, [key])
+    depth = (forests.table.agg(F.max(F.size("threshold"))).first()[0] or 0).bit_length()
+    leaves = _descended(forests.onto(rows.select(key, "row_id", "inputs"), "inner"), depth)
+    votes = F.expr(f"sum(bigint(leaf_share[node - size(threshold)] * {_VOTE}))")
+    share = votes / F.count("*") / _VOTE
+    return leaves.groupBy(key, "row_id").agg(
+        (share > 0.5).cast("int").alias("prediction"),
+        F.greatest(share, 1 - share).alias("confidence"),
+    )
+
+
+def _binned(examples: DataFrame, key: str, bins: int) -> DataFrame:
+    """Round each input up to the next of its model's exact quantiles, which names its bin."""
+    values = examples.select(key, F.posexplode("inputs").alias("feature", "value"))
+    cuts = (
+        number_rows(values, [key, "feature"], ["value"])
+        .where(f"row_no * {bins} DIV group_size > (row_no - 1) * {bins} DIV group_size")
+        .groupBy(key, "feature")
+        .agg(F.expr("sort_array(collect_set(value)) AS cuts"))
+        .groupBy(key)
+        .agg(F.expr("sort_array(collect_list(struct(feature, cuts))).cuts AS cuts"))
+    )
+    rounded = F.expr("zip_with(inputs, cuts, (x, own) -> filter(own, cut -> cut >= x)[0])")
+    return Lookup.of(cuts, [key]).onto(examples).withColumn("inputs", rounded).drop("cuts")
+
+
+def _bootstrapped(pairs: DataFrame, seed: int) -> DataFrame:
+    """The pairs of example and tree that are in the tree's sample, and their ``weight`` there."""
+    drawn = pairs.withColumn("draw", draws.uniform(F.xxhash64("row_id", "tree_no"), seed, "sample"))
+    weight = sum((F.col("draw") > chance).cast("int") for chance in _POISSON)
+    return drawn.where(F.col("draw") > _POISSON[0]).withColumn("weight", weight)
+
+
+def _descended(pairs: DataFrame, depth: int) -> DataFrame:
+    """Add the ``node`` at which each example ends in each tree of up to that depth."""
+    child = "2 * node + 1 + int(inputs[split_feature[node]] > threshold[node])"
+    pairs = pairs.withColumn("node", F.lit(0))
     for _ in range(depth):
-        width = len(share)
-        tried = rng.random((n_features, width)).argsort(axis=0)[: math.isqrt(n_features)]
-        costs = [
-            _split_costs(node, binned.take(own[node] * n_rows + row), target, width, cuts.shape[1])
-            for own in tried
-        ]
-        choice, cut = np.divmod(np.hstack(costs).argmin(axis=1), cuts.shape[1])
-        feature = tried[choice, np.arange(width)]
-        split_features.append(feature.reshape(n_trees, -1).astype(np.int32))
-        thresholds.append(cuts[feature, cut].reshape(n_trees, -1))
-        node = 2 * node + (binned.take(feature[node] * n_rows + row) > cut[node])
-        zeros, ones = np.bincount(2 * node + target, minlength=4 * width).reshape(-1, 2).T
-        # A node that no row reaches answers as its parent does.
-        share = np.where(zeros + ones > 0, ones / np.maximum(zeros + ones, 1), share.repeat(2))
-    parts = zip(np.hstack(split_features), np.hstack(thresholds), share.reshape(n_trees, -1))
-    return [dict(zip(("split_feature", "threshold", "leaf_share"), tree)) for tree in parts]
-
-
-def _split_costs(
-    node: np.ndarray, bin_no: np.ndarray, target: np.ndarray, width: int, n_cuts: int
-) -> np.ndarray:
-    """For each node and cut, the Gini impurity of the two halves, weighted by their sizes."""
-    cell = (target * width + node) * (n_cuts + 1) + bin_no
-    counts = np.bincount(cell, minlength=2 * width * (n_cuts + 1)).reshape(2, width, -1)
-    running = counts.cumsum(axis=2)
-    halves = (running[:, :, :-1], running[:, :, -1:] - running[:, :, :-1])
-    return sum(zeros * ones / np.maximum(zeros + ones, 1) for zeros, ones in halves)
-
-
-def share_of_ones(trees: list[dict], inputs: np.ndarray) -> np.ndarray:
-    """The forest's probability of class 1 for each row: the mean of its trees' leaf shares."""
-    values, row_starts = inputs.ravel(), np.arange(0, inputs.size, inputs.shape[1])
-    total = np.zeros(len(inputs))
-    for tree in trees:
-        inner_nodes = len(tree["threshold"])
-        node = np.zeros(len(inputs), dtype=np.int64)
-        for _ in range(inner_nodes.bit_length()):
-            goes_right = values[row_starts + tree["split_feature"][node]] > tree["threshold"][node]
-            node = 2 * node + 1 + goes_right
-        total += tree["leaf_share"][node - inner_nodes]
-    return total / len(trees)
-
-
-# Tasks carry these functions with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+        pairs = pairs.withColumn("node", F.expr(f"if(node < size(threshold), {child}, node)"))
+    return pairs
+
+
+def _histograms(placed: DataFrame, key: str, seed: int) -> DataFrame:
+    """The weight of all examples and of the ``ones`` in each bin of the features a node tries."""
+    first = f"pmod(xxhash64({seed}, tree_no, node), size(inputs))"
+    stride = f"1 + pmod(xxhash64({seed}, node, tree_no, 1), greatest(size(inputs) - 1, 1))"
+    return (
+        placed.selectExpr("*", "posexplode(array_repeat(0, int(sqrt(size(inputs))))) AS (trial, _)")
+        .withColumn("feature", F.expr(f"int(({first} + trial * ({stride})) % size(inputs))"))
+        .groupBy(key, "tree_no", "node", "trial", "feature", F.expr("inputs[feature] AS cut"))
+        .agg(F.expr("sum(weight) AS n"), F.expr("sum(weight * target) AS ones"))
+    )
+
+
+def _best_splits(histograms: DataFrame, key: str) -> DataFrame:
+    """For each tree, the ``splits`` by node that leave the least Gini impurity."""
+    left = Window.partitionBy("node", "trial", "tree_no", key).orderBy("cut")
+    whole = left.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    halves: dict[str, Column] = {}
+    for count in ("n", "ones"):
+        halves[f"left_{count}"] = F.sum(count).over(left)
+        halves[f"right_{count}"] = F.sum(count).over(whole) - F.sum(count).over(left)
+    # A half that no example reaches answers as its parent does.
+    split = """struct(
+        left_ones * (1 - left_ones / left_n) + right_ones * (1 - right_ones / greatest(right_n, 1)),
+        feature,
+        cut,
+        array(
+            left_ones / left_n, ifnull(try_divide(right_ones, right_n), left_ones / left_n)
+        ) AS shares)"""
+    return (
+        histograms.repartition(shuffle_partitions(histograms.sparkSession), key, "tree_no")
+        .withColumns(halves)
+        .withColumn("split", F.expr(split))
+        .groupBy(key, "tree_no", "node")
+        .agg(F.min("split").alias("split"))
+        .groupBy(key, "tree_no")
+        .agg(F.expr("map_from_entries(collect_list(struct(node, split))) AS splits"))
+    )
+
+
+def _one_level_deeper(trees: DataFrame, splits: DataFrame, key: str, depth: int) -> DataFrame:
+    split = f"splits[{2**depth - 1} + i]"
+
+    def of_each_leaf(part: str, unreached: str) -> str:
+        return f"transform(leaf_share, (share, i) -> ifnull({split}.{part}, {unreached}))"
+
+    return trees.join(splits, [key, "tree_no"], "left").selectExpr(
+        key,
+        "tree_no",
+        f"split_feature || {of_each_leaf('feature', '0')} AS split_feature",
+        f"threshold || {of_each_leaf('cut', '0D')} AS threshold",
+        f"flatten({of_each_leaf('shares', 'array(share, share)')}) AS leaf_share",
+    )

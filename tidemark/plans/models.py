@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.bands import POSSIBLE_DRIFT
-from tidemark.jobs import training
+from tidemark.jobs import csv_models, training
 from tidemark.jobs.registry import ModelRegistry
 from tidemark.jobs.training import DEFAULT_MODEL_NAME, model_folder
 from tidemark.ml.classifier import MODEL_VERSION, Classifier
@@ -16,10 +16,12 @@ from tidemark.operators import count_windows, quality
 from tidemark.operators.backtest import RETRAIN_THRESHOLD
 from tidemark.operators.joins import spread
 from tidemark.operators.metrics import latest_overall_psi
+from tidemark.operators.prepare import feature_columns
 from tidemark.operators.profiles import Profile
 from tidemark.plans.messages import window_drift
+from tidemark.sources.csv_drops import csv_files
 from tidemark.sources.scratch import output_folder
-from tidemark.sources.tables import FEATURES, MODEL, TOPIC, read_sides, read_table
+from tidemark.sources.tables import FEATURES, MODEL, TOPIC, read_as_stored, read_table
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,7 @@ def score_batch(
     spark: SparkSession, data_dir: str, out: str | None = None, model_name: str = DEFAULT_MODEL_NAME
 ) -> DataFrame:
     """Score the current rows with the stored classifier, training it first if there is none."""
-    baseline, current = read_sides(spark, data_dir)
+    baseline, current = _sides(spark, data_dir)
     folder = output_folder(spark, out, "scoring")
     classifier = training.stored_or_trained(baseline, model_folder(folder, model_name))
     return training.score_and_publish(classifier, current, folder).select(
@@ -57,20 +59,32 @@ def score_batch(
 
 def score_per_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Score each current row with its own model's forest, training the fleet first if need be."""
-    baseline, current = read_sides(spark, data_dir)
+    baseline, current = _sides(spark, data_dir)
     fleet = Fleet(spark, output_folder(spark, out, "fleet"))
     if not fleet.is_stored():
         fleet.train(baseline)
-    scored = fleet.predict(training.scorable_rows(current, list(FEATURES)).drop("ts"))
+    scored = fleet.predict(training.scorable_rows(current, feature_columns(baseline)))
     return scored.select("row_id", *MODEL, "prediction", "confidence")
 
 
+def csv_train_and_score(
+    spark: SparkSession, data_dir: str, out: str | None = None, pairs: str | None = None
+) -> DataFrame:
+    """Train a forest on each CSV training file's own features, and score the files that follow.
+
+    The files come from the table ``batch_files``. With ``pairs``, a CSV or Parquet table of
+    ``file_id``, ``baseline_id`` and ``file_name``, they are ordinary files in ``data_dir`` instead.
+    """
+    folder = output_folder(spark, out, "csv-models")
+    return csv_models.train_and_score(csv_files(spark, data_dir, pairs, f"{folder}/drops"), folder)
+
+
 def train_score_watch(
     spark: SparkSession, data_dir: str, out: str | None = None, model_name: str = DEFAULT_MODEL_NAME
 ) -> DataFrame:
     """The weekly run: clean, train, score, watch the scored rows for drift, and report."""
     folder = output_folder(spark, out, "weekly")
-    return training.train_score_and_watch(*read_sides(spark, data_dir), folder, model_name)
+    return training.train_score_and_watch(*_sides(spark, data_dir), folder, model_name)
 
 
 def retrain_on_drift(
@@ -116,4 +130,9 @@ def accuracy_versus_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "baseline_rows")
+    """The baseline with its own columns, among which training finds the features by name."""
+    return read_as_stored(spark, data_dir, "baseline_rows")
+
+
+def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _baseline(spark, data_dir), read_as_stored(spark, data_dir, "current_rows")
