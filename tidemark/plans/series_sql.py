@@ -184,3 +184,15 @@ DASHBOARD_REFRESH = f"WITH {KEPT_SAMPLES}" + " UNION ALL ".join(
         _panel("message_rate", _RATES, 3600),
     ]
 )
+
+ARCHIVE_METRIC_HISTORY = f"""
+    WITH {KEPT_SAMPLES}
+    SELECT metric, series AS labels, to_timestamp(us // 300000000 * 300) AS period_start,
+        count(*) AS n_samples, min(value) AS min_value, max(value) AS max_value,
+        avg(value) AS mean_value, arg_max(value, us) AS last_value,
+        if(regexp_matches(metric, '_(total|sum|count|bucket)$'),
+            sum(if(value < previous, value, value - previous)), NULL) AS growth
+    FROM (
+        SELECT *, lag(value, 1, value) OVER (PARTITION BY metric, series ORDER BY us) AS previous
+        FROM kept)
+    GROUP BY metric, series, period_start"""
