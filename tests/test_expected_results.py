@@ -3,6 +3,8 @@
 import importlib
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.support import differences, selected, side_by_side, sql_result
 from tidemark.cli import available_plans
@@ -43,9 +45,28 @@ def run_plans(request, spark, data_dir):
     return side_by_side(run, selected(request, "name"))
 
 
+def refuse_unscalable(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert [node for node in UNSCALABLE if node in plan] == []
+
+
 @pytest.fixture(scope="module")
 def on_samples(request, spark, sample_tables):
-    return run_plans(request, spark, sample_tables)
+    """Here every plan that is checkpointed or stored on the way is checked too."""
+    checkpoint, save = DataFrame.checkpoint, DataFrameWriter.save
+
+    def checked_checkpoint(rows):
+        refuse_unscalable(rows)
+        return checkpoint(rows)
+
+    def checked_save(writer, path):
+        refuse_unscalable(writer._df)
+        save(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", checked_checkpoint)
+        patch.setattr(DataFrameWriter, "save", checked_save)
+        return run_plans(request, spark, sample_tables)
 
 
 @pytest.fixture(scope="module")
@@ -64,12 +85,10 @@ def on_large_paths(request, large_spark, awkward_tables):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(on_samples, name, capsys):
+def test_on_sample_tables(on_samples, name):
     result, rows, expected = on_samples[name].result()
     assert differences(rows, expected) == ""
-    result.explain()
-    physical_plan = capsys.readouterr().out
-    assert [node for node in UNSCALABLE if node in physical_plan] == []
+    refuse_unscalable(result)
 
 
 @pytest.mark.parametrize("name", STATED)
