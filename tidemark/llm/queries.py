@@ -122,7 +122,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = rated.select("url", (F.col("grade") < CLEAN).alias("blocked")).union(
         pages.where(unwanted).select("url", F.lit(True))
     )
-    return judge_urls(pages, mine_rules(labelled), URL_RULES)
+    return judge_urls(pages, mine_rules(labelled), URL_RULES).drop("url")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
