@@ -33,7 +33,8 @@ from tidemark.sources.stores import KeyedTable, Log, Table
     ],
 )
 def test_chi_square_tail(statistic, degrees, tail):
-    assert chi_square_survival(statistic, degrees) == pytest.approx(tail, abs=1e-6)
+    (found,) = chi_square_survival(np.array([statistic]), np.array([degrees]))
+    assert found == pytest.approx(tail, abs=1e-6)
 
 
 def test_kolmogorov_tail(spark):

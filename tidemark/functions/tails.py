@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -16,6 +17,9 @@ NEGLIGIBLE = 1e-12
 _KOLMOGOROV_START = 0.2
 _KOLMOGOROV_TERMS = 30
 
+_erfc = np.vectorize(math.erfc, otypes=[float])
+_log_gamma = np.vectorize(math.lgamma, otypes=[float])
+
 
 def kolmogorov_tail(x: Column) -> Column:
     """P(K > x) for the Kolmogorov distribution (Smirnov, 1948); 0 if negligible."""
@@ -28,29 +32,28 @@ def kolmogorov_tail(x: Column) -> Column:
     return F.when(x < _KOLMOGOROV_START, 1.0).otherwise(series)
 
 
-def chi_square_survival(statistic: float, degrees: float) -> float:
-    """P(X > statistic) for a chi-square variable with whole ``degrees``; 0 if negligible.
+def chi_square_survival(statistics: np.ndarray, degrees: np.ndarray) -> np.ndarray:
+    """P(X > statistic) for chi-square variables with whole ``degrees``; 0 where negligible.
 
     The tail is a finite sum of Poisson-like terms, plus ``erfc`` for odd degrees (Abramowitz
     and Stegun, 26.4.4 and 26.4.5). Terms far from the largest one are too small to matter.
     """
-    if math.isnan(statistic) or math.isnan(degrees):
-        return math.nan
-    x = statistic / 2
-    if degrees < 1 or x <= 0:
-        return 1.0
-    if math.isinf(x):
-        return 0.0
-    n_terms, odd = divmod(int(degrees), 2)
-    reach = 12 * math.sqrt(x) + 40
-    powers = (j + odd / 2 for j in range(max(0, int(x - reach)), min(n_terms, int(x + reach))))
-    tail = math.fsum(math.exp(a * math.log(x) - x - math.lgamma(a + 1)) for a in powers)
-    tail += math.erfc(math.sqrt(x)) if odd else 0.0
-    return 0.0 if tail < NEGLIGIBLE else min(tail, 1.0)
+    certain = (degrees < 1) | (statistics <= 0)
+    ordinary = np.isfinite(statistics + degrees) & ~certain
+    x = np.where(ordinary, statistics / 2, 1)
+    n_terms, odd = np.divmod(np.where(ordinary, degrees, 0), 2)
+    reach = 12 * np.sqrt(x) + 40
+    first, end = (np.clip(bound, 0, n_terms).astype(np.int64) for bound in (x - reach, x + reach))
+    row = np.repeat(np.arange(len(x)), end - first)
+    powers = np.arange(len(row)) + (end - np.cumsum(end - first) + odd / 2)[row]
+    terms = np.exp(powers * np.log(x[row]) - x[row] - _log_gamma(powers + 1))
+    tails = np.bincount(row, terms, len(x)) + odd * _erfc(np.sqrt(x))
+    cases = [np.isnan(statistics + degrees), certain, tails < NEGLIGIBLE]
+    return np.select(cases, [np.nan, 1.0, 0.0], np.minimum(tails, 1))
 
 
 def _chi_square_survivals(statistics: pd.Series, degrees: pd.Series) -> pd.Series:
-    return pd.Series(map(chi_square_survival, statistics, degrees), dtype="float64")
+    return pd.Series(chi_square_survival(statistics.to_numpy(float), degrees.to_numpy(float)))
 
 
 def chi_square_tail(statistic: Column, degrees: Column) -> Column:
