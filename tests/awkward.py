@@ -31,6 +31,8 @@ RULES = [
      {}, None, ">", 50.0, 30),
     ("Used", "used_percent", "node_memory_MemTotal_bytes", "node_memory_MemAvailable_bytes",
      {}, None, "<", 50.0, 0),
+    ("Moved", "value", "feature_drift_psi_score", None, {}, None, ">", 0.12, 20),
+    ("Mean", "value", "drift_detection_psi_score", None, {"feature": "overall"}, None, ">", 0.1, 0),
     ("NoPartner", "percent", "model_accuracy", None, {}, None, ">", 0.0, 0),
     ("NoRange", "rate", "model_accuracy", None, {}, None, ">", 0.0, 0),
     ("NoFormula", "median", "model_accuracy", None, {}, None, ">", 0.0, 0),

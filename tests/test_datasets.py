@@ -36,7 +36,7 @@ def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, out):
     drops = DropFolder(spark.newSession(), out)
     deliver(drops, f1="\n".join(map(str, range(1, 3001))), f2="1\n2")
     drops.spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    lines = drops.lines(drops.deliveries())
+    lines = drops.lines()
     assert lines.count() == lines.where("line = string(line_no)").count() == 3002
 
 

@@ -33,6 +33,9 @@ PAYLOADS = {
     '{"feature1": 1e999, "other": -Infinity}': (True, None, 0, BROKER_TIME),
     '{"feature1": [1], "target": {"target": 1}}': (True, None, None, BROKER_TIME),
     '{"feature1": 1, "feature1": 2, "target": 1, "target": "x"}': (True, 2.0, None, BROKER_TIME),
+    '{"feature1": {"a": 1, "a": 2}}': (True, None, 0, BROKER_TIME),
+    '{"feature1": 1, "feature1": [{"a": 1, "a": 2}], "target": 1}': (True, None, 1, BROKER_TIME),
+    '{"note": "is NaN, not INF", "feature1":Infinity}': (True, None, 0, BROKER_TIME),
     '{"Feature1": 1, "in": {"feature1": 2}, "_seal": "x"}': (True, 0.0, 0, BROKER_TIME),
     '{"\\u0066eature1": 3}': (True, 3.0, 0, BROKER_TIME),
     '{"timestamp": "2025-03-03T00:00:01.25"}': (True, 0.0, 0, at(1.25)),
@@ -44,7 +47,8 @@ PAYLOADS = {
 NOT_ONE_OBJECT = [
     None, "", "null", "1", '"{}"', "[]", "[1]", "[{}]", '{"feature1": 1', '{"a": {}',
     "{} x", "{}{}", "{},{}", '{},{"_seal":0}]', "{'a': 1}", '{"a": 1,}', '{"a": [1,,2]}',
-    '{"feature1": 01}', '{"feature1": nan}',
+    '{"feature1": 01}', '{"feature1": nan}', '{"feature1": +INF}', '{"a": -INF}',
+    '{"a": +Infinity}', '{"a": -NaN}', '{"a": "\\NaN"}',
 ]
 PAYLOADS |= dict.fromkeys(NOT_ONE_OBJECT, REJECTED)
 
