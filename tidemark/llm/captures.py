@@ -26,8 +26,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     Records that belong to no capture are left out, like ids that name no record. A null id or link
     ties nothing. A capture that is stored twice gives two rows; any other repeated record counts
-    once. A record that many captures name is nested in each, by joins that Spark can split. No rows
-    give no rows.
+    once. A record that many captures name is nested in each, by joins that Spark can split. All of
+    one capture's records make one row, and must fit in one. No rows give no rows.
     """
     records = stage(
         records.select(

@@ -157,6 +157,7 @@ def _splits_at_words(settings: dict) -> bool:
     splitter = settings.get("pre_tokenizer") or {}
     return (
         settings.get("normalizer") is None
+        and all(token["special"] for token in settings["added_tokens"])
         and settings["model"].get("type") == "BPE"
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
