@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -25,6 +26,7 @@ from tidemark.llm.simhash import (
     hamming_links,
     near_duplicate_groups,
     pivot_table,
+    stray_tiles,
 )
 
 
@@ -77,6 +79,31 @@ def test_crowded_buckets_and_wider_keys_lose_no_link(large_spark, count):
     assert least_reachable(prints, links) == least_reachable(prints, near)
 
 
+def test_a_crowd_of_near_copies_equals_brute_force(spark):
+    flips = np.random.default_rng(1).random((1500, 64)) < np.tile([0.4, 0.1, 0, 0], 16)
+    prints = np.unique(np.packbits(flips, axis=1).view(np.int64))
+    distances = np.bitwise_count((prints[:, None] ^ prints).view(np.uint64))
+    expected = least_reachable(prints.tolist(), prints[np.argwhere(distances <= 4)].tolist())
+    sizes = Counter(expected.values())
+    assert max(sizes.values()) > 100 and len(sizes) > 100
+    table = frame(spark, "fingerprint long", [(value,) for value in expected])
+    links = rows_of(hamming_links(table, len(prints), SimHash(tile_rows=8)))
+    assert least_reachable(expected, links) == expected
+
+
+def test_strays_meet_their_whole_bucket_but_its_core_is_sent_only_once(spark):
+    core, strays = range(2000), range(-10, 0)
+    rows = [(bucket, value, 0) for bucket in (1, 2) for value in core]
+    rows += [(1, value, value) for value in strays]
+    tiles = rows_of(stray_tiles(frame(spark, "bucket long, fingerprint long, root long", rows), 64))
+    places = defaultdict(set)
+    for tile, value in tiles:
+        places[value].add(tile)
+    assert all(places[stray] & places[other] for stray in strays for other in [*core, *strays])
+    assert all(len(places[value]) == 1 for value in core)
+    assert max(Counter(tile for tile, _ in tiles).values()) <= 64
+
+
 def test_pivots_bound_distances_from_below_and_discard_far_pairs():
     a, b = np.random.default_rng(1).integers(0, 2**64, (2, 2000), np.uint64)
     bound = np.abs(pivot_table(a, 32) - pivot_table(b, 32)).max(axis=1)

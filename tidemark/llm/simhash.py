@@ -7,7 +7,8 @@ distance. The survivors are verified on their bits. The filter never loses a lin
 
 Spark decides which fingerprints meet, by the pigeonhole principle (Manku et al. 2007): two that
 differ in at most ``k`` bits agree in all but ``k`` blocks of bits. Equal fingerprints take part
-once, and a crowded bucket is cut into tiles of bounded size.
+once. A crowded bucket is cut into tiles of bounded size, and its largest connected group is not
+compared with itself.
 """
 
 from __future__ import annotations
@@ -103,27 +104,55 @@ def drop_near_duplicates(
 def hamming_links(prints: DataFrame, count: int, settings: SimHash) -> DataFrame:
     """Links ``a``, ``b`` that connect just those of ``count`` distinct fingerprints that are near.
 
-    Each task returns a spanning forest of the pairs it has verified, so there are never more
-    links than rows went in.
+    A crowded bucket is first linked part by part, and :func:`stray_tiles` then brings together
+    what that has not connected.
     """
     masks = _key_masks(count, settings.max_distance)
     keys = [F.xxhash64(F.lit(n), F.col("fingerprint").bitwiseAND(m)) for n, m in enumerate(masks)]
-    placed = prints.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
-    sizes = placed.groupBy("bucket").count().where(F.col("count") > settings.tile_rows)
-    crowded = sizes.select("bucket", F.ceil(2 * F.col("count") / settings.tile_rows).alias("parts"))
-    # Any two parts of a bucket make one tile. A bucket that is not crowded has two, so one tile.
-    part = "pmod(xxhash64(fingerprint), coalesce(parts, 2))"
-    partners = f"explode(array_remove(sequence(0L, coalesce(parts, 2) - 1), {part}))"
-    tiles = (
-        Lookup.of(crowded, ["bucket"])
-        .onto(placed)
-        .selectExpr("fingerprint", "bucket", f"{part} AS part", f"{partners} AS partner")
+    placed = prints.select(F.explode(F.array(*keys)).alias("bucket"), "fingerprint")
+    sizes = placed.groupBy("bucket").agg(F.ceil(F.count("*") / settings.tile_rows).alias("parts"))
+    crowded = Lookup.of(sizes.where("parts > 1"), ["bucket"])
+    if crowded.is_empty:
+        return _verified_links(placed.withColumnRenamed("bucket", "tile"), settings)
+    parted = crowded.onto(placed)
+    tile = "xxhash64(bucket, pmod(xxhash64(bucket, fingerprint), coalesce(parts, 1))) AS tile"
+    roots = connected_components(_verified_links(parted.selectExpr(tile, "fingerprint"), settings))
+    members = parted.where("parts > 1").join(roots, F.expr("fingerprint = node"), "left")
+    members = members.selectExpr("bucket", "fingerprint", "coalesce(root, fingerprint) AS root")
+    tiles = stray_tiles(pin(members), settings.tile_rows)
+    return _verified_links(tiles, settings).union(roots)
+
+
+def stray_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
+    """A ``tile`` in common for any two fingerprints of one ``bucket`` that differ in ``root``.
+
+    A bucket's *core* is its members with the commonest root. They are connected already and need
+    meet only the others, the *strays*. The work is thus the bucket's size times its strays, of
+    which a crowd of near copies has few.
+    """
+
+    def parts(n_rows: Column) -> Column:
+        return F.ceil(2 * n_rows / tile_rows)
+
+    buckets = members.groupBy("bucket", "root").count().groupBy("bucket").agg(
+        F.max(F.struct("count", "root"))["root"].alias("core"),
+        parts(F.max("count")).alias("core_parts"),
+        parts(F.sum("count") - F.max("count")).alias("stray_parts"),
+    )
+    # The strays' parts are numbered first, and each makes a tile with every other part.
+    part = """if(root = core,
+        stray_parts + pmod(xxhash64(fingerprint), core_parts),
+        pmod(xxhash64(fingerprint), stray_parts))"""
+    partners = "sequence(0L, stray_parts + if(root = core, 0, core_parts) - 1)"
+    return (
+        Lookup.of(buckets.where("stray_parts > 0"), ["bucket"])
+        .onto(members, "inner")
+        .withColumn("part", F.expr(part))
+        .withColumn("partner", F.expr(f"explode(array_remove({partners}, part))"))
         .selectExpr(
             "xxhash64(bucket, least(part, partner), greatest(part, partner)) AS tile", "fingerprint"
         )
     )
-    in_order = tiles.repartition("tile").sortWithinPartitions("tile")
-    return in_order.mapInArrow(partial(_link_tiles, settings=settings), "a long, b long")
 
 
 def pivot_table(prints: np.ndarray, n_pivots: int) -> np.ndarray:
@@ -169,6 +198,12 @@ def _key_masks(count: int, max_distance: int) -> list[int]:
     return np.array([sum(key) for key in combinations(blocks, in_key)]).view(np.int64).tolist()
 
 
+def _verified_links(tiles: DataFrame, settings: SimHash) -> DataFrame:
+    """A spanning forest of the near pairs in each tile, so never more links than rows."""
+    in_order = tiles.repartition("tile").sortWithinPartitions("tile")
+    return in_order.mapInArrow(partial(_link_tiles, settings=settings), "a long, b long")
+
+
 def _link_tiles(batches: Iterator[pa.RecordBatch], settings: SimHash) -> Iterator[pa.RecordBatch]:
     for tiles, prints in _whole_tiles(batches):
         roots = prints[_forest(tiles, prints.view(np.uint64), settings)]
