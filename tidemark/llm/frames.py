@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -35,6 +37,17 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Hand back to the system what a task has freed.
+
+    Spark keeps its Python workers, and their allocators would hold on to one task's peak through
+    all later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
     """The caller's columns in one struct ``row``, so that no working column can clash with them."""
     columns = [column.alias(name) for name, column in working.items()]

@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.frames import limit_batches, named
+from tidemark.llm.frames import limit_batches, named, release_memory
 from tidemark.llm.words import cut, flat, slices, utf8
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID = np.dtype("<u4")
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _CACHE_BYTES = 16 << 20
 _WORDS_PER_CALL = 64
 
@@ -78,6 +78,8 @@ def token_pieces(
                 owners, columns = _pieces(stored, np.diff(offsets) + 1, max_tokens)
                 repeated = [column[part].take(owners) for column in others]
                 yield pa.record_batch([*repeated, *columns], names=schema.names)
+        del encoder
+        release_memory()
 
     sent = docs.select(*map(named, carried), utf8(F.make_valid_utf8(named(text))))
     return sent.toDF(*[f"column{n}" for n in range(len(carried) + 1)]).mapInArrow(split, schema)
@@ -130,7 +132,10 @@ class Encoder:
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         if self._words.nbytes > _CACHE_BYTES:
             self._forget()
-        places = np.array(pc.index_in(distinct, self._words).fill_null(-1))
+        # Arrow builds its hash table of the second array, which should be the smaller one.
+        wanted = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         self._learn(distinct.take(new))
