@@ -1,5 +1,6 @@
 """Files, stores and shared scratch space."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -29,6 +30,62 @@ def test_a_log_takes_each_key_once_and_returns_it_exactly(spark, out, file_forma
     assert rows_of(log.read(entries.schema)) == rows_of(entries)
 
 
+def without_superseded(store, place):
+    """A copy of the store's files as they would be after expiry."""
+    expired = set(store.superseded())
+
+    def left_out(folder, names):
+        return [name for name in names if f"{folder}/{name}" in expired]
+
+    return str(shutil.copytree(store.path, place, ignore=left_out))
+
+
+@pytest.mark.parametrize(
+    ("file_format", "partition_by"), [("parquet", ()), ("json", ("n",)), ("csv", ("n",))]
+)
+def test_a_compacted_log_outlives_its_steps(spark, out, tmp_path, file_format, partition_by):
+    schema, rows = "key string, x double, n int", [(text, 0.1 + 0.2, 1) for text in TEXTS]
+    log = Log(spark, out, file_format, partition_by)
+    for part in (rows, rows, [], rows):
+        log.write(frame(spark, schema, part))
+    log.compact(schema)
+    assert log.superseded() == [log.folder(step) for step in range(3)]
+    assert_rows(log.read(schema), rows * 3)
+    assert files.read_folder(spark, out, schema, file_format).count() == len(rows) * 3
+
+    expired = Log(spark, without_superseded(log, tmp_path / "rest"), file_format, partition_by)
+    expired.write(frame(spark, schema, rows), step=1)
+    expired.append_new(frame(spark, schema, [*rows, ("new", 0.5, 2)]), ["key"])
+    assert (expired.steps(), expired.superseded()) == ([0, 1, 2, 3, 4], [])
+    assert_rows(expired.read(schema), [*rows * 3, ("new", 0.5, 2)])
+
+
+def test_compacting_merges_each_step_once_and_waits_for_a_missing_one(spark, out):
+    log = Log(spark, out)
+    for step in (0, 1, 3, 4):
+        log.write(spark.range(4 * step, 4 * step + 4, numPartitions=2), step)
+    log.compact("id long")
+    (segment,) = [name for name in log.read().inputFiles() if "_segments" in name]
+    log.write(spark.range(8, 12), step=2)
+    log.compact("id long")
+    log.compact("id long")
+    assert segment in log.read().inputFiles()
+    assert len(log.read().inputFiles()) == 4
+    assert_rows(log.read(), [(n,) for n in range(20)])
+
+
+def test_expiry_leaves_a_table_its_current_rows_and_those_before_them(spark, tmp_path):
+    snapshots, days = Table(spark, f"{tmp_path}/a"), PartitionedTable(spark, f"{tmp_path}/b", "n")
+    for rows in ([("a", 1), ("b", 2)], [("c", 2)], [("d", 2)]):
+        snapshots.write(frame(spark, PAIR, rows))
+        days.write(frame(spark, PAIR, rows))
+    assert snapshots.superseded() == [snapshots.folder(0)]
+    assert days.superseded() == [f"{days.folder(0)}/n=2"]
+    expired = PartitionedTable(spark, without_superseded(days, tmp_path / "rest"), "n")
+    assert_rows(expired.read(PAIR), [("a", 1), ("d", 2)])
+    assert_rows(expired.read(PAIR, before=2), [("a", 1), ("c", 2)])
+
+
 def test_upsert_replaces_all_rows_of_a_key(spark, out):
     table = KeyedTable(spark, out, ["key"])
     table.upsert(frame(spark, PAIR, [("a", 1), ("a", 2), ("b", 3), (None, 4)]))

@@ -3,7 +3,7 @@
 Each step is a folder of its own, which counts only once it is complete and never changes after
 that. Readers therefore never see half a write, and a job that repeats a step after a crash, as a
 stream repeats its last micro-batch, only fills in what is missing. One job at a time may write to
-a store. Superseded snapshots stay in place until the storage's retention rules expire them.
+a store. Nothing is ever deleted here: ``superseded`` names the folders that may be expired.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ from tidemark.sources.scratch import pin_measured
 BUCKETS = 16
 
 _PREFIX = "step="
+# Spark's readers skip a folder of such a name, so they never see an entry twice.
+_SEGMENTS = "_segments"
 _COPIES_AT_ONCE = 65_536
 
 
@@ -81,11 +83,48 @@ class _Steps:
 
 
 class Log(_Steps):
-    """An append-only table: the rows of all its steps together."""
+    """An append-only table: the rows of all its steps together.
+
+    Compacting merges a run of steps into a *segment*, which has the number of the last of them and
+    is read in their place.
+    """
+
+    def has(self, step: int) -> bool:
+        """Whether that step was written to its end, even if it has expired since."""
+        return super().has(step) or 0 <= step < self._segments.next_step()
+
+    def steps(self) -> list[int]:
+        """The complete steps, oldest first, with those that have expired."""
+        return sorted({*range(self._segments.next_step()), *super().steps()})
 
     def read(self, schema: Schema | None = None) -> DataFrame:
         """All entries. A schema allows an empty log."""
-        return self._load([self.folder(step) for step in self.steps()], schema)
+        segments = self._segments.steps()
+        recent = [self.folder(n) for n in super().steps() if not segments or n > segments[-1]]
+        if not segments:
+            return self._load(recent, schema)
+        merged = self._segments._load([self._segments.folder(n) for n in segments], schema)
+        return merged.unionByName(self._load(recent, merged.schema))
+
+    def compact(self, schema: Schema) -> None:
+        """Merge the small files of the steps since the last segment; no earlier one is read.
+
+        The newest step is left out, since a job that resumes may read it alone, and so is all that
+        follows a missing step, which may yet be written. The schema must name all columns; an
+        inferred one could lose some, or alter values.
+        """
+        first = end = self._segments.next_step()
+        settled = set(self.steps()[:-1])
+        while end in settled:
+            end += 1
+        rows = self._load([self.folder(step) for step in range(first, end)], schema)
+        if end - first > 1 and not rows.isEmpty():
+            self._segments.write(rows.hint("rebalance", *self.partition_by), end - 1)
+
+    def superseded(self) -> list[str]:
+        """The folders of the steps that segments hold."""
+        n_merged = self._segments.next_step()
+        return [self.folder(step) for step in super().steps() if step < n_merged]
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose keys are not in the log.
@@ -130,6 +169,10 @@ class Log(_Steps):
         """Append the rows whose keys are not in the log yet."""
         self.write(self.unseen(rows, keys))
 
+    @property
+    def _segments(self) -> _Steps:
+        return _Steps(self.spark, f"{self.path}/{_SEGMENTS}", self.file_format, self.partition_by)
+
 
 class Table(_Steps):
     """A table that changes: each step is a full snapshot, and the last one is current."""
@@ -142,6 +185,10 @@ class Table(_Steps):
         newest = self._steps_before(before)[-1:]
         return self._load([self.folder(step) for step in newest], schema)
 
+    def superseded(self) -> list[str]:
+        """The folders of all snapshots but two: a repeated step starts from the one before it."""
+        return [self.folder(step) for step in self.steps()[:-2]]
+
 
 class PartitionedTable(_Steps):
     """A table too large to rewrite: a step replaces only the partitions for which it has rows."""
@@ -153,12 +200,25 @@ class PartitionedTable(_Steps):
         """Each partition as its newest step has it. The partition column comes last."""
         return self._load(list(self._partitions(before).values()), schema)
 
+    def superseded(self) -> list[str]:
+        """The folders of the partitions that were replaced before the newest step.
+
+        Age does not tell them, since the oldest step may still hold a partition's current rows.
+        """
+        copies = self._copies(self.next_step() - 1)
+        needed = set(dict(copies).values())
+        return [folder for _, folder in copies if folder not in needed]
+
     def _partitions(self, before: int | None) -> dict[str, str]:
         """The folder of each partition's newest rows, by the partition's value."""
+        return dict(self._copies(before))
+
+    def _copies(self, before: int | None) -> list[tuple[str, str]]:
+        """The value and folder of every stored copy of a partition, oldest first."""
         steps = {f"{_PREFIX}{step}": step for step in self._steps_before(before)}
         found = find(self.spark, self.path, f"{_PREFIX}*", f"{self.partition_by[0]}=*")
         complete = sorted((steps[step], name) for step, name in found if step in steps)
-        return {name.partition("=")[2]: f"{self.folder(step)}/{name}" for step, name in complete}
+        return [(name.partition("=")[2], f"{self.folder(step)}/{name}") for step, name in complete]
 
 
 class KeyedTable(PartitionedTable):
