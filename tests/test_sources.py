@@ -149,6 +149,24 @@ def test_a_write_that_fails_is_not_seen(spark, out, kind):
     assert store.next_step() == 1
 
 
+def test_an_unfinished_step_is_written_anew_and_its_files_are_kept_unseen(spark, out):
+    log = Log(spark, out)
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    spark.range(5).write.options(**unmarked).parquet(log.folder(0))
+    log.write(spark.range(2))
+    assert (log.steps(), log.read().count(), spark.read.parquet(out).count()) == ([0], 2, 2)
+    (kept,) = Path(out, files.REPLACED).iterdir()
+    assert spark.read.parquet(str(kept)).count() == 5
+
+
+def test_an_export_destroys_nothing_that_lay_in_its_place(spark, tmp_path, out):
+    Path(out).mkdir()
+    Path(out, "notes.txt").write_text("not the library's")
+    assert_rows(export_csv(spark.range(1), out), [(0,)])
+    (kept,) = tmp_path.glob(f"{files.REPLACED}/*/notes.txt")
+    assert kept.read_text() == "not the library's"
+
+
 def test_an_empty_store_needs_a_schema(spark, out):
     assert Table(spark, out).read(PAIR).dtypes == [("key", "string"), ("n", "int")]
     with pytest.raises(FileNotFoundError):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.ml.split import SEED, split_counts
 from tidemark.operators.prepare import feature_columns
+from tidemark.sources.files import make_way
 from tidemark.sources.stores import Table
 
 MODEL_VERSION = "v1.0"
@@ -80,8 +81,10 @@ class Classifier:
         fitted = Pipeline(stages=stages).fit(_training_set(usable, features))
         cards = _cards(usable.sparkSession, path)
         step = cards.next_step()
-        fitted.write().overwrite().save(f"{path}/model-{step}")
-        stored = cls(PipelineModel.load(f"{path}/model-{step}"), cards, step)
+        folder = f"{path}/model-{step}"
+        make_way(usable.sparkSession, folder)
+        fitted.save(folder)
+        stored = cls(PipelineModel.load(folder), cards, step)
         cards.write(stored._measure(usable), step)
         return stored
 

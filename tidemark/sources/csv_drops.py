@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.joins import Lookup, shuffle_partitions
 from tidemark.operators.ordering import number_pieces
-from tidemark.sources.files import qualified, read_csv
+from tidemark.sources.files import make_way, qualified, read_csv
 from tidemark.sources.scratch import pin_measured
 from tidemark.sources.stores import Log
 from tidemark.sources.tables import read_table
@@ -84,9 +84,8 @@ class DropFolder:
         texts = new.where("content <> ''").select("file_id", text)
         # Creating the files costs more than moving their text, so they are dealt out evenly.
         texts = texts.repartition(shuffle_partitions(self.spark), "file_id")
-        texts.write.mode("overwrite").partitionBy("file_id").text(
-            self._folder(delivery), lineSep="\r\n"
-        )
+        make_way(self.spark, self._folder(delivery))
+        texts.write.partitionBy("file_id").text(self._folder(delivery), lineSep="\r\n")
         facts = {"revision": F.lit(delivery), "has_content": F.expr("content <> ''")}
         self._manifest.write(new.withColumns(facts).drop("content"), delivery)
 

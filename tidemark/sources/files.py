@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ Schema = StructType | str
 # Text may hold line ends, so a CSV file is read by one task and must not grow without bound.
 CSV_ROWS_PER_FILE = 500_000
 
+# Spark's readers skip a folder of such a name.
+REPLACED = "_replaced"
+
 _DONE_MARKER = "_SUCCESS"
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _CSV = {"header": "true", "escape": '"'}
@@ -40,12 +44,11 @@ _READ_OPTIONS = {
 def write_folder(
     rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> None:
-    """Make the rows the content of a folder, and mark it as complete."""
+    """Make the rows the only content of a folder, and mark it as complete."""
+    make_way(rows.sparkSession, path)
     (
-        rows.write.mode("overwrite")
-        .format(file_format)
+        rows.write.format(file_format)
         .options(**_WRITE_OPTIONS[file_format])
-        .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .partitionBy(*partition_by)
         .save(path)
@@ -108,11 +111,20 @@ def complete_folders(spark: SparkSession, path: str) -> list[str]:
 
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Put a folder of files in a place that is free, and mark it as complete there."""
-    filesystem, place = _locate(spark, target)
-    filesystem.mkdirs(place.getParent())
-    if not filesystem.rename(_locate(spark, source)[1], place):
-        raise OSError(f"cannot move {source} to {target}")
-    filesystem.createNewFile(_locate(spark, f"{target}/{_DONE_MARKER}")[1])
+    _rename(spark, source, target)
+    filesystem, marker = _locate(spark, f"{target}/{_DONE_MARKER}")
+    filesystem.createNewFile(marker)
+
+
+def make_way(spark: SparkSession, path: str) -> None:
+    """Free the place for a new folder. Whatever lay there is kept, in ``_replaced`` beside it.
+
+    Spark's overwrite mode would delete it, whoever wrote it, before the new rows are even computed.
+    """
+    filesystem, place = _locate(spark, qualified(spark, path))
+    if filesystem.exists(place):
+        name = f"{place.getName()}-{uuid.uuid4().hex[:12]}"
+        _rename(spark, path, f"{place.getParent().toString()}/{REPLACED}/{name}")
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -121,6 +133,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(located).toString()
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    filesystem, place = _locate(spark, target)
+    filesystem.mkdirs(place.getParent())
+    if not filesystem.rename(_locate(spark, source)[1], place):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system and path, so that every scheme Spark can read works here too."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
