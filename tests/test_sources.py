@@ -111,6 +111,24 @@ def test_an_append_reads_no_other_day(spark, out):
     assert_rows(log.read_step(1), [("c", 2)])
 
 
+@pytest.mark.parametrize("lacking", [Log.unseen, Log.surplus])
+def test_new_ids_are_told_without_reading_those_far_before_them(spark, out, lacking):
+    log = Log(spark, out)
+    log.write(spark.range(100_000, numPartitions=1))
+    log.write(frame(spark, "id long", [(100_000,), (None,)]))
+    late = frame(spark, "id long", [(-1,), (7,), (100_001,)])
+    assert_rows(lacking(log, late, ["id"]), [(-1,), (100_001,)])
+
+    (oldest,) = Path(log.folder(0)).glob("*.parquet")
+    with oldest.open("r+b") as file:
+        file.write(b"deliberately corrupted rows under an intact footer")
+    recent = frame(spark, "id long", [(100_000,), (100_001,), (None,)])
+    assert_rows(lacking(log, recent, ["id"]), [(100_001,)])
+    assert_rows(lacking(log, recent.where("id IS NULL"), ["id"]), [])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        lacking(log, late, ["id"]).collect()
+
+
 def test_the_surplus_over_a_log_counts_copies(spark, out):
     log = Log(spark, out)
     log.write(frame(spark, PAIR, [("a", 1), ("a", 1), ("b", 2), (None, 3)]))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tidemark.operators.joins import Lookup, join_on
 from tidemark.sources.files import (
@@ -127,28 +128,17 @@ class Log(_Steps):
         return [self.folder(step) for step in super().steps() if step < n_merged]
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose keys are not in the log.
-
-        In a partitioned log, equal keys must share their partition, and only those of the rows are
-        read.
-        """
+        """The rows whose keys are not in the log. Equal keys must share their partition."""
         if self.next_step() == 0:
             return rows
-        # CSV columns are found by position, so only a CSV log must be read in full width.
-        stored = rows if self.file_format == "csv" else rows.select(*{*keys, *self.partition_by})
-        entries = self.read(stored.schema)
-        for column in self.partition_by:
-            values = [value for (value,) in rows.select(column).distinct().collect()]
-            entries = entries.where(F.col(column).isin(values) | F.isnull(column))
-        return join_on(rows, entries.select(*keys).distinct(), keys, "left_anti")
+        return join_on(rows, self._keys_near(rows, keys).distinct(), keys, "left_anti")
 
     def surplus(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """The rows that the log lacks, counting copies: rows of equal identity are equal."""
         if self.next_step() == 0:
             return rows
-        wanted = rows.select(*identity)
-        logged = self.read(wanted.schema).select(*identity, F.lit(-1))
-        balance = wanted.withColumn("_due", F.lit(1)).union(logged)
+        logged = self._keys_near(rows, identity).withColumn("_due", F.lit(-1))
+        balance = rows.select(*identity).withColumn("_due", F.lit(1)).union(logged)
         due = balance.groupBy(*identity).agg(F.sum("_due").alias("_due")).where("_due > 0")
         return (
             Lookup.of(due, identity)
@@ -169,6 +159,24 @@ class Log(_Steps):
         """Append the rows whose keys are not in the log yet."""
         self.write(self.unseen(rows, keys))
 
+    def _keys_near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The logged keys that one of the rows may have, without reading all of history.
+
+        They lie in the rows' partitions, and between the rows' least and greatest ids. Parquet
+        skips the other row groups by their statistics; a late row only widens the range.
+        """
+        # CSV columns are found by position, so only a CSV log must be read in full width.
+        stored = rows if self.file_format == "csv" else rows.select(*{*keys, *self.partition_by})
+        entries = self.read(stored.schema)
+        ids = [key for key in keys if isinstance(rows.schema[key].dataType, IntegralType)]
+        extents = {key: F.array(F.min(key), F.max(key)) for key in ids}
+        extents |= {column: F.collect_set(column) for column in self.partition_by}
+        for name, values in zip(extents, rows.agg(*extents.values()).first() if extents else ()):
+            column = F.col(name)
+            near = column.isin(values) if name in self.partition_by else column.between(*values)
+            entries = entries.where(near | column.isNull())
+        return entries.select(*keys)
+
     @property
     def _segments(self) -> _Steps:
         return _Steps(self.spark, f"{self.path}/{_SEGMENTS}", self.file_format, self.partition_by)
