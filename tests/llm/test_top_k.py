@@ -40,6 +40,22 @@ def test_most_blocks_of_clustered_vectors_are_never_scored():
     assert index.blocks_scored < 0.2 * 50 * 500
 
 
+def test_a_known_kth_score_spares_blocks_and_keeps_its_ties():
+    vectors = np.random.default_rng(1).integers(-50, 50, (4000, 3)).astype(float)
+    cold, primed = (BlockIndex(np.arange(4000), vectors, block=8) for _ in range(2))
+    for query in vectors[:50]:
+        _, scores = cold.top(query, 40, None)
+        _, reaching = primed.top(query, 40, None, floor=scores[1])
+        assert reaching.tolist() == scores[scores >= scores[1]].tolist()
+    assert primed.blocks_scored < cold.blocks_scored / 2
+
+
+def test_a_first_wave_with_fewer_than_k_vectors_rules_nothing_out(spark):
+    corpus = [(n, [n % 7 - 3, -n]) for n in range(40)]
+    rows = frame(spark, VECTORS, corpus)
+    assert_rows(search(rows, rows, 12, Layout(block=2, shard=2)), plain_search(corpus, corpus, 12))
+
+
 def test_odd_rows(spark):
     usable = [(1, [1, 2]), (1, [1, 2]), (2, [3]), (3, []), (4, [-1] * 50_000)]
     rows = cluttered(frame(spark, VECTORS, [*usable, (5, None), (6, [1, None]), (None, [9, 9])]))

@@ -6,7 +6,9 @@ bounds all its scores. A query scores blocks in the order of their bounds, and s
 whose bound is below its k-th score.
 
 Spark cuts the corpus into shards and the queries into batches, both of bounded size, searches each
-shard with each batch, and merges the shards' results.
+shard with each batch, and merges the shards' results. It does so in two waves. The first covers the
+square root of the number of shards, and gives each query a k-th score to start from in all others.
+These then score fewer blocks, and mostly return no hit at all instead of ``k`` each.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.frames import named
-from tidemark.sources.scratch import pin_measured
+from tidemark.sources.scratch import pin, pin_measured
 
 _LONG = np.iinfo(np.int64)
 _HITS = "serial long, query_id long, vec_id array<long>, score array<long>"
@@ -74,13 +76,23 @@ def search(
     def search_cell(shard: pa.Table, batch: pa.Table) -> pa.Table:
         return _search_cell(shard, batch, k, layout.block, skip_own_id)
 
-    one_of, each_of = "pmod(xxhash64(serial), {})", "explode(sequence(0L, {} - 1))"
-    shards = in_cells(corpus, one_of.format(n_shards), each_of.format(n_batches))
-    batches = in_cells(queries, each_of.format(n_shards), one_of.format(n_batches))
-    hits = shards.cogroup(batches).applyInArrow(search_cell, _HITS)
-    hits = hits.select("serial", "query_id", F.inline(F.arrays_zip("vec_id", "score")))
-    rank = F.row_number().over(Window.partitionBy("serial").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    def wave(asked: DataFrame, first: int, last: int) -> DataFrame:
+        one_of, each_of = "pmod(xxhash64(serial), {})", "explode(sequence({}L, {}L))"
+        shard = one_of.format(n_shards)
+        part = corpus.where(F.expr(shard).between(first, last))
+        shards = in_cells(part, shard, each_of.format(0, n_batches - 1))
+        batches = in_cells(asked, each_of.format(first, last), one_of.format(n_batches))
+        hits = shards.cogroup(batches).applyInArrow(search_cell, _HITS)
+        return hits.select("serial", "query_id", F.inline(F.arrays_zip("vec_id", "score")))
+
+    n_early, unknown = math.isqrt(n_shards), F.lit(None).cast("long")
+    best = _best(wave(queries.withColumn("floor", unknown), 0, n_early - 1), k)
+    if n_early < n_shards:
+        best = pin(best)
+        floors = best.where(F.col("rank") == k).selectExpr("serial", "score AS floor")
+        later = wave(queries.join(floors, "serial", "left"), n_early, n_shards - 1)
+        best = _best(later.unionByName(best.drop("rank")), k)
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 class BlockIndex:
@@ -95,10 +107,12 @@ class BlockIndex:
         self._extremes = np.hstack([self._forward.max(axis=1), self._forward.min(axis=1)])
         self.blocks_scored = 0
 
-    def top(self, query: np.ndarray, k: int, skipped: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` vectors apart from those with the skipped id."""
+    def top(
+        self, query: np.ndarray, k: int, skipped: int | None, floor: int = _LONG.min
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the best ``k`` vectors that reach ``floor``, but the skipped id."""
         bounds = _longs(self._extremes @ np.append(np.maximum(query, 0), np.minimum(query, 0)))
-        waiting, step, kth = np.argsort(bounds)[::-1], k, _LONG.min
+        waiting, step, kth = np.argsort(bounds)[::-1], k, floor
         ids = scores = np.empty(0, np.int64)
         # A block whose bound equals the k-th score may still hold a lesser id.
         while len(blocks := waiting[:step][bounds[waiting[:step]] >= kth]):
@@ -124,12 +138,18 @@ def _usable(rows: DataFrame, vec_id: str, vector: str) -> tuple[DataFrame, int]:
     return rows, count or 0
 
 
+def _best(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("serial").orderBy(F.desc("score"), "vec_id"))
+    return hits.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
 def _search_cell(shard: pa.Table, batch: pa.Table, k: int, block: int, skip_own: bool) -> pa.Table:
     sides = [side["vector"].combine_chunks().cast(pa.list_(pa.int64())) for side in (shard, batch)]
     vectors = _matrix(pa.concat_arrays(sides))
     index = BlockIndex(shard["id"].to_numpy(), vectors[: len(shard)], block)
-    queries = zip(batch["id"].to_pylist(), vectors[len(shard) :])
-    hits = [index.top(query, k, own if skip_own else None) for own, query in queries]
+    floors = batch["floor"].fill_null(_LONG.min).to_pylist()
+    queries = zip(batch["id"].to_pylist(), vectors[len(shard) :], floors)
+    hits = [index.top(query, k, own if skip_own else None, floor) for own, query, floor in queries]
     ids, scores = (pa.array([hit[side] for hit in hits], pa.list_(pa.int64())) for side in (0, 1))
     asked = {"serial": batch["serial"], "query_id": batch["id"]}
     return pa.table(asked | {"vec_id": ids, "score": scores})
