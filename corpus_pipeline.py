@@ -5,7 +5,8 @@
 ``sf_dir`` is the folder of corpus tables. Each stage takes ``(spark, docs, sf_dir)`` and works on
 all that the one before it kept. All but the last return the columns that they were given, whatever
 their names, and no rows give no rows. Every stage's result is stored as Parquet, so a run that is
-started again with the same output folder goes on after the last complete stage.
+started again with the same output folder goes on after the last complete stage. If the documents
+have changed since, it fails instead, since the stored stages know nothing of the change.
 """
 
 from __future__ import annotations
@@ -85,6 +86,7 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Apply all stages to the table ``documents``; stage n's result is ``<out>/step=n``."""
     results = Table(spark, output_folder(spark, out, "corpus"))
     docs = read_as_stored(spark, sf_dir, "documents")
+    _require_same_input(docs, results.path)
     for step, (_, stage) in enumerate(STAGES):
         if not results.has(step):
             results.write(stage(spark, docs, sf_dir), step)
@@ -92,6 +94,17 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     return docs
 
 
+def _require_same_input(docs: DataFrame, folder: str) -> None:
+    """Record the files that a folder's first run reads, and fail if a later run reads others."""
+    facts = ["file_name", "file_size", "file_modification_time"]
+    files = docs.select([f"_metadata.{fact}" for fact in facts]).distinct()
+    record = Table(docs.sparkSession, f"{folder}/_input")
+    if not record.has(0):
+        record.write(files)
+    elif not files.union(record.read()).groupBy(facts).count().where("count = 1").isEmpty():
+        raise ValueError(f"{folder} holds stages of other documents; give a new output folder")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("sf_dir", help="the folder that holds documents.parquet")
