@@ -206,6 +206,12 @@ def test_csv_export_replaces_the_folder_and_can_be_read_with_inferred_types(spar
     assert read_csv(spark, out).dtypes == exported.dtypes
 
 
+@pytest.mark.parametrize(("kind", "value", "missing"), [("double", 1.5, None), ("string", "a", "")])
+def test_a_csv_of_one_column_keeps_its_rows_without_a_value(spark, out, kind, value, missing):
+    exported = export_csv(frame(spark, f"x {kind}", [(None,), (value,), (None,)]), out)
+    assert_rows(exported, [(missing,), (value,), (missing,)])
+
+
 def test_scratch_space_is_where_the_session_says(spark):
     named = spark.conf.get(CHECKPOINT_SETTING, None) or shared_folder(spark)
     assert named.rstrip("/") in output_folder(spark, None, "job")

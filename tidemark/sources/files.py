@@ -45,10 +45,14 @@ def write_folder(
     rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> None:
     """Make the rows the only content of a folder, and mark it as complete."""
+    options = _WRITE_OPTIONS[file_format]
+    if file_format == "csv" and len(rows.columns) - len(partition_by) == 1:
+        # A lone null would be a blank line, which is no row. Quoted, it is an empty cell.
+        options = options | {"nullValue": '""'}
     make_way(rows.sparkSession, path)
     (
         rows.write.format(file_format)
-        .options(**_WRITE_OPTIONS[file_format])
+        .options(**options)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .partitionBy(*partition_by)
         .save(path)
