@@ -2,10 +2,13 @@
 
 import datetime as dt
 
+import pytest
+
 from tests.support import assert_rows, differences, rows_of, sql_result
 from tidemark import cli
 from tidemark.plans import external, psi, streams_sql
 from tidemark.sources import broker
+from tidemark.sources.stores import Log
 from tidemark.sources.tables import read_table, stream_table
 
 
@@ -28,6 +31,17 @@ def test_a_result_is_saved_or_shown(spark, awkward_tables, out, capsys, monkeypa
     assert "deployed_models" in capsys.readouterr().out
 
 
+def test_a_log_is_compacted_unless_its_types_would_be_guessed(spark, tmp_path, out):
+    log, daily = Log(spark, out), Log(spark, f"{tmp_path}/daily", partition_by=("day",))
+    for step in range(3):
+        log.write(spark.range(step, step + 1))
+    assert_rows(external.compact_log(spark, out), [(log.folder(0),), (log.folder(1),)])
+    assert_rows(log.read(), [(0,), (1,), (2,)])
+    daily.write(spark.range(1).selectExpr("id", "'01' AS day"))
+    with pytest.raises(ValueError, match="partitioned"):
+        external.compact_log(spark, daily.path)
+
+
 def test_two_csv_files_are_compared_on_the_columns_they_share(spark, tmp_path, out):
     baseline, current = tmp_path / "baseline.csv", tmp_path / "current.csv"
     baseline.write_text("value,target\n" + "".join(f"{n},{n % 2}\n" for n in range(100)))

@@ -10,7 +10,7 @@ import datetime as dt
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -48,12 +48,18 @@ def available_plans(modules: Sequence[ModuleType] = _OVER_TABLES) -> dict[str, P
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of the monitoring commands."""
+    plans = available_plans([*_OVER_TABLES, external])
+    return parser_for(plans.values(), "tidemark", "Drift monitoring on Spark.")
+
+
+def parser_for(plans: Iterable[Plan], program: str, purpose: str) -> argparse.ArgumentParser:
     """A parser with one command per plan."""
-    parser = argparse.ArgumentParser(prog="tidemark", description="Drift monitoring on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="plan")
-    for name, plan in available_plans([*_OVER_TABLES, external]).items():
+    for plan in plans:
         about = inspect.getdoc(plan)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(plan.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(plan=plan)
         _add_parameters(command, plan)
         command.add_argument("--save", help="write the result to this new Parquet folder")
@@ -61,9 +67,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one plan, and show or save its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars((parser or build_parser()).parse_args(argv))
     plan, save, master = options.pop("plan"), options.pop("save"), options.pop("master")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tidemark").setLevel(logging.INFO)

@@ -1,4 +1,4 @@
-"""Entry points for data outside the folder of tables: a pair of CSV data sets, or Kafka topics."""
+"""Entry points for data outside the folder of tables: CSV pairs, Kafka topics and stored logs."""
 
 from __future__ import annotations
 
@@ -11,8 +11,9 @@ from tidemark.operators.comparison import Comparison
 from tidemark.operators.count_windows import MESSAGE_WINDOW, CountWindow
 from tidemark.operators.profiles import Profile
 from tidemark.sources import broker
-from tidemark.sources.files import read_csv
+from tidemark.sources.files import find, read_csv
 from tidemark.sources.scratch import output_folder
+from tidemark.sources.stores import Log
 from tidemark.sources.tables import FEATURES, TOPIC, read_table, read_topic_baselines
 from tidemark.streaming.windows import DriftConsumer
 
@@ -57,5 +58,14 @@ def kafka_drift_detection(
     return consumer.checks()
 
 
+def compact_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the small files of a stream's Parquet log; returns the folders that may be expired."""
+    if find(spark, folder, "step=*", "*=*"):
+        raise ValueError("a partitioned log does not store all its types; use Log.compact")
+    log = Log(spark, folder)
+    log.compact(log.read().schema)
+    return spark.createDataFrame([(path,) for path in log.superseded()], "superseded string")
+
+
 def _csv_pair(spark: SparkSession, baseline_csv: str, current_csv: str) -> Comparison:
     return Comparison.of_shared_columns(read_csv(spark, baseline_csv), read_csv(spark, current_csv))
