@@ -105,8 +105,9 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple], *columns: str) ->
 
 
 def selected(request: pytest.FixtureRequest, parameter: str) -> list:
-    """The values of a parameter among the selected tests that use the requesting fixture."""
-    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    """The values of a parameter among a module's selected tests that use the requesting fixture."""
+    in_module = [item for item in request.session.items if item.path == request.path]
+    users = [item for item in in_module if request.fixturename in item.fixturenames]
     return [item.callspec.params[parameter] for item in users]
 
 
