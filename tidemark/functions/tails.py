@@ -17,9 +17,6 @@ NEGLIGIBLE = 1e-12
 _KOLMOGOROV_START = 0.2
 _KOLMOGOROV_TERMS = 30
 
-_erfc = np.vectorize(math.erfc, otypes=[float])
-_log_gamma = np.vectorize(math.lgamma, otypes=[float])
-
 
 def kolmogorov_tail(x: Column) -> Column:
     """P(K > x) for the Kolmogorov distribution (Smirnov, 1948); 0 if negligible."""
@@ -38,6 +35,8 @@ def chi_square_survival(statistics: np.ndarray, degrees: np.ndarray) -> np.ndarr
     The tail is a finite sum of Poisson-like terms, plus ``erfc`` for odd degrees (Abramowitz
     and Stegun, 26.4.4 and 26.4.5). Terms far from the largest one are too small to matter.
     """
+    # Made anew for each call: once used, a vectorized function can no longer be sent to a task.
+    erfc, log_gamma = (np.vectorize(scalar, otypes=[float]) for scalar in (math.erfc, math.lgamma))
     certain = (degrees < 1) | (statistics <= 0)
     ordinary = np.isfinite(statistics + degrees) & ~certain
     x = np.where(ordinary, statistics / 2, 1)
@@ -46,8 +45,8 @@ def chi_square_survival(statistics: np.ndarray, degrees: np.ndarray) -> np.ndarr
     first, end = (np.clip(bound, 0, n_terms).astype(np.int64) for bound in (x - reach, x + reach))
     row = np.repeat(np.arange(len(x)), end - first)
     powers = np.arange(len(row)) + (end - np.cumsum(end - first) + odd / 2)[row]
-    terms = np.exp(powers * np.log(x[row]) - x[row] - _log_gamma(powers + 1))
-    tails = np.bincount(row, terms, len(x)) + odd * _erfc(np.sqrt(x))
+    terms = np.exp(powers * np.log(x[row]) - x[row] - log_gamma(powers + 1))
+    tails = np.bincount(row, terms, len(x)) + odd * erfc(np.sqrt(x))
     cases = [np.isnan(statistics + degrees), certain, tails < NEGLIGIBLE]
     return np.select(cases, [np.nan, 1.0, 0.0], np.minimum(tails, 1))
 
