@@ -47,6 +47,37 @@ def test_rules_and_verdicts_equal_brute_force(large_spark):
         assert (row["verdict"], row["mined_rule"]) == best[2:]
 
 
+def test_rules_of_long_urls_equal_brute_force(spark):
+    draws, rows, baskets = random.Random(2), [], []
+    for _ in range(150):
+        words = sorted(draws.sample("abcdefghijkl", draws.randint(8, 11)))
+        blocked = draws.random() < (0.9 if {"a", "b", "c"} <= set(words) else 0.2)
+        rows.append((f"https://test/{'/'.join(words)}", blocked))
+        tokens = ["host:test", *(f"path:{word}" for word in words)]
+        baskets.append((tokens, "block" if blocked else "allow"))
+    mined = mine_rules(frame(spark, LABELLED, rows), Mining(min_confidence=0.8))
+    expected = plain_rules(baskets, least=3, min_confidence=0.8)
+    assert_rows(mined, expected, "confidence", "support", "verdict", "antecedent")
+
+
+def test_tokens_that_both_verdicts_share_do_not_allow_a_blocked_url(spark):
+    news, casino = (
+        f"https://www.{name}.example.com/en/1?page=2&ref=x" for name in ("news", "casino-win")
+    )
+    labelled = frame(spark, LABELLED, [(news, False)] * 900 + [(casino, True)] * 100)
+    judged = judge_urls(labelled.distinct(), mine_rules(labelled))
+    assert_rows(judged, [(news, "allow"), (casino, "block")], "url", "verdict")
+
+
+def test_a_rule_is_as_long_as_its_counter_examples_demand(spark):
+    words = "abcdefghij"
+    paths = [words] * 3 + [words.replace(word, "") for word in words]
+    rows = [(f"https://test/{'/'.join(path)}", path == words) for path in paths]
+    expected = [([f"path:{word}" for word in words], "block", 1.0)]
+    mined = mine_rules(frame(spark, LABELLED, rows))
+    assert_rows(mined, expected, "antecedent", "verdict", "confidence")
+
+
 def test_listed_rules_come_first_and_the_longest_wins(spark):
     long_path = "/" + "x/" * 100_000 + "casino"
     cases = [
