@@ -11,6 +11,7 @@ preceded by bytes that UTF-8 never has, so that its first bytes have contexts to
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -103,15 +104,16 @@ class LanguageModel:
 def train_languages(
     docs: DataFrame,
     order: int = 3,
-    max_entries: int = 2_000_000,
+    max_entries: int | None = None,
     text: str = "text",
     lang: str = "lang",
 ) -> LanguageModel:
     """Count the contexts of up to ``order`` bytes in every whole text that has a language.
 
-    The model is sent to all executors, so it is bounded: the languages share ``max_entries`` grams
-    equally, and a tree that would have more keeps its most frequent contexts. Null and empty texts
-    teach nothing, repeated rows count again, and no rows give a model without languages.
+    The model keeps every context, and is sent to all executors. If it has more grams than a given
+    ``max_entries``, the largest trees keep only their most frequent contexts, with a warning. Null
+    and empty texts teach nothing, repeated rows count again, and no rows give a model without
+    languages.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
@@ -130,7 +132,7 @@ def train_languages(
         .groupBy("lang", "depth", "gram")
         .agg(F.sum("count").alias("count"))
     )
-    kept = _pruned(entries, max_entries).toArrow()
+    kept = (entries if max_entries is None else _pruned(entries, max_entries)).toArrow()
     languages = sorted(kept["lang"].unique().to_pylist())
     trees = {name: ContextTree(kept.filter(pc.field("lang") == name), order) for name in languages}
     return LanguageModel(order, trees)
@@ -175,18 +177,24 @@ def _pruned(entries: DataFrame, max_entries: int) -> DataFrame:
     """The entries of each language's most frequent contexts, as many as its quota allows.
 
     Contexts are kept or dropped by bands of frequency. None is more frequent than its parent, so
-    what is left is a tree. Its root is always kept.
+    what is left is a tree. Its root is always kept. What a small language leaves of its share goes
+    to the larger ones, so nothing is dropped unless the total is too large.
     """
     total = F.sum("count").over(Window.partitionBy("lang", "depth", F.shiftright("gram", 8)))
     band = F.when(F.col("depth") > 0, F.floor(4 * F.log2(total))).otherwise(float("inf"))
     banded = pin(entries.withColumn("band", band))
-    n_languages = banded.select("lang").distinct().count()
+    sizes = sorted(size for _, size in banded.groupBy("lang").count().collect())
+    if sum(sizes) <= max_entries:
+        return banded.drop("band")
+    n_languages = len(sizes)
     if n_languages * _ALPHABET > max_entries:
         raise ValueError(f"{max_entries} entries are too few for {n_languages} languages")
+    warnings.warn(f"pruning the language model from {sum(sizes)} entries to at most {max_entries}")
+    quota = max((max_entries - sum(sizes[:n])) // (n_languages - n) for n in range(n_languages))
     so_far = F.sum(F.count("*")).over(Window.partitionBy("lang").orderBy(F.desc("band")))
     bands = banded.groupBy("lang", "band").agg(so_far.alias("so_far"))
     # There are at most 256 bands in a language, so fewer in all than max_entries.
-    allowed = F.broadcast(bands.where(F.col("so_far") * n_languages <= max_entries))
+    allowed = F.broadcast(bands.where(F.col("so_far") <= quota))
     return banded.join(allowed, ["lang", "band"], "left_semi").drop("band")
 
 
