@@ -60,7 +60,7 @@ def test_odd_rows(spark):
 
 def test_progress_follows_the_stored_order(spark, out):
     spark.range(0, 40, numPartitions=4).write.parquet(out)
-    assert_rows(stored_progress(spark.read.parquet(out)), [(n, n // 10 / 4) for n in range(40)])
+    assert_rows(stored_progress(spark.read.parquet(out)), [(n, n / 40) for n in range(40)])
     assert_rows(stored_progress(spark.range(1)), [(0, 0.0)])
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,17 +98,25 @@ def mix(
 
 
 def stored_progress(docs: DataFrame) -> DataFrame:
-    """Add ``progress`` to a mix that was stored without positions: the share of files before a row.
+    """Add ``progress`` to a mix that was stored without positions: the share of rows before a row.
 
-    A range sort writes files of about equal size, whose names are in the order of their rows. Rows
-    that do not come straight from files have the progress 0.
+    A range sort writes files whose names are in the order of their rows. Only Parquet numbers the
+    rows in a file; in other formats a file counts as one row. Rows that do not come straight from
+    files have the progress 0.
     """
-    names = sorted({path.rpartition("/")[2] for path in docs.inputFiles()})
-    shares = [(name, number / len(names)) for number, name in enumerate(names)]
-    files = small_table(docs.sparkSession, shares, "file string, progress double")
-    rows = set_aside(docs, file=F.substring_index(F.input_file_name(), "/", -1))
+    file = F.substring_index(F.input_file_name(), "/", -1)
+    try:
+        rows = set_aside(docs, file=file, index=F.col("_metadata.row_index"))
+    except AnalysisException:
+        rows = set_aside(docs, file=file, index=F.lit(0))
+    starts, total = [], 0
+    for name, last in sorted(rows.groupBy("file").max("index").collect()):
+        if name:
+            starts.append((name, total))
+            total += last + 1
+    files = small_table(docs.sparkSession, starts, "file string, start long")
     placed = Lookup.of(files, ["file"]).onto_even(rows)
-    return bring_back(placed, progress=F.coalesce("progress", F.lit(0.0)))
+    return bring_back(placed, progress=F.expr(f"ifnull(try_divide(start + index, {total}), 0D)"))
 
 
 def _source_targets(rows: DataFrame, curriculum: Curriculum) -> DataFrame:

@@ -15,10 +15,8 @@ from tidemark.llm.frames import bring_back, line_up, named, set_aside, small_tab
 from tidemark.llm.packing_plan import LinearGrouping, Placement, Plan
 from tidemark.operators.joins import Lookup
 
-MAX_PHASES = 8
-MIN_PHASE_SEQUENCES = 25_000
+PHASES = 8
 
-_STEPS = 4 * MAX_PHASES
 _CLASS = ["phase", "length"]
 
 
@@ -31,36 +29,33 @@ def pack(
     """Add each piece's ``sequence_id``, from 0, and its ``offset`` there, without gaps.
 
     ``progress``, from 0 to 1, says when in training a piece is due. The pieces are then packed in
-    up to :data:`MAX_PHASES` consecutive phases, so that ascending sequence ids follow a curriculum.
-    A phase has about :data:`MIN_PHASE_SEQUENCES` sequences at least, to keep its waste negligible.
+    :data:`PHASES` consecutive phases, however few they are, so that ascending sequence ids follow
+    a curriculum. No sequence mixes phases, and within one the pieces are placed by length.
 
     Pieces of equal length are interchangeable, and repeated rows each get a place. A piece of null
     or no length needs none, and has null in both columns. One longer than the capacity is an error,
     since it must be cut first. No rows give no rows.
     """
     spark = pieces.sparkSession
-    step = F.floor(F.coalesce(F.lit(progress), F.lit(0.0)) * _STEPS)
+    phase = F.floor(F.coalesce(F.lit(progress), F.lit(0.0)) * PHASES)
     rows = set_aside(
         pieces,
-        step=F.greatest(F.least(step, F.lit(_STEPS - 1)), F.lit(0)),
+        phase=F.greatest(F.least(phase, F.lit(PHASES - 1)), F.lit(0)),
         length=F.greatest(named(length).cast("long"), F.lit(0)),
         draw=F.xxhash64(F.monotonically_increasing_id()),
     )
     rows = stage(rows, "packing")
     # Overlong pieces count as one length, so that the histogram is bounded whatever the input.
     clipped = F.least("length", F.lit(scheme.capacity + 1))
-    counts = rows.groupBy("step", clipped).count().collect()
-    sequences = sum(size * count for _, size, count in counts) // scheme.capacity
-    n_phases = min(max(sequences // MIN_PHASE_SEQUENCES, 1), MAX_PHASES)
+    counts = rows.groupBy("phase", clipped).count().collect()
     histograms: dict[int, Counter[int]] = defaultdict(Counter)
-    for step, size, count in counts:
-        histograms[step * n_phases // _STEPS][size] += count
+    for phase, size, count in counts:
+        histograms[phase][size] += count
 
     total = sum(histogram.total() for histogram in histograms.values())
     shares = [(p, size, n / total) for p, sizes in histograms.items() for size, n in sizes.items()]
     shares = small_table(spark, shares, "phase long, length long, share double")
-    phased = rows.withColumn("phase", F.expr(f"step * {n_phases} div {_STEPS}"))
-    ranked = line_up(phased, _CLASS, "draw", F.lit(1), Lookup.of(shares, _CLASS))
+    ranked = line_up(rows, _CLASS, "draw", F.lit(1), Lookup.of(shares, _CLASS))
 
     fields = ", ".join(f"{name} long" for name in ["phase", *Placement._fields])
     plan = small_table(spark, _placements(histograms, scheme), fields)
