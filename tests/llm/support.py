@@ -57,7 +57,7 @@ def assert_clutter_kept(rows: list[dict]) -> None:
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """The result agrees with the statement in all columns that the statement has."""
     with duckdb.connect() as database:
-        for name in ("documents", "pages", "embeddings"):
+        for name in ("documents", "pages", "embeddings", "benchmark"):
             database.sql(f"CREATE VIEW {name} AS FROM '{Path(data_dir, name)}.parquet'")
         expected = pa.table(database.sql(statement).arrow())
     assert not differences(result.select(*expected.column_names).toArrow(), expected)

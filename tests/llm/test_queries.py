@@ -22,9 +22,10 @@ ODD_TABLES = {
         [*[(1, "http://casino.test/1", "")] * 3, (None,), (2, "x://a/" + "9" * 40)],
     ),
     "embeddings": (
-        "vec_id long, embedding array<float>",
-        [(-20, [3e38, 1]), (1, [-3e38]), (1, [-3e38]), (20, [NAN]), (40, None), (None, [1])],
+        "vec_id long, embedding array<float>, label int",
+        [(-100, [3e38, 1], 0), *[(1, [-3e38], 0)] * 2, (20, [NAN], 1), (40, None), (None, [1], 1)],
     ),
+    "benchmark": ("item_id long, text string", [*[(1, "ONE")] * 2, (None, "x"), (2,), (3, "")]),
 }
 N_ROWS = {
     queries.deduplicated_passages: 9,
@@ -36,6 +37,9 @@ N_ROWS = {
     queries.repetition_verdicts: 9,
     queries.predicted_languages: 9,
     queries.source_mix: 9,
+    queries.ranked_documents: 3,
+    queries.deduplicated_lines: 9,
+    queries.hard_negatives: 0,
 }
 
 

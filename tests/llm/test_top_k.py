@@ -6,7 +6,8 @@ import pytest
 from tests.llm.support import assert_matches_sql, cluttered
 from tests.support import INF, NAN, assert_rows, frame
 from tidemark.llm import queries, queries_sql
-from tidemark.llm.top_k import BlockIndex, Layout, quantise, search
+from tidemark.llm.top_k import BlockIndex, Layout, search
+from tidemark.llm.vectors import quantise
 
 VECTORS = "vec_id long, vector array<long>"
 

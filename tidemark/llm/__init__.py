@@ -1,8 +1,9 @@
 """Preparing a text corpus for training language models.
 
 ``warc`` and ``captures`` store and reassemble crawls. ``url_filter``, ``repetition``, ``grading``
-and ``language`` judge documents. ``simhash`` and ``suffix_dedup`` remove copies. ``curriculum``
-and ``packing`` turn what is left into training sequences, and ``top_k`` searches its vectors.
+and ``language`` judge documents. ``simhash``, ``suffix_dedup`` and ``line_dedup`` remove copies.
+``curriculum`` and ``packing`` turn what is left into training sequences. ``lexical`` searches its
+texts and ``top_k`` its vectors, from which ``negatives`` mines triples for contrastive training.
 ``queries`` binds them to a folder of corpus tables. The rest of the library uses none of this.
 
 All operators take the names of their input columns as arguments and leave other columns alone. A

@@ -38,10 +38,13 @@ COMMANDS = (
     queries.predicted_languages,
     queries.simhash_groups,
     queries.deduplicated_passages,
+    queries.deduplicated_lines,
     queries.source_mix,
     queries.packed_pieces,
     training_sequences,
     queries.nearest_vectors,
+    queries.ranked_documents,
+    queries.hard_negatives,
 )
 
 

@@ -5,7 +5,8 @@ Each table is a Parquet file or folder ``<name>.parquet``:
 - ``documents``: doc_id, text, lang, source, n_chars
 - ``labels``: doc_id, quality and toxic, each 0 or 1, for the documents that were rated
 - ``pages``: page_id, url, html
-- ``embeddings``: vec_id, embedding
+- ``embeddings``: vec_id, embedding, label
+- ``benchmark``: item_id, text
 """
 
 from __future__ import annotations
@@ -17,12 +18,15 @@ from tidemark.llm.captures import assemble_captures
 from tidemark.llm.curriculum import Curriculum, assign_positions
 from tidemark.llm.grading import grade_documents, train_grader
 from tidemark.llm.language import identify_languages, train_languages
+from tidemark.llm.lexical import LexicalIndex
+from tidemark.llm.line_dedup import remove_repeated_lines
+from tidemark.llm.negatives import mine_negatives
 from tidemark.llm.packing import pack
 from tidemark.llm.repetition import judge_repetition
 from tidemark.llm.simhash import near_duplicate_groups
 from tidemark.llm.suffix_dedup import remove_repeated_passages
 from tidemark.llm.tokens import token_pieces
-from tidemark.llm.top_k import quantise, search
+from tidemark.llm.top_k import search
 from tidemark.llm.url_filter import (
     ALLOW,
     BLOCK,
@@ -32,6 +36,7 @@ from tidemark.llm.url_filter import (
     path_of,
     url_tokens,
 )
+from tidemark.llm.vectors import quantise
 from tidemark.llm.warc import read_records, transaction_records, write_archives
 from tidemark.llm.words import word_count
 from tidemark.operators.joins import Lookup, spread
@@ -161,6 +166,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
 
 
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 20 documents with the highest BM25 score."""
+    index = LexicalIndex.build(_documents(spark, data_dir))
+    hits = index.search(read_as_stored(spark, data_dir, "benchmark"), k=20, query_id="item_id")
+    return hits.withColumnRenamed("query_id", "item_id")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses to earlier documents, and a digest of what it keeps."""
+    kept = remove_repeated_lines(_documents(spark, data_dir).select("doc_id", "text"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return kept.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Every hundredth embedding with 5 positives and 10 hard negatives for each, in 256ths."""
+    vectors = embeddings.select("vec_id", quantise("embedding", 256).alias("vector"), "label")
+    return mine_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triples of an anchor, a positive and a hard negative from the labelled embeddings."""
+    return training_triples(read_as_stored(spark, data_dir, "embeddings"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_as_stored(spark, data_dir, "documents"))
 

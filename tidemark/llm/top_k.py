@@ -18,13 +18,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.frames import named
-from tidemark.sources.scratch import pin, pin_measured
+from tidemark.llm.vectors import LONG, longs, matrices, usable
+from tidemark.sources.scratch import pin
 
-_LONG = np.iinfo(np.int64)
 _HITS = "serial long, query_id long, vec_id array<long>, score array<long>"
 
 
@@ -38,15 +37,6 @@ class Layout:
     min_shard: int = 2048
 
 
-def quantise(vector: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` for each component, or null where that is not a finite number."""
-
-    def component(value: Column) -> Column:
-        return F.when(F.abs(value) < math.inf, F.floor(value.cast("double") * scale))
-
-    return F.transform(vector, component)
-
-
 def search(
     corpus: DataFrame,
     queries: DataFrame,
@@ -63,8 +53,8 @@ def search(
     with zeros. Repeated rows are each a candidate, and are each answered as a query. A score beyond
     the range of a long is clipped to it. Other columns are ignored, and no rows give no rows.
     """
-    corpus, n_vectors = _usable(corpus, vec_id, vector)
-    queries, n_queries = _usable(queries, vec_id, vector)
+    corpus, n_vectors = usable(corpus, vec_id, vector)
+    queries, n_queries = usable(queries, vec_id, vector)
     n_batches = n_queries // layout.batch + 1
     to_fill_cores = corpus.sparkSession.sparkContext.defaultParallelism // n_batches
     n_shards = max(n_vectors // layout.shard + 1, min(to_fill_cores, n_vectors // layout.min_shard))
@@ -108,15 +98,15 @@ class BlockIndex:
         self.blocks_scored = 0
 
     def top(
-        self, query: np.ndarray, k: int, skipped: int | None, floor: int = _LONG.min
+        self, query: np.ndarray, k: int, skipped: int | None, floor: int = LONG.min
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best ``k`` vectors that reach ``floor``, but the skipped id."""
-        bounds = _longs(self._extremes @ np.append(np.maximum(query, 0), np.minimum(query, 0)))
+        bounds = longs(self._extremes @ np.append(np.maximum(query, 0), np.minimum(query, 0)))
         waiting, step, kth = np.argsort(bounds)[::-1], k, floor
         ids = scores = np.empty(0, np.int64)
         # A block whose bound equals the k-th score may still hold a lesser id.
         while len(blocks := waiting[:step][bounds[waiting[:step]] >= kth]):
-            new_scores = _longs(self._forward[blocks].reshape(-1, len(query)) @ query)
+            new_scores = longs(self._forward[blocks].reshape(-1, len(query)) @ query)
             good = np.flatnonzero(new_scores >= kth)
             slots = blocks[good // self._ids.shape[1]], good % self._ids.shape[1]
             wanted = self._filled[slots] & (self._ids[slots] != skipped)
@@ -130,45 +120,22 @@ class BlockIndex:
         return ids, scores
 
 
-def _usable(rows: DataFrame, vec_id: str, vector: str) -> tuple[DataFrame, int]:
-    rows = rows.select(named(vec_id).cast("long"), named(vector).cast("array<long>"))
-    rows = rows.toDF("id", "vector").where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    rows = rows.withColumn("serial", F.monotonically_increasing_id())
-    rows, (count,) = pin_measured(rows, F.count("*"))
-    return rows, count or 0
-
-
 def _best(hits: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("serial").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def _search_cell(shard: pa.Table, batch: pa.Table, k: int, block: int, skip_own: bool) -> pa.Table:
-    sides = [side["vector"].combine_chunks().cast(pa.list_(pa.int64())) for side in (shard, batch)]
-    vectors = _matrix(pa.concat_arrays(sides))
-    index = BlockIndex(shard["id"].to_numpy(), vectors[: len(shard)], block)
-    floors = batch["floor"].fill_null(_LONG.min).to_pylist()
-    queries = zip(batch["id"].to_pylist(), vectors[len(shard) :], floors)
+    vectors, asked = matrices(shard, batch)
+    index = BlockIndex(shard["id"].to_numpy(), vectors, block)
+    floors = batch["floor"].fill_null(LONG.min).to_pylist()
+    queries = zip(batch["id"].to_pylist(), asked, floors)
     hits = [index.top(query, k, own if skip_own else None, floor) for own, query, floor in queries]
     ids, scores = (pa.array([hit[side] for hit in hits], pa.list_(pa.int64())) for side in (0, 1))
     asked = {"serial": batch["serial"], "query_id": batch["id"]}
     return pa.table(asked | {"vec_id": ids, "score": scores})
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    """The vectors as rows, in the fastest type in which all their inner products are exact."""
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=1)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    greatest = np.square(matrix, dtype=float).max(axis=0, initial=0).sum()
-    return matrix.astype(np.float32 if greatest < 2**23 else float if greatest < 2**52 else object)
-
-
-def _longs(values: np.ndarray) -> np.ndarray:
-    in_range = values.clip(_LONG.min, _LONG.max) if values.dtype == object else values
-    return in_range.astype(np.int64)
-
-
 def _similar_adjacent(vectors: np.ndarray, rows: np.ndarray, block: int) -> np.ndarray:
     """The rows, halved again and again along their widest component, which tightens the bounds."""
     if len(rows) <= block:
