@@ -30,17 +30,18 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class Forest:
-    """The settings of a random forest. Each further level of depth about doubles its size."""
+    """The settings of a random forest. Without a ``depth``, trees grow as far as they can."""
 
     trees: int = 100
-    depth: int = 6
+    depth: int | None = 6
     bins: int = 32
     seed: int = SEED
 
     def estimator(self) -> RandomForestClassifier:
-        """The MLlib estimator with these settings."""
+        """The MLlib estimator with these settings, whose trees have 30 levels at most."""
+        depth = 30 if self.depth is None else self.depth
         return RandomForestClassifier(
-            numTrees=self.trees, maxDepth=self.depth, maxBins=self.bins, seed=self.seed
+            numTrees=self.trees, maxDepth=depth, maxBins=self.bins, seed=self.seed
         )
 
 

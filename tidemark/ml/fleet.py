@@ -6,6 +6,7 @@ forests in the same few passes, each on all of its model's training rows, whatev
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +15,26 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import is_finite
 from tidemark.ml.classifier import STANDARD_FOREST, Forest
 from tidemark.ml.split import split_counts, with_split
-from tidemark.ml.trees import TREE, grow_forests, vote
+from tidemark.ml.trees import CROWN, GROVE, grow_forests, vote
 from tidemark.operators.joins import Lookup
 from tidemark.operators.prepare import feature_columns
 from tidemark.sources.scratch import pin
 from tidemark.sources.stores import KeyedTable
 
-_MODEL = """
+_CARD = """
     features array<string>, usable_rows bigint, training_samples bigint, test_samples bigint,
-    accuracy double, trees array<struct<
-        tree_no: int, split_feature: array<int>, threshold: array<double>, leaf_share: array<double>
-    >>"""
+    accuracy double, n_trees bigint, depth int"""
+
+
+def as_examples(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the names of those columns as ``features``, and their values as ``inputs``."""
+    inputs = F.array(*features).cast("array<double>")
+    return rows.withColumns({"features": F.lit(list(features)), "inputs": inputs})
 
 
 @dataclass(frozen=True)
 class Fleet:
-    """The table ``fleet``: each model's ``trees``, ``features``, counts and accuracy by ``key``."""
+    """The table ``fleet``: by ``key``, a card for each model and a row for each of its groves."""
 
     spark: SparkSession
     folder: str
@@ -38,8 +43,13 @@ class Fleet:
     forest: Forest = STANDARD_FOREST
 
     def models(self) -> DataFrame:
-        """The stored models. One without training rows has no trees."""
-        return self._table.read(f"{self.key} {self.key_type}, {_MODEL}")
+        """The cards: features, counts and accuracy. A model without training rows has no trees."""
+        stored = self._table.read(f"{self.key} {self.key_type}, {_CARD}")
+        return stored.where("features IS NOT NULL")
+
+    def groves(self) -> DataFrame:
+        """The stored trees."""
+        return self._table.read(f"{self.key} {self.key_type}, {GROVE}").where("grove IS NOT NULL")
 
     def is_stored(self) -> bool:
         """Whether a training ran to its end."""
@@ -47,12 +57,10 @@ class Fleet:
 
     def train(self, baseline: DataFrame) -> DataFrame:
         """:meth:`train_on` a table with a column for each feature, found by its name."""
-        features = feature_columns(baseline)
-        layout = {"features": F.lit(features), "inputs": F.array(*features).cast("array<double>")}
-        return self.train_on(with_split(baseline).withColumns(layout))
+        return self.train_on(as_examples(with_split(baseline), feature_columns(baseline)))
 
     def train_on(self, examples: DataFrame) -> DataFrame:
-        """Train, measure and store the examples' models, and return their rows of the table.
+        """Train, measure and store the examples' models, and return their cards.
 
         An example has the key, a ``row_id``, the names of its model's ``features``, their values as
         ``inputs``, a ``target``, and a ``split`` that is null if it is not usable.
@@ -65,11 +73,11 @@ class Fleet:
             .agg(F.expr("avg(int(prediction = target)) AS accuracy"))
         )
         forests = trees.groupBy(self.key).agg(
-            F.sort_array(F.collect_list(F.struct(*TREE))).alias("trees")
+            F.expr(f"sum(if(stem = {CROWN}, n_roots, 0)) AS n_trees"), F.max("depth").alias("depth")
         )
         counts = examples.groupBy(self.key, "features").agg(*split_counts())
         trained = pin(counts.join(accuracy, self.key, "left").join(forests, self.key, "left"))
-        self._table.upsert(trained)
+        self._table.upsert(trained.unionByName(trees, allowMissingColumns=True))
         return trained
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -87,8 +95,7 @@ class Fleet:
 
         A model's examples need distinct values of ``row_id``, and finite ``inputs``.
         """
-        trees = self.models().select(self.key, F.inline("trees"))
-        return examples.join(vote(examples, trees, self.key), [self.key, "row_id"])
+        return examples.join(vote(examples, self.groves(), self.key), [self.key, "row_id"])
 
     @property
     def _table(self) -> KeyedTable:

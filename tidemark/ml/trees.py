@@ -1,147 +1,295 @@
-"""Growing the random forests of many models at once, from Spark histograms (Breiman, 2001).
+"""Growing the random forests of many models at once (Breiman 2001; Panda et al. 2009).
 
-A tree is one row, complete and stored level by level: node ``i`` sends an example to ``2i + 1`` if
-its input ``split_feature[i]`` is at most ``threshold[i]``, else to ``2i + 2``. ``leaf_share`` is
-the share of class 1 in each leaf. Each level is one pass: examples are joined to their model's
-trees, and counted by tree, node, feature and bin. Only those counts are shuffled, and every draw is
-a hash, so the forests do not depend on how the examples are partitioned.
+Spark finds each model's exact quantiles and packs its examples, as vectors of bins, into blocks of
+bounded size. While a node's examples lie in many blocks, each level is one pass: every block counts
+the smaller child of each split, Spark adds those counts up, and the sibling's are the rest of the
+parent's. The blocks stay where they are. What fits one block is brought to one task and grown to
+its end there: a few trees of a small model, or a branch of a deep tree of a large one.
+
+Both ways run the same steps, and every draw is a hash, so a forest depends neither on how the
+examples are partitioned nor on the size of the blocks.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import accumulate
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tidemark.functions import draws
 from tidemark.ml.classifier import Forest
+from tidemark.ml.groves import STEM, Growth, descend, pack
 from tidemark.operators.joins import Lookup, shuffle_partitions
 from tidemark.operators.ordering import number_rows
 from tidemark.sources.scratch import pin
 
-TREE = ("tree_no", "split_feature", "threshold", "leaf_share")
+BLOCK_VALUES = 1 << 18
+TREES_PER_GROVE = 10
+
+# The ``stem`` of a grove of whole trees or their tops; that of a branch is the node it continues.
+CROWN = -1
+GROVE = """
+    grove int, stem int, n_roots int, depth int,
+    feature array<int>, threshold array<double>, child array<int>, share array<double>"""
 
-# How likely a bootstrap sample is to hold an example at most 0, 1, 2, ... times.
-_POISSON = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(8)))
+_ARRAYS = ("feature", "threshold", "child", "share")
+_GROWING = "grove int, stem int, growth binary"
+_PIECE = "grove int, stem int, examples binary"
 # Votes are whole numbers, whose sum does not depend on their order.
 _VOTE = 10**9
 
+Columns = dict[str, Sequence]
+
+
+def grow_forests(
+    examples: DataFrame, key: str, forest: Forest, block_values: int = BLOCK_VALUES
+) -> DataFrame:
+    """The :data:`GROVE` rows of each ``key``, from its ``row_id``, ``inputs`` and ``target``."""
+    if not 2 <= forest.bins <= 256:
+        raise ValueError("a feature needs from 2 to 256 bins")
+    examples = pin(examples.selectExpr(key, "xxhash64(row_id) AS draw", "inputs", "target"))
+    models = Lookup.of(_layouts(examples, key, forest.bins, block_values), [key])
+    dealt = _in_blocks(examples, models, F.col("draw"))
+    blocks = _by_group(dealt, _each_block(models.table), [key, "block"], _pack, "examples binary")
+    depth = math.inf if forest.depth is None else forest.depth
+    roots = partial(_roots, forest.trees, depth, forest.seed)
+    small, large = models.where("n_blocks = 1"), models.where("n_blocks > 1")
+    sprouts = _by_row(small.table, key, roots, _GROWING)
+    if large.table.isEmpty():
+        return pin(_finished(sprouts, _whole(blocks, key, forest), key))
+
+    blocks = pin(blocks)
+    # A shuffle of each example for each tree pays only where many levels are still to come.
+    stem_values = block_values if forest.depth is None else 0
+    crowns = _grow_in_passes(_by_row(large.table, key, roots, _GROWING), blocks, key, stem_values)
+    pieces = _whole(small.onto_even(blocks, "left_semi"), key, forest)
+    if stem_values:
+        sprouts = sprouts.union(_by_row(crowns.table, key, _branches, _GROWING))
+        pieces = pieces.union(_by_row(crowns.onto(blocks, "inner"), key, _pieces, _PIECE))
+    return pin(_finished(sprouts, pieces, key).union(_by_row(crowns.table, key, _crown, GROVE)))
 
-def grow_forests(examples: DataFrame, key: str, forest: Forest) -> DataFrame:
-    """The :data:`TREE` rows of each ``key``, from its ``row_id``, ``inputs`` and ``target``."""
-    binned = _binned(examples.select(key, "row_id", "inputs", "target"), key, forest.bins)
-    binned = pin(binned.repartitionByRange(shuffle_partitions(binned.sparkSession), key, "row_id"))
-    roots = binned.groupBy(key).agg(F.array(F.avg("target")).alias("leaf_share"))
-    roots = roots.selectExpr(
-        key,
-        f"explode(sequence(0, {forest.trees - 1})) AS tree_no",
-        "cast(array() AS array<int>) AS split_feature",
-        "cast(array() AS array<double>) AS threshold",
-        "leaf_share",
-    )
-    trees = Lookup.of(roots, [key])
-    for depth in range(forest.depth):
-        placed = _descended(_bootstrapped(trees.onto(binned, "inner"), forest.seed), depth)
-        splits = _best_splits(_histograms(placed, key, forest.seed), key)
-        trees = Lookup.of(_one_level_deeper(trees.table, splits, key, depth), [key])
-    return trees.table
-
-
-def vote(rows: DataFrame, trees: DataFrame, key: str) -> DataFrame:
-    """For each ``key`` and ``row_id`` with a forest: its ``prediction`` and ``confidence``."""
-    forests = Lookup.of(trees, [key])
-    depth = (forests.table.agg(F.max(F.size("threshold"))).first()[0] or 0).bit_length()
-    leaves = _descended(forests.onto(rows.select(key, "row_id", "inputs"), "inner"), depth)
-    votes = F.expr(f"sum(bigint(leaf_share[node - size(threshold)] * {_VOTE}))")
-    share = votes / F.count("*") / _VOTE
-    return leaves.groupBy(key, "row_id").agg(
-        (share > 0.5).cast("int").alias("prediction"),
-        F.greatest(share, 1 - share).alias("confidence"),
-    )
 
+def vote(
+    rows: DataFrame, groves: DataFrame, key: str, block_values: int = BLOCK_VALUES
+) -> DataFrame:
+    """For each ``key`` and ``row_id`` with a forest: its ``prediction`` and ``confidence``.
 
-def _binned(examples: DataFrame, key: str, bins: int) -> DataFrame:
-    """Round each input up to the next of its model's exact quantiles, which names its bin."""
+    A block of rows meets all crowns of its model in one task, which sums their votes. Only a row
+    that ends at a stem goes on, to the task of that branch.
+    """
+    crowns, branches = (groves.where(f"stem {relation} {CROWN}") for relation in ("=", "<>"))
+    votes = _votes(rows.select(key, "row_id", "inputs"), crowns, [key], block_values)
+    if not branches.isEmpty():
+        votes = pin(votes)
+        onward = votes.where("at IS NOT NULL").select(key, "row_id", "at.*")
+        later = _votes(onward, branches, [key, "grove", "stem"], block_values)
+        votes = votes.union(later.select(*votes.columns)).groupBy(key, "row_id")
+        votes = votes.agg(F.sum("votes").alias("votes"), F.sum("voters").alias("voters"))
+    share = F.coalesce(F.try_divide("votes", "voters") / _VOTE, F.lit(0.5))
+    answers = (share > 0.5).cast("int"), F.greatest(share, 1 - share)
+    return votes.select(key, "row_id", *answers).toDF(key, "row_id", "prediction", "confidence")
+
+
+def _layouts(examples: DataFrame, key: str, bins: int, block_values: int) -> DataFrame:
+    """Each model's ``n_blocks``, and its ``cuts``: the distinct exact quantiles of each input."""
     values = examples.select(key, F.posexplode("inputs").alias("feature", "value"))
-    cuts = (
+    filled_up = f"cuts || array_repeat(double('inf'), {bins} - size(cuts))"
+    return (
         number_rows(values, [key, "feature"], ["value"])
         .where(f"row_no * {bins} DIV group_size > (row_no - 1) * {bins} DIV group_size")
-        .groupBy(key, "feature")
-        .agg(F.expr("sort_array(collect_set(value)) AS cuts"))
+        .groupBy(key, "feature", "group_size")
+        .agg(F.expr("sort_array(collect_set(value + 0D)) AS cuts"))
         .groupBy(key)
-        .agg(F.expr("sort_array(collect_list(struct(feature, cuts))).cuts AS cuts"))
+        .agg(
+            F.expr(f"sort_array(collect_list(struct(feature, {filled_up} AS own))).own AS cuts"),
+            F.ceil(F.sum("group_size") / block_values).alias("n_blocks"),
+        )
     )
-    rounded = F.expr("zip_with(inputs, cuts, (x, own) -> filter(own, cut -> cut >= x)[0])")
-    return Lookup.of(cuts, [key]).onto(examples).withColumn("inputs", rounded).drop("cuts")
 
 
-def _bootstrapped(pairs: DataFrame, seed: int) -> DataFrame:
-    """The pairs of example and tree that are in the tree's sample, and their ``weight`` there."""
-    drawn = pairs.withColumn("draw", draws.uniform(F.xxhash64("row_id", "tree_no"), seed, "sample"))
-    weight = sum((F.col("draw") > chance).cast("int") for chance in _POISSON)
-    return drawn.where(F.col("draw") > _POISSON[0]).withColumn("weight", weight)
+def _in_blocks(rows: DataFrame, sizes: Lookup, draw: Column) -> DataFrame:
+    counted = sizes.select("n_blocks").onto(rows, "inner")
+    return counted.withColumn("block", F.pmod(draw, F.col("n_blocks")))
 
 
-def _descended(pairs: DataFrame, depth: int) -> DataFrame:
-    """Add the ``node`` at which each example ends in each tree of up to that depth."""
-    child = "2 * node + 1 + int(inputs[split_feature[node]] > threshold[node])"
-    pairs = pairs.withColumn("node", F.lit(0))
-    for _ in range(depth):
-        pairs = pairs.withColumn("node", F.expr(f"if(node < size(threshold), {child}, node)"))
-    return pairs
+def _each_block(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("block", F.expr("explode(sequence(0L, n_blocks - 1))"))
 
 
-def _histograms(placed: DataFrame, key: str, seed: int) -> DataFrame:
-    """The weight of all examples and of the ``ones`` in each bin of the features a node tries."""
-    first = f"pmod(xxhash64({seed}, tree_no, node), size(inputs))"
-    stride = f"1 + pmod(xxhash64({seed}, node, tree_no, 1), greatest(size(inputs) - 1, 1))"
-    return (
-        placed.selectExpr("*", "posexplode(array_repeat(0, int(sqrt(size(inputs))))) AS (trial, _)")
-        .withColumn("feature", F.expr(f"int(({first} + trial * ({stride})) % size(inputs))"))
-        .groupBy(key, "tree_no", "node", "trial", "feature", F.expr("inputs[feature] AS cut"))
-        .agg(F.expr("sum(weight) AS n"), F.expr("sum(weight * target) AS ones"))
-    )
+def _whole(blocks: DataFrame, key: str, forest: Forest) -> DataFrame:
+    """The only block of a model, once for each of its groves."""
+    groves = f"explode(sequence(0, {forest.trees - 1}, {TREES_PER_GROVE})) AS grove"
+    return blocks.selectExpr(key, groves, f"{CROWN} AS stem", "examples")
 
 
-def _best_splits(histograms: DataFrame, key: str) -> DataFrame:
-    """For each tree, the ``splits`` by node that leave the least Gini impurity."""
-    left = Window.partitionBy("node", "trial", "tree_no", key).orderBy("cut")
-    whole = left.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    halves: dict[str, Column] = {}
-    for count in ("n", "ones"):
-        halves[f"left_{count}"] = F.sum(count).over(left)
-        halves[f"right_{count}"] = F.sum(count).over(whole) - F.sum(count).over(left)
-    # A half that no example reaches answers as its parent does.
-    split = """struct(
-        left_ones * (1 - left_ones / left_n) + right_ones * (1 - right_ones / greatest(right_n, 1)),
-        feature,
-        cut,
-        array(
-            left_ones / left_n, ifnull(try_divide(right_ones, right_n), left_ones / left_n)
-        ) AS shares)"""
-    return (
-        histograms.repartition(shuffle_partitions(histograms.sparkSession), key, "tree_no")
-        .withColumns(halves)
-        .withColumn("split", F.expr(split))
-        .groupBy(key, "tree_no", "node")
-        .agg(F.min("split").alias("split"))
-        .groupBy(key, "tree_no")
-        .agg(F.expr("map_from_entries(collect_list(struct(node, split))) AS splits"))
-    )
+def _grow_in_passes(sprouts: DataFrame, blocks: DataFrame, key: str, stem_values: int) -> Lookup:
+    """The growths once none of their nodes is open, by a pass over the blocks for each level."""
+    growths = Lookup.of(sprouts.withColumn("is_done", F.lit(False)), [key])
+    while not (growing := growths.where("NOT is_done")).table.isEmpty():
+        fields = "grove int, cell long, weight double, peak double"
+        tallies = _by_row(growing.onto(blocks, "inner"), key, _tally, fields)
+        summed = tallies.groupBy(key, "grove", "cell").agg(
+            F.sum("weight").alias("weight"), F.max("peak").alias("peak")
+        )
+        split, fields = partial(_split, stem_values), "stem int, growth binary, is_done boolean"
+        deeper = _by_group(growing.table, summed, [key, "grove"], split, fields)
+        done = growths.table.where("is_done").hint("rebalance")
+        growths = Lookup.of(deeper.union(done), [key])
+    return growths
 
 
-def _one_level_deeper(trees: DataFrame, splits: DataFrame, key: str, depth: int) -> DataFrame:
-    split = f"splits[{2**depth - 1} + i]"
+def _finished(sprouts: DataFrame, pieces: DataFrame, key: str) -> DataFrame:
+    fields = GROVE.partition("stem int,")[2]
+    return _by_group(sprouts, pieces, [key, "grove", "stem"], _finish, fields)
 
-    def of_each_leaf(part: str, unreached: str) -> str:
-        return f"transform(leaf_share, (share, i) -> ifnull({split}.{part}, {unreached}))"
 
-    return trees.join(splits, [key, "tree_no"], "left").selectExpr(
-        key,
-        "tree_no",
-        f"split_feature || {of_each_leaf('feature', '0')} AS split_feature",
-        f"threshold || {of_each_leaf('cut', '0D')} AS threshold",
-        f"flatten({of_each_leaf('shares', 'array(share, share)')}) AS leaf_share",
-    )
+def _votes(rows: DataFrame, groves: DataFrame, keys: list[str], block_values: int) -> DataFrame:
+    """Each row's ``votes`` and ``voters``, and a row more for each stem that it is ``at``."""
+    n_blocks = F.ceil(F.sum(F.size("inputs")) / block_values).alias("n_blocks")
+    sizes = Lookup.of(rows.groupBy(*keys).agg(n_blocks), keys)
+    fields = f"""
+        row_id {rows.schema["row_id"].dataType.simpleString()}, votes long, voters long,
+        at struct<grove: int, stem: int, inputs: array<double>>"""
+    dealt, copies = _in_blocks(rows, sizes, F.xxhash64("row_id")), sizes.onto_even(groves, "inner")
+    return _by_group(dealt, _each_block(copies), [*keys, "block"], _vote, fields)
+
+
+def _by_row(
+    rows: DataFrame, key: str, work: Callable[[dict], Iterable[Columns]], fields: str
+) -> DataFrame:
+    """The ``key`` of each row with the ``fields`` of the rows that the work makes of it."""
+    schema = StructType([rows.schema[key], *StructType.fromDDL(fields)])
+    shape = to_arrow_schema(schema)
+
+    def on_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch[n : n + 1] for batch in batches for n in range(len(batch))):
+            yield from (_labelled(row, made, shape) for made in work(row.to_pylist()[0]))
+
+    return rows.mapInArrow(on_batches, schema)
+
+
+def _by_group(
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[pa.Table, pa.Table], Iterable[Columns]],
+    fields: str,
+) -> DataFrame:
+    """:func:`_by_row` for each bounded group of the rows, with the others that share its keys."""
+    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(fields)])
+    shape, parts = to_arrow_schema(schema), shuffle_partitions(rows.sparkSession)
+
+    def on_group(own: pa.Table, other: pa.Table) -> pa.Table:
+        made = work(own, other) if len(own) else ()
+        return pa.Table.from_batches([_labelled(own, columns, shape) for columns in made], shape)
+
+    # The work is large for its bytes, so partitions must not be merged by their size. The others
+    # get columns of their own, since both sides may stem from one table.
+    renamed = others.select(*[F.col(name).alias(name) for name in others.columns])
+    left, right = (side.repartition(parts, *keys).groupBy(*keys) for side in (rows, renamed))
+    return left.cogroup(right).applyInArrow(on_group, schema)
+
+
+def _labelled(source: pa.Table | pa.RecordBatch, made: Columns, shape: pa.Schema) -> pa.RecordBatch:
+    """Columns under a schema; those that they lack repeat the source's first row, or are null."""
+    size = len(next(iter(made.values())))
+
+    def column(field: pa.Field) -> pa.Array:
+        if field.name in made:
+            return pa.array(made[field.name], field.type)
+        known = field.name in source.schema.names
+        return pa.repeat(source[field.name][0] if known else None, size).cast(field.type)
+
+    return pa.record_batch([column(field) for field in shape], shape)
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _pack(examples: pa.Table, model: pa.Table) -> Iterator[Columns]:
+    draws, targets = examples["draw"].to_numpy(), examples["target"].to_numpy()
+    cuts = np.array(model["cuts"][0].as_py())
+    yield {"examples": [pack(draws, _matrix(examples["inputs"]), targets, cuts)]}
+
+
+def _roots(n_trees: int, max_depth: float, seed: int, model: dict) -> Iterator[Columns]:
+    for first in range(0, n_trees, TREES_PER_GROVE):
+        trees = range(first, min(first + TREES_PER_GROVE, n_trees))
+        growth = Growth.of_trees(trees, np.array(model["cuts"]), max_depth, seed)
+        yield {"grove": [first], "stem": [CROWN], "growth": [growth.freeze()]}
+
+
+def _tally(row: dict) -> Iterator[Columns]:
+    """A block's counts and peaks as numbered cells, those of the peaks below zero."""
+    growth = Growth.thaw(row["growth"])
+    counts, peaks = (figures.ravel() for figures in growth.tally(growth.sample(row["examples"])))
+    counted, reached = np.flatnonzero(counts), np.flatnonzero(peaks > -np.inf)
+    yield {"cell": counted, "weight": counts[counted]}
+    yield {"cell": ~reached, "peak": peaks[reached]}
+
+
+def _split(stem_values: int, growing: pa.Table, summed: pa.Table) -> Iterator[Columns]:
+    growth, cells = Growth.thaw(growing["growth"][0].as_py()), summed["cell"].to_numpy()
+    counts, peaks = growth.tally(growth.sample(b""))
+    counts.flat[cells[cells >= 0]] = summed["weight"].drop_null().to_numpy()
+    peaks.flat[~cells[cells < 0]] = summed["peak"].drop_null().to_numpy()
+    growth.split(counts, peaks, stem_values // len(growth.cuts))
+    yield {"growth": [growth.freeze()], "is_done": [growth.is_done]}
+
+
+def _branches(crown: dict) -> Iterator[Columns]:
+    growth = Growth.thaw(crown["growth"])
+    stems = np.flatnonzero(growth.nodes["feature"] == STEM)
+    yield {"stem": stems, "growth": [growth.branch(stem).freeze() for stem in stems]}
+
+
+def _pieces(row: dict) -> Iterator[Columns]:
+    """The examples of a block that have reached each stem."""
+    growth = Growth.thaw(row["growth"])
+    sample = growth.sample(row["examples"])
+    sample = sample.keep(growth.nodes["feature"][sample.at] == STEM)
+    sample = sample.keep(np.argsort(sample.at))
+    stems, starts = np.unique(sample.at, return_index=True)
+    pieces = [sample.block[rows].tobytes() for rows in np.split(sample.rows, starts)[1:]]
+    yield {"stem": stems, "examples": pieces}
+
+
+def _finish(sprout: pa.Table, pieces: pa.Table) -> Iterator[Columns]:
+    growth = Growth.thaw(sprout["growth"][0].as_py())
+    growth.finish(b"".join(pieces["examples"].to_pylist()))
+    yield _grove(growth)
+
+
+def _crown(row: dict) -> Iterator[Columns]:
+    yield _grove(Growth.thaw(row["growth"]))
+
+
+def _grove(growth: Growth) -> Columns:
+    figures = {"n_roots": [growth.n_roots], "depth": [growth.nodes["depth"].max()]}
+    return figures | {name: [growth.nodes[name].copy()] for name in _ARRAYS}
+
+
+def _vote(rows: pa.Table, groves: pa.Table) -> Iterator[Columns]:
+    inputs, ids = _matrix(rows["inputs"]), rows["row_id"].combine_chunks()
+    votes, voters = np.zeros((2, len(rows)), np.int64)
+    for grove in groves.to_struct_array() if len(groves) else ():
+        nodes = {name: grove[name].values.to_numpy() for name in _ARRAYS}
+        roots, own = np.divmod(np.arange(grove["n_roots"].as_py() * len(rows)), len(rows))
+        at = descend(nodes, inputs, own, roots)
+        goes_on = nodes["feature"][at] == STEM
+        shares = np.where(goes_on, np.nan, nodes["share"][at]).reshape(-1, len(rows))
+        votes += np.nan_to_num(shares * _VOTE).astype(np.int64).sum(axis=0)
+        voters += np.isfinite(shares).sum(axis=0)
+        if len(own := own[goes_on]):
+            where = pa.repeat(grove["grove"], len(own)), at[goes_on], rows["inputs"].take(own)
+            place = pa.table(where, ["grove", "stem", "inputs"]).to_struct_array().combine_chunks()
+            yield {"row_id": ids.take(own), "at": place}
+    if len(groves):
+        yield {"row_id": ids, "votes": votes, "voters": voters}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.bands import POSSIBLE_DRIFT
 from tidemark.jobs import csv_models, training
+from tidemark.jobs.challengers import challenge
 from tidemark.jobs.registry import ModelRegistry
 from tidemark.jobs.training import DEFAULT_MODEL_NAME, model_folder
 from tidemark.ml.classifier import MODEL_VERSION, Classifier
@@ -60,13 +61,17 @@ def score_batch(
 def score_per_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Score each current row with its own model's forest, training the fleet first if need be."""
     baseline, current = _sides(spark, data_dir)
-    fleet = Fleet(spark, output_folder(spark, out, "fleet"))
-    if not fleet.is_stored():
-        fleet.train(baseline)
+    fleet = _stored_fleet(baseline, out)
     scored = fleet.predict(training.scorable_rows(current, feature_columns(baseline)))
     return scored.select("row_id", *MODEL, "prediction", "confidence")
 
 
+def retrain_and_compare(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Retrain each model on its production rows, to full depth; promote it if it beats the old."""
+    baseline, current = _sides(spark, data_dir)
+    return challenge(_stored_fleet(baseline, out), current, feature_columns(baseline))
+
+
 def csv_train_and_score(
     spark: SparkSession, data_dir: str, out: str | None = None, pairs: str | None = None
 ) -> DataFrame:
@@ -129,6 +134,13 @@ def accuracy_versus_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.daily_accuracy_and_drift(predictions, profile)
 
 
+def _stored_fleet(baseline: DataFrame, out: str | None) -> Fleet:
+    fleet = Fleet(baseline.sparkSession, output_folder(baseline.sparkSession, out, "fleet"))
+    if not fleet.is_stored():
+        fleet.train(baseline)
+    return fleet
+
+
 def _baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline with its own columns, among which training finds the features by name."""
     return read_as_stored(spark, data_dir, "baseline_rows")
