@@ -60,6 +60,13 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
     return str(folder)
 
 
+def corrupt(*files: Path) -> None:
+    """Make files unreadable, to show that a job does without them."""
+    assert files
+    for file in files:
+        file.write_text("deliberately corrupted, so that reading it would fail")
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with timestamps in UTC."""
     return _sorted_rows((result.select(*columns) if columns else result).toArrow())

@@ -9,7 +9,7 @@ from tidemark import cli
 from tidemark.plans import external, psi, streams_sql
 from tidemark.sources import broker
 from tidemark.sources.stores import Log
-from tidemark.sources.tables import read_table, stream_table
+from tidemark.sources.tables import SCHEMAS, read_table, table_path
 
 
 def test_options_follow_the_parameters_of_the_plan():
@@ -76,7 +76,8 @@ def test_the_kafka_commands_with_files_in_place_of_the_broker(
     spark, awkward_tables, out, monkeypatch
 ):
     sent = []
-    log = stream_table(spark, awkward_tables, "feature_messages")
+    reader = spark.readStream.schema(SCHEMAS["feature_messages"])
+    log = reader.parquet(table_path(awkward_tables, "feature_messages"))
     monkeypatch.setattr(broker, "kafka_stream", lambda *_: log)
     monkeypatch.setattr(broker, "send_to_kafka", lambda messages, _: sent.append(messages.count()))
     checks = external.kafka_drift_detection(

@@ -143,7 +143,7 @@ def test_each_current_row_is_scored_or_set_aside(spark, tables, trained):
 
 def test_live_scoring_equals_batch_scoring_and_publishes_once(spark, tables, trained):
     folder, _ = trained
-    streams.stream_score(spark, tables, folder, files_per_batch=1)
+    streams.stream_score(spark, tables, folder, deliveries=3)
     live = streams.stream_score(spark, tables, folder)
     decoded = messages.decode_messages(spark, tables)
     classifier = Classifier.load(spark, model_folder(folder, "classifier"))
@@ -216,7 +216,7 @@ def test_trees_learn_an_interaction_and_cope_with_one_row(spark):
     rows += [("lone", n, [float(n)], 1) for n in range(1999, 2100)]
     examples = frame(spark, "model string, row_id int, inputs array<double>, target int", rows)
     trees = grow_forests(examples.where("row_id < 2000"), "model", Forest(trees=25))
-    assert trees.count() == 50
+    assert trees.agg(F.sum("n_roots")).first()[0] == 50
     held_out = examples.where("row_id >= 2000")
     scored = held_out.join(vote(held_out, trees, "model"), ["model", "row_id"])
     assert accuracy(scored.where("model = 'xor'")) > 0.95
@@ -230,10 +230,12 @@ def test_each_model_learns_its_own_rule_under_any_partitioning(spark, large_spar
         return fleet, {row.model_name: row for row in fleet.models().collect()}
 
     fleet, rows = train(spark, 1)
-    assert train(large_spark, 7)[1] == rows
+    other_fleet, other_rows = train(large_spark, 7)
+    assert other_rows == rows
+    assert_rows(other_fleet.groves(), rows_of(fleet.groves()))
     unusable = rows.pop("unusable")
-    assert (unusable.usable_rows, unusable.accuracy, unusable.trees) == (0, None, None)
-    assert all(len(row.trees) == 20 and row.accuracy >= 0.85 for row in rows.values())
+    assert (unusable.usable_rows, unusable.accuracy, unusable.n_trees) == (0, None, None)
+    assert all(row.n_trees == 20 and row.accuracy >= 0.85 for row in rows.values())
     held_out = usable_rows(read_table(spark, tables, "baseline_rows")).where("split = 'test'")
     scored = fleet.predict(held_out.select(held_out.columns[::-1]))
     as_stored = scored.groupBy("model_name").agg(F.expr("avg(int(prediction = target))"))
@@ -254,3 +256,38 @@ def test_current_rows_are_scored_by_their_own_model(spark, tables):
         SELECT DISTINCT row_id FROM current_rows WHERE {FINITE} AND model_name <> 'unusable'"""
     assert_rows(scored, zip(sql_result(tables, scorable)["row_id"].to_pylist()), "row_id")
     assert accuracy(scored.join(read_table(spark, tables, "current_rows"), "row_id")) >= 0.9
+
+
+def test_a_retrained_forest_is_promoted_only_where_it_wins_the_last_day(spark, tmp_path, out):
+    def rows(model, day, targets):
+        values = [dict.fromkeys(FEATURES, float(n % 2)) | {"feature6": NAN} for n in range(40)]
+        common = {"model_name": model, "batch_date": at(86_400 * day).date(), "segment": ""}
+        return [common | own | {"target": targets[n % 2]} for n, own in enumerate(values)]
+
+    def numbered(*parts):
+        return [row | {"row_id": n} for n, row in enumerate(sum(parts, []))]
+
+    baseline = numbered(rows("same", 0, (0, 1)), rows("flipped", 0, (0, 1)))
+    current = numbered(
+        *[rows(model, day, (0, 1)) for model in ("same", "new") for day in (0, 1)],
+        *[rows("flipped", day, (1, 0)) for day in (0, 1, 2)],
+        rows("flipped", 3, (None, 2)),
+        rows("one day", 0, (0, 1)),
+    )
+    data_dir = write_tables(tmp_path, baseline_rows=baseline, current_rows=current * 2)
+    result = models.retrain_and_compare(spark, data_dir, out)
+    right = [F.expr(f"count_if({age}_prediction = target)") for age in ("old", "new")]
+    expected = [("same", False, 80, 80), ("new", True, 0, 80), ("flipped", True, 0, 120)]
+    assert_rows(result.groupBy("model_name", "promote").agg(*right), expected)
+    recorded = ("model_name", "training_samples", "old_accuracy", "new_accuracy", "greatest_depth")
+    expected = [("same", 40, 1.0, 1.0, 1), ("new", 40, 0.0, 1.0, 1), ("flipped", 80, 0.0, 1.0, 1)]
+    assert_rows(Log(spark, f"{out}/comparisons", "json").read(), expected, *recorded)
+    assert_rows(Fleet(spark, out).models(), [("same",), ("flipped",)], "model_name")
+
+
+def test_retrained_forests_know_their_training_rows_and_generalise(spark, sample_tables):
+    result = models.retrain_and_compare(spark, sample_tables)
+    answers = result.withColumnRenamed("new_prediction", "prediction")
+    assert accuracy(answers.where("split = 'train'")) >= 0.99
+    assert accuracy(answers.where("split = 'test'")) >= 0.8
+    assert result.count() == result.select("row_id").distinct().count()

@@ -1,19 +1,25 @@
 """Files, stores and shared scratch space."""
 
+import random
+import re
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from tests.support import INF, NAN, assert_rows, at, frame, rows_of
-from tidemark.sources import broker, files
+from tests.support import INF, NAN, assert_rows, at, corrupt, frame, rows_of
+from tidemark.functions.clock import utc_date
+from tidemark.sources import broker, files, stores
 from tidemark.sources.actions import together
 from tidemark.sources.files import export_csv, read_csv
+from tidemark.sources.id_sets import IdSet
+from tidemark.sources.inboxes import FileInbox
+from tidemark.sources.indexed_logs import IndexedLog
 from tidemark.sources.scratch import CHECKPOINT_SETTING, output_folder, shared_folder
 from tidemark.sources.stores import KeyedTable, Log, PartitionedTable, Table
-from tidemark.sources.tables import stream_table
 
 PAIR = "key string, n int"
 TEXTS = ["", " padded ", 'a,"b"', "two\nlines", "cr\rlf\r\n", "back\\slash", "#é", None]
@@ -94,12 +100,80 @@ def test_upsert_replaces_all_rows_of_a_key(spark, out):
     assert table.read(before=1).count() == 4
 
 
-def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, out):
+def test_an_upsert_of_a_hundred_keys_in_a_million_writes_a_hundred_rows(spark, out):
     table = KeyedTable(spark, out, ["id"])
-    table.upsert(spark.range(1000).selectExpr("id", "0 AS n"))
-    table.upsert(spark.range(1).selectExpr("id", "1 AS n"))
-    assert [len(list(Path(table.folder(step)).glob("bucket=*"))) for step in (0, 1)] == [16, 1]
-    assert_rows(table.read().groupBy("n").count(), [(0, 999), (1, 1)])
+    table.upsert(spark.range(1_000_000).selectExpr("id", "0 AS n"))
+    table.upsert(spark.range(0, 1_000_000, 10_000).selectExpr("id", "1 AS n"))
+    assert table.read_step(1).count() == 100
+    current = KeyedTable(spark, out).read()
+    assert_rows(current.groupBy("n").count(), [(0, 999_900), (1, 100)])
+    assert "SortMergeJoin" not in current._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_runs_are_merged_in_tiers_and_the_newest_rows_still_win(
+    spark, out, tmp_path, monkeypatch, keys
+):
+    monkeypatch.setattr(stores, "FAN_IN", 3)
+    table, states = KeyedTable(spark, out, keys, F.length("key") if keys else None), [{}]
+    for step in range(13):
+        rows = {"k" * (step * n % 7): step for n in range(1, step % 4 + 1)} | {None: step}
+        table.upsert(frame(spark, PAIR, rows.items()))
+        states.append(states[-1] | rows if keys else rows)
+    current = {re.search(r"step=(\d+)", file)[1] for file in table.read(PAIR).inputFiles()}
+    assert current == {"8", "11", "12"}
+    expired = KeyedTable(spark, without_superseded(table, tmp_path / "rest"))
+    assert expired.steps() == [8, 11, 12]
+    assert_rows(expired.read(PAIR), states[13].items())
+    assert_rows(expired.read(PAIR, before=12), states[12].items())
+
+
+@pytest.mark.parametrize("file_format", ["json", "csv"])
+def test_an_indexed_log_reads_no_old_entry_and_no_other_days_keys(spark, out, file_format):
+    def append(*rows):
+        indexed.append_new(frame(spark, "key string, ts timestamp", rows))
+
+    log, today = Log(spark, out, file_format), at(86_400)
+    indexed = IndexedLog(log, ["key", "ts"], utc_date("ts"))
+    append(("a", at(0)), ("b", today), (None, today))
+    first_day = min(Path(out).glob("_keys/*/period=*"))
+    corrupt(*Path(out).glob(f"*/*.{file_format}"), *first_day.glob("*.parquet"))
+    append(("b", today), (None, today), ("c", today))
+    assert_rows(log.read_step(1), [("c",)], "key")
+
+
+def test_an_index_that_a_crash_left_behind_catches_up(spark, out):
+    def bundled(entries):
+        return entries.groupBy("n").agg(F.collect_list(F.struct("key")).alias("entries"))
+
+    log = Log(spark, out, "json", ("n",))
+    log.write(bundled(frame(spark, PAIR, [("a", 1), ("b", 1)])))
+    indexed = IndexedLog(log, ["n", "key"], listed_in="entries")
+    indexed.append_new(frame(spark, PAIR, [("a", 1), ("a", 2), ("c", 1)]), bundled)
+    assert_rows(log.read_step(1), [(1, ["c"]), (2, ["a"])], "n", "entries.key")
+    assert indexed.index.read().count() == 4
+
+
+def test_an_id_set_is_exact_in_lists_and_bitmaps_and_at_their_edges(spark, out):
+    draws, ids, known = random.Random(1), IdSet(spark, out, "id", ["key"]), set()
+    edges = [None, -(2**63), -32_769, -32_768, -1, 0, 7, 8, 32_767, 32_768, 2**63 - 1]
+    for step, size in enumerate([300, 300, 3000, 3000]):
+        numbers = [*draws.choices(range(-900, 900), k=size), *draws.choices(edges, k=15)]
+        arrived = [(draws.choice(["a", None]), number) for number in numbers]
+        rows = frame(spark, "key string, id long", arrived)
+        assert_rows(ids.unseen(rows, step), set(arrived) - known)
+        ids.add(rows, step)
+        known |= set(arrived)
+
+
+def test_an_id_set_grows_by_the_block_and_a_late_id_rewrites_one(spark, out):
+    ids = IdSet(spark, out, "id")
+    ids.add(spark.range(1_000_000).where("id <> 5"), 0)
+    assert ids.blocks.read().count() == 31 and files.folder_bytes(spark, out) < 1_000_000 / 8
+    assert_rows(ids.unseen(spark.range(10), 1), [(5,)])
+    ids.add(spark.range(10), 1)
+    assert ids.blocks.read_step(1).count() == 1
+    assert ids.unseen(spark.range(1_000_000), 2).isEmpty()
 
 
 def test_an_append_reads_no_other_day(spark, out):
@@ -193,7 +267,7 @@ def test_an_empty_store_needs_a_schema(spark, out):
 
 def test_a_missing_table_cannot_be_streamed(spark, out):
     with pytest.raises(AnalysisException):
-        stream_table(spark, out, "metric_events")
+        FileInbox(spark, f"{out}/inbox", f"{out}/table.parquet", PAIR).publish()
 
 
 def test_csv_export_replaces_the_folder_and_can_be_read_with_inferred_types(spark, out):

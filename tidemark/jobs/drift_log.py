@@ -12,6 +12,7 @@ from tidemark.functions.bands import DRIFT_STATUS
 from tidemark.functions.clock import LOG_TIME, utc_text
 from tidemark.functions.numeric import finite
 from tidemark.sources.actions import together
+from tidemark.sources.indexed_logs import IndexedLog
 from tidemark.sources.stores import Log
 
 LOGGED_PLACES = 4
@@ -40,13 +41,14 @@ class DriftLog:
         self.spark = spark
         self.lines = Log(spark, f"{folder}/drift_log", "csv", ("day",) if by_day else ())
         self.outbox = replace(self.lines, path=f"{folder}/outbox", file_format="json")
+        self._day = F.col("day") if by_day else None
 
     def append_new(self, entries: DataFrame, keys: Sequence[str]) -> None:
         """Record the :func:`log_entries` whose keys are not on record yet."""
         together(
             self.spark,
-            lambda: self.lines.append_new(_lines(entries), keys),
-            lambda: self.outbox.append_new(_alerts(entries), keys),
+            lambda: IndexedLog(self.lines, keys, self._day).append_new(_lines(entries)),
+            lambda: IndexedLog(self.outbox, keys, self._day).append_new(_alerts(entries)),
         )
 
     def write(self, entries: DataFrame, step: int | None = None) -> None:

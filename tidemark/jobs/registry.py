@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import registry
 from tidemark.sources.actions import together
 from tidemark.sources.files import no_rows
+from tidemark.sources.id_sets import IdSet
 from tidemark.sources.stores import KeyedTable, Log
 from tidemark.sources.tables import SCHEMAS
 
@@ -33,14 +34,14 @@ class ModelRegistry:
         self._initial = no_rows(spark, SCHEMAS["model_versions"]) if initial is None else initial
         self._versions = KeyedTable(spark, f"{folder}/versions", registry.VERSION_KEY)
         self._outcomes = Log(spark, f"{folder}/outcomes")
+        self._decided = IdSet(spark, f"{folder}/decided", "call_id")
         self._events = Log(spark, f"{folder}/events", "json")
         self._refused = Log(spark, f"{folder}/refused")
 
     def versions(self, before: int | None = None) -> DataFrame:
         """The registry as it stands, or as it stood before a step."""
-        if before == 0 or self._versions.next_step() == 0:
-            return self._initial
-        return self._versions.read(SCHEMAS["model_versions"], before)
+        before = self._versions.next_step() if before is None else before
+        return self._versions.read(SCHEMAS["model_versions"], before) if before else self._initial
 
     def events(self) -> DataFrame:
         """The event of every call that took effect."""
@@ -83,8 +84,7 @@ class ModelRegistry:
             if step > 0 and not self._versions.has(step - 1):
                 self._carry_out(step - 1)
         if not self._outcomes.has(step):
-            relevant = registry.distinct_calls(calls.where(F.col("operation").isin(*operations)))
-            new = self._outcomes.unseen(relevant, ["call_id"])
+            new = self._decided.unseen(calls.where(F.col("operation").isin(*operations)), step)
             self._outcomes.write(decide(self.versions(before=step), new), step)
         return self._carry_out(step)
 
@@ -97,6 +97,7 @@ class ModelRegistry:
             self.spark,
             lambda: self._refused.write(refused, step),
             lambda: self._events.write(_as_events(outcomes), step),
+            lambda: self._decided.add(outcomes, step),
         )
         changed = registry.changed_versions(outcomes)
         if step == 0:

@@ -45,6 +45,11 @@ def join_on(
     return joined.drop(*twins.values())
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each of the rows takes."""
+    return F.expr(" + ".join(_bytes(_quoted(field.name), field.dataType) for field in rows.schema))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with few rows per key, prepared for joining onto far larger ones.
@@ -61,8 +66,7 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
         """Compute the table, and measure it on the way."""
-        fields = [_bytes(_quoted(field.name), field.dataType) for field in table.schema]
-        table, (size,) = pin_measured(table, F.expr(f"sum({' + '.join(fields)})"))
+        table, (size,) = pin_measured(table, F.sum(row_bytes(table)))
         return cls(table, tuple(keys), size or 0)
 
     @property

@@ -85,8 +85,13 @@ def export_csv(rows: DataFrame, path: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it vanish."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(1).select(F.lit(None).cast(struct).alias("row")).select("row.*").limit(0)
+    row = F.lit(None).cast(as_struct(schema))
+    return spark.range(1).select(row.alias("row")).select("row.*").limit(0)
+
+
+def as_struct(schema: Schema) -> StructType:
+    """The schema as a type, also if it is given as text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -101,6 +106,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(located)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    filesystem, located = _locate(spark, path)
+    return filesystem.isDirectory(located)
+
+
 def find(spark: SparkSession, path: str, *pattern: str) -> list[list[str]]:
     """What matches a glob pattern for each level below a folder, as the names on those levels."""
     filesystem, wanted = _locate(spark, "/".join([path, *pattern]))
@@ -113,11 +124,16 @@ def complete_folders(spark: SparkSession, path: str) -> list[str]:
     return [name for name, _ in find(spark, path, "*", _DONE_MARKER)]
 
 
-def move_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Put a folder of files in a place that is free, and mark it as complete there."""
-    _rename(spark, source, target)
-    filesystem, marker = _locate(spark, f"{target}/{_DONE_MARKER}")
-    filesystem.createNewFile(marker)
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in a folder."""
+    filesystem, located = _locate(spark, path)
+    return filesystem.getContentSummary(located).getLength()
+
+
+def leave_mark(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one."""
+    filesystem, located = _locate(spark, path)
+    filesystem.createNewFile(located)
 
 
 def make_way(spark: SparkSession, path: str) -> None:

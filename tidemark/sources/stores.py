@@ -10,30 +10,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StructType
 
 from tidemark.operators.joins import Lookup, join_on
 from tidemark.sources.files import (
     Schema,
+    as_struct,
     complete_folders,
-    exists,
     find,
     is_complete,
-    move_folder,
+    leave_mark,
     no_rows,
     read_folder,
     write_folder,
 )
-from tidemark.sources.scratch import pin_measured
 
-BUCKETS = 16
+# So many runs of a tiered store are merged into one.
+FAN_IN = 8
 
 _PREFIX = "step="
 # Spark's readers skip a folder of such a name, so they never see an entry twice.
 _SEGMENTS = "_segments"
+_KEYS = "_key_columns"
 _COPIES_AT_ONCE = 65_536
 
 
@@ -149,33 +151,15 @@ class Log(_Steps):
             .select(*rows.columns)
         )
 
-    def adopt(self, folder: str, schema: Schema) -> None:
-        """Make a folder of files that this job has just written the next step, without a copy."""
-        if exists(self.spark, self.folder(self.next_step())):
-            self.write(no_rows(self.spark, schema))
-        move_folder(self.spark, folder, self.folder(self.next_step()))
-
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys are not in the log yet."""
         self.write(self.unseen(rows, keys))
 
     def _keys_near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The logged keys that one of the rows may have, without reading all of history.
-
-        They lie in the rows' partitions, and between the rows' least and greatest ids. Parquet
-        skips the other row groups by their statistics; a late row only widens the range.
-        """
+        """The logged keys that one of the rows may have, without reading all of history."""
         # CSV columns are found by position, so only a CSV log must be read in full width.
         stored = rows if self.file_format == "csv" else rows.select(*{*keys, *self.partition_by})
-        entries = self.read(stored.schema)
-        ids = [key for key in keys if isinstance(rows.schema[key].dataType, IntegralType)]
-        extents = {key: F.array(F.min(key), F.max(key)) for key in ids}
-        extents |= {column: F.collect_set(column) for column in self.partition_by}
-        for name, values in zip(extents, rows.agg(*extents.values()).first() if extents else ()):
-            column = F.col(name)
-            near = column.isin(values) if name in self.partition_by else column.between(*values)
-            entries = entries.where(near | column.isNull())
-        return entries.select(*keys)
+        return self.read(stored.schema).where(near(rows, keys, self.partition_by)).select(*keys)
 
     @property
     def _segments(self) -> _Steps:
@@ -229,31 +213,126 @@ class PartitionedTable(_Steps):
         return [(name.partition("=")[2], f"{self.folder(step)}/{name}") for step, name in complete]
 
 
-class KeyedTable(PartitionedTable):
-    """A table in buckets, of which an upsert reads and rewrites only those that it touches."""
+class TieredLog(_Steps):
+    """An append-only table that stays a few *runs*, however many steps it has taken.
+
+    Every eighth step takes in the seven before it, every 64th also the seven runs before those, and
+    so on. A row is thus rewritten once for each power of eight, and which runs are current follows
+    from the number of steps, so a stream finds them without a listing. No step may be skipped.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), bucket: Column | None = None
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), period: Column | None = None
     ) -> None:
-        """``bucket`` is an integer that follows from the keys, such as a day; by default a hash."""
-        super().__init__(spark, path, "bucket")
+        """Files are sorted by the ``keys``, and filed by ``period``, an integer such as a day."""
+        super().__init__(spark, path, partition_by=() if period is None else ("period",))
         self.keys = list(keys)
-        self.bucket = F.pmod(F.xxhash64(F.lit(0), *keys), BUCKETS) if bucket is None else bucket
+        self.filing = {} if period is None else {"period": period}
 
-    def read(self, schema: Schema | None = None, before: int | None = None) -> DataFrame:
-        """The current rows, or those before a step. A schema allows an empty table."""
-        return super().read(schema, before).drop("bucket")
+    def read(
+        self, schema: Schema | None = None, before: int | None = None, only: Column | None = None
+    ) -> DataFrame:
+        """The current rows, or those before a step. A schema allows an empty table.
 
-    def upsert(self, rows: DataFrame, step: int | None = None) -> None:
-        """Store the rows in place of those that share their keys; of all, if there are no keys."""
+        ``only`` is a condition on the keys and on ``period``, which spares the other files.
+        """
+        return self._combined(_runs(self.next_step() if before is None else before), schema, only)
+
+    def append(self, rows: DataFrame, step: int | None = None) -> None:
+        """Store the rows as the given step, by default the next one, unless it is complete."""
         step = self.next_step() if step is None else step
         if self.has(step):
             return
-        placed = rows.withColumn("bucket", self.bucket)
-        if folders := self._partitions(step):
-            placed, (buckets,) = pin_measured(placed, F.collect_set(F.col("bucket").cast("string")))
-            touched = [folders[bucket] for bucket in buckets or [] if bucket in folders]
-            stored = self._load(touched, rows.schema).withColumn("bucket", self.bucket)
-            replaced = placed.select(*self.keys, "bucket").distinct()
-            placed = placed.unionByName(join_on(stored, replaced, replaced.columns, "left_anti"))
-        self.write(placed.hint("rebalance", "bucket"), step)
+        if taken_in := [run for run in _runs(step) if run not in _runs(step + 1)]:
+            earlier = self._labelled(taken_in, rows.schema)
+            newest = rows.withColumn("step", F.lit(step))
+            rows = self._current(earlier.unionByName(newest), taken_in)
+        filed = rows.withColumns(self.filing).hint("rebalance", *self.partition_by)
+        order = [*self.partition_by, *self.keys]
+        self.write(filed.sortWithinPartitions(*order) if order else filed, step)
+
+    def superseded(self) -> list[str]:
+        """The folders of the steps that were merged into a run before the newest step."""
+        needed = {*_runs(self.next_step()), *_runs(self.next_step() - 1)}
+        return [self.folder(step) for step in self.steps() if step not in needed]
+
+    def _combined(self, runs: list[int], schema: Schema | None, only: Column | None) -> DataFrame:
+        if not runs:
+            return self._load([], schema)
+        rows = self._labelled(runs, schema, only)
+        return self._current(rows, runs) if len(runs) > 1 else rows.drop("step")
+
+    def _labelled(
+        self, runs: list[int], schema: Schema | None, only: Column | None = None
+    ) -> DataFrame:
+        """The rows of some runs, each with the ``step`` of its run."""
+        labels = StructType.fromDDL(", ".join(f"{name} long" for name in ("step", *self.filing)))
+        schema = schema and StructType([*as_struct(schema), *labels])
+        rows = read_folder(self.spark, [*map(self.folder, runs)], schema, basePath=self.path)
+        return (rows if only is None else rows.where(only)).drop("period")
+
+    def _current(self, labelled: DataFrame, runs: list[int]) -> DataFrame:
+        return labelled.drop("step")
+
+
+class KeyedTable(TieredLog):
+    """A table that merges on reading: an upsert stores only its rows, and a key's newest win.
+
+    Only the keys of the newer runs are aggregated, so while those are small, the oldest and largest
+    run is read without a shuffle. A ``period`` must follow from the keys.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] | None = None,
+        period: Column | None = None,
+    ) -> None:
+        """A reader may leave out the ``keys``, since the table has them on record."""
+        if keys is None:
+            keys = [unquote(name) for _, name in find(spark, path, _KEYS, "*")]
+        super().__init__(spark, path, keys, period)
+
+    def upsert(self, rows: DataFrame, step: int | None = None) -> None:
+        """Store the rows in place of those that share their keys; of all, if there are no keys."""
+        for key in self.keys:
+            leave_mark(self.spark, f"{self.path}/{_KEYS}/{quote(key, safe='')}")
+        self.append(rows, step)
+
+    def _current(self, labelled: DataFrame, runs: list[int]) -> DataFrame:
+        newer = labelled.where(F.col("step") > runs[0]).groupBy(*self.keys)
+        newest = newer.agg(F.max("step").alias("_newest"))
+        if self.keys:
+            dated = join_on(labelled, newest, self.keys, "left")
+        else:
+            dated = labelled.withColumn("_newest", newest.scalar())
+        return dated.where("step = ifnull(_newest, step)").drop("step", "_newest")
+
+
+def near(rows: DataFrame, keys: Sequence[str], partitions: Sequence[str] = ()) -> Column:
+    """A condition that every stored row meets if it shares its keys with one of the rows.
+
+    It lies in their partitions, and between their least and greatest ids. Parquet skips the other
+    row groups by their statistics; a late row only widens the range.
+    """
+    ids = [key for key in keys if isinstance(rows.schema[key].dataType, IntegralType)]
+    extents = {key: F.array(F.min(key), F.max(key)) for key in ids}
+    extents |= {column: F.collect_set(column) for column in partitions}
+    condition = F.lit(True)
+    for name, values in zip(extents, rows.agg(*extents.values()).first() if extents else ()):
+        column = F.col(name)
+        within = column.isin(values) if name in partitions else column.between(*values)
+        condition &= within | column.isNull()
+    return condition
+
+
+def _runs(n_steps: int) -> list[int]:
+    """The steps that hold the rows of so many, oldest first: one for each unit of each digit."""
+    runs, span = [], 1
+    while n_steps > 0:
+        while n_steps % (span * FAN_IN) == 0:
+            span *= FAN_IN
+        runs.append(n_steps - 1)
+        n_steps -= span
+    return runs[::-1]

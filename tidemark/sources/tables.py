@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 FEATURES = ("feature1", "feature2", "feature3", "feature4", "feature5")
 MODEL = ("model_name",)
 TOPIC = ("topic",)
-FILES_PER_BATCH = 1000
 
 _FEATURE_FIELDS = ", ".join(f"{name} double" for name in FEATURES)
 
@@ -54,28 +53,28 @@ SCHEMAS = {
     "received_alerts": """
         alert_id bigint, alertname string, labels map<string,string>, severity string,
         team string, fired_at timestamp, resolved_at timestamp, summary string""",
+    "alert_descriptions": "alertname string, description string",
+    "alert_routes": """
+        route_id bigint, matchers map<string,string>, receiver string, keep_going boolean""",
+    "inhibit_rules": """
+        rule_id bigint, source_matchers map<string,string>, target_matchers map<string,string>,
+        equal_labels array<string>""",
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """The file or folder of a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a monitoring table with its declared schema. A missing table is an error."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with the columns that its files have, for jobs that discover columns."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """A table's files as a stream, for consumers to which the order of rows means nothing."""
-    # A stream takes a folder or a pattern, and only a pattern also matches a single file. It
-    # would not notice a missing table, but the batch reader does.
-    schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -3,53 +3,57 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.functions.labels import labels_text
 from tidemark.operators import exposition
-from tidemark.operators.metrics import CATALOGUE, fan_out
+from tidemark.operators.exposition import STATE_KEY
+from tidemark.operators.metrics import fan_out
+from tidemark.sources.actions import together
+from tidemark.sources.id_sets import IdSet
+from tidemark.sources.scratch import pin
 from tidemark.sources.stores import KeyedTable
-from tidemark.streaming.consumer import Consumer, computed
-
-_LANES = 64
-
-
-def each_event_once(events: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Drop the copies from a stream of events.
-
-    Without a ``horizon`` every id is remembered, so an event counts however late it comes. With
-    one, such as "2 days", ids are forgotten after that long, and events later than that are lost.
-    """
-    if horizon is not None:
-        return events.withWatermark("ts", horizon).dropDuplicatesWithinWatermark(["event_id"])
-    # A stream is not thinned before its shuffle, so a flood of copies is first split in lanes.
-    in_lanes = events.withColumn("lane", F.spark_partition_id() % _LANES)
-    return in_lanes.dropDuplicates(["event_id", "lane"]).drop("lane").dropDuplicates(["event_id"])
+from tidemark.streaming.consumer import Consumer
 
 
 class MetricsCollector(Consumer):
     """Upserts the value of every counter, gauge and histogram series into the table ``metrics``.
 
-    Updates can be merged in any order, so this is a streaming aggregation: each task folds its
-    own events first, and a busy series costs the state store one row per task.
-    """
+    Updates can be merged in any order, so each task folds its own events first, and a busy series
+    costs one row per task. The set ``counted`` has a bit for every event, which therefore counts
+    once however late or often it comes.
 
-    output_mode = "update"
+    What a micro-batch changes is stored first, the folded updates together with their events' ids.
+    All else follows from that, so the two agree even if the input changes between two attempts.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.horizon = horizon
+        self.counted = IdSet(spark, f"{folder}/counted", "event_id")
+        self._state = KeyedTable(spark, f"{folder}/state", STATE_KEY)
         self._metrics = KeyedTable(spark, f"{folder}/metrics", ["metric", "labels"])
 
     def metrics(self) -> DataFrame:
         """``metric, labels, value`` as they stand."""
         return self._metrics.read("metric string, labels string, value double")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        known = stream.where(F.col("kind").isin(sorted({metric.kind for metric in CATALOGUE})))
-        return exposition.fold(fan_out(each_event_once(known, self.horizon)))
-
     def process(self, batch: DataFrame, step: int) -> None:
-        series = exposition.exposed_series(batch).withColumn("labels", labels_text("labels"))
-        with computed(series) as changed:
-            self._metrics.upsert(changed, step)
+        events = pin(self.counted.unseen(batch, step))
+        folded = exposition.fold(fan_out(events))
+        both = folded.unionByName(events.select("event_id"), allowMissingColumns=True)
+        self.table("changes").write(both, step)
+        changes = self.table("changes").read_step(step, both.schema)
+        together(
+            self.spark,
+            lambda: self.counted.add(changes.where("metric IS NULL"), step),
+            lambda: self._merge(changes.where("metric IS NOT NULL").drop("event_id"), step),
+        )
+
+    def _merge(self, folded: DataFrame, step: int) -> None:
+        touched = self._state.read(folded.schema, step).join(folded, list(STATE_KEY), "left_semi")
+        state = pin(exposition.merged(touched.unionByName(folded)))
+        series = exposition.exposed_series(state).withColumn("labels", labels_text("labels"))
+        together(
+            self.spark,
+            lambda: self._state.upsert(state, step),
+            lambda: self._metrics.upsert(series, step),
+        )

@@ -2,36 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.clock import utc_date
+from tidemark.functions.clock import floor_time, utc_date
+from tidemark.operators.joins import Lookup
 from tidemark.operators.messages import PARTITION, POSITION, lag_at_commits, reader_lag
 from tidemark.sources.actions import together
 from tidemark.sources.scratch import pin, pin_measured
-from tidemark.sources.stores import KeyedTable
+from tidemark.sources.stores import KeyedTable, TieredLog
 from tidemark.streaming.consumer import Consumer
 
 OWN_GROUP = "tidemark-lag-tracker"
+BLOCK_SECONDS = 3600
 
 _COMMIT = ("group_id", *PARTITION, "committed_at")
 _LAG = """
     group_id string, topic string, partition_id bigint, committed_at timestamp,
     end_offset bigint, next_offset bigint, lag bigint"""
+_NEWEST = "topic string, partition_id bigint, msg_offset bigint, ts timestamp"
+_BLOCK = "topic string, partition_id bigint, block timestamp, offset_before bigint"
 
 
 class LagTracker(Consumer):
     """Upserts the lag at every commit into the table ``history``, by day.
 
     The table ``gauges`` has each group's latest lag per partition, and the tracker's own as that of
-    :data:`OWN_GROUP`. A micro-batch works out all commits from its earliest time on, so a message
-    or commit that ties with stored ones, or comes late, corrects the rows that it bears on.
+    :data:`OWN_GROUP`. Rows that come in order need only each partition's ``newest`` offset and
+    time.
+
+    A message or commit that is late, or ties with a stored one, reopens its partition from the
+    start of its own block of time. The index ``blocks`` has the greatest offset before each block,
+    so of the stored ``rows`` only those from that block on are read, and only their commits are
+    corrected.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        day = F.unix_date(utc_date("committed_at"))
-        self._history = KeyedTable(spark, f"{folder}/history", _COMMIT, day)
+        self._history = KeyedTable(spark, f"{folder}/history", _COMMIT, _day("committed_at"))
+        self._blocks = KeyedTable(spark, f"{folder}/blocks", ["block", *PARTITION], _day("block"))
+        self._rows = TieredLog(spark, f"{folder}/rows", ["ts"], _day("ts"))
 
     @staticmethod
     def combined(messages: DataFrame, commits: DataFrame) -> DataFrame:
@@ -49,34 +59,64 @@ class LagTracker(Consumer):
         return self.table("gauges").read(_LAG, before)
 
     def process(self, batch: DataFrame, step: int) -> None:
-        rows, (since,) = pin_measured(batch, F.min(F.unix_micros("ts")))
-        messages = rows.where("group_id IS NULL").select(*POSITION, "ts")
-        commits = rows.where("group_id IS NOT NULL").drop("msg_offset")
-        newest = self.table("newest").read(messages.schema, before=step)
-        known = newest.union(messages)
-        summary = known.groupBy(*PARTITION).agg(F.max("msg_offset"), F.max("ts"))
-        clock, *_ = together(
-            self.spark,
-            lambda: newest.agg(F.max(F.unix_micros("ts"))).first()[0],
-            lambda: self.log("messages").write(messages, step),
-            lambda: self.log("commits").write(commits, step),
-            lambda: self.table("newest").write(summary.toDF(*messages.columns), step),
-        )
-        # Only commits that may not see all earlier messages need more than their summary.
-        is_late = None not in (since, clock) and since < clock
-        due = self.log("commits").read(commits.schema)
-        due = due.where(F.col("ts") >= F.timestamp_micros(F.lit(since).cast("long")))
-        lags = pin(lag_at_commits(self.log("messages").read() if is_late else known, due))
-        own = reader_lag(known, self.log_ends()).withColumn("group_id", F.lit(OWN_GROUP))
+        arrived, before = pin(batch), self.table("newest").read(_NEWEST, before=step)
+        lead_ins, reopened = self._resume(arrived, before, step)
+        rows = arrived.unionByName(reopened)
+        messages = lead_ins.union(rows.select(*lead_ins.columns))
+        lags = pin(lag_at_commits(messages, rows.where("group_id IS NOT NULL")))
+        newest = before.union(arrived.select(*before.columns)).groupBy(*PARTITION)
+        newest = newest.agg(F.max("msg_offset"), F.max("ts")).toDF(*before.columns)
         together(
             self.spark,
+            lambda: self._rows.append(arrived, step),
+            lambda: self._blocks.upsert(_running_maxima(rows, lead_ins), step),
+            lambda: self.table("newest").write(newest, step),
             lambda: self._history.upsert(lags, step),
-            lambda: self._update_gauges(lags, own, step),
+            lambda: self._update_gauges(lags, newest.dropna(), step),
         )
 
-    def _update_gauges(self, lags: DataFrame, own: DataFrame, step: int) -> None:
+    def _resume(
+        self, arrived: DataFrame, newest: DataFrame, step: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """Per partition, a message that stands for all that stay closed; and the rows reopened."""
+        firsts = arrived.groupBy(*PARTITION).agg(F.min("ts").alias("first"))
+        late = firsts.join(newest, list(PARTITION)).where("first <= ts")
+        late = late.select(*PARTITION, floor_time("first", BLOCK_SECONDS).alias("since"))
+        late, (earliest,) = pin_measured(late, F.min(F.unix_seconds("since")))
+        if earliest is None:
+            return newest, arrived.limit(0)
+        starts, since = Lookup.of(late, PARTITION), F.timestamp_seconds(F.lit(earliest))
+
+        def onward(store: TieredLog, schema: str, time: str) -> DataFrame:
+            recent = (F.col("period") >= _day(since)) & (F.col(time) >= since)
+            return starts.onto(store.read(schema, step, recent), "inner").where(f"{time} >= since")
+
+        lead_ins = onward(self._blocks, _BLOCK, "block").groupBy(*PARTITION)
+        lead_ins = lead_ins.agg(F.min_by("offset_before", "block"), F.min("since"))
+        reopened = onward(self._rows, arrived.schema.toDDL(), "ts").drop("since")
+        return pin(starts.onto_even(newest, "left_anti").union(lead_ins)), pin(reopened)
+
+    def _update_gauges(self, lags: DataFrame, consumed: DataFrame, step: int) -> None:
+        own = reader_lag(consumed, self.log_ends()).withColumn("group_id", F.lit(OWN_GROUP))
         earlier = self.gauges(before=step).where("committed_at IS NOT NULL")
         latest = F.max(F.struct("committed_at", "end_offset", "next_offset", "lag")).alias("latest")
         groups = earlier.unionByName(lags).groupBy("group_id", *PARTITION).agg(latest)
         gauges = groups.select("group_id", *PARTITION, "latest.*")
         self.table("gauges").write(gauges.unionByName(own, allowMissingColumns=True), step)
+
+
+def _day(time: Column | str) -> Column:
+    return F.unix_date(utc_date(time))
+
+
+def _running_maxima(rows: DataFrame, lead_ins: DataFrame) -> DataFrame:
+    """For each partition and block with a row, the greatest offset before that block."""
+    blocks = rows.select(*POSITION, floor_time("ts", BLOCK_SECONDS).alias("block"))
+    earlier = Window.partitionBy(*PARTITION).orderBy(F.asc_nulls_first("block"))
+    greatest = F.max(F.max("msg_offset")).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        blocks.unionByName(lead_ins.drop("ts"), allowMissingColumns=True)
+        .groupBy(*PARTITION, "block")
+        .agg(greatest.alias("offset_before"))
+        .where("block IS NOT NULL")
+    )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import all_finite
 from tidemark.ml.classifier import MODEL_VERSION, Classifier, prediction_messages
-from tidemark.operators.joins import spread
-from tidemark.operators.messages import POSITION, decode_messages
+from tidemark.operators.messages import PARTITION, POSITION, decode_messages
+from tidemark.sources.actions import together
+from tidemark.sources.id_sets import IdSet
 from tidemark.sources.scratch import pin
 from tidemark.streaming.consumer import Consumer
 
@@ -20,7 +21,8 @@ _PREDICTION = """
 class ScoringConsumer(Consumer):
     """Publishes a JSON message per scored message to the log ``predictions``.
 
-    Messages that cannot be decoded or that lack a usable feature go to ``quarantine``.
+    Messages that cannot be decoded or that lack a usable feature go to ``quarantine``. A message
+    that is delivered again, as those of a rewritten file are, is known by its offset and left out.
     """
 
     def __init__(
@@ -29,6 +31,7 @@ class ScoringConsumer(Consumer):
         super().__init__(spark, folder)
         self.classifier = classifier
         self.version = version
+        self._answered = IdSet(spark, f"{folder}/answered", "msg_offset", PARTITION)
 
     def predictions(self) -> DataFrame:
         """Every prediction so far, with the position of the message that it answers."""
@@ -40,12 +43,19 @@ class ScoringConsumer(Consumer):
             ~all_finite(features), "a feature is not a number"
         )
         decoded = pin(
-            decode_messages(spread(batch, *POSITION), features)
+            decode_messages(self._answered.unseen(batch, step), features)
             .withColumn("problem", problem)
             .selectExpr(*POSITION, *features, "problem", "nvl2(problem, payload, NULL) AS payload")
         )
         set_aside = decoded.where("problem IS NOT NULL").select(*POSITION, "problem", "payload")
-        self.log("quarantine").write(set_aside, step)
         scored = self.classifier.predict(decoded.where("problem IS NULL"))
         messages = prediction_messages(scored, POSITION, features, self.version)
-        self.log("predictions", "json").write(messages, step)
+        quarantine, predictions = logs = self.log("quarantine"), self.log("predictions", "json")
+        together(
+            self.spark,
+            lambda: quarantine.write(set_aside, step),
+            lambda: predictions.write(messages, step),
+        )
+        # An earlier attempt at this step may have stored other rows, so the logs are read back.
+        rejected, sent = (log.read_step(step, decoded.select(*POSITION).schema) for log in logs)
+        self._answered.add(rejected.union(sent), step)

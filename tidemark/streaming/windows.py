@@ -9,6 +9,7 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -200,34 +201,29 @@ class StatusConsumer(CountingConsumer):
         """``baseline_sizes`` has each ``topic`` and its ``reference_data_size``."""
         super().__init__(spark, folder, window)
         self.baseline_sizes = pin(baseline_sizes)
+        self._status_steps = count(self.table("status").next_step())
 
     def status(self) -> DataFrame:
         """Each topic's counts, window fill, last check and baseline size, and ``running``."""
         return self.table("status").read()
 
     def handle(self, numbered: DataFrame, step: int) -> None:
-        self.publish_status(running=True)
-
-    def run(self, stream: DataFrame, seconds: float = 0) -> None:
-        try:
-            super().run(stream, seconds)
-        finally:
-            self.publish_status(running=False)
-
-    def publish_status(self, running: bool) -> None:
-        """Bring the status table up to the counts."""
-        joined = self.counts().join(self.baseline_sizes, self.by, "left")
-        self.table("status").write(
-            joined.select(
-                *self.by,
-                "message_count",
-                "rejected_count",
-                self.window.fill("message_count").alias("window_size"),
-                "last_drift_check",
-                F.zeroifnull("reference_data_size").alias("reference_data_size"),
-                F.lit(running).alias("running"),
-            )
+        self._publish(self.counts(before=step + 1), running=True)
+
+    def stopped(self) -> None:
+        self._publish(self.counts(), running=False)
+
+    def _publish(self, counts: DataFrame, running: bool) -> None:
+        status = counts.join(self.baseline_sizes, self.by, "left").select(
+            *self.by,
+            "message_count",
+            "rejected_count",
+            self.window.fill("message_count").alias("window_size"),
+            "last_drift_check",
+            F.zeroifnull("reference_data_size").alias("reference_data_size"),
+            F.lit(running).alias("running"),
         )
+        self.table("status").write(status, next(self._status_steps))
 
 
 class MilestoneConsumer(CountingConsumer):
