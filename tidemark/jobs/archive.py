@@ -2,85 +2,155 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.clock import floor_time, utc_date
 from tidemark.operators import series, series_views
+from tidemark.operators.joins import Lookup
 from tidemark.operators.series import SERIES
-from tidemark.sources.scratch import pin_measured
+from tidemark.sources.actions import together
+from tidemark.sources.files import find
+from tidemark.sources.scratch import pin, pin_measured
 from tidemark.sources.stores import KeyedTable
 
 PERIOD_SECONDS = 300
 
-_PERIOD = ["metric", "labels", "period_start"]
-_MEAN = "total / n_samples AS mean_value"
-_FIGURES = ["n_samples", "min_value", "max_value", _MEAN, "last_value", "growth"]
+_PERIOD = [*SERIES, "period_start"]
 _IS_COUNTER = r"_(total|sum|count|bucket)\z"
+_IDENTITY = "series_high bigint, series_low bigint"
+_NAME = f"{_IDENTITY}, metric string, labels string"
+_POINT = f"{_IDENTITY}, period_start timestamp, us bigint, sample_id bigint, value double"
+_FIGURES = {
+    "n_samples": "bigint",
+    "min_value": "double",
+    "max_value": "double",
+    "total": "double",
+    "first_value": "double",
+    "last_value": "double",
+    "first_us": "bigint",
+    "last_us": "bigint",
+    "inner_growth": "double",
+}
+_SUMMARY = ", ".join(f"{name} {kind}" for name, kind in _FIGURES.items())
+_ARCHIVED = f"{_NAME}, period_start timestamp, {_SUMMARY}, growth double, sealed struct<{_SUMMARY}>"
 
 
-def archive_samples(samples: DataFrame, folder: str) -> DataFrame:
-    """Upsert the samples' periods into the table ``archive``, by day, and return all of it.
+class MetricArchive:
+    """The table ``archive``, by day, whose figures outlive the raw samples.
 
-    A period is worked out anew as long as its first sample is among the raw ones, so late and
-    corrected samples count. Once that has expired the period stays, and only samples after its last
-    are added to it. A counter's growth goes on from its last archived value, however old. Days
-    before the oldest raw sample are not rewritten.
+    A late or corrected sample updates its period, also if some of that has expired, and a counter's
+    growth goes on from its last archived value, however old. A period of which no archived sample
+    is left among the raw ones takes only samples after its last; the others go to ``set_aside``.
+
+    To that end the time, id and value of each sample taken are kept in ``points``. They are needed
+    only as long as raw samples of their day exist; :meth:`expirable` names the folders of the rest.
+    A step of ``archive`` follows from that of ``points``, so a run that broke off is finished
+    later.
     """
-    day = F.unix_date(utc_date("period_start"))
-    table = KeyedTable(samples.sparkSession, f"{folder}/archive", _PERIOD, day)
-    fresh, (oldest,) = pin_measured(_summaries(samples), F.min(F.unix_seconds("period_start")))
-    schema = _linked(fresh).schema
-    if oldest is not None:
-        stored, is_old = table.read(schema).drop("growth"), F.unix_seconds("period_start") < oldest
-        newest = F.max_by(F.struct(*fresh.columns), "period_start").alias("newest")
-        lead_in = stored.where(is_old).groupBy("metric", "labels").agg(newest).select("newest.*")
-        parts = _parts(fresh, stored.where(~is_old)).unionByName(lead_in)
-        table.upsert(_linked(parts).where(~is_old))
-    return table.read(schema).selectExpr(*_PERIOD, *_FIGURES)
-
-
-def _summaries(samples: DataFrame) -> DataFrame:
-    """Each period's figures, with the ``inner_growth`` from its first sample to its last."""
-    points = series.points(samples)
-    before = F.lag("value").over(Window.partitionBy(*SERIES, "period_start").orderBy("us"))
-    periods = (
-        points.groupBy(*SERIES, "us")
-        .agg(F.max_by("value", "sample_id").alias("value"))
-        .withColumn("period_start", floor_time(F.timestamp_micros("us"), PERIOD_SECONDS))
-        .withColumn("rise", series.growth(before, F.col("value")))
-        .groupBy(*SERIES, "period_start")
-        .agg(
-            F.expr("count(*) AS n_samples"),
-            F.expr("min(value) AS min_value"),
-            F.expr("max(value) AS max_value"),
-            F.expr("sum(value) AS total"),
-            F.expr("max_by(value, us) AS last_value"),
-            F.expr("min_by(value, us) AS first_value"),
-            F.expr("min(us) AS first_us"),
-            F.expr("max(us) AS last_us"),
-            F.expr("ifnull(sum(rise), 0D) AS inner_growth"),
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self._archive = KeyedTable(spark, f"{folder}/archive", _PERIOD, _day())
+        self._points = KeyedTable(spark, f"{folder}/points", [*_PERIOD, "us"], _day())
+        self._names = KeyedTable(spark, f"{folder}/series", SERIES)
+        self._refused = KeyedTable(spark, f"{folder}/set_aside", [*_PERIOD, "sample_id"], _day())
+
+    def read(self) -> DataFrame:
+        """The figures of every series and period; only a counter has a ``growth``."""
+        return self._archive.read(_ARCHIVED).select(
+            *("metric", "labels", "period_start", "n_samples", "min_value", "max_value"),
+            F.expr("total / n_samples AS mean_value"),
+            "last_value",
+            F.when(F.col("metric").rlike(_IS_COUNTER), F.col("growth")).alias("growth"),
         )
-    )
-    return series_views.names(samples).onto(periods, like=points).drop(*SERIES)
 
+    def set_aside(self) -> DataFrame:
+        """The samples that came after all of their period had expired, and not after its last."""
+        return self._named(self._refused.read(_POINT)).selectExpr(
+            "sample_id", "metric", "labels", "timestamp_micros(us) AS ts", "value"
+        )
+
+    def expirable(self, samples: DataFrame) -> list[str]:
+        """The folders of the points of the days before the oldest of the raw samples."""
+        oldest = samples.agg(F.min(F.unix_date(utc_date("ts")))).first()[0]
+        folders = find(self.spark, self._points.path, "step=*", "period=*") if oldest else []
+        earlier = [names for names in folders if int(names[1].removeprefix("period=")) < oldest]
+        return ["/".join([self._points.path, *names]) for names in earlier]
+
+    def take_in(self, samples: DataFrame) -> None:
+        """Archive what is new among all raw samples. Only periods that change are written."""
+        step = self._points.next_step()
+        if step > 0 and not self._archive.has(step - 1):
+            self._summarise(step - 1)
+        start = floor_time(F.timestamp_micros("us"), PERIOD_SECONDS).alias("period_start")
+        raw = series.points(samples).select(*SERIES, start, "us", "sample_id", "value")
+        judged = pin(self._judged(raw, step))
+        names = series_views.names(samples).table
+        together(
+            self.spark,
+            lambda: self._names.upsert(names.join(self._names.read(_NAME), [*SERIES], "left_anti")),
+            lambda: self._refused.upsert(judged.where("too_late").drop("too_late")),
+        )
+        self._points.upsert(judged.where("NOT too_late").drop("too_late"), step)
+        self._summarise(step)
+
+    def _judged(self, raw: DataFrame, step: int) -> DataFrame:
+        """The new and corrected points, and whether each is ``too_late`` for its period."""
+        delivered = raw.groupBy(*_PERIOD, "us").agg(
+            F.expr("max(sample_id) AS sample_id"),
+            F.expr("max_by(value, sample_id) AS value"),
+            F.expr("min(sample_id) AS first_id"),
+        )
+        delivered, (days,) = pin_measured(delivered, F.collect_set(_day()))
+        on_days = F.col("period").isin(days or [])
+        stored = self._points.read(_POINT, step, on_days)
+        stored = stored.selectExpr(*_PERIOD, "us", "struct(sample_id, value) AS stored")
+        archived = self._archive.read(_ARCHIVED, step, on_days)
+        refused = self._refused.read(_POINT, only=on_days)
+        is_alive = F.max(F.expr("first_id <= stored.sample_id")).over(Window.partitionBy(*_PERIOD))
+        is_changed = "sample_id = stored.sample_id AND value <> stored.value"
+        return (
+            delivered.join(stored, [*_PERIOD, "us"], "left")
+            .withColumn("is_alive", is_alive)
+            .where(f"stored IS NULL OR sample_id > stored.sample_id OR {is_changed}")
+            .join(refused, [*_PERIOD, "sample_id"], "left_anti")
+            .join(archived, _PERIOD, "left")
+            .withColumn("closed_until", F.expr("if(is_alive, sealed.last_us, last_us)"))
+            .selectExpr(*raw.columns, "ifnull(us <= closed_until, false) AS too_late")
+        )
+
+    def _summarise(self, step: int) -> None:
+        """Work out anew the periods that a step of the points bears on, and store those."""
+        touched = self._points.read_step(step, _POINT).select(*_PERIOD).distinct()
+        touched, (days,) = pin_measured(touched, F.collect_set(_day()))
+        on_days = F.col("period").isin(days or [])
+        points = self._points.read(_POINT, step + 1, on_days).join(touched, _PERIOD, "left_semi")
+        stored = self._archive.read(_ARCHIVED, step, on_days)
+        renewed = _renewed(_summaries(points), stored)
+        own = self._archive.read(_ARCHIVED, step).drop("metric", "labels")
+        own = own.join(touched.select(*SERIES).distinct(), [*SERIES], "left_semi")
+        changed = _relinked(renewed, own.join(touched, _PERIOD, "left_anti"), min(days or [0]))
+        self._archive.upsert(self._named(changed), step)
+
+    def _named(self, rows: DataFrame) -> DataFrame:
+        return Lookup.of(self._names.read(_NAME), SERIES).onto(rows)
 
-def _parts(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """What makes up each period: its fresh summary, its stored one, or one after the other."""
-    new, old = (side.select(*_PERIOD, F.struct(*fresh.columns)) for side in (fresh, stored))
-    parts = """CASE
-        WHEN old IS NULL OR new.first_us <= old.first_us THEN array(new)
-        WHEN new.first_us > old.last_us THEN array(old, new)
-        ELSE array(old)
-    END"""
-    both = new.toDF(*_PERIOD, "new").join(old.toDF(*_PERIOD, "old"), _PERIOD, "full")
-    return both.selectExpr(f"inline({parts})")
 
+def _day() -> Column:
+    return F.unix_date(utc_date("period_start"))
 
-def _linked(parts: DataFrame) -> DataFrame:
-    """One row per period, whose ``growth`` includes that since the series' part before it."""
-    before = F.lag("last_value").over(Window.partitionBy("metric", "labels").orderBy("first_us"))
-    growth = F.expr("sum(inner_growth + link)")
+
+def _summaries(points: DataFrame) -> DataFrame:
+    """Each period's figures, with the ``inner_growth`` from its first point to its last."""
+    single = {"n_samples": "1L", "first_us": "us", "last_us": "us", "inner_growth": "0D"}
+    figures = [f"{single.get(name, 'value')} AS {name}" for name in _FIGURES]
+    return _joined(points.selectExpr(*_PERIOD, *figures))
+
+
+def _joined(parts: DataFrame, *more: Column) -> DataFrame:
+    """The figures of each period, from those of parts of it that follow one another."""
+    before = F.lag("last_value").over(Window.partitionBy(*_PERIOD).orderBy("first_us"))
     return (
         parts.withColumn("link", F.zeroifnull(series.growth(before, F.col("first_value"))))
         .groupBy(*_PERIOD)
@@ -89,11 +159,40 @@ def _linked(parts: DataFrame) -> DataFrame:
             F.expr("min(min_value) AS min_value"),
             F.expr("max(max_value) AS max_value"),
             F.expr("sum(total) AS total"),
-            F.expr("max_by(last_value, first_us) AS last_value"),
             F.expr("min_by(first_value, first_us) AS first_value"),
+            F.expr("max_by(last_value, first_us) AS last_value"),
             F.expr("min(first_us) AS first_us"),
             F.expr("max(last_us) AS last_us"),
-            F.expr("sum(inner_growth) + (sum(link) - min_by(link, first_us)) AS inner_growth"),
-            F.when(F.col("metric").rlike(_IS_COUNTER), growth).alias("growth"),
+            F.expr("sum(inner_growth + link) AS inner_growth"),
+            *more,
         )
     )
+
+
+def _renewed(summaries: DataFrame, stored: DataFrame) -> DataFrame:
+    """The summaries of the points, each after what its period has ``sealed``.
+
+    That is the part whose points were removed: all that is stored, if the points begin after it.
+    """
+    figures = F.struct(*_FIGURES)
+    both = summaries.join(stored.select(*_PERIOD, "sealed", figures.alias("old")), _PERIOD, "left")
+    both = both.withColumn("sealed", F.expr("if(first_us > old.last_us, old, sealed)"))
+    parts = both.select(*_PERIOD, "sealed", F.inline(F.array_compact(F.array("sealed", figures))))
+    return _joined(parts, F.first("sealed").alias("sealed"))
+
+
+def _relinked(renewed: DataFrame, others: DataFrame, first_day: int) -> DataFrame:
+    """The renewed periods with their ``growth``, and the others whose growth they change."""
+    is_old = _day() < first_day
+    lead_ins = others.where(is_old).groupBy(*SERIES)
+    lead_ins = lead_ins.agg(F.max_by("last_value", "period_start").alias("last_value"))
+    periods = renewed.unionByName(others.where(~is_old), allowMissingColumns=True)
+    in_order = Window.partitionBy(*SERIES).orderBy(F.asc_nulls_first("period_start"))
+    link = series.growth(F.lag("last_value").over(in_order), F.col("first_value"))
+    return (
+        periods.withColumnRenamed("growth", "stored_growth")
+        .unionByName(lead_ins, allowMissingColumns=True)
+        .withColumn("growth", F.col("inner_growth") + F.zeroifnull(link))
+        .where("growth IS DISTINCT FROM stored_growth")
+        .drop("stored_growth")
+    )

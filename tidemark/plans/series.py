@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.jobs.archive import archive_samples
+from tidemark.jobs.archive import MetricArchive
 from tidemark.operators import dashboard, series_views
 from tidemark.operators.series import LOOKBACK_SECONDS, Ticks
 from tidemark.sources.scratch import output_folder
@@ -75,8 +75,9 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out: str | None = None
 
 def archive_metric_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Condense every series into five-minute figures, in an archive that outlives its samples."""
-    samples = read_table(spark, data_dir, "metric_samples")
-    return archive_samples(samples, output_folder(spark, out, "metric-archive"))
+    archive = MetricArchive(spark, output_folder(spark, out, "metric-archive"))
+    archive.take_in(read_table(spark, data_dir, "metric_samples"))
+    return archive.read()
 
 
 def _samples_and_ticks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Ticks]:
