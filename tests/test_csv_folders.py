@@ -1,14 +1,21 @@
 """Jobs over ordinary CSV files. All files are made up, some with deliberately corrupt lines."""
 
+import csv
+import io
 import random
 from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import assert_rows
+from tests.support import assert_rows, frame, rows_of
+from tidemark.functions.csv_cells import quoted_cells
 from tidemark.ml.fleet import Fleet
-from tidemark.plans import models, reports
+from tidemark.operators.comparison import Comparison
+from tidemark.operators.csv_records import join_records
+from tidemark.operators.shared_baselines import report_on_untyped
+from tidemark.operators.two_sample import column_report
+from tidemark.plans import external, models, reports
 from tidemark.sources import csv_drops
 from tidemark.sources.stores import Log, Table
 
@@ -33,7 +40,7 @@ def test_a_second_report_reads_only_changed_files_and_their_baselines(spark, tmp
     pairs = lay_out(folder, files, roles)
     reports.daily_drift_report(spark, str(folder), out, pairs)
     (folder / "today.csv").write_text(numbers(1000))
-    with mock.patch.object(csv_drops, "_numbered_lines", wraps=csv_drops._numbered_lines) as spy:
+    with mock.patch.object(csv_drops, "_split_lines", wraps=csv_drops._split_lines) as spy:
         report = reports.daily_drift_report(spark, str(folder), out, pairs)
     _, paths, _ = spy.call_args.args
     assert {path.rpartition("/")[2] for path in paths} == {"base+é.csv", "today.csv"}
@@ -56,7 +63,7 @@ def test_each_training_file_scores_its_followers_by_its_own_columns(spark, tmp_p
     lines = [f"{x},{rng.random()},{int(x > 0)}" for x in (rng.gauss(0, 1) for _ in range(200))]
     files = {
         "train.csv": "\n".join(["feature_x,feature_y,target", *lines, "1,,1", "1,1,", "oops"]),
-        "follow.csv": "note,feature_y,feature_x\na,0.5,-2\n\nb,0.5,2\nc,0.5,NaN",
+        "follow.csv": 'note,feature_y,"feature_x"\na,0.5,-2\n\n"b,\n",0.5,"2"\nc,0.5,NaN',
         "tiny.csv": "target,feature1\n1,7",
         "lacking.csv": "feature_x\n1",
         "bare.csv": "x,target\n1,1",
@@ -69,7 +76,7 @@ def test_each_training_file_scores_its_followers_by_its_own_columns(spark, tmp_p
     expected.append((3, 2, 3, ["feature1"], "train", 1, 1))
     assert_rows(result.where("file_id > 1").drop("confidence"), expected)
     model = Fleet(spark, out, "model_id", "bigint").models().where("model_id = 1").first()
-    assert (model.usable_rows, len(model.trees), model.features) == (200, 100, own)
+    assert (model.usable_rows, model.n_trees, model.features) == (200, 100, own)
     assert model.test_samples == result.where("split = 'test'").count() == pytest.approx(40, abs=29)
     assert model.accuracy > 0.9
 
@@ -81,3 +88,76 @@ def test_each_training_file_scores_its_followers_by_its_own_columns(spark, tmp_p
     reasons = [(4, "no usable line"), (5, "no feature column"), (6, "no usable training file")]
     assert_rows(stored("unusable_files"), reasons)
     assert stored("unusable_lines").count() == 5
+
+
+def test_a_file_in_many_splits_reads_as_pythons_csv_reads_it(spark, tmp_path):
+    rng, session = random.Random(5), spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 700)
+
+    def cell():
+        size = rng.choice([0, 1, 2, 5] * 40 + [1500])
+        if rng.random() < 0.4:
+            return "".join(rng.choices('aé "', k=size)).lstrip('"')
+        return '"' + "".join(rng.choices(["é", ",", '""', "\n", "\r\n", "\\"], k=size)) + '"'
+
+    records = [",".join(cell() for _ in range(3)) for _ in range(700)]
+    text = "".join(record + rng.choice(["\n", "\r\n"]) for record in records).rstrip()
+    reader, expected = csv.reader(io.StringIO(text, newline=""), strict=True), []
+    for _ in records:
+        expected.append((reader.line_num + 1, next(reader)))
+    pairs = lay_out(tmp_path, {"a.csv": text}, {"a.csv": None})
+    assert session.read.text(str(tmp_path / "a.csv")).rdd.getNumPartitions() > 40
+    lines = csv_drops.CsvFolder(str(tmp_path), csv_drops.read_pairs(session, pairs)).lines()
+    assert_rows(lines.select("line_no", quoted_cells("line")), expected)
+
+
+def test_a_record_that_does_not_end_in_time_is_not_gathered(spark):
+    texts = ['"a', "b" * 20, 'c"', '"d', 'e"', '"f', "g"]
+    lines = frame(spark, "file int, split int, line string", [(1, 0, text) for text in texts])
+    problems = [*["record too long"] * 3, None, *["unclosed quote"] * 2]
+    records = join_records(lines.coalesce(1), max_bytes=20)
+    assert_rows(records, zip([1, 2, 3, 4, 6, 7], problems), "line_no", "problem")
+
+
+def test_a_very_long_quoted_cell(spark):
+    record = frame(spark, "line string", [('"' + 'a"",' * 200_000 + '",1',)])
+    assert record.select(quoted_cells("line")).first()[0] == ['a",' * 200_000, "1"]
+
+
+def test_exports_are_reported_on_by_their_own_columns_and_bad_records_listed(spark, tmp_path, out):
+    base = [f'{n},"{n % 2}","x,\r\n""y""",{n},\r\n' for n in range(30)]
+    today = [f'"x,\r\n""y""",{n + 100},{n % 2} ,"",7\n' for n in range(20)]
+    files = {
+        "base.csv": "".join(['\ufeff"feature1",code,"two\nlines",only here,blank\r\n', *base]),
+        "today.csv": "".join(['"two\nlines",feature1,code,blank,code\n', *today, '1,2\n"a"b\n"c']),
+        "headless.csv": '"a"b\n1',
+    }
+    pairs = lay_out(tmp_path, files, dict(zip(files, [None, 1, 1])))
+    report = external.csv_folder_drift_report(spark, str(tmp_path), pairs, out)
+    expected = [
+        ("feature1", "number", None, "ks", True),
+        ("code", "text", "0 ", "chi_square", True),
+        ("two\nlines", "text", 'x,\r\n"y"', "z_test", False),
+    ]
+    assert_rows(report, expected, "column_name", "column_type", "top_text", "method", "drifted")
+    assert_rows(report, [(2, 30, 20, True)] * 3, "file_id", "n_ref", "n_cur", "dataset_drift")
+    problems = ["2 cells instead of 5", "text after a closing quote", "unclosed quote"]
+    listed = [(2, line_no, problem) for line_no, problem in enumerate(problems, 43)]
+    listed += [(3, 1, problems[1]), (3, 2, "malformed header")]
+    malformed = Log(spark, f"{out}/malformed", "json").read()
+    assert_rows(malformed, listed, "file_id", "line_no", "problem")
+    assert_rows(Table(spark, f"{out}/skipped", "json").read(), [("no valid line",)], "reason")
+    assert_rows(Log(spark, f"{out}/outbox", "json").read(), [(2,)], "file_id")
+    of_features = reports.daily_drift_report(spark, str(tmp_path), pairs=pairs)
+    assert_rows(of_features, [("feature1", 30, 20)], "column_name", "n_ref", "n_cur")
+
+
+def test_a_large_baseline_of_text_gives_the_report_of_copying_it(spark):
+    rng, sizes = random.Random(2), {1: (3000, 900), 2: (200, 1000), 3: (50, 2)}
+    cells = [(n, "c", f"v{rng.randrange(sizes[n][1])}") for n in sizes for _ in range(sizes[n][0])]
+    cells = frame(spark, "file_id long, column_name string, text string", cells)
+    pairs = frame(spark, "file_id long, baseline_id long", [(2, 1), (3, 1)])
+    copies = cells.where("file_id = 1").selectExpr("explode(array(2L, 3L)) AS file_id", "text")
+    plain = column_report(Comparison(copies, cells.where("file_id > 1"), [], ["text"], ["file_id"]))
+    columns = ("file_id", "n_ref", "n_cur", "method", "score")
+    assert_rows(report_on_untyped(cells, pairs), rows_of(plain, *columns), *columns)

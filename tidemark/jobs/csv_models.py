@@ -28,14 +28,14 @@ def train_and_score(files: CsvFiles, folder: str) -> DataFrame:
     )
     text = files.lines()
     training_headers = text.join(manifest.where("trains"), "file_id", "left_semi")
-    features = feature_lists(training_headers).withColumnRenamed("file_id", "model_id")
+    features = feature_lists(training_headers, files.cells).toDF("model_id", "features")
     roles = pin(Lookup.of(features, ["model_id"]).onto(manifest))
     problem = """CASE
         WHEN NOT valid THEN 'invalid line'
         WHEN exists(inputs, x -> x IS NULL) THEN 'missing feature'
         WHEN trains AND target IS NULL THEN 'missing target'
     END"""
-    lines = lines_as_inputs(text, roles.where("size(features) > 0"))
+    lines = lines_as_inputs(text, roles.where("size(features) > 0"), files.cells)
     lines = pin(lines.withColumn("problem", F.expr(problem)))
     examples = _examples(lines.where("problem IS NULL"))
     fleet = Fleet(files.spark, folder, "model_id", "bigint")

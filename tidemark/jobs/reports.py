@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from tidemark.operators import perturb
 from tidemark.operators.comparison import Comparison
 from tidemark.operators.csv_lines import typed_lines
+from tidemark.operators.csv_records import filled_cells, with_cells
 from tidemark.operators.joins import Lookup
-from tidemark.operators.shared_baselines import report_against_baselines
+from tidemark.operators.shared_baselines import report_against_baselines, report_on_untyped
 from tidemark.operators.two_sample import column_report, dataset_verdicts, with_verdict
-from tidemark.sources.csv_drops import CsvFiles
+from tidemark.sources.actions import together
+from tidemark.sources.csv_drops import CsvFiles, CsvFolder
 from tidemark.sources.files import export_csv
+from tidemark.sources.indexed_logs import IndexedLog
 from tidemark.sources.scratch import pin
 from tidemark.sources.stores import KeyedTable, Log, Table
 from tidemark.sources.tables import FEATURES, MODEL
@@ -59,18 +62,56 @@ def publish_report(
         location,
     )
     alerts = findings.withColumns({"report": location, "message": message})
-    Log(spark, f"{folder}/outbox", "json").append_new(alerts, [*by, "fingerprint"])
+    IndexedLog(Log(spark, f"{folder}/outbox", "json"), [*by, "fingerprint"]).append_new(alerts)
     return report
 
 
 def report_on_files(files: CsvFiles, folder: str, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Compare each new or changed file with its baseline file; returns the reports of all files.
+    """Compare the features and the label of each file with those of its baseline file.
 
-    No other files are read. A column that either header lacks has no values on that side, so only
-    the shared columns are tested. The table ``examined`` has every pair, and ``skipped`` those that
-    cannot be compared, with the reason.
+    A column that either header lacks has no values on that side, so only shared columns are tested.
     """
-    spark, columns, manifest = files.spark, [*features, "target"], files.manifest()
+    columns = [*features, "target"]
+
+    def test(lines: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        typed = typed_lines(lines, features, split=files.cells)
+        rows = pin(typed.where("valid").select("file_id", *columns))
+        return report_against_baselines(rows, pairs, columns), rows
+
+    return _report_on_new(files, folder, test)
+
+
+def report_on_exports(files: CsvFolder, folder: str) -> DataFrame:
+    """Compare all columns that each file shares with its baseline file, whatever they hold.
+
+    Names and types come from the files alone, nothing is trimmed, and only an empty cell is
+    missing. Records that cannot be read go to the log ``malformed``, with the ``problem``.
+    """
+
+    def test(records: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        parsed = with_cells(pin(records))
+        parsed = pin(parsed.withColumn("line", F.when(F.isnotnull("problem"), F.col("line"))))
+        revisions = Lookup.of(files.manifest().select("file_id", "revision"), ["file_id"])
+        malformed = revisions.onto(parsed.where("problem IS NOT NULL").drop("names", "cells"))
+        log = Log(files.spark, f"{folder}/malformed", "json")
+        tested, _ = together(
+            files.spark,
+            lambda: report_on_untyped(filled_cells(parsed), pairs),
+            lambda: IndexedLog(log, ["file_id", "revision", "line_no"]).append_new(malformed),
+        )
+        return tested, parsed.where("problem IS NULL")
+
+    return _report_on_new(files, folder, test)
+
+
+def _report_on_new(files: CsvFiles, folder: str, test: Callable) -> DataFrame:
+    """Report on each pair of files that is new or changed; returns the reports of all files.
+
+    No other files are read. From their lines and pairs, ``test`` makes the report and the valid
+    rows. The table ``examined`` has every pair, and ``skipped`` those that cannot be compared, with
+    the reason.
+    """
+    spark, manifest = files.spark, files.manifest()
     examined = KeyedTable(spark, f"{folder}/examined", ["file_id"])
     baselines = manifest.selectExpr("file_id AS baseline_id", "struct(revision) AS baseline")
     pairs = manifest.where("baseline_id IS NOT NULL").join(baselines, "baseline_id", "left")
@@ -79,15 +120,13 @@ def report_on_files(files: CsvFiles, folder: str, features: Sequence[str] = FEAT
     new = pin(pairs.join(examined.read(_EXAMINED), ["file_id", "fingerprint"], "left_anti"))
     needed = new.select(F.explode(F.array("file_id", "baseline_id")).alias("file_id")).distinct()
     only = manifest.join(needed, "file_id", "left_semi") if examined.next_step() else None
-    lines = typed_lines(files.lines(only), features)
-    rows = pin(lines.where("valid").select("file_id", *columns))
 
-    tested = report_against_baselines(rows, new.select("file_id", "baseline_id"), columns)
+    tested, rows = test(files.lines(only), new.select("file_id", "baseline_id"))
     report = publish_report(tested, ["file_id"], folder, new.select("file_id", "fingerprint"))
     examined.upsert(_with_reasons(new, report, rows))
     outcomes = examined.read(_EXAMINED).join(pairs, "file_id", "left_semi").drop("fingerprint")
     Table(spark, f"{folder}/skipped", "json").write(outcomes.where("reason IS NOT NULL"))
-    stored = KeyedTable(spark, f"{folder}/reports").read(report.schema)
+    stored = KeyedTable(spark, f"{folder}/reports", ["file_id"]).read(report.schema)
     return stored.join(outcomes.where("reason IS NULL"), "file_id", "left_semi")
 
 

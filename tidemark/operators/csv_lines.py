@@ -1,21 +1,30 @@
-"""Headers and lines of unquoted CSV feature files whose columns differ from file to file."""
+"""Headers and lines of CSV feature files whose columns differ from file to file.
+
+``split`` is one of the functions of :mod:`tidemark.functions.csv_cells`, with or without quotes.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.csv_cells import plain_cells
 from tidemark.functions.numeric import parse_decimal
 from tidemark.operators.joins import Lookup
 from tidemark.operators.prepare import FEATURE_PREFIX
 
 MISSING_CELLS = ("", "NaN")
 
+Split = Callable[[str], Column]
+
 
 def typed_lines(
-    lines: DataFrame, features: Sequence[str], files: DataFrame | None = None
+    lines: DataFrame,
+    features: Sequence[str],
+    files: DataFrame | None = None,
+    split: Split = plain_cells,
 ) -> DataFrame:
     """Read each data line by its file's header: adds ``valid``, the features and ``target``.
 
@@ -25,7 +34,7 @@ def typed_lines(
     also gets its file's columns of ``files``.
     """
     names = [*features, "target"]
-    header = F.split("line", ",")
+    header = split("line")
     layouts = lines.where("line_no = 1").select(
         "file_id",
         F.size(header).alias("_width"),
@@ -36,7 +45,7 @@ def typed_lines(
     cells = (
         Lookup.of(layouts, ["file_id"])
         .onto(lines.where("line_no > 1 AND line <> ''"))
-        .withColumn("_cells", F.split("line", ","))
+        .withColumn("_cells", split("line"))
         .selectExpr(
             *kept,
             "size(_cells) = _width AS _fits",
@@ -55,16 +64,16 @@ def typed_lines(
     )
 
 
-def feature_lists(lines: DataFrame) -> DataFrame:
+def feature_lists(lines: DataFrame, split: Split = plain_cells) -> DataFrame:
     """Each file's ``features``: the distinct names in its header that mark model inputs."""
-    names = F.filter(_column_names("line"), lambda name: name.startswith(FEATURE_PREFIX))
+    names = F.filter(F.array_distinct(split("line")), lambda name: name.startswith(FEATURE_PREFIX))
     return lines.where("line_no = 1").select("file_id", names.alias("features"))
 
 
-def lines_as_inputs(lines: DataFrame, files: DataFrame) -> DataFrame:
+def lines_as_inputs(lines: DataFrame, files: DataFrame, split: Split = plain_cells) -> DataFrame:
     """:func:`typed_lines` for ``files`` that each list their ``features``, as ``inputs``."""
     places = "transform(array_append(features, 'target'), name -> array_position(header, name))"
-    headers = lines.where("line_no = 1").select("file_id", F.split("line", ",").alias("header"))
+    headers = lines.where("line_no = 1").select("file_id", split("line").alias("header"))
     layouts = files.join(headers, "file_id").selectExpr(
         *files.columns, "size(header) AS _width", f"{places} AS _places"
     )
@@ -76,7 +85,7 @@ def lines_as_inputs(lines: DataFrame, files: DataFrame) -> DataFrame:
     return (
         Lookup.of(layouts, ["file_id"])
         .onto(lines.where("line_no > 1 AND line <> ''"), "inner")
-        .withColumn("_cells", F.split("line", ","))
+        .withColumn("_cells", split("line"))
         .withColumn("_read", F.expr("transform(_places, place -> get(_cells, int(place) - 1))"))
         .withColumn("_numbers", F.transform("_read", parse_decimal))
         .withColumn("valid", F.expr(valid))

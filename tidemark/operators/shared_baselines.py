@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.numeric import is_finite
+from tidemark.functions.numeric import is_finite, parse_decimal
 from tidemark.operators.joins import Lookup, shuffle_partitions
 from tidemark.operators.ordering import running_totals
-from tidemark.operators.prepare import feature_summaries, long_form
+from tidemark.operators.prepare import long_form
 from tidemark.operators.two_sample import (
     DISTANCE_LIMIT,
     FEW_VALUES,
@@ -43,8 +43,59 @@ def report_against_baselines(
     baselines = users.onto(rows.withColumnRenamed("file_id", "baseline_id"), "left_semi")
     currents = users.keyed_by("file_id").onto(rows, "inner")
     ref = _cells(baselines, ["baseline_id"], columns)
-    cur = _cells(currents, ["file_id", "baseline_id"], columns)
-    large = _large_columns(baselines, users.table, columns)
+    return _report_on_numbers(ref, _cells(currents, ["file_id", "baseline_id"], columns), users)
+
+
+def report_on_untyped(cells: DataFrame, pairs: DataFrame) -> DataFrame:
+    """:func:`report_against_baselines` for cells as ``file_id``, ``column_name`` and ``text``.
+
+    A pair's ``column_type`` is 'number' if all cells of both files are decimal numbers, and else
+    'text'. For text, ``top_text`` is the current file's commonest value, or the least of those.
+    """
+    cells = pin(cells.withColumn("number", parse_decimal(F.col("text"))))
+    kinds = Lookup.of(cells.groupBy(*_FILE).agg(F.every(F.isnotnull("number")).alias("own")), _FILE)
+    of_baselines = Lookup.of(kinds.table.toDF(*_BASELINE, "theirs"), _BASELINE)
+    shared = of_baselines.onto(kinds.table.join(pairs, "file_id"), "inner")
+    shared = Lookup.of(shared.selectExpr(*_FILE, "baseline_id", "own AND theirs AS numeric"), _FILE)
+
+    def sides(kind: str, value: str) -> tuple[DataFrame, DataFrame]:
+        columns, values = shared.where(kind).select("baseline_id"), cells.select(*_FILE, value)
+        of_baseline = columns.keyed_by(*_BASELINE).select().distinct()
+        ref = of_baseline.onto(values.toDF(*_BASELINE, value), "left_semi")
+        return ref, columns.onto(values, "inner")
+
+    numbers = _report_on_numbers(*sides("numeric", "number"), Lookup.of(pairs, ["baseline_id"]))
+    report = numbers.unionByName(_report_on_texts(*sides("NOT numeric", "text")), True)
+    return report.withColumn("column_type", F.expr("nvl2(top_text, 'text', 'number')"))
+
+
+def _report_on_texts(ref: DataFrame, cur: DataFrame) -> DataFrame:
+    """A small baseline is copied for each file. In a large one, a file looks up its own values.
+
+    The distance of the shares is the same if all values that the file lacks are counted as one.
+    """
+    ref = pin(ref.groupBy(*_BASELINE, "text").agg(F.count("*").alias("ref")))
+    cur = pin(cur.groupBy("baseline_id", *_FILE, "text").agg(F.count("*").alias("cur")))
+    sizes = Lookup.of(ref.groupBy(*_BASELINE).agg(F.sum("ref").alias("n_ref")), _BASELINE)
+    small = sizes.where(f"n_ref <= {SMALL_BASELINE}")
+    top_text = F.expr("min(struct(-cur, text)).text AS top_text")
+    tops = cur.groupBy("baseline_id", *_FILE).agg(top_text)
+    users = Lookup.of(tops, _BASELINE)
+    copies = users.select("file_id").onto(small.onto(ref, "left_semi"), "inner")
+    met = Lookup.of(small.onto(ref, "left_anti"), [*_BASELINE, "text"]).onto(cur).fillna(0, ["ref"])
+    seen = met.groupBy("baseline_id", *_FILE).agg(F.sum("ref").alias("n_met"))
+    rest = sizes.where(f"n_ref > {SMALL_BASELINE}").onto(seen, "inner").where("n_met < n_ref")
+    counts = (
+        met.select(*_FILE, "text", "ref", "cur")
+        .union(copies.selectExpr(*_FILE, "text", "ref", "0"))
+        .union(rest.selectExpr(*_FILE, "''", "n_ref - n_met", "0"))
+    )
+    report = report_on_counts(counts.withColumn("number", F.expr("double(NULL)")), _FILE)
+    return users.keyed_by(*_FILE).select("top_text").onto_even(report)
+
+
+def _report_on_numbers(ref: DataFrame, cur: DataFrame, users: Lookup) -> DataFrame:
+    large = _large_columns(ref, users.table)
     report = _report_on_copies(large.onto(ref, "left_anti"), large.onto(cur, "left_anti"), users)
     if large.is_empty:
         return report
@@ -60,20 +111,17 @@ def _cells(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> Data
     return cells.withColumnsRenamed({"feature": "column_name", "value": "number"})
 
 
-def _large_columns(baselines: DataFrame, pairs: DataFrame, columns: Sequence[str]) -> Lookup:
+def _large_columns(ref: DataFrame, pairs: DataFrame) -> Lookup:
     """The continuous, large columns that are too costly to copy, with ``centre`` and ``spread``.
 
     Distinct values are only sketched, so a column must be well beyond few values to qualify.
     """
-    sizes = feature_summaries(
-        baselines,
-        ["baseline_id"],
-        columns,
-        n_ref="count({x})",
-        values="approx_count_distinct({x}, 0.1)",
-        centre="avg({x})",
-        spread=f"greatest(stddev_pop({{x}}), {LEAST_SPREAD}D)",
-    ).withColumnRenamed("feature", "column_name")
+    sizes = ref.groupBy(*_BASELINE).agg(
+        F.expr("count(*) AS n_ref"),
+        F.expr("approx_count_distinct(number, 0.1) AS values"),
+        F.expr("avg(number) AS centre"),
+        F.expr(f"greatest(stddev_pop(number), {LEAST_SPREAD}D) AS spread"),
+    )
     large = (
         sizes.where(f"n_ref > {SMALL_BASELINE} AND values > {10 * FEW_VALUES}")
         .join(pairs.groupBy("baseline_id").agg(F.expr("count(*) AS users")), "baseline_id")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs import psi_checks, publishing
-from tidemark.jobs.reports import report_on
+from tidemark.jobs.reports import report_on, report_on_exports
 from tidemark.operators.binning import BINS
 from tidemark.operators.comparison import Comparison
 from tidemark.operators.count_windows import MESSAGE_WINDOW, CountWindow
 from tidemark.operators.profiles import Profile
 from tidemark.sources import broker
+from tidemark.sources.csv_drops import CsvFolder, read_pairs
 from tidemark.sources.files import find, read_csv
 from tidemark.sources.scratch import output_folder
 from tidemark.sources.stores import Log
@@ -26,6 +27,17 @@ def csv_drift_report(
     return report_on(pair, output_folder(spark, out, "csv-report"))
 
 
+def csv_folder_drift_report(
+    spark: SparkSession, csv_dir: str, pairs: str, out: str | None = None
+) -> DataFrame:
+    """Test all columns of anyone's CSV exports against their baselines; save reports and alerts.
+
+    ``pairs`` is a CSV or Parquet table of ``file_id``, ``baseline_id`` and ``file_name``.
+    """
+    files = CsvFolder(csv_dir, read_pairs(spark, pairs))
+    return report_on_exports(files, output_folder(spark, out, "export-report"))
+
+
 def csv_psi_check(
     spark: SparkSession, baseline_csv: str, current_csv: str, buckets: int = BINS
 ) -> DataFrame:

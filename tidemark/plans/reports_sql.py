@@ -25,13 +25,17 @@ def _chi_square_tail(statistic: str, degrees: str) -> str:
 
 
 def _tests(baseline: str, current: str, by: str, with_segment: bool) -> str:
-    """The table ``tests``, with every figure for every column."""
+    sides = _cells(baseline, by, "ref", with_segment), _cells(current, by, "cur", with_segment)
+    return tests_of_cells(" UNION ALL ".join(sides), by)
+
+
+def tests_of_cells(cells: str, by: str) -> str:
+    """The table ``tests``, with every figure for every column of numbers ``x`` or of ``word``."""
     return f"""
     counts AS (
         SELECT {by}, column_name, x, word, count(*) FILTER (side = 'ref') AS r,
             count(*) FILTER (side = 'cur') AS c
-        FROM ({_cells(baseline, by, "ref", with_segment)}
-            UNION ALL {_cells(current, by, "cur", with_segment)})
+        FROM ({cells})
         GROUP BY ALL),
     steps AS (
         SELECT *, (sum(r) OVER whole)::BIGINT AS n_ref, (sum(c) OVER whole)::BIGINT AS n_cur,
@@ -45,6 +49,7 @@ def _tests(baseline: str, current: str, by: str, with_segment: bool) -> str:
         FROM steps WHERE n_ref > 0 AND n_cur > 0),
     figures AS (
         SELECT {by}, column_name, n_ref, n_cur, count(*) AS d, max(gap) AS ks,
+            count(word) = 0 AS of_numbers,
             ks * sqrt(n_ref * n_cur / (n_ref + n_cur)) AS scaled_ks,
             coalesce(sum(gap * width), 0) AS distance,
             distance / greatest(0.001, sqrt(sum(p * (x - ref_sum / n_ref) ** 2))) AS wasserstein,
@@ -66,11 +71,12 @@ def _tests(baseline: str, current: str, by: str, with_segment: bool) -> str:
     tests AS (
         SELECT *, if(ks_tail < 1e-12, 0, ks_tail) AS ks_p, if(z_tail < 1e-12, 0, z_tail) AS z_p,
             if(chi_tail < 1e-12, 0, chi_tail) AS chi_p,
-            d > 5 AND column_name <> 'segment' AS continuous
+            d > 5 AND of_numbers AS continuous
         FROM tails)"""
 
 
-def _report(by: str) -> str:
+def report_of_tests(by: str) -> str:
+    """The drift report, from the table ``tests``."""
     return f"""
     SELECT {by}, column_name, n_ref, n_cur,
         CASE WHEN n_ref > 1000 THEN if(continuous, 'wasserstein', 'jensen_shannon')
@@ -105,7 +111,7 @@ DRIFT_Z_TEST = f"""{_MODEL_TESTS}
     SELECT {_TESTED}, share_ref, share_cur, z, z_p AS p_value, z_p < 0.05 AS drifted
     FROM tests WHERE d <= 2"""
 
-DRIFT_REPORT = f"{_MODEL_TESTS} {_report('model_name')}"
+DRIFT_REPORT = f"{_MODEL_TESTS} {report_of_tests('model_name')}"
 
 DATASET_DRIFT = f"""
     SELECT model_name, count(drifted)::INT AS n_columns,
@@ -122,4 +128,4 @@ DAILY_DRIFT_REPORT = f"""
     {_tests("baselines", "loaded", "file_id", with_segment=False)}
     SELECT * EXCLUDE (threshold),
         avg(drifted::INT) OVER (PARTITION BY file_id) >= 0.5 AS dataset_drift
-    FROM ({_report("file_id")})"""
+    FROM ({report_of_tests("file_id")})"""

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.csv_cells import plain_cells, quoted_cells, without_return
+from tidemark.operators.csv_records import join_records
 from tidemark.operators.joins import Lookup, shuffle_partitions
 from tidemark.operators.ordering import number_pieces
 from tidemark.sources.files import make_way, qualified, read_csv
@@ -24,7 +26,9 @@ _BYTE_ORDER_MARK = chr(0xFEFF)
 
 
 class CsvFolder:
-    """Ordinary CSV files, written by anyone, that a table of pairs names."""
+    """Ordinary CSV files, written by anyone, that a table of pairs names. Cells may be quoted."""
+
+    cells = staticmethod(quoted_cells)
 
     def __init__(self, path: str, pairs: DataFrame) -> None:
         """``pairs`` has each ``file_id``, its ``baseline_id`` and its ``file_name`` in the folder.
@@ -49,23 +53,30 @@ class CsvFolder:
         return self._files.drop("path")
 
     def lines(self, only: DataFrame | None = None) -> DataFrame:
-        """``file_id, line_no, line`` for all files, or only for these rows of the manifest."""
+        """``file_id, line_no, line`` for all files, or only for these rows of the manifest.
+
+        A ``line`` is a whole record, with the line ends inside its quotes, unless it has a
+        ``problem``.
+        """
         files = self._files.where("revision IS NOT NULL").select("file_id", "path")
         files = files if only is None else files.join(only, "file_id", "left_semi")
         # Spark holds the list of the files that it reads in one place anyway.
         paths = [path for (path,) in files.select("path").distinct().collect()]
         path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
-        numbered = _numbered_lines(self.spark, paths, path).withColumnRenamed("file", "path")
-        return Lookup.of(files, ["path"]).onto(numbered).select("file_id", "line_no", "line")
+        records = join_records(_split_lines(self.spark, paths, F.xxhash64(path)))
+        named = Lookup.of(files.select("file_id", F.xxhash64("path").alias("file")), ["file"])
+        return named.onto(records).select("file_id", "line_no", "line", "problem")
 
 
 class DropFolder:
     """Files that arrive in numbered deliveries, and never change after that.
 
     ``files/delivery=<n>/file_id=<id>/`` holds a file as plain CSV. Step ``n`` of the ``manifest``
-    log lists that delivery's files and marks it as complete.
+    log lists that delivery's files and marks it as complete. Quotes mean nothing in them.
     """
 
+    cells = staticmethod(plain_cells)
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
@@ -120,23 +131,32 @@ class DropFolder:
 CsvFiles = CsvFolder | DropFolder
 
 
+def read_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """A table of ``file_id``, ``baseline_id`` and ``file_name``, as CSV or else as Parquet."""
+    return read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+
+
 def csv_files(spark: SparkSession, data_dir: str, pairs: str | None, drop_folder: str) -> CsvFiles:
     """The files in ``data_dir`` that a table of pairs names, or else those of ``batch_files``."""
     if pairs is not None:
-        table = read_csv(spark, pairs) if pairs.endswith(".csv") else spark.read.parquet(pairs)
-        return CsvFolder(data_dir, table)
+        return CsvFolder(data_dir, read_pairs(spark, pairs))
     drops = DropFolder(spark, drop_folder)
     drops.deliver(read_table(spark, data_dir, "batch_files"))
     return drops
 
 
-def _numbered_lines(spark: SparkSession, paths: list[str], file: Column) -> DataFrame:
-    """``file, line_no, line`` for all text under the paths; lines end in LF or CRLF."""
-    splits = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+def _split_lines(spark: SparkSession, paths: list[str], file: Column) -> DataFrame:
+    """``file, split, line`` for all text under the paths, cut at line feeds."""
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         file.alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
+        F.col("value").alias("line"),
     )
+
+
+def _numbered_lines(spark: SparkSession, paths: list[str], file: Column) -> DataFrame:
+    """``file, line_no, line`` for all text under the paths; lines end in LF or CRLF."""
+    splits = _split_lines(spark, paths, file).withColumn("line", without_return("line"))
     # Small files would otherwise make a task, and a checkpoint file, for every few of them.
     tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     numbered = number_pieces(splits.coalesce(tasks), ["file"], F.col("split"))
