@@ -39,11 +39,20 @@ RULES = [
     ("NoOperator", "value", "model_accuracy", None, {}, None, ">=", 0.0, 0),
 ]
 
+INHIBIT_RULES = [
+    (9, {"severity": "critical"}, {"severity": "warning"}, ["alertname", "dev"]),
+    (-1, {"alertname": "Other", "dev": "a"}, {"dev": "a"}, ["cluster", "service", "instance"]),
+    (3, {}, {}, []),
+    (4, {"severity": "", "cluster": "a", "dev": "a"}, {"instance": "a", "service": ""}, []),
+    (5, {"gone": "a"}, {}, ["unheard_of"]),
+]
+
 
 def tables(seed: int = 7) -> dict[str, list]:
     """The rows of every table."""
     rng = random.Random(seed)
     summary = "{instance} ({absent}) {} {{instance}} costs $1 \\ {le}"
+    description = "é {$value}, {$Value} {$value} " + summary
     return {
         "baseline_rows": _baseline(rng),
         "current_rows": _with_copies(rng, _current(rng)),
@@ -57,6 +66,9 @@ def tables(seed: int = 7) -> dict[str, list]:
         "metric_samples": _samples(rng),
         "alert_rules": [(*rule, "warning", "ml", summary) for rule in RULES],
         "received_alerts": _with_copies(rng, _alerts(rng)),
+        "alert_descriptions": [(rule[0], description) for rule in RULES[1:]],
+        "alert_routes": _routes(rng),
+        "inhibit_rules": INHIBIT_RULES,
     }
 
 
@@ -252,6 +264,16 @@ def _samples(rng):
     return [(sample_id, *row) for sample_id, row in enumerate(rows)]
 
 
+def _routes(rng):
+    values = {"severity": ["critical", "warning", ""], "alertname": ["Other", "PipelineFailure"]}
+    values |= {name: ["", "a", "a", "A"] for name in ("instance", "dev", "cluster", "service")}
+    return [
+        (route_id, {name: rng.choice(values[name]) for name in rng.sample(list(values), 3)},
+         rng.choice(["ops", "Ops", "a/b", "web.hook"]), rng.random() < 0.7)
+        for route_id in rng.sample(range(-50, 50), 40)
+    ]
+
+
 def _alerts(rng):
     names = ["HighDriftDetected", "ModelPerformanceDegraded", "PipelineFailure", "Other"]
     rows = []

@@ -1,15 +1,19 @@
 """Policies other than the standard one, and the receivers' outboxes."""
 
+import random
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame, rows_of
+from tests.support import assert_rows, at, corrupt, frame, rows_of
 from tidemark.jobs import alerting
-from tidemark.operators import routing
+from tidemark.operators import policies, routing
 from tidemark.operators.routing import Inhibition, Policy, Route
 from tidemark.plans import alerts
+from tidemark.sources.stores import KeyedTable
+from tidemark.sources.tables import read_table
 
 HOUR = 3600
 
@@ -70,3 +74,65 @@ def test_a_storm_is_sent_in_pages(spark):
     pages = alerting.outbox_messages(bundled, Policy(notices_per_page=100)).collect()
     assert sorted((page.page, page.pages) for page in pages) == [(n, 5) for n in range(1, 6)]
     assert sorted(alert.alert_id for page in pages for alert in page.alerts) == list(range(500))
+
+
+def test_ten_thousand_routes_equal_trying_each_and_leave_the_plan_as_it_is(spark):
+    rng = random.Random(4)
+
+    def labels(host_chance):
+        values = {"severity": ["critical", "warning", ""], "dev": ["a", "b", ""], "team": ["ml"]}
+        some = {name: rng.choice(own) for name, own in values.items() if rng.random() < 0.6}
+        return some | ({"instance": f"h{rng.randrange(900)}"} if rng.random() < host_chance else {})
+
+    routes = [(n, labels(0.9995), rng.choice("abcde"), rng.random() < 0.8) for n in range(10_000)]
+    received, expected = [labels(0.95) for _ in range(300)], []
+    for alert_id, own in enumerate(received):
+        reached = {}
+        for route_id, matchers, receiver, keep_going in routes:
+            if all(own.get(name, "") == value for name, value in matchers.items()):
+                reached.setdefault(receiver, route_id)
+                if not keep_going:
+                    break
+        expected += [(alert_id, *way) for way in reached.items()]
+    rows = [
+        (n, "A", own | {"team": "overruled"}, own.get("severity"), own.get("team"), at(0))
+        for n, own in enumerate(received)
+    ]
+
+    def routed(some):
+        alerts = frame(spark, "received_alerts", rows)
+        return policies.receivers(alerts, frame(spark, "alert_routes", rng.sample(some, len(some))))
+
+    few, every = routed(routes[:10]), routed(routes)
+    plans = [result._jdf.queryExecution().optimizedPlan().toString() for result in (few, every)]
+    assert re.sub(r"\d+", "", plans[0]) == re.sub(r"\d+", "", plans[1])
+    assert_rows(every, expected)
+
+
+def test_alerts_on_both_sides_of_a_rule_do_not_mute_each_other(spark, out):
+    received = [
+        (1, "Down", {}, "critical", "ops", at(0), at(50)),
+        (2, "Down", {}, "critical", "ops", at(10), at(2 * HOUR)),
+        (3, "Slow", {}, "warning", "ops", at(20), at(30)),
+        (4, "Fire", {}, "critical", None, at(HOUR), at(HOUR + 60)),
+    ]
+    rules = frame(spark, "inhibit_rules", [(7, {"severity": "critical"}, {"team": "ops"}, [])])
+    tables = frame(spark, "received_alerts", received), frame(spark, "alert_routes", []), rules
+    decisions = alerting.dispatch_by_tables(*tables, out)
+    expected = [(2, "repeat", 7), (3, "firing", 7), (3, "resolved", None)]
+    assert_rows(decisions.where("NOT sent"), expected, "alert_id", "notice", "rule_id")
+    assert_rows(KeyedTable(spark, f"{out}/decisions").read(), rows_of(decisions))
+
+
+def test_the_standard_policy_as_tables_has_nothing_to_add_to_its_outbox(spark, awkward_tables, out):
+    policy, received = routing.STANDARD_POLICY, read_table(spark, awkward_tables, "received_alerts")
+    routes = [(n, route.matchers, route.receiver, True) for n, route in enumerate(policy.routes)]
+    rules = [(n, own.source, own.target, own.equal) for n, own in enumerate(policy.inhibitions)]
+    alerting.dispatch(received, out)
+    outbox = alerting.receiver_outbox(spark, out)
+    queued = rows_of(outbox.read().selectExpr("receiver", "inline(alerts)"), "receiver", "alert_id")
+    corrupt(*Path(outbox.path).glob("*/*/*.json"))
+    tables = frame(spark, "alert_routes", routes), frame(spark, "inhibit_rules", rules)
+    decisions = alerting.dispatch_by_tables(received, *tables, out)
+    assert_rows(decisions.where("sent"), queued, "receiver", "alert_id")
+    assert outbox.has(1) and not list(Path(outbox.folder(1)).glob("*/*.json"))

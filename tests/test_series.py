@@ -1,13 +1,15 @@
 """Time series, rules and dashboards on hand-worked cases."""
 
+import re
+
 import pytest
 
-from tests.support import INF, NAN, assert_rows, at, frame, rows_of, write_tables
+from tests.support import INF, NAN, assert_rows, at, frame, rows_of, same, sql_result, write_tables
 from tidemark.functions.clock import latest
 from tidemark.functions.labels import fill_template
 from tidemark.operators import rules, series_views
 from tidemark.operators.series import Ticks
-from tidemark.plans import alerts, series
+from tidemark.plans import alerts, alerts_sql, series
 from tidemark.sources.stores import KeyedTable, Table
 
 RULE = ("High", "value", "m", None, {}, None, ">", 0.5, 300, "warning", "ml", "on {host}")
@@ -115,3 +117,15 @@ def test_a_refresh_replaces_the_panels_as_a_whole(spark, tmp_path, out):
 def test_metric_filters_reach_the_scan(spark, awkward_tables, capsys, plan, pushed):
     plan(spark, awkward_tables).explain("formatted")
     assert pushed in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
+def test_notices_state_the_value_of_their_time(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    notices = rows_of(alerts.alert_notice_texts(spark, data_dir))
+    expected = sql_result(data_dir, alerts_sql.NOTICES_WITHOUT_NUMBERS)
+    assert len(notices) == len(expected) > 0
+    for got, (*wanted, template) in zip(notices, rows_of(spark.createDataFrame(expected))):
+        assert same(got[:-1], wanted) and (got[-1] is None) == (template is None)
+        pattern = r"(-?[0-9.]+(?:E-?\d+)?)".join(map(re.escape, (template or "").split("{$value}")))
+        assert {float(n) for n in re.fullmatch(pattern, got[-1] or "").groups()} <= {got[5]}

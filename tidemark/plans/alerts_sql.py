@@ -34,7 +34,8 @@ def _episodes(values: str) -> str:
         SELECT alertname, labels, to_timestamp(since // 1000000) AS active_at,
             to_timestamp(min(t) FILTER (held) // 1000000) AS fired_at,
             to_timestamp(nullif(max(t), {LAST_TICK}) // 1000000 + 15) AS resolved_at,
-            arg_min(value, t) FILTER (held) AS value, any_value(label_map) AS label_map
+            arg_min(value, t) FILTER (held) AS value, any_value(label_map) AS label_map,
+            list({{'t': t, 'value': value}} ORDER BY t) FILTER (held) AS while_firing
         FROM (
             SELECT *, min(t) OVER (PARTITION BY alertname, labels, run) AS since,
                 t - since >= for_seconds * 1000000 AS held
@@ -75,15 +76,37 @@ _ALL_VALUES = f"""{_PLAIN}
             SELECT alertname, coalesce(label_map['instance'], '') AS host, t,
                 100 - 100 * avg(irate) AS busy
             FROM {_watched("rises", "'busy_percent'", "metric, range_seconds")} GROUP BY ALL)"""
-_FILLED_SUMMARY = r"""coalesce(array_to_string(list_transform(
-    regexp_extract_all(summary, '\{[^{}]+\}|.', 0, 's'),
-    lambda part: if(len(part) > 1, coalesce(label_map[part[2:-2]], ''), part)), ''), '')"""
+
+
+def _filled(template: str, inserted: str = "label_map[part[2:-2]]") -> str:
+    return rf"""coalesce(array_to_string(list_transform(
+        regexp_extract_all({template}, '\{{[^{{}}]+\}}|.', 0, 's'),
+        lambda part: if(len(part) > 1, coalesce({inserted}, ''), part)), ''), '')"""
+
 
 EVALUATE_ALERT_RULES = f"""{_LEVELS}, rises AS MATERIALIZED {growth(_RANGED)}
     SELECT alertname, labels, active_at, fired_at, resolved_at, value, severity, team,
-        {_FILLED_SUMMARY} AS summary
+        {_filled("summary")} AS summary
     FROM {_episodes(_ALL_VALUES)} JOIN alert_rules USING (alertname) WHERE fired_at IS NOT NULL"""
 
+# A number can be written in many ways, so here the description still has the place for it.
+NOTICES_WITHOUT_NUMBERS = f"""{_LEVELS}, rises AS MATERIALIZED {growth(_RANGED)},
+    fired AS MATERIALIZED (FROM {_episodes(_ALL_VALUES)} WHERE fired_at IS NOT NULL),
+    notices AS (
+        SELECT *, if(tick.t = epoch_us(fired_at), 'firing', 'repeat') AS notice,
+            make_timestamptz(tick.t) AS notify_at
+        FROM (SELECT *, unnest(while_firing) AS tick FROM fired)
+        WHERE (tick.t - epoch_us(fired_at)) % 3600000000 = 0
+        UNION ALL SELECT *, while_firing[-1], 'resolved', resolved_at FROM fired
+        WHERE resolved_at IS NOT NULL)
+    SELECT alertname, labels, active_at, notice, notify_at, tick.value AS value,
+        {_filled("summary")} AS summary,
+        if(d.description IS NULL, NULL,
+            {_filled("d.description", "if(part = '{$value}', part, label_map[part[2:-2]])")})
+            AS description
+    FROM notices JOIN alert_rules USING (alertname)
+    LEFT JOIN alert_descriptions d USING (alertname)"""
+
 _ALERTS = """
     WITH alerts AS (
         SELECT DISTINCT * EXCLUDE (labels), coalesce(labels['cluster'], '') AS cluster,
@@ -147,3 +170,43 @@ DISPATCH_ALERTS = f"""{_ALERTS},
         count(*) FILTER (notice = 'resolved') AS n_resolved,
         list(DISTINCT alert_id ORDER BY alert_id) AS alert_ids
     FROM sent JOIN routed USING (alert_id) GROUP BY ALL"""
+
+
+def _label(alert: str, name: str) -> str:
+    return f"""coalesce(CASE {name} WHEN 'alertname' THEN {alert}.alertname
+        WHEN 'severity' THEN {alert}.severity WHEN 'team' THEN {alert}.team
+        ELSE {alert}.labels[{name}] END, '')"""
+
+
+def _fits(matchers: str) -> str:
+    return f"len([m FOR m IN map_entries({matchers}) IF {_label('a', 'm.key')} <> m.value]) = 0"
+
+
+DISPATCH_BY_POLICY = f"""{_ALERTS},
+    whole AS (SELECT DISTINCT ON (alert_id) * FROM received_alerts),
+    fitting AS MATERIALIZED (
+        SELECT alert_id, r.* FROM whole a, alert_routes r WHERE {_fits("matchers")}),
+    applying AS (
+        SELECT alert_id, receiver, min(route_id) AS route_id FROM fitting f
+        WHERE NOT EXISTS (
+            FROM fitting e
+            WHERE e.alert_id = f.alert_id AND e.route_id < f.route_id AND NOT e.keep_going)
+        GROUP BY ALL),
+    sides AS MATERIALIZED (
+        SELECT alert_id, fired_at, resolved_at, rule_id, {_fits("source_matchers")} AS is_source,
+            {_fits("target_matchers")} AS is_target,
+            [{_label("a", "label_name")} FOR label_name IN equal_labels] AS agreed
+        FROM whole a, inhibit_rules),
+    ruled AS (
+        SELECT notices.*, min(t.rule_id) AS rule_id
+        FROM notices JOIN sides t USING (alert_id) JOIN sides s USING (rule_id, agreed)
+        WHERE notice <> 'resolved' AND t.is_target AND s.is_source
+            AND NOT (t.is_source AND s.is_target)
+            AND s.fired_at <= notify_at AND notify_at < coalesce(s.resolved_at, 'infinity')
+        GROUP BY ALL),
+    judged AS (
+        SELECT *, notice <> 'resolved' AND rule_id IS NULL AS heard
+        FROM notices LEFT JOIN ruled USING (alert_id, notice, notify_at))
+    SELECT alert_id, notice, notify_at, coalesce(receiver, 'web.hook') AS receiver, route_id,
+        rule_id, if(notice = 'resolved', bool_or(heard) OVER (PARTITION BY alert_id), heard) AS sent
+    FROM judged LEFT JOIN applying USING (alert_id)"""
