@@ -30,6 +30,9 @@ CUT_OR_SALTED = (
     "sustained_alerts",
     "inhibit_alerts",
     "dispatch_alerts",
+    "dispatch_by_policy",
+    "served_version_audit",
+    "archive_metric_history",
 )
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 

@@ -177,6 +177,32 @@ def changed_versions(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def status_when_served(predictions: DataFrame, versions: DataFrame, calls: DataFrame) -> DataFrame:
+    """Each distinct prediction with the ``status`` that its version had at its time, or 'unknown'.
+
+    A call at that very time counts, and a null ``model_version`` is empty text. Changes of status
+    and predictions are sorted together, so a busy version that changes often pairs none of them up.
+    """
+    applied = lifecycle_outcomes(versions, calls).where("refusal IS NULL")
+    changes = applied.select(*VERSION_KEY, "ts", "call_id", "deployment_status").unionByName(
+        versions.select(*VERSION_KEY, "deployment_status"), allowMissingColumns=True
+    )
+    served = predictions.selectExpr(
+        "prediction_id", "ts", "model_name", "ifnull(model_version, '') AS version"
+    ).distinct()
+    both = pin(changes).unionByName(served, allowMissingColumns=True)
+    both = both.withColumn("change", F.isnull("prediction_id").cast("int"))
+    # Nulls come first: the stored versions before all calls, and a call before the predictions.
+    spells = pin(running_totals(both, VERSION_KEY, ["ts", "prediction_id", "call_id"], ["change"]))
+    spell = [*VERSION_KEY, "running_change"]
+    statuses = Lookup.of(spells.where("change = 1").select(*spell, "deployment_status"), spell)
+    return statuses.onto(spells.where("change = 0").select("prediction_id", "ts", *spell)).select(
+        *("prediction_id", "ts", "model_name", F.col("version").alias("model_version")),
+        F.coalesce("deployment_status", F.lit("unknown")).alias("status"),
+        is_deployed().eqNullSafe(True).alias("deployed"),
+    )
+
+
 def deployments(outcomes: DataFrame) -> DataFrame:
     """Each deployment that took effect, in the shape that :func:`last_deployments` folds."""
     return outcomes.where("refusal IS NULL AND operation = 'deploy'").selectExpr(

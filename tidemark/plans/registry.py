@@ -11,6 +11,7 @@ from tidemark.operators.drift import feature_psi
 from tidemark.operators.quality import deployed_health
 from tidemark.operators.registry import EVENT_TYPES, VERSION_KEY
 from tidemark.sources.scratch import output_folder
+from tidemark.sources.stores import Table
 from tidemark.sources.tables import FEATURES, MODEL, read_sides, read_table
 
 
@@ -97,6 +98,20 @@ def evaluate_model_drift(spark: SparkSession, data_dir: str, out: str | None = N
     )
 
 
+def served_version_audit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Count the predictions by their version's status at the time; store those not deployed."""
+    predictions = read_table(spark, data_dir, "served_predictions")
+    versions, calls = _versions(spark, data_dir), _calls(spark, data_dir)
+    served = registry.status_when_served(predictions, versions, calls)
+    findings = Table(spark, f"{output_folder(spark, out, 'version-audit')}/findings")
+    findings.write(served.where("NOT deployed").drop("deployed"))
+    return served.groupBy(*MODEL, "model_version", "status", "deployed").agg(
+        F.count("*").alias("n_predictions"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+
+
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_versions")
 

@@ -102,6 +102,23 @@ REGISTRY_UPSERT = f"""{_LIFECYCLE}
         SELECT model_name, version, last(deployment_status ORDER BY ts, call_id) AS final_status
         FROM changes GROUP BY ALL) USING (model_name, version)"""
 
+SERVED_VERSION_AUDIT = f"""{_LIFECYCLE},
+    served AS (
+        SELECT DISTINCT prediction_id, ts, model_name, coalesce(model_version, '') AS model_version
+        FROM served_predictions),
+    audited AS (
+        SELECT *, coalesce(
+            (SELECT last(c.deployment_status ORDER BY c.ts, c.call_id) FROM changes c
+            WHERE c.model_name = p.model_name AND c.version = p.model_version AND c.ts <= p.ts),
+            (SELECT any_value(v.deployment_status) FROM all_versions v
+            WHERE v.model_name = p.model_name AND v.version = p.model_version
+                AND (v.call_id IS NULL OR v.training_date <= p.ts)),
+            'unknown') AS status
+        FROM served p)
+    SELECT model_name, model_version, status, contains(status, 'deployed') AS deployed,
+        count(*) AS n_predictions, min(ts) AS first_ts, max(ts) AS last_ts
+    FROM audited GROUP BY ALL"""
+
 _FEATURE_SCORES = ", ".join(
     f"max(psi_score) FILTER (feature = '{name}') AS {name}_psi" for name in FEATURE_LIST.split(", ")
 )
