@@ -281,6 +281,7 @@ def test_a_retrained_forest_is_promoted_only_where_it_wins_the_last_day(spark, t
     assert_rows(result.groupBy("model_name", "promote").agg(*right), expected)
     recorded = ("model_name", "training_samples", "old_accuracy", "new_accuracy", "greatest_depth")
     expected = [("same", 40, 1.0, 1.0, 1), ("new", 40, 0.0, 1.0, 1), ("flipped", 80, 0.0, 1.0, 1)]
+    expected.append(("one day", 0, None, None, None))
     assert_rows(Log(spark, f"{out}/comparisons", "json").read(), expected, *recorded)
     assert_rows(Fleet(spark, out).models(), [("same",), ("flipped",)], "model_name")
 

@@ -52,7 +52,8 @@ def challenge(champions: Fleet, current: DataFrame, features: Sequence[str]) ->
     decisions = Lookup.of(decisions, MODEL)
     counts = ["training_samples", "test_samples"]
     figures = cards.selectExpr(*MODEL, *counts, "depth AS greatest_depth")
-    Log(spark, f"{folder}/comparisons", "json").write(decisions.onto_even(figures))
+    recorded = decisions.onto_even(figures).fillna(False, ["promote"])
+    Log(spark, f"{folder}/comparisons", "json").write(recorded)
     return decisions.select("promote").onto(answers)
 
 

@@ -74,6 +74,8 @@ class _Steps:
         return self._load([self.folder(step)], schema)
 
     def _steps_before(self, before: int | None) -> list[int]:
+        if before == 0:
+            return []
         return [step for step in self.steps() if before is None or step < before]
 
     def _load(self, folders: list[str], schema: Schema | None) -> DataFrame:
