@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from tests.llm.support import assert_clutter_kept, assert_matches_sql, cluttered, records
 from tests.support import assert_rows, frame
 from tidemark.llm import queries, queries_sql
@@ -104,6 +106,17 @@ def test_a_frequent_url_of_many_tokens_does_not_explode(spark):
     labelled = frame(spark, LABELLED, [(url, True), ("http://a.test/", False), (None, False)] * 9)
     judged = judge_urls(labelled, mine_rules(labelled)).select("blocked", "verdict").distinct()
     assert_rows(judged, [(True, "block"), (False, "allow")])
+    one_of_them = frame(spark, LABELLED, [("http://b.test/hh",)])
+    assert_rows(judge_urls(one_of_them, mine_rules(labelled)), [("block",)], "verdict")
+
+
+def test_long_urls_that_differ_in_one_token_each_raise_the_support_and_say_so(spark):
+    words = [a + b for a in "abcdefgh" for b in "abcde"]
+    rows = [("http://a.test/" + "/".join(words[:n] + words[n + 1 :]), True) for n in range(40)]
+    labelled = frame(spark, LABELLED, rows + [("http://b.test/", False)] * 50)
+    with pytest.warns(UserWarning, match="mining those in 42"):
+        mined = mine_rules(labelled, Mining(min_urls=21, max_combinations=5000))
+    assert_rows(mined, [(["host:b"], "allow", 1.0)], "antecedent", "verdict", "confidence")
 
 
 def test_no_rows(spark):
@@ -117,4 +130,16 @@ def test_the_query_matches_its_sql_and_blocks_few_others(spark, sample_tables):
     result = queries.url_verdicts(spark, sample_tables)
     assert_matches_sql(result, sample_tables, queries_sql.LISTED_URL_RULES)
     verdicts = Counter(row.verdict for row in result.where("rule IS NULL").collect())
-    assert verdicts["block"] < 0.1 * verdicts.total()
+    assert 0 < verdicts["block"] < 0.1 * verdicts.total()
+
+
+def test_given_labels_teach_a_combination_that_no_single_word_tells(spark, sample_tables, out):
+    draws = random.Random(3)
+    parts = [(draws.choice(["shop", "news"]), draws.choice(["free", "paid"])) for _ in range(400)]
+    rows = [
+        (f"https://{host}.test/{path}/{n}", (host == "shop") == (path == "free"))
+        for n, (host, path) in enumerate(parts)
+    ]
+    frame(spark, LABELLED, rows).write.parquet(out)
+    quality = queries.url_rule_quality(spark, sample_tables, labelled_urls=out)
+    assert_rows(quality, [(1.0, 1.0)], "precision", "recall")

@@ -33,6 +33,7 @@ def training_sequences(spark: SparkSession, pieces: str) -> DataFrame:
 COMMANDS = (
     crawl_captures,
     queries.url_verdicts,
+    queries.url_rule_quality,
     queries.repetition_verdicts,
     queries.quality_grades,
     queries.predicted_languages,

@@ -31,6 +31,7 @@ from tidemark.llm.url_filter import (
     ALLOW,
     BLOCK,
     ListedRule,
+    held_out_quality,
     judge_urls,
     mine_rules,
     path_of,
@@ -55,9 +56,7 @@ URL_RULES = (
 )
 
 # Words that mark a host as adult, gambling, drug-selling or advertising.
-UNWANTED_HOST_WORDS = (
-    "adult", "ads", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx"
-)
+UNWANTED_HOST_WORDS = "adult,ads,bets,betting,casino,pills,poker,porn,spam,viagra,xxx"
 
 JUNK, TOXIC, CLEAN = 0, 1, 2
 
@@ -113,21 +112,31 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    labelled_urls: str | None = None,
+    unwanted_words: str = UNWANTED_HOST_WORDS,
+) -> DataFrame:
     """Whether each page's URL is allowed, by the listed rules or else by rules mined from labels.
 
-    A URL is labelled as blocked if its host has an unwanted word. Otherwise it takes the rating, if
-    any, of the document whose number ends its path.
+    ``labelled_urls`` is a Parquet table of ``url`` and ``blocked``. Without one, a page is labelled
+    as blocked if its host has one of the comma-separated ``unwanted_words``. Otherwise it takes the
+    rating, if any, of the document whose number ends its path.
     """
     pages = read_as_stored(spark, data_dir, "pages").select("page_id", "url")
-    number = F.regexp_extract(path_of("url"), r"/(\d+)(?:/|\.\w+)?$", 1).try_cast("long")
-    marks = F.lit([f"host:{word}" for word in UNWANTED_HOST_WORDS])
-    unwanted = F.arrays_overlap(url_tokens("url"), marks)
-    rated = pages.where(~unwanted).join(_ratings(spark, data_dir), number == F.col("doc_id"))
-    labelled = rated.select("url", (F.col("grade") < CLEAN).alias("blocked")).union(
-        pages.where(unwanted).select("url", F.lit(True))
-    )
-    return judge_urls(pages, mine_rules(labelled), URL_RULES).drop("url")
+    rules = mine_rules(_url_labels(spark, data_dir, labelled_urls, unwanted_words))
+    return judge_urls(pages, rules, URL_RULES).drop("url")
+
+
+def url_rule_quality(
+    spark: SparkSession,
+    data_dir: str,
+    labelled_urls: str | None = None,
+    unwanted_words: str = UNWANTED_HOST_WORDS,
+) -> DataFrame:
+    """The precision and recall of the mined URL rules on a held-out fifth of the labels."""
+    return held_out_quality(_url_labels(spark, data_dir, labelled_urls, unwanted_words))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,6 +204,18 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_as_stored(spark, data_dir, "documents"))
 
 
+def _url_labels(spark: SparkSession, data_dir: str, given: str | None, words: str) -> DataFrame:
+    if given is not None:
+        return spark.read.parquet(given)
+    pages = read_as_stored(spark, data_dir, "pages").select("url")
+    number = F.regexp_extract(path_of("url"), r"/(\d+)(?:/|\.\w+)?$", 1).try_cast("long")
+    marks = F.lit([f"host:{word}" for word in words.split(",")])
+    unwanted = F.arrays_overlap(url_tokens("url"), marks)
+    rated = pages.where(~unwanted).join(_ratings(spark, data_dir), number == F.col("doc_id"))
+    labels = rated.select("url", (F.col("grade") < CLEAN).alias("blocked"))
+    return labels.union(pages.where(unwanted).select("url", F.lit(True)))
+
+
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rated document's grade; the worst, if it was rated more than once."""
     grade = (
