@@ -5,11 +5,12 @@ import pytest
 
 from tests.llm.support import assert_matches_sql, cluttered
 from tests.support import INF, NAN, assert_rows, frame
-from tidemark.llm import queries, queries_sql
-from tidemark.llm.top_k import BlockIndex, Layout, search
-from tidemark.llm.vectors import quantise
+from tidemark.llm import queries, queries_sql, top_k
+from tidemark.llm.top_k import BlockIndex, Layout, route, search
+from tidemark.llm.vectors import LONG, quantise
 
 VECTORS = "vec_id long, vector array<long>"
+NO_FLOORS = np.full(50, LONG.min)
 
 
 def plain_search(corpus, asked, k):
@@ -30,24 +31,41 @@ def test_many_shards_and_batches_equal_brute_force(large_spark, magnitude):
     assert_rows(found, plain_search(corpus, corpus[::7], 5))
 
 
-def test_most_blocks_of_clustered_vectors_are_never_scored():
+def clustered():
     draws = np.random.default_rng(1)
     vectors = draws.integers(-50, 50, (40, 16)).repeat(100, 0) + draws.integers(-2, 3, (4000, 16))
-    vectors = draws.permutation(vectors).astype(float)
+    return draws.permutation(vectors)
+
+
+def test_most_blocks_of_clustered_vectors_are_never_scored():
+    vectors = clustered().astype(float)
     index = BlockIndex(np.arange(4000), vectors, block=8)
-    for query in vectors[:50]:
-        _, scores = index.top(query, 10, None)
-        assert scores.tolist() == sorted(vectors @ query, reverse=True)[:10]
+    *_, scores = index.top(vectors[:50], 10, NO_FLOORS)
+    assert scores.tolist() == (-np.sort(-vectors[:50] @ vectors.T))[:, :10].ravel().tolist()
     assert index.blocks_scored < 0.2 * 50 * 500
 
 
+def test_most_shards_of_clustered_vectors_never_meet_a_query(spark, monkeypatch):
+    def noted(*arguments):
+        routed = route(*arguments)
+        visits.extend(routed.select("shard", "batch").collect())
+        return routed
+
+    corpus, visits = list(enumerate(clustered().tolist())), []
+    monkeypatch.setattr(top_k, "route", noted)
+    sides = (frame(spark, VECTORS, rows) for rows in (corpus, corpus[:79]))
+    found = search(*sides, k=5, layout=Layout(block=8, shard=51, batch=4))
+    assert_rows(found, plain_search(corpus, corpus[:79], 5))
+    assert len(visits) < 0.25 * 79 * 79 and len(set(visits)) < 0.5 * 79 * 20
+
+
 def test_a_known_kth_score_spares_blocks_and_keeps_its_ties():
     vectors = np.random.default_rng(1).integers(-50, 50, (4000, 3)).astype(float)
     cold, primed = (BlockIndex(np.arange(4000), vectors, block=8) for _ in range(2))
-    for query in vectors[:50]:
-        _, scores = cold.top(query, 40, None)
-        _, reaching = primed.top(query, 40, None, floor=scores[1])
-        assert reaching.tolist() == scores[scores >= scores[1]].tolist()
+    hits = cold.top(vectors[:50], 40, NO_FLOORS)
+    floors = hits[2, 1::40]
+    reaching = primed.top(vectors[:50], 40, floors)
+    assert reaching.tolist() == hits[:, hits[2] >= floors[hits[0]]].tolist()
     assert primed.blocks_scored < cold.blocks_scored / 2
 
 

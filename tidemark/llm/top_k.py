@@ -5,10 +5,10 @@ index, which is its vectors, and the extremes of each component, whose sum under
 bounds all its scores. A query scores blocks in the order of their bounds, and stops at the first
 whose bound is below its k-th score.
 
-Spark cuts the corpus into shards and the queries into batches, both of bounded size, searches each
-shard with each batch, and merges the shards' results. It does so in two waves. The first covers the
-square root of the number of shards, and gives each query a k-th score to start from in all others.
-These then score fewer blocks, and mostly return no hit at all instead of ``k`` each.
+The same is done a level higher. Spark cuts the corpus into shards and the queries into batches,
+both of bounded size and of like vectors. In a first wave a query searches only the shard that suits
+it best, which gives it a k-th score. In the second it goes to just those shards whose own bounds
+reach that score, and a shard is sent only to the batches that have such a query.
 """
 
 from __future__ import annotations
@@ -22,9 +22,17 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.vectors import LONG, longs, matrices, usable
+from tidemark.operators.joins import Lookup, shuffle_partitions
+from tidemark.operators.ordering import number_rows
 from tidemark.sources.scratch import pin
 
-_HITS = "serial long, query_id long, vec_id array<long>, score array<long>"
+_ASKING = "serial long, id long, vector array<long>, floor long, batch long, shard long"
+_CORNER = "shard long, vector array<long>"
+_HITS = "serial long, query_id long, vec_id long, score long"
+# Vectors are lined up by the nearest of so many landmarks at most, going by so many components.
+_LANDMARKS, _LANDMARK_COMPONENTS = 1024, 256
+_SHARDS_AT_ONCE = 256
+_QUERIES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -58,33 +66,59 @@ def search(
     n_batches = n_queries // layout.batch + 1
     to_fill_cores = corpus.sparkSession.sparkContext.defaultParallelism // n_batches
     n_shards = max(n_vectors // layout.shard + 1, min(to_fill_cores, n_vectors // layout.min_shard))
-
-    def in_cells(rows: DataFrame, shard: str, batch: str) -> GroupedData:
-        placed = rows.selectExpr("*", f"{shard} AS shard", f"{batch} AS batch")
-        return placed.groupBy("shard", "batch")
-
-    def search_cell(shard: pa.Table, batch: pa.Table) -> pa.Table:
-        return _search_cell(shard, batch, k, layout.block, skip_own_id)
-
-    def wave(asked: DataFrame, first: int, last: int) -> DataFrame:
-        one_of, each_of = "pmod(xxhash64(serial), {})", "explode(sequence({}L, {}L))"
-        shard = one_of.format(n_shards)
-        part = corpus.where(F.expr(shard).between(first, last))
-        shards = in_cells(part, shard, each_of.format(0, n_batches - 1))
-        batches = in_cells(asked, each_of.format(first, last), one_of.format(n_batches))
-        hits = shards.cogroup(batches).applyInArrow(search_cell, _HITS)
-        return hits.select("serial", "query_id", F.inline(F.arrays_zip("vec_id", "score")))
-
-    n_early, unknown = math.isqrt(n_shards), F.lit(None).cast("long")
-    best = _best(wave(queries.withColumn("floor", unknown), 0, n_early - 1), k)
-    if n_early < n_shards:
+    landmarks = _landmarks(corpus, n_vectors)
+    corpus = pin(_in_parts(corpus, landmarks, "shard", n_shards))
+    queries = pin(_in_parts(queries, landmarks, "batch", n_batches))
+    extremes = pin(corpus.groupBy("shard").applyInArrow(_extremes, _CORNER))
+
+    def search_cell(batch: pa.Table, shard: pa.Table) -> pa.Table:
+        return _search_cell(batch, shard, k, layout.block, skip_own_id)
+
+    def wave(asking: DataFrame, is_first: bool) -> DataFrame:
+        routed = pin(route(asking, extremes, n_shards, n_batches, is_first))
+        cells = routed.selectExpr("shard AS shard", "batch AS batch").distinct()
+        needed = Lookup.of(cells, ["shard"]).onto_even(corpus, "inner")
+        return _in_cells(routed).cogroup(_in_cells(needed)).applyInArrow(search_cell, _HITS)
+
+    best = _best(wave(queries.withColumn("floor", F.lit(LONG.min)), is_first=True), k)
+    if n_shards > 1:
         best = pin(best)
         floors = best.where(F.col("rank") == k).selectExpr("serial", "score AS floor")
-        later = wave(queries.join(floors, "serial", "left"), n_early, n_shards - 1)
+        floor = F.coalesce("floor", F.lit(LONG.min))
+        later = wave(queries.join(floors, "serial", "left").withColumn("floor", floor), False)
         best = _best(later.unionByName(best.drop("rank")), k)
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+def route(
+    queries: DataFrame, extremes: DataFrame, n_shards: int, n_batches: int, is_first: bool
+) -> DataFrame:
+    """Each query with each ``shard`` that it is to search in the first wave, or in the second.
+
+    A batch meets the extremes of a bounded group of shards at a time, and starts with one of each.
+    """
+
+    def choose(batch: pa.Table, boxes: pa.Table) -> pa.Table:
+        boxes = boxes.sort_by("shard")
+        asking, corners = matrices(batch, boxes)
+        high, low = (pick(corners[::2], corners[1::2]) for pick in (np.maximum, np.minimum))
+        chosen = _bounds(asking, high, low) >= batch["floor"].to_numpy()[:, None]
+        if chosen.size:
+            middles = longs(asking @ high.T) // 2 + longs(asking @ low.T) // 2
+            chosen &= (np.arange(len(high)) == middles.argmax(axis=1)[:, None]) == is_first
+        own, box = np.nonzero(chosen)
+        rows = batch.select(["serial", "id", "vector", "floor", "batch"]).take(own)
+        return rows.append_column("shard", boxes["shard"].take(2 * box))
+
+    each = "explode(sequence(0L, {})) AS {}"
+    batches = queries.selectExpr("*", each.format((n_shards - 1) // _SHARDS_AT_ONCE, "group"))
+    groups = extremes.selectExpr(
+        "*", f"shard DIV {_SHARDS_AT_ONCE} AS group", each.format(n_batches - 1, "batch")
+    )
+    meeting = batches.groupBy("batch", "group").cogroup(groups.groupBy("batch", "group"))
+    return meeting.applyInArrow(choose, _ASKING)
+
+
 class BlockIndex:
     """The vectors of one shard in blocks, with each block's greatest and least components."""
 
@@ -94,30 +128,78 @@ class BlockIndex:
         slots = np.arange(-(-len(ids) // block) * block).reshape(-1, block)
         rows = order[np.minimum(slots, len(ids) - 1)]
         self._filled, self._ids, self._forward = slots < len(ids), ids[rows], vectors[rows]
-        self._extremes = np.hstack([self._forward.max(axis=1), self._forward.min(axis=1)])
+        self._extremes = self._forward.max(axis=1), self._forward.min(axis=1)
         self.blocks_scored = 0
 
     def top(
-        self, query: np.ndarray, k: int, skipped: int | None, floor: int = LONG.min
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` vectors that reach ``floor``, but the skipped id."""
-        bounds = longs(self._extremes @ np.append(np.maximum(query, 0), np.minimum(query, 0)))
-        waiting, step, kth = np.argsort(bounds)[::-1], k, floor
-        ids = scores = np.empty(0, np.int64)
+        self, queries: np.ndarray, k: int, floors: np.ndarray, skipped: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Three rows: query, id and score of each query's best ``k`` that reach its floor.
+
+        In each turn every query takes its next few blocks. A block is scored for all that take it
+        in one product.
+        """
+        bounds, kth = _bounds(queries, *self._extremes).T, floors.copy()
+        places = np.argsort(np.argsort(~bounds, axis=0), axis=0)
+        hits, done, step = np.empty((3, 0), np.int64), 0, k
         # A block whose bound equals the k-th score may still hold a lesser id.
-        while len(blocks := waiting[:step][bounds[waiting[:step]] >= kth]):
-            new_scores = longs(self._forward[blocks].reshape(-1, len(query)) @ query)
-            good = np.flatnonzero(new_scores >= kth)
-            slots = blocks[good // self._ids.shape[1]], good % self._ids.shape[1]
-            wanted = self._filled[slots] & (self._ids[slots] != skipped)
-            ids = np.append(ids, self._ids[slots][wanted])
-            scores = np.append(scores, new_scores[good][wanted])
-            best = np.lexsort((ids, ~scores))[:k]
-            ids, scores = ids[best], scores[best]
-            kth = scores[-1] if len(best) == k else kth
-            waiting, step = waiting[step:], 4 * step
-            self.blocks_scored += len(blocks)
-        return ids, scores
+        while (taken := (places >= done) & (places < done + step) & (bounds >= kth)).any():
+            found = [hits]
+            for block in np.flatnonzero(taken.any(axis=1)):
+                asking = np.flatnonzero(taken[block])
+                scores = longs(queries[asking] @ self._forward[block].T)
+                own, slot = np.nonzero((scores >= kth[asking, None]) & self._filled[block])
+                found.append(np.stack([asking[own], self._ids[block, slot], scores[own, slot]]))
+            hits = np.hstack(found)
+            hits = hits if skipped is None else hits[:, hits[1] != skipped[hits[0]]]
+            hits = hits[:, np.lexsort((hits[1], ~hits[2], hits[0]))]
+            ranks = np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0]) + 1
+            kth[hits[0, ranks == k]] = hits[2, ranks == k]
+            hits, done, step = hits[:, ranks <= k], done + step, 4 * step
+            self.blocks_scored += np.count_nonzero(taken)
+        return hits
+
+
+def _bounds(queries: np.ndarray, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """For each query and box, the greatest score of any vector between its extremes."""
+    return longs(np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T)
+
+
+def _landmarks(corpus: DataFrame, n_vectors: int) -> pa.Table:
+    """A bounded sample of the vectors, like ones adjacent. It bears on the layout alone."""
+    sample = corpus.sample(min(_LANDMARKS / max(n_vectors, 1), 1.0), seed=0).limit(_LANDMARKS)
+    sample = sample.select(F.slice("vector", 1, _LANDMARK_COMPONENTS).alias("vector")).toArrow()
+    vectors, _ = matrices(sample, sample[:0])
+    return sample.take(_similar_adjacent(vectors, np.arange(len(sample)), 1))
+
+
+def _in_parts(rows: DataFrame, landmarks: pa.Table, name: str, n_parts: int) -> DataFrame:
+    """Add the number of each row's part. Parts are of equal size, even among copies of a vector."""
+    if n_parts == 1 or not len(landmarks):
+        return rows.withColumn(name, F.pmod(F.xxhash64("serial"), n_parts))
+
+    @F.arrow_udf("long")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        sides = matrices(pa.table({"vector": vectors}), landmarks)
+        own, marks = (side.astype(float) for side in sides)
+        return pa.array((np.square(marks).sum(axis=1) - 2 * own @ marks.T).argmin(axis=1))
+
+    placed = pin(rows.withColumn("near", nearest(F.slice("vector", 1, _LANDMARK_COMPONENTS))))
+    part = f"(row_no - 1) * {n_parts} DIV group_size AS {name}"
+    return number_rows(placed, [], ["near", "serial"]).selectExpr(*rows.columns, part)
+
+
+def _in_cells(rows: DataFrame) -> GroupedData:
+    """The work is large for its bytes, so the partitions must not be merged by their size."""
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "shard", "batch")
+    return dealt.groupBy("shard", "batch")
+
+
+def _extremes(shard: pa.Table) -> pa.Table:
+    """Two rows: the shard's greatest and its least components."""
+    vectors = longs(matrices(shard, shard[:0])[0])
+    corners = pa.array([vectors.max(axis=0), vectors.min(axis=0)])
+    return pa.table({"shard": pa.repeat(shard["shard"][0], 2), "vector": corners})
 
 
 def _best(hits: DataFrame, k: int) -> DataFrame:
@@ -125,15 +207,15 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
     return hits.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _search_cell(shard: pa.Table, batch: pa.Table, k: int, block: int, skip_own: bool) -> pa.Table:
-    vectors, asked = matrices(shard, batch)
-    index = BlockIndex(shard["id"].to_numpy(), vectors, block)
-    floors = batch["floor"].fill_null(LONG.min).to_pylist()
-    queries = zip(batch["id"].to_pylist(), asked, floors)
-    hits = [index.top(query, k, own if skip_own else None, floor) for own, query, floor in queries]
-    ids, scores = (pa.array([hit[side] for hit in hits], pa.list_(pa.int64())) for side in (0, 1))
-    asked = {"serial": batch["serial"], "query_id": batch["id"]}
-    return pa.table(asked | {"vec_id": ids, "score": scores})
+def _search_cell(batch: pa.Table, shard: pa.Table, k: int, block: int, skip_own: bool) -> pa.Table:
+    queries, vectors = matrices(batch, shard)
+    index, found = BlockIndex(shard["id"].to_numpy(), vectors, block), []
+    serials, own_ids, floors = (batch[name].to_numpy() for name in ("serial", "id", "floor"))
+    for start in range(0, len(batch), _QUERIES_AT_ONCE):
+        some = slice(start, start + _QUERIES_AT_ONCE)
+        own, *hits = index.top(queries[some], k, floors[some], own_ids[some] if skip_own else None)
+        found.append(np.stack([serials[some][own], own_ids[some][own], *hits]))
+    return pa.table(list(np.hstack(found)), ["serial", "query_id", "vec_id", "score"])
 
 
 def _similar_adjacent(vectors: np.ndarray, rows: np.ndarray, block: int) -> np.ndarray:
