@@ -7,25 +7,30 @@ exact sum over its bytes, and the language that needs the fewest bits wins.
 
 A *gram* is a context and the byte after it, as an integer with the last byte lowest. Every text is
 preceded by bytes that UTF-8 never has, so that its first bytes have contexts too.
+
+The model is a table. While it is measured as small, it is sent to all executors and no text moves.
+A larger one never comes together: it is cut by the last two bytes of its contexts, each part works
+out the code lengths of its grams, and each block of texts is joined to those of the grams it has.
 """
 
 from __future__ import annotations
 
 import warnings
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.frames import bring_back, limit_batches, named, set_aside
+from tidemark.llm.frames import bring_back, limit_batches, named, set_aside, stage
 from tidemark.llm.words import flat, reduce_runs, slices, utf8
-from tidemark.sources.scratch import pin
+from tidemark.operators.joins import Lookup, shuffle_partitions
+from tidemark.sources.scratch import pin, pin_measured
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
@@ -33,6 +38,12 @@ MAX_ORDER = 6
 _ALPHABET = 256
 _BEFORE_TEXT = 0xFF
 _SLICE_BYTES = 2 << 20
+_BLOCK_BYTES = 16 << 20
+_ENTRY_BYTES = 16
+_PART_ENTRIES = 1 << 21
+# Contexts are dealt out by so many bytes; all parts have the shorter ones.
+_PART_DEPTH = 2
+_BEST = "lang string, score double, bits double"
 
 
 @dataclass(frozen=True)
@@ -86,19 +97,20 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree for each language, in the order of their names."""
+    """The ``entries`` of a context tree for each of the ``languages``, which are in order."""
 
     order: int
-    trees: dict[str, ContextTree]
+    languages: list[str]
+    entries: Lookup
+
+    @cached_property
+    def trees(self) -> dict[str, ContextTree]:
+        """The whole model in one process, for one that is small enough."""
+        return _trees(self.entries.table.toArrow(), self.languages, self.order)
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each language, by row, needs for each text, by column."""
-        grams, offsets = _grams(texts, self.order)
-        encoded = pa.array(grams).dictionary_encode()
-        distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-        places = places[encoded.indices.to_numpy()]
-        trees = self.trees.values()
-        return np.array([reduce_runs(np.add, t.bits(distinct)[places], offsets) for t in trees])
+        """The bits that each of the :attr:`trees`, by row, needs for each text, by column."""
+        return _code_lengths(partial(_bits, self.trees), self.order, texts)
 
 
 def train_languages(
@@ -110,10 +122,9 @@ def train_languages(
 ) -> LanguageModel:
     """Count the contexts of up to ``order`` bytes in every whole text that has a language.
 
-    The model keeps every context, and is sent to all executors. If it has more grams than a given
-    ``max_entries``, the largest trees keep only their most frequent contexts, with a warning. Null
-    and empty texts teach nothing, repeated rows count again, and no rows give a model without
-    languages.
+    The model keeps every context. If it has more grams than a given ``max_entries``, the largest
+    trees keep only their most frequent contexts, with a warning. Null and empty texts teach
+    nothing, repeated rows count again, and no rows give a model without languages.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
@@ -132,45 +143,117 @@ def train_languages(
         .groupBy("lang", "depth", "gram")
         .agg(F.sum("count").alias("count"))
     )
-    kept = (entries if max_entries is None else _pruned(entries, max_entries)).toArrow()
-    languages = sorted(kept["lang"].unique().to_pylist())
-    trees = {name: ContextTree(kept.filter(pc.field("lang") == name), order) for name in languages}
-    return LanguageModel(order, trees)
+    kept = entries if max_entries is None else _pruned(entries, max_entries)
+    kept, (n_entries, languages) = pin_measured(kept, F.count("*"), F.collect_set("lang"))
+    measured = Lookup(kept, ("lang", "depth", "gram"), _ENTRY_BYTES * (n_entries or 0))
+    return LanguageModel(order, sorted(languages or []), measured)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, its probability ``score`` under equal priors, and its ``bits_per_byte``.
 
-    Each whole text is scored alone, so repeated rows agree, and nothing is shuffled. A tie goes to
-    the first language by name. A text that is null, empty or has no letter, like any text under a
-    model without languages, is :data:`UNDETERMINED` with score 0 and no bits. No rows give no rows.
+    Each whole text is scored alone, however long, so repeated rows agree. A tie goes to the first
+    language by name. A text that is null, empty or has no letter, like any text under a model
+    without languages, is :data:`UNDETERMINED` with score 0 and no bits. Other columns are kept,
+    unless they have the name of a result. No rows give no rows.
     """
     limit_batches(docs.sparkSession)
-    # A plain broadcast would name the model's classes instead of carrying them.
-    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
-
-    @F.arrow_udf("lang string, score double, bits double")
-    def best_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(partial(_best_languages, cloudpickle.loads(shared.value)), batches)
-
-    unknown = F.lit(None).cast(best_language.returnType)
-    best = best_language(utf8("text")) if model.trees else unknown
-    scored = set_aside(docs, text=named(text))
-    scored = scored.withColumn("best", F.when(F.col("text").rlike(r"\p{L}"), best))
+    rows, has_letter = set_aside(docs, text=named(text)), F.col("text").rlike(r"\p{L}")
+    if not model.languages:
+        scored = rows.withColumn("best", F.lit(None).cast(f"struct<{_BEST}>"))
+    elif model.entries.fits_broadcast:
+        scored = rows.withColumn("best", F.when(has_letter, _best_by_broadcast(model)))
+    else:
+        rows = stage(rows.withColumn("serial", F.monotonically_increasing_id()), "languages")
+        best = _best_by_joins(rows.where(has_letter).select("serial", utf8("text")), model)
+        scored = Lookup.of(best, ["serial"]).onto_even(rows)
     return bring_back(
         scored,
         lang_pred=F.coalesce("best.lang", F.lit(UNDETERMINED)),
         score=F.coalesce("best.score", F.lit(0.0)),
-        bits_per_byte=F.try_divide("best.bits", F.octet_length("text")),
+        bits_per_byte=F.col("best.bits"),
     )
 
 
-def _best_languages(model: LanguageModel, texts: pa.Array) -> pa.Array:
-    bits = np.hstack([model.code_lengths(texts[part]) for part in slices(texts, _SLICE_BYTES)])
-    fewest = bits.min(axis=0)
-    names = pa.array(list(model.trees)).take(bits.argmin(axis=0))
-    score = 1 / np.exp2(fewest - bits).sum(axis=0)
-    return pa.StructArray.from_arrays([names, score, fewest], ["lang", "score", "bits"])
+def _best_by_broadcast(model: LanguageModel) -> Column:
+    # A plain broadcast would name the trees' classes instead of carrying them.
+    shared = model.entries.table.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model.trees))
+    choose = partial(_best_languages, model.languages, model.order)
+
+    @F.arrow_udf(_BEST)
+    def best_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(partial(choose, partial(_bits, cloudpickle.loads(shared.value))), batches)
+
+    return best_language(utf8("text"))
+
+
+def _best_by_joins(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``best`` language of each ``serial`` and text. A block asks for each gram only once."""
+    languages, order, texts = model.languages, model.order, texts.toDF("serial", "text")
+    least = shuffle_partitions(texts.sparkSession)
+    n_blocks = max((texts.agg(F.sum(F.length("text"))).first()[0] or 0) // _BLOCK_BYTES, least)
+    n_parts = max(model.entries.size_in_bytes // _ENTRY_BYTES // _PART_ENTRIES, least)
+
+    def distinct_grams(block: pa.Table) -> pa.Table:
+        own = block["text"].combine_chunks()
+        grams = pa.chunked_array([pc.unique(_grams(own[part], order)[0]) for part in slices(own)])
+        grams = grams.unique()
+        return pa.table({"block": pa.repeat(block["block"][0], len(grams)), "gram": grams})
+
+    def priced(wanted: pa.Table, entries: pa.Table) -> pa.Table:
+        bits = _bits(_trees(entries, languages, order), wanted["gram"].to_numpy())
+        by_gram = pa.FixedSizeListArray.from_arrays(bits.T.ravel(), len(languages))
+        return pa.table({"gram": wanted["gram"], "bits": by_gram.cast(pa.list_(pa.float64()))})
+
+    def chosen(block: pa.Table, prices: pa.Table) -> pa.Table:
+        prices = prices.sort_by("gram")
+        known = prices["gram"].to_numpy()
+        table = pc.list_flatten(prices["bits"]).to_numpy().reshape(len(known), -1).T
+        best = _best_languages(
+            languages,
+            order,
+            lambda grams: table[:, np.searchsorted(known, grams)],
+            block["text"].combine_chunks(),
+        )
+        return pa.table({"serial": block["serial"], "best": best})
+
+    part = f"pmod(xxhash64(shiftright(gram, 8) & {_last(-1, _PART_DEPTH)}), {n_parts})"
+    own_or_all = f"explode(if(depth < {_PART_DEPTH}, sequence(0L, {n_parts} - 1), array({part})))"
+    parts = model.entries.table.withColumn("part", F.expr(own_or_all)).groupBy("part")
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("serial"), n_blocks)).groupBy("block")
+    asked = pin(blocks.applyInArrow(distinct_grams, "block long, gram long"))
+    wanted = asked.select("gram").distinct().withColumn("part", F.expr(part)).groupBy("part")
+    prices = wanted.cogroup(parts).applyInArrow(priced, "gram long, bits array<double>")
+    answers = Lookup.of(prices, ["gram"]).onto_even(asked).groupBy("block")
+    return blocks.cogroup(answers).applyInArrow(chosen, f"serial long, best struct<{_BEST}>")
+
+
+def _trees(entries: pa.Table, languages: Sequence[str], order: int) -> dict[str, ContextTree]:
+    own = pc.field("lang")
+    return {name: ContextTree(entries.filter(own == name), order) for name in languages}
+
+
+def _bits(trees: dict[str, ContextTree], grams: np.ndarray) -> np.ndarray:
+    """The code length in each language, by row, of each gram, by column."""
+    return np.array([tree.bits(grams) for tree in trees.values()])
+
+
+def _code_lengths(bits_of: Callable, order: int, texts: pa.Array) -> np.ndarray:
+    grams, offsets = _grams(texts, order)
+    encoded = pa.array(grams).dictionary_encode()
+    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    places = places[encoded.indices.to_numpy()]
+    return np.array([reduce_runs(np.add, own[places], offsets) for own in bits_of(distinct)])
+
+
+def _best_languages(
+    languages: list[str], order: int, bits_of: Callable, texts: pa.Array
+) -> pa.Array:
+    parts = slices(texts, _SLICE_BYTES)
+    bits = np.hstack([_code_lengths(bits_of, order, texts[part]) for part in parts])
+    fewest, names = bits.min(axis=0), pa.array(languages).take(bits.argmin(axis=0))
+    score, n_bytes = 1 / np.exp2(fewest - bits).sum(axis=0), np.diff(flat(texts)[1]).clip(1)
+    return pa.StructArray.from_arrays([names, score, fewest / n_bytes], ["lang", "score", "bits"])
 
 
 def _pruned(entries: DataFrame, max_entries: int) -> DataFrame:
