@@ -62,6 +62,24 @@ def test_progress_follows_the_stored_order(spark, out):
     spark.range(0, 40, numPartitions=4).write.parquet(out)
     assert_rows(stored_progress(spark.read.parquet(out)), [(n, n / 40) for n in range(40)])
     assert_rows(stored_progress(spark.range(1)), [(0, 0.0)])
+    for rows in (spark.range(40), spark.read.parquet(out)):
+        backwards = rows.toDF("row").orderBy(F.desc("row"))
+        assert_rows(stored_progress(backwards), [(39 - n, n / 40) for n in range(40)])
+
+
+def test_each_document_is_taken_as_often_as_dealing_them_out_one_by_one_takes_it(large_spark):
+    rows = [(n, "abbccc"[n % 6], n * n % 17) for n in range(400)]
+    docs, curriculum = frame(large_spark, SIZED, rows), queries.CURRICULUM
+    placed = assign_positions(docs, curriculum, F.col("size"))
+    in_line = records(placed.orderBy(F.xxhash64(F.lit(curriculum.seed), "doc_id", "size")))
+    for source in "abc":
+        own, given, uses = [row for row in in_line if row["source"] == source], 0, Counter()
+        for row in own * curriculum.max_epochs:
+            if given + row["size"] / 2 >= row["target"]:
+                break
+            given += row["size"]
+            uses[row["doc_id"]] += row["size"] > 0
+        assert [len(row["positions"]) for row in own] == [uses[row["doc_id"]] for row in own]
 
 
 @pytest.mark.parametrize("schedules", [[], [[]], [[1, -1]]])

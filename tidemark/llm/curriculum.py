@@ -16,9 +16,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.frames import bring_back, line_up, named, set_aside, small_table, stage
+from tidemark.llm.frames import bring_back, line_up, named, set_aside, stage
 from tidemark.operators.joins import Lookup
-from tidemark.operators.ordering import number_rows
+from tidemark.operators.ordering import number_rows, running_totals
 from tidemark.sources.scratch import pin_measured
 
 Schedule = Sequence[float]
@@ -100,23 +100,28 @@ def mix(
 def stored_progress(docs: DataFrame) -> DataFrame:
     """Add ``progress`` to a mix that was stored without positions: the share of rows before a row.
 
-    A range sort writes files whose names are in the order of their rows. Only Parquet numbers the
-    rows in a file; in other formats a file counts as one row. Rows that do not come straight from
-    files have the progress 0.
+    Rows that come straight from Parquet are in the order of their files' names, as a range sort
+    writes them. Any others are stored first, in the order of their partitions.
     """
+    numbered = _numbered_by_file(docs)
+    if numbered is None:
+        stored = stage(set_aside(docs), "progress")
+        numbered = bring_back(_numbered_by_file(stored), "progress")
+    return numbered
+
+
+def _numbered_by_file(docs: DataFrame) -> DataFrame | None:
     file = F.substring_index(F.input_file_name(), "/", -1)
     try:
         rows = set_aside(docs, file=file, index=F.col("_metadata.row_index"))
     except AnalysisException:
-        rows = set_aside(docs, file=file, index=F.lit(0))
-    starts, total = [], 0
-    for name, last in sorted(rows.groupBy("file").max("index").collect()):
-        if name:
-            starts.append((name, total))
-            total += last + 1
-    files = small_table(docs.sparkSession, starts, "file string, start long")
-    placed = Lookup.of(files, ["file"]).onto_even(rows)
-    return bring_back(placed, progress=F.expr(f"ifnull(try_divide(start + index, {total}), 0D)"))
+        return None
+    files = rows.groupBy("file").agg(F.expr("max(index) + 1 AS n"))
+    files, (has_nameless,) = pin_measured(files, F.expr("any(file = '')"))
+    if has_nameless:
+        return None
+    placed = Lookup.of(running_totals(files, [], ["file"], ["n"]), ["file"]).onto(rows)
+    return bring_back(placed, progress=F.expr("(running_n - n + index) / total_n"))
 
 
 def _source_targets(rows: DataFrame, curriculum: Curriculum) -> DataFrame:
