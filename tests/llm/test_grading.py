@@ -1,5 +1,8 @@
 """The ordinal classifier against its likelihood, and against held-out ratings."""
 
+import struct
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -46,6 +49,41 @@ def test_the_gradient_is_that_of_the_likelihood():
     assert evaluate(quartiles)[0] == pytest.approx(4 * np.log(4))
 
 
+def test_the_fit_is_that_of_newtons_method_on_a_dense_matrix(spark):
+    draws = np.random.default_rng(2)
+    grades = draws.integers(0, 3, 240)
+    hints = np.array(["bad", "fair", "splendid"])[(grades + (draws.random(240) < 0.3)) % 3]
+    texts = [f"{hint} {prose(3, n)}" for n, hint in enumerate(hints)]
+    dense = np.zeros((240, 256))
+    for row, packed in zip(dense, hashed_features(pa.array(texts, pa.binary()), 8).to_pylist()):
+        for index, value in struct.iter_unpack("<If", packed):
+            row[index] = value
+    seen = np.array([(dense[grades == grade] > 0).sum(axis=0) for grade in range(3)]) + 1e-99
+    by_chance = np.outer(np.bincount(grades) / 240, seen.sum(axis=0))
+    evidence = 2 * (seen * np.log(seen / by_chance)).sum(axis=0)
+    telling = evidence > 12
+    scales = np.sqrt(evidence[telling] / seen.sum(axis=0)[telling])
+
+    def loss(point):
+        edges, scores = np.r_[-99, point[:2], 99], dense[:, telling] * scales @ point[2:]
+        below, up_to = (1 / (1 + np.exp(scores - edges[grades + n])) for n in (0, 1))
+        return 0.05 * point[2:] @ point[2:] - np.log(up_to - below).sum()
+
+    def slopes(function, point):
+        nudges = np.eye(len(point)) * 1e-4
+        return np.array([(function(point + h) - function(point - h)) / 2e-4 for h in nudges])
+
+    point = np.r_[-0.5, 0.5, np.zeros(len(scales))]
+    for _ in range(8):
+        point -= np.linalg.solve(slopes(partial(slopes, loss), point), slopes(loss, point))
+    rated = frame(spark, RATED, zip(texts, grades.tolist()))
+    model = train_grader(rated, Training(hash_bits=8, max_passes=80, tolerance=1e-10))
+    assert model.converged and not train_grader(rated, Training(max_passes=2)).converged
+    assert model.thresholds == pytest.approx(point[:2], abs=0.01)
+    assert model.weights[telling] == pytest.approx(point[2:] * scales, abs=0.01)
+    assert not model.weights[~telling].any()
+
+
 def test_held_out_texts_get_their_grades(spark, model):
     assert model.grades == list(MARKERS)
     assert model.thresholds == sorted(model.thresholds)

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 import zlib
 from pathlib import Path
 
@@ -127,3 +128,27 @@ def test_equal_large_payloads_are_stored_once_under_the_greatest_id(large_spark)
 
 def test_no_rows_give_no_rows(spark):
     assert queries.archive_round_trip(frame(spark, PAGES, [])).collect() == []
+
+
+def test_shuffled_transactions_come_together_whichever_record_names_which(large_spark):
+    draws, rows, made = random.Random(1), [], {}
+    for n in range(200):
+        capture, request, note = (f"{kind}{n}" for kind in "cqm")
+        names = {capture: ["nowhere"], request: [], note: []}
+        has_request, has_note = draws.random() < 0.8, draws.random() < 0.6
+        ties = [draws.choice([(capture, request), (request, capture)])] * has_request
+        ways = [(capture, note), (note, capture), *[(note, request)] * has_request]
+        for namer, named in ties + [draws.choice(ways)] * has_note:
+            names[namer].append(named)
+        original = draws.choice([None, "c0", "c0", f"c{draws.randrange(20)}"]) if n >= 20 else None
+        rows.append((capture, "revisit" if original else "response", names[capture], original))
+        rows += [(request, "request", names[request])] * has_request * draws.choice([1, 2])
+        rows += [(note, "metadata", names[note])] * has_note
+        made[capture] = [request] * has_request, [note] * has_note, original
+    shuffled = frame(large_spark, RECORDS, draws.sample(rows, len(rows))).repartition(5)
+    expected = [
+        (capture, requests, notes, original and made[original][0])
+        for capture, (requests, notes, original) in made.items()
+    ]
+    parts = ("response", "requests", "metadata", "original.requests")
+    assert_rows(assemble_captures(shuffled), expected, *(f"{part}.record_id" for part in parts))

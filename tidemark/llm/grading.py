@@ -10,6 +10,7 @@ all the others. Each feature is therefore first scaled by how much its presence
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -23,6 +24,8 @@ from tidemark.llm.frames import bring_back, limit_batches, named, set_aside
 from tidemark.llm.words import WORD, Words, cut, flat, reduce_runs, slices, utf8
 from tidemark.sources.scratch import pin
 
+logger = logging.getLogger(__name__)
+
 MAX_GRADES = 20
 
 _FEATURE = np.dtype([("index", "<u4"), ("value", "<f4")])
@@ -55,6 +58,8 @@ class GradeModel:
     grades: list[float]
     thresholds: list[float]
     weights: np.ndarray
+    converged: bool = True
+    """False if the fit was ended by ``max_passes`` and not by the ``tolerance``."""
 
 
 def train_grader(
@@ -87,9 +92,12 @@ def train_grader(
     scales = _feature_scales(examples, grades, training)
     scaled = pin(examples.mapInArrow(partial(_rescale, scales=scales), examples.schema))
     start = np.zeros(np.count_nonzero(scales) + len(grades) - 1)
-    fitted = _minimise(partial(_objective, scaled, grades, training.l2), start, training)
+    objective = partial(_objective, scaled, grades, training.l2)
+    fitted, converged = _minimise(objective, start, training)
+    if not converged:
+        logger.warning("the loss of the grader still fell after %d passes", training.max_passes)
     scales[scales > 0] *= fitted[: 1 - len(grades)]
-    return GradeModel(grades, _thresholds(fitted[1 - len(grades) :]).tolist(), scales)
+    return GradeModel(grades, _thresholds(fitted[1 - len(grades) :]).tolist(), scales, converged)
 
 
 def grade_documents(
@@ -241,8 +249,8 @@ def _objective(
     return loss + l2 / 2 * weights @ weights, np.r_[by_weight + l2 * weights, by_free]
 
 
-def _minimise(objective: Callable, point: np.ndarray, training: Training) -> np.ndarray:
-    """Limited-memory BFGS with backtracking (Nocedal 1980)."""
+def _minimise(objective: Callable, point: np.ndarray, training: Training) -> tuple:
+    """Limited-memory BFGS with backtracking (Nocedal 1980); the point, and whether it settled."""
     loss, gradient = objective(point)
     step, history = -gradient / max(np.linalg.norm(gradient), 1), []
     for _ in range(training.max_passes - 1):
@@ -255,9 +263,9 @@ def _minimise(objective: Callable, point: np.ndarray, training: Training) -> np.
         settled = loss - new_loss <= training.tolerance * loss
         point, loss, gradient = point + step, new_loss, new_gradient
         if settled:
-            break
+            return point, True
         step = -_solve_curvature(history, gradient)
-    return point
+    return point, False
 
 
 def _solve_curvature(history: list, gradient: np.ndarray) -> np.ndarray:
