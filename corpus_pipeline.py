@@ -35,30 +35,43 @@ ID_BYTES = 2
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat themselves or are too short, as null and empty ones are."""
+    """Drop the documents that repeat themselves or are too short, as null and empty ones are.
+
+    Each text is judged alone and whole, however long, so repeated rows share their fate.
+    """
     return drop_repetitive(docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the one row with the least id from each group of near copies or repeated rows."""
+    """Keep the one row with the least id from each group of near copies or repeated rows.
+
+    All null and empty texts are one group, so one of them stays. A null id comes last, rows that
+    tie in their id go by a hash of their texts, and a very long text is fingerprinted whole.
+    """
     return drop_near_duplicates(docs, SimHash(shingle_words=4, max_distance=4))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that occur earlier, and drop the documents of which that leaves nothing.
 
-    ``n_chars`` follows a cut text. Rows without a cut, null texts among them, stay as they are.
+    A column ``n_chars`` follows a cut text. Rows without a cut, null and empty texts among them,
+    stay as they are. A very long text is searched whole, also for passages that it repeats itself.
     """
     cut = remove_repeated_passages(set_aside(docs, doc_id=F.col("doc_id"), text=F.col("text")))
     whole = F.col("n_removed_words") == 0
     n_chars = F.when(whole, F.col("row.n_chars")).otherwise(F.length("text"))
     # Tested on the spans, so that the optimizer need not cut each text once more for the filter.
     emptied = F.when(whole, False).otherwise(F.col("n_removed_words") == word_count("row.text"))
-    return bring_back(cut.where(~emptied), "text", n_chars=n_chars)
+    counted = {"n_chars": n_chars} if "n_chars" in docs.columns else {}
+    return bring_back(cut.where(~emptied), "text", **counted)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the curriculum takes it, in training order; never an empty one."""
+    """Each document as often as the curriculum takes it, in training order; never an empty one.
+
+    A null source is a source like any other, and repeated rows each count. A very long text is
+    taken whole or not at all. Rows that are due at the same moment go by source, and then by id.
+    """
     keyed = set_aside(docs, doc_id=F.col("doc_id"), source=F.col("source"))
     return bring_back(mix(keyed, CURRICULUM, word_count("row.text")))
 
@@ -66,7 +79,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's pieces with their token ids and places; a null text is the end mark alone.
 
-    Sequence ids ascend phase by phase of the order in which the documents are stored.
+    Sequence ids ascend phase by phase of the order in which the documents come, from files or
+    straight from the mix. A very long text is cut into pieces, and repeated rows are each packed.
     """
     pieces = token_pieces(stored_progress(docs.select("doc_id", "text")), id_bytes=ID_BYTES)
     packed = pack(pieces, progress=F.col("progress")).drop("progress")
