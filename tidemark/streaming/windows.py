@@ -223,7 +223,8 @@ class StatusConsumer(CountingConsumer):
             F.zeroifnull("reference_data_size").alias("reference_data_size"),
             F.lit(running).alias("running"),
         )
-        self.table("status").write(status, next(self._status_steps))
+        table = self.table("status")
+        table.write(status, next(step for step in self._status_steps if not table.has(step)))
 
 
 class MilestoneConsumer(CountingConsumer):
