@@ -25,7 +25,7 @@ ODD_TABLES = {
         "vec_id long, embedding array<float>, label int",
         [(-100, [3e38, 1], 0), *[(1, [-3e38], 0)] * 2, (20, [NAN], 1), (40, None), (None, [1], 1)],
     ),
-    "benchmark": ("item_id long, text string", [*[(1, "ONE")] * 2, (None, "x"), (2,), (3, "")]),
+    "benchmark": ("item_id long, text string", [*[(1, "ONE")] * 2, (None, "a"), (2,), (3, "")]),
 }
 N_ROWS = {
     queries.deduplicated_passages: 9,
