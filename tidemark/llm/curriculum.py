@@ -61,7 +61,8 @@ def assign_positions(
 
     A null source is a source like any other. A row of null or no size is never taken, and a long
     one is taken whole or not at all. Repeated rows each count; rows that tie in id, source and size
-    get their positions in no particular order. No rows give no rows.
+    get their positions in no particular order. No rows give no rows. Other columns are kept, unless
+    they have the name of a result.
     """
     rows = set_aside(
         docs, id=named(doc_id), source=named(source), size=F.greatest(size.cast("long"), F.lit(0))

@@ -110,9 +110,10 @@ def grade_documents(
     """Add ``expected_grade``, ``tail_probability`` of ``min_grade`` or better, and ``kept``.
 
     A row is kept if that probability is at least ``min_probability``. Each whole text is scored
-    alone, so repeated rows agree, and nothing is shuffled. A null or empty text has no features;
-    it gets the figures of the score zero and is never kept. A model without grades gives null
-    figures and keeps every text that has a word. No rows give no rows.
+    alone, so repeated rows agree, and nothing is shuffled. A null or empty text has no features; it
+    gets the figures of the score zero and is never kept. A model without grades gives null figures
+    and keeps every text that has a word. No rows give no rows. Other columns are kept, unless they
+    have the name of a result.
     """
     limit_batches(docs.sparkSession)
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)

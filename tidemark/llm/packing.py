@@ -34,7 +34,8 @@ def pack(
 
     Pieces of equal length are interchangeable, and repeated rows each get a place. A piece of null
     or no length needs none, and has null in both columns. One longer than the capacity is an error,
-    since it must be cut first. No rows give no rows.
+    since it must be cut first. No rows give no rows. Other columns are kept, unless they have the
+    name of a result.
     """
     spark = pieces.sparkSession
     phase = F.floor(F.coalesce(F.lit(progress), F.lit(0.0)) * PHASES)

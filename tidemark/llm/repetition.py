@@ -52,8 +52,9 @@ def judge_repetition(
     - ``kept``: not ``base_failed``, and the last two figures are within their limits.
 
     Occurrences may overlap, and the first one counts too. A null or empty text has zero for every
-    figure and is rejected as too short. Each row is judged alone and whole, however long it is,
-    so repeated rows agree, and a figure exactly on its limit passes. No rows give no rows.
+    figure and is rejected as too short. Each row is judged alone and whole, however long it is, so
+    repeated rows agree, and a figure exactly on its limit passes. No rows give no rows. Other
+    columns are kept, unless they have the name of a result.
     """
     limit_batches(docs.sparkSession)
     figures = F.arrow_udf(_measurer(rules), ", ".join(f"{name} long" for name in _FIGURES))

@@ -79,7 +79,8 @@ def remove_repeated_passages(
 
     Null, empty and short texts stay as they are, and long ones are searched whole. Null ids come
     last, and texts under one id are ordered by their hashes. Rows equal in both id and text are one
-    document: they are cut alike, and are no repeats of each other. No rows give no rows.
+    document: they are cut alike, and are no repeats of each other. No rows give no rows. Other
+    columns are kept, unless they have the name of a result.
     """
     limit_batches(docs.sparkSession)
     keyed = set_aside(

@@ -54,7 +54,7 @@ def token_pieces(
     A null or empty text is ``end_id`` alone. The names of special tokens are ordinary text.
     Repeated rows each give their pieces, and no rows give no rows. ``tokenizer_file`` is a JSON
     file of the ``tokenizers`` library, by default in the folder ``$TOKENIZER_DIR``; executors need
-    not have it.
+    not have it. Other columns are kept, unless they have the name of a result.
     """
     limit_batches(docs.sparkSession)
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
