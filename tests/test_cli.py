@@ -75,11 +75,10 @@ def test_csv_columns_may_have_any_name(spark, tmp_path):
 def test_the_kafka_commands_with_files_in_place_of_the_broker(
     spark, awkward_tables, out, monkeypatch
 ):
-    sent = []
     reader = spark.readStream.schema(SCHEMAS["feature_messages"])
     log = reader.parquet(table_path(awkward_tables, "feature_messages"))
     monkeypatch.setattr(broker, "kafka_stream", lambda *_: log)
-    monkeypatch.setattr(broker, "send_to_kafka", lambda messages, _: sent.append(messages.count()))
+    monkeypatch.setattr(broker, "_SINK", "noop")
     checks = external.kafka_drift_detection(
         spark, awkward_tables, "host:1", "t", out, run_seconds=0
     )
@@ -88,4 +87,7 @@ def test_the_kafka_commands_with_files_in_place_of_the_broker(
     current = read_table(spark, awkward_tables, "current_rows")
     counts = external.kafka_publish(spark, awkward_tables, "host:1")
     assert_rows(counts, rows_of(current.groupBy("model_name").count()))
-    assert sent == [current.count()]
+    send = broker.send_to_kafka
+    monkeypatch.setattr(broker, "send_to_kafka", lambda rows, hosts: send(rows.limit(3), hosts))
+    with pytest.raises(OSError, match=f"took 3 of {current.count()} messages"):
+        external.kafka_publish(spark, awkward_tables, "host:1")

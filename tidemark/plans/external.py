@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.jobs import psi_checks, publishing
 from tidemark.jobs.reports import report_on, report_on_exports
@@ -13,7 +14,7 @@ from tidemark.operators.profiles import Profile
 from tidemark.sources import broker
 from tidemark.sources.csv_drops import CsvFolder, read_pairs
 from tidemark.sources.files import find, read_csv
-from tidemark.sources.scratch import output_folder
+from tidemark.sources.scratch import output_folder, pin_measured
 from tidemark.sources.stores import Log
 from tidemark.sources.tables import FEATURES, TOPIC, read_table, read_topic_baselines
 from tidemark.streaming.windows import DriftConsumer
@@ -49,7 +50,9 @@ def csv_psi_check(
 def kafka_publish(spark: SparkSession, data_dir: str, bootstrap_servers: str) -> DataFrame:
     """Send the current rows to their models' Kafka topics; returns the number sent to each."""
     messages = publishing.feature_messages(read_table(spark, data_dir, "current_rows"))
-    broker.send_to_kafka(messages, bootstrap_servers)
+    messages, (total,) = pin_measured(messages, F.count("*"))
+    if (sent := broker.send_to_kafka(messages, bootstrap_servers)) < (total or 0):
+        raise OSError(f"Kafka took {sent} of {total} messages")
     return messages.groupBy(*TOPIC).count().withColumnRenamed("count", "sent_messages")
 
 
