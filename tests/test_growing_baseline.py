@@ -96,3 +96,10 @@ def test_a_batch_that_is_late_or_has_grown_corrects_those_after_it(spark, tmp_pa
     with pytest.raises(ValueError, match="2025-03-05"):
         run("lacking", late)
     assert_rows(run("all", first + late), rows_of(run("anew", first + late, None)))
+
+
+def test_one_date_brings_in_the_batches_that_are_due_before_it(spark, tmp_path):
+    current = batch(0, 20) + batch(1, 3, 4) + batch(2, 5)
+    data_dir = write_tables(tmp_path, baseline_rows=BASELINE, current_rows=current)
+    history = growing_baseline_psi(spark, data_dir, batch_date=DAYS[1])
+    assert_rows(history, [(DAYS[0], 10), (DAYS[1], 11)], "batch_date", "n_ref")

@@ -128,10 +128,14 @@ class MetricArchive:
         points = self._points.read(_POINT, step + 1, on_days).join(touched, _PERIOD, "left_semi")
         stored = self._archive.read(_ARCHIVED, step, on_days)
         renewed = _renewed(_summaries(points), stored)
-        own = self._archive.read(_ARCHIVED, step).drop("metric", "labels")
-        own = own.join(touched.select(*SERIES).distinct(), [*SERIES], "left_semi")
-        changed = _relinked(renewed, own.join(touched, _PERIOD, "left_anti"), min(days or [0]))
-        self._archive.upsert(self._named(changed), step)
+        own_series = Lookup.of(touched.select(*SERIES).distinct(), SERIES)
+        is_old = F.col("period") < min(days or [0])
+        older, newer = (
+            own_series.onto_even(self._archive.read(_ARCHIVED, step, age), "left_semi")
+            for age in (is_old, ~is_old)
+        )
+        others = newer.join(touched, _PERIOD, "left_anti").drop("metric", "labels")
+        self._archive.upsert(self._named(_relinked(renewed, others, older)), step)
 
     def _named(self, rows: DataFrame) -> DataFrame:
         return Lookup.of(self._names.read(_NAME), SERIES).onto(rows)
@@ -181,12 +185,10 @@ def _renewed(summaries: DataFrame, stored: DataFrame) -> DataFrame:
     return _joined(parts, F.first("sealed").alias("sealed"))
 
 
-def _relinked(renewed: DataFrame, others: DataFrame, first_day: int) -> DataFrame:
+def _relinked(renewed: DataFrame, others: DataFrame, older: DataFrame) -> DataFrame:
     """The renewed periods with their ``growth``, and the others whose growth they change."""
-    is_old = _day() < first_day
-    lead_ins = others.where(is_old).groupBy(*SERIES)
-    lead_ins = lead_ins.agg(F.max_by("last_value", "period_start").alias("last_value"))
-    periods = renewed.unionByName(others.where(~is_old), allowMissingColumns=True)
+    lead_ins = older.groupBy(*SERIES).agg(F.expr("max_by(last_value, period_start) AS last_value"))
+    periods = renewed.unionByName(others, allowMissingColumns=True)
     in_order = Window.partitionBy(*SERIES).orderBy(F.asc_nulls_first("period_start"))
     link = series.growth(F.lag("last_value").over(in_order), F.col("first_value"))
     return (

@@ -60,20 +60,22 @@ class GrowingBaseline:
         self.summaries.write(self._sketched(baseline, MODEL), 0)
 
     def take_in(self, current: DataFrame, batch_date: dt.date | None = None) -> None:
-        """Score and add the batch of that date, or all, as far as they are not taken in yet."""
+        """Score and add all new batches, or that of one date after any that are due before it."""
         taken = {batch.batch_date: batch for batch in self._batches.read(_TAKEN).collect()}
-        sizes = _batch_sizes(current, [batch_date] if batch_date else None)
+        date = F.col("batch_date")
+        due = (date == batch_date) | ((date < batch_date) & ~date.isin(list(taken)))
+        sizes = _batch_sizes(current if batch_date is None else current.where(due))
         new = [day for day, size in sizes.items() if day not in taken or size > taken[day].n_rows]
         if not new:
             return
         newest = max((batch.summed_in for batch in taken.values()), default=0)
         start = min([newest, *(own.built_on for day, own in taken.items() if day >= min(new))])
         again = [day for day, batch in taken.items() if batch.summed_in > start]
-        sizes |= _batch_sizes(current, again) if again else {}
+        sizes |= _batch_sizes(current.where(date.isin(again))) if again else {}
         if gone := [str(day) for day in again if sizes.get(day, 0) < taken[day].n_rows]:
             raise ValueError(f"taking in {min(new)} needs the rows of {', '.join(gone)} again")
         days, step = sorted({*new, *again}), self.summaries.next_step()
-        self._score_and_add(current.where(F.col("batch_date").isin(days)), start, step)
+        self._score_and_add(current.where(date.isin(days)), start, step)
         taken |= {day: (day, sizes[day], start, step) for day in days}
         self._batches.write(self.spark.createDataFrame(list(taken.values()), _TAKEN).coalesce(1))
 
@@ -114,9 +116,8 @@ class GrowingBaseline:
         )
 
 
-def _batch_sizes(current: DataFrame, days: list[dt.date] | None) -> dict[dt.date, int]:
-    chosen = current if days is None else current.where(F.col("batch_date").isin(days))
-    return dict(chosen.groupBy("batch_date").count().dropna().collect())
+def _batch_sizes(rows: DataFrame) -> dict[dt.date, int]:
+    return dict(rows.groupBy("batch_date").count().dropna().collect())
 
 
 def _merging(scoped: Callable[[Column], Column]) -> list[Column]:
