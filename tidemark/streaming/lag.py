@@ -92,7 +92,8 @@ class LagTracker(Consumer):
             return starts.onto(store.read(schema, step, recent), "inner").where(f"{time} >= since")
 
         lead_ins = onward(self._blocks, _BLOCK, "block").groupBy(*PARTITION)
-        lead_ins = lead_ins.agg(F.min_by("offset_before", "block"), F.min("since"))
+        just_before = F.timestamp_micros(F.unix_micros(F.min("since")) - 1)
+        lead_ins = lead_ins.agg(F.min_by("offset_before", "block"), just_before)
         reopened = onward(self._rows, arrived.schema.toDDL(), "ts").drop("since")
         return pin(starts.onto_even(newest, "left_anti").union(lead_ins)), pin(reopened)
 
@@ -110,13 +111,21 @@ def _day(time: Column | str) -> Column:
 
 
 def _running_maxima(rows: DataFrame, lead_ins: DataFrame) -> DataFrame:
-    """For each partition and block with a row, the greatest offset before that block."""
+    """For each partition and block with a row, the greatest offset before that block.
+
+    The block in which a lead-in lies is left out: it has its entry, and the lead-in is not before
+    it.
+    """
     blocks = rows.select(*POSITION, floor_time("ts", BLOCK_SECONDS).alias("block"))
-    earlier = Window.partitionBy(*PARTITION).orderBy(F.asc_nulls_first("block"))
-    greatest = F.max(F.max("msg_offset")).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    in_order = Window.partitionBy(*PARTITION).orderBy(F.asc_nulls_first("block"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        blocks.unionByName(lead_ins.drop("ts"), allowMissingColumns=True)
+        blocks.unionByName(lead_ins, allowMissingColumns=True)
         .groupBy(*PARTITION, "block")
-        .agg(greatest.alias("offset_before"))
-        .where("block IS NOT NULL")
+        .agg(
+            F.max(F.max("msg_offset")).over(earlier).alias("offset_before"),
+            F.max(F.max("ts")).over(earlier).alias("lead_in"),
+        )
+        .where("ifnull(block > lead_in, block IS NOT NULL)")
+        .drop("lead_in")
     )
