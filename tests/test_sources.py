@@ -105,7 +105,9 @@ def test_an_upsert_of_a_hundred_keys_in_a_million_writes_a_hundred_rows(spark, o
     table.upsert(spark.range(1_000_000).selectExpr("id", "0 AS n"))
     table.upsert(spark.range(0, 1_000_000, 10_000).selectExpr("id", "1 AS n"))
     assert table.read_step(1).count() == 100
-    current = KeyedTable(spark, out).read()
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 20_000)
+    current = KeyedTable(session, out).read()
     assert_rows(current.groupBy("n").count(), [(0, 999_900), (1, 100)])
     assert "SortMergeJoin" not in current._jdf.queryExecution().executedPlan().toString()
 
@@ -121,7 +123,7 @@ def test_runs_are_merged_in_tiers_and_the_newest_rows_still_win(
         table.upsert(frame(spark, PAIR, rows.items()))
         states.append(states[-1] | rows if keys else rows)
     current = {re.search(r"step=(\d+)", file)[1] for file in table.read(PAIR).inputFiles()}
-    assert current == {"8", "11", "12"}
+    assert current == ({"8", "11", "12"} if keys else {"11", "12"})
     expired = KeyedTable(spark, without_superseded(table, tmp_path / "rest"))
     assert expired.steps() == [8, 11, 12]
     assert_rows(expired.read(PAIR), states[13].items())

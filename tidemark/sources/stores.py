@@ -238,7 +238,14 @@ class TieredLog(_Steps):
 
         ``only`` is a condition on the keys and on ``period``, which spares the other files.
         """
-        return self._combined(_runs(self.next_step() if before is None else before), schema, only)
+        runs = _runs(self.next_step() if before is None else before)
+        if not runs:
+            return self._load([], schema)
+        schema = schema or self._labelled(runs, None).drop("step").schema
+        oldest = self._labelled(runs[:1], schema, only).drop("step")
+        if len(runs) == 1:
+            return oldest
+        return self._current(oldest, self._labelled(runs[1:], schema, only))
 
     def append(self, rows: DataFrame, step: int | None = None) -> None:
         """Store the rows as the given step, by default the next one, unless it is complete."""
@@ -246,9 +253,9 @@ class TieredLog(_Steps):
         if self.has(step):
             return
         if taken_in := [run for run in _runs(step) if run not in _runs(step + 1)]:
-            earlier = self._labelled(taken_in, rows.schema)
-            newest = rows.withColumn("step", F.lit(step))
-            rows = self._current(earlier.unionByName(newest), taken_in)
+            oldest = self._labelled(taken_in[:1], rows.schema).drop("step")
+            newer = self._labelled(taken_in[1:], rows.schema)
+            rows = self._current(oldest, newer.unionByName(rows.withColumn("step", F.lit(step))))
         filed = rows.withColumns(self.filing).hint("rebalance", *self.partition_by)
         order = [*self.partition_by, *self.keys]
         self.write(filed.sortWithinPartitions(*order) if order else filed, step)
@@ -258,12 +265,6 @@ class TieredLog(_Steps):
         needed = {*_runs(self.next_step()), *_runs(self.next_step() - 1)}
         return [self.folder(step) for step in self.steps() if step not in needed]
 
-    def _combined(self, runs: list[int], schema: Schema | None, only: Column | None) -> DataFrame:
-        if not runs:
-            return self._load([], schema)
-        rows = self._labelled(runs, schema, only)
-        return self._current(rows, runs) if len(runs) > 1 else rows.drop("step")
-
     def _labelled(
         self, runs: list[int], schema: Schema | None, only: Column | None = None
     ) -> DataFrame:
@@ -273,8 +274,8 @@ class TieredLog(_Steps):
         rows = read_folder(self.spark, [*map(self.folder, runs)], schema, basePath=self.path)
         return (rows if only is None else rows.where(only)).drop("period")
 
-    def _current(self, labelled: DataFrame, runs: list[int]) -> DataFrame:
-        return labelled.drop("step")
+    def _current(self, oldest: DataFrame, newer: DataFrame) -> DataFrame:
+        return oldest.unionByName(newer.drop("step"))
 
 
 class KeyedTable(TieredLog):
@@ -302,14 +303,12 @@ class KeyedTable(TieredLog):
             leave_mark(self.spark, f"{self.path}/{_KEYS}/{quote(key, safe='')}")
         self.append(rows, step)
 
-    def _current(self, labelled: DataFrame, runs: list[int]) -> DataFrame:
-        newer = labelled.where(F.col("step") > runs[0]).groupBy(*self.keys)
-        newest = newer.agg(F.max("step").alias("_newest"))
-        if self.keys:
-            dated = join_on(labelled, newest, self.keys, "left")
-        else:
-            dated = labelled.withColumn("_newest", newest.scalar())
-        return dated.where("step = ifnull(_newest, step)").drop("step", "_newest")
+    def _current(self, oldest: DataFrame, newer: DataFrame) -> DataFrame:
+        newest = newer.groupBy(*self.keys).agg(F.max("step").alias("step"))
+        if not self.keys:
+            return newer.where(F.col("step") == newest.scalar()).drop("step")
+        winners = join_on(newer, newest, newest.columns, "left_semi").drop("step")
+        return join_on(oldest, newest.drop("step"), self.keys, "left_anti").unionByName(winners)
 
 
 def near(rows: DataFrame, keys: Sequence[str], partitions: Sequence[str] = ()) -> Column:
