@@ -98,6 +98,14 @@ def test_a_watching_consumer_takes_what_is_published_meanwhile(spark, out):
     assert [len(batch) for _, batch in consumer.batches] == [10, 20]
 
 
+def test_a_step_without_ranges_is_not_passed_over(spark, out):
+    rows, recorder = scrambled(spark, 30), Recorder(spark, out)
+    inbox = RowInbox(spark, f"{out}/inbox", rows.schema)
+    inbox.log.write(rows)
+    recorder.drain(inbox)
+    assert [len(batch) for _, batch in recorder.batches] == [30]
+
+
 def test_a_single_file_that_grows_between_two_attempts_is_counted_once(spark, tmp_path, out):
     def write(n_events):
         events = [{"event_id": n, "ts": at(n), "kind": "flow"} for n in range(n_events)]
