@@ -15,7 +15,6 @@ The result is that of comparing every window of the corpus with every other.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -29,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.frames import bring_back, limit_batches, named, set_aside
-from tidemark.llm.words import WORD, Words, slices, utf8
+from tidemark.llm.words import Words, cut, flat, slices, utf8, word_edges
 from tidemark.operators.joins import Lookup
 from tidemark.sources.scratch import pin
 
@@ -170,22 +169,36 @@ def _merged(stretches: DataFrame) -> DataFrame:
 
 
 def _without(text: Column, spans: Column) -> Column:
-    """The text without the words in the spans, each with the white space that follows it."""
-    word = re.compile(WORD.encode())
-
-    def cut_one(raw: bytes, cuts: list[dict]) -> bytes:
-        starts = [match.start() for match in word.finditer(raw)] + [len(raw)]
-        edges = [0, *(starts[cut[side]] for cut in cuts for side in ("start", "end")), len(raw)]
-        rest = b"".join(raw[start:end] for start, end in zip(edges[::2], edges[1::2]))
-        return rest.rstrip() if edges[-2] == len(raw) else rest
+    """The text without the words in the spans."""
 
     @F.arrow_udf("binary")
     def cut_out(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), cuts.to_pylist())
-        return pa.array([raw and cut_one(raw, spans) for raw, spans in pairs], pa.binary())
+        parts = [_cut_out(texts[part], cuts[part]) for part in slices(texts)]
+        return pa.concat_arrays(parts).cast(pa.binary())
 
     # Only the texts that lose something travel to Python.
-    return F.coalesce(cut_out(F.when(spans.isNotNull(), utf8(text)), spans).cast("string"), text)
+    rest = cut_out(utf8(F.when(spans.isNotNull(), text)), spans)
+    return F.when(spans.isNull(), text).otherwise(rest.cast("string"))
+
+
+def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """A span takes the white space after it along, and at the end of a text that before it too."""
+    data, offsets = flat(texts)
+    starts, ends = word_edges(data, offsets)
+    first_word = np.searchsorted(starts, offsets)
+    n_spans = spans.value_lengths().fill_null(0).to_numpy()
+    owner = np.repeat(np.arange(len(texts)), n_spans)
+    first, after = (first_word[owner] + side.to_numpy() for side in spans.flatten().flatten())
+
+    is_tail = after == first_word[owner + 1]
+    kept_until = np.maximum(np.append(0, ends)[first], offsets[owner])
+    begin = np.where(is_tail, kept_until, starts[first])
+    end = np.where(is_tail, offsets[owner + 1], np.append(starts, len(data))[after])
+
+    lengths = np.diff(np.column_stack([begin, end]).ravel(), prepend=0, append=len(data))
+    stays = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
+    lost_before = np.append(0, np.cumsum(end - begin))[np.append(0, np.cumsum(n_spans))]
+    return cut(data[stays], offsets - lost_before)
 
 
 def _retained(

@@ -52,6 +52,15 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
+def word_edges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of some :func:`flat` texts starts in their bytes, and where it ends."""
+    inside = (data != _BLANK) & ((data < 0x09) | (data > 0x0D))
+    goes_on = np.zeros(len(data) + 1, bool)
+    goes_on[1:-1] = inside[:-1] & inside[1:]
+    goes_on[offsets] = False
+    return np.flatnonzero(inside & ~goes_on[:-1]), np.flatnonzero(inside & ~goes_on[1:]) + 1
+
+
 def reduce_runs(operation: np.ufunc, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum, maximum or the like of the values between consecutive offsets; 0 for no values."""
     filled = np.diff(offsets) > 0
