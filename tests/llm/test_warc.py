@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import random
 import zlib
+from collections import Counter
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -152,3 +153,12 @@ def test_shuffled_transactions_come_together_whichever_record_names_which(large_
     ]
     parts = ("response", "requests", "metadata", "original.requests")
     assert_rows(assemble_captures(shuffled), expected, *(f"{part}.record_id" for part in parts))
+
+
+def test_the_revisits_of_one_payload_are_shared_among_tasks(large_spark):
+    rows = [("r", "response", [], None), *[(f"v{n}", "revisit", [], "r") for n in range(3000)]]
+    captures = assemble_captures(frame(large_spark, RECORDS, rows))
+    placed = records(captures.selectExpr("spark_partition_id() AS task", "original.response"))
+    tasks = Counter(row["task"] for row in placed if row["response"])
+    assert tasks.total() == 3000
+    assert max(tasks.values()) < 1000

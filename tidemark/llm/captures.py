@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.frames import stage
+from tidemark.operators.joins import Lookup
 from tidemark.sources.scratch import pin
 
 CAPTURE_TYPES = ("response", "revisit", "resource")
@@ -26,8 +27,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     Records that belong to no capture are left out, like ids that name no record. A null id or link
     ties nothing. A capture that is stored twice gives two rows; any other repeated record counts
-    once. A record that many captures name is nested in each, by joins that Spark can split. All of
-    one capture's records make one row, and must fit in one. No rows give no rows.
+    once. A record that many captures name is nested in each, by joins that Spark can split, and the
+    revisits of a common payload are divided among tasks. All of one capture's records make one row,
+    and must fit in one. No rows give no rows.
     """
     records = stage(
         records.select(
@@ -46,19 +48,24 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     )
     transactions = pin(transactions)
 
-    def whole(some: DataFrame) -> DataFrame:
+    def whole(some: DataFrame, *others: str) -> DataFrame:
         lists = [F.coalesce(name, F.array()).alias(name) for name in ("requests", "metadata")]
         joined = some.join(transactions, "id", "left")
-        return joined.select(F.col("record").alias("response"), *lists)
+        return joined.select(F.col("record").alias("response"), *lists, *others)
 
-    referred_to = captures.select(F.col("refers_to").alias("id")).distinct()
-    originals = captures.where("type != 'revisit'").join(referred_to, "id", "left_semi")
-    originals = whole(originals.dropDuplicates(["id"])).select(F.struct("*").alias("original"))
     refers = F.expr("type = 'revisit' AND refers_to IS NOT NULL")
-    revisits = whole(captures.where(refers)).join(
-        originals, F.expr("response.refers_to = original.response.record_id"), "left"
+    revisits = captures.where(refers)
+    referred_to = revisits.select(F.col("refers_to").alias("id")).distinct()
+    originals = captures.where("type != 'revisit'").join(referred_to, "id", "left_semi")
+    originals = whole(originals.dropDuplicates(["id"])).select(
+        F.col("response.record_id").alias("refers_to"), F.struct("*").alias("original")
+    )
+    resolved = (
+        Lookup.of(originals, ["refers_to"])
+        .onto(whole(revisits, "id", "refers_to"), like=revisits)
+        .drop("id", "refers_to")
     )
-    return whole(captures.where(~refers)).unionByName(revisits, allowMissingColumns=True)
+    return whole(captures.where(~refers)).unionByName(resolved, allowMissingColumns=True)
 
 
 def _nested(kind: str) -> Column:
