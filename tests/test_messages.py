@@ -38,6 +38,12 @@ PAYLOADS = {
     '{"note": "is NaN, not INF", "feature1":Infinity}': (True, None, 0, BROKER_TIME),
     '{"Feature1": 1, "in": {"feature1": 2}, "_seal": "x"}': (True, 0.0, 0, BROKER_TIME),
     '{"\\u0066eature1": 3}': (True, 3.0, 0, BROKER_TIME),
+    '{"feature1" :\n"-1", "target": " 1"}': (True, None, None, BROKER_TIME),
+    '{"feature1": "\\u0031", "target": "+1"}': (True, None, None, BROKER_TIME),
+    '{"feature1": ".5", "target": ""}': (True, None, None, BROKER_TIME),
+    '{"a:": "b: \\"1, null:", "feature1": 2}': (True, 2.0, 0, BROKER_TIME),
+    '{"timestamp": "\\u0032025-03-03T00:00:01"}': (True, 0.0, 0, at(1)),
+    '{"timestamp": "_2025-03-03T00:00:01"}': (True, 0.0, 0, None),
     '{"timestamp": "2025-03-03T00:00:01.25"}': (True, 0.0, 0, at(1.25)),
     '{"timestamp": "2025-03-03T00:00:01.1234567"}': (True, 0.0, 0, None),
     '{"timestamp": "2025-03-03T24:00:00"}': (True, 0.0, 0, None),
@@ -60,6 +66,13 @@ def test_decoding(spark):
     assert {row[0]: row[1:] for row in rows} == PAYLOADS
 
 
+def test_decoding_leaves_the_session_as_it_was(spark):
+    session = spark.newSession()
+    log, settings = frame(session, "payload string, ts timestamp", [("{}",)]), session.conf.getAll
+    decode_messages(log).collect()
+    assert session.conf.getAll == settings
+
+
 def test_damaged_payloads_are_judged_as_a_strict_parser_judges_them(spark):
     rng = random.Random(8)
     # A made-up message, deliberately corrupted below by cutting, dropping and adding characters.

@@ -17,8 +17,10 @@ POSITION = (*PARTITION, "msg_offset")
 ARRIVAL_ORDER = ("ts", "partition_id", "msg_offset")
 
 _LAG_BLOCK_SECONDS = 600
-_BARE_WORD = r"(?<=[:,\[\s])(?:NaN|-?Infinity)"
-_ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+_BARE_WORD = r"(?<=[:,\[\s])(?:null|NaN|-?Infinity)"
+# The quote that opens a value which could pass for a number, or for a string marked with "_".
+_LOOKALIKE = r'(:\s*")(?=[-0-9\\_])'
+_ISO_TIME = r"\A_(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def json_payload(*fields: Column | str) -> Column:
@@ -60,20 +62,19 @@ def decode_messages(messages: DataFrame, features: Sequence[str] = FEATURES) ->
     is 0, and an absent time is the broker's. A value that is present but unusable is null, as
     are all values of a rejected message. Of a repeated key, the last counts.
     """
-    # Variants keep apart what a plain schema turns into the same null: an absent key, a JSON
-    # null and a string. Unless told otherwise, they refuse a nested object with a repeated key.
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    fields = ", ".join(f"`{name}`: variant" for name in (*features, "target", "timestamp"))
+    # Values are read as text, which loses two differences: a null would look like an absent key,
+    # and "1" like 1. So bare words all become true, which is as unusable, and strings get a mark.
+    payload = F.col("payload")
+    has_word = payload.contains("null") | payload.contains("NaN") | payload.contains("Infinity")
+    strict = F.when(has_word, F.regexp_replace(payload, _BARE_WORD, "true")).otherwise(payload)
+    marked = F.regexp_replace(strict, _LOOKALIKE, "$1_")
     # Spark's parser stops after the first value and ignores what follows. Followed by a seal
     # that the payload cannot foresee, it must be one value for the seal to come second.
     seal = F.xxhash64("payload")
-    # Of the bare words that Spark would take for numbers only these are, and all are unusable.
-    payload = F.col("payload")
-    has_word = payload.contains("NaN") | payload.contains("Infinity")
-    strict = F.when(has_word, F.regexp_replace(payload, _BARE_WORD, "null")).otherwise(payload)
-    sealed = F.concat(F.lit("["), strict, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    sealed = F.concat(F.lit("["), marked, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    fields = ", ".join(f"`{name}`: string" for name in (*features, "target", "timestamp", "_seal"))
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(sealed, f"array<struct<{fields}, _seal: variant>>", options)
+    parsed = F.from_json(sealed, f"array<struct<{fields}>>", options)
     accepted = F.expr(
         """size(_parsed) = 2 AND get(_parsed, 0) IS NOT NULL
         AND try_cast(get(_parsed, 1)._seal AS bigint) = xxhash64(payload)"""
@@ -88,13 +89,14 @@ def decode_messages(messages: DataFrame, features: Sequence[str] = FEATURES) ->
         "*",
         *[
             f"""CASE WHEN NOT accepted THEN NULL WHEN _body.`{name}` IS NULL THEN 0D
-            ELSE try_cast(to_json(_body.`{name}`) AS double) END AS `{name}`"""
+            WHEN contains('-0123456789', left(_body.`{name}`, 1))
+            THEN try_cast(_body.`{name}` AS double) END AS `{name}`"""
             for name in (*features, "target")
         ],
-        "try_cast(_body.timestamp AS string) AS _time",
+        "_body.timestamp AS _time",
     )
-    event_time = F.when(F.expr("accepted AND _body.timestamp IS NULL"), F.col("ts")).when(
-        F.col("_time").rlike(_ISO_TIME), F.expr("try_cast(_time || 'Z' AS timestamp)")
+    event_time = F.when(F.expr("accepted AND _time IS NULL"), F.col("ts")).when(
+        F.col("_time").rlike(_ISO_TIME), F.expr("try_cast(substr(_time, 2) || 'Z' AS timestamp)")
     )
     return read.select(
         *messages.columns,
