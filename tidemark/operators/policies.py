@@ -96,16 +96,22 @@ def muting_rules(due: DataFrame, alerts: DataFrame, rules: DataFrame) -> DataFra
 
 
 def decide(
-    due: DataFrame, alerts: DataFrame, routes: DataFrame, rules: DataFrame, default_receiver: str
+    due: DataFrame,
+    alerts: DataFrame,
+    routes: DataFrame,
+    rules: DataFrame,
+    default_receiver: str,
+    announced: Column | bool = False,
 ) -> DataFrame:
     """Add ``receiver``, ``route_id``, ``rule_id`` and ``sent`` to the distinct alerts' notices.
 
-    A resolution is never muted by a rule, but is sent only if another notice of its alert is.
+    A resolution is never muted by a rule, but is sent only if another notice of its alert is, or if
+    the alert was ``announced`` before these notices.
     """
     is_firing = F.col("notice") != "resolved"
     muted = muting_rules(due.where(is_firing), alerts, rules)
     is_heard = is_firing & F.isnull("rule_id")
-    was_heard = F.max(is_heard).over(Window.partitionBy("alert_id"))
+    was_heard = F.max((is_heard | announced).eqNullSafe(True)).over(Window.partitionBy("alert_id"))
     return (
         due.join(muted, ["alert_id", "notify_at"], "left")
         .withColumn("rule_id", F.when(is_firing, F.col("rule_id")))

@@ -1,6 +1,6 @@
 """The final results of :mod:`tidemark.plans.streams`, stated in DuckDB SQL over whole tables."""
 
-from tidemark.plans.alerts_sql import SUSTAINED_ALERTS
+from tidemark.plans.alerts_sql import DISPATCH_BY_POLICY, SUSTAINED_ALERTS
 from tidemark.plans.common_sql import FEATURE_LIST, PREDICTION_INPUTS, window_checks
 from tidemark.plans.messages_sql import NUMBERED_LOG, WINDOW_DRIFT
 from tidemark.plans.metrics_sql import GAUGE_LATEST, LATENCY_HISTOGRAM, METRIC_OBSERVATIONS
@@ -10,6 +10,8 @@ _BASELINE_SIZE = "(SELECT count(*) FROM baseline_rows b WHERE b.model_name = top
 
 STREAM_DRIFT_DETECTION = WINDOW_DRIFT
 
+STREAM_DISPATCH_BY_POLICY = DISPATCH_BY_POLICY
+
 STREAM_PREDICTION_DRIFT = f"""
     WITH numbered AS (
         SELECT model_name, ts, {PREDICTION_INPUTS},
