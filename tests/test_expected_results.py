@@ -31,6 +31,7 @@ CUT_OR_SALTED = (
     "inhibit_alerts",
     "dispatch_alerts",
     "dispatch_by_policy",
+    "route_audit",
     "served_version_audit",
     "archive_metric_history",
 )

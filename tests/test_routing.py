@@ -109,6 +109,30 @@ def test_ten_thousand_routes_equal_trying_each_and_leave_the_plan_as_it_is(spark
     assert_rows(every, expected)
 
 
+def test_the_audit_tells_which_routes_can_go(spark):
+    received = [(1, "Down", {"dev": "a"}, "critical"), (2, "Slow", {"dev": "b"}, "warning")]
+    routes = [
+        (1, {"severity": "critical"}, "pager", True),
+        *[(2, {"alertname": "Down"}, "pager", False)] * 2,
+        (3, {"dev": "a"}, "owners", True),
+        (4, {}, "archive", False),
+        (5, {"dev": "gone"}, "owners", True),
+    ]
+    expected = [
+        (1, "pager", 1, 1, 0, None, "redundant"),
+        (2, "pager", 1, 1, 1, None, "needed"),
+        (3, "owners", 1, 0, 0, 2, "shadowed"),
+        (4, "archive", 2, 1, 1, 2, "needed"),
+        (5, "owners", 0, 0, 0, None, "unused"),
+    ]
+    received = frame(spark, "received_alerts", received)
+    routes = frame(spark, "alert_routes", routes)
+    assert_rows(policies.route_usage(received, routes), expected)
+    for kept in (routes, routes.where("route_id IN (2, 4)")):
+        reached = policies.receivers(received, kept)
+        assert_rows(reached, [(1, "pager"), (2, "archive")], "alert_id", "receiver")
+
+
 def test_alerts_on_both_sides_of_a_rule_do_not_mute_each_other(spark, out):
     received = [
         (1, "Down", {}, "critical", "ops", at(0), at(50)),

@@ -51,13 +51,45 @@ def receivers(alerts: DataFrame, routes: DataFrame) -> DataFrame:
 
     Fitting routes apply in the order of their ids, up to the first that does not ``keep_going``.
     """
-    fits = fitting(alerts.select("alert_id", all_labels().alias("labels")), routes)
-    stop = F.min(F.when(~F.col("keep_going"), F.col("route_id")))
+    applying = _tried(alerts, routes).where("applies")
+    return applying.groupBy("alert_id", "receiver").agg(F.min("route_id").alias("route_id"))
+
+
+def route_usage(alerts: DataFrame, routes: DataFrame) -> DataFrame:
+    """What each ``route_id`` and ``receiver`` did for the distinct alerts, with a ``status``.
+
+    A route is *unused* if it fits no alert, and *shadowed* if an earlier route always ends the
+    search first; ``shadowed_by`` is the least route that ever does. Of the alerts that it applies
+    to, it is ``n_needed`` for those that no other route takes to its receiver, and those that it
+    keeps from a later route. If there are none, it is *redundant*: removing it alone would have
+    changed nobody's messages. Any other route is *needed*.
+    """
+    route = ["route_id", "receiver"]
+    needed = """applies AND (
+        count_if(applies) OVER (PARTITION BY alert_id, receiver) = 1
+        OR NOT keep_going AND route_id < max(route_id) OVER (PARTITION BY alert_id))"""
+    # Rows that share id and receiver are one route, which fits an alert once.
+    usage = (
+        _tried(alerts, routes)
+        .groupBy("alert_id", *route, "stop", "applies")
+        .agg(F.every("keep_going").alias("keep_going"))
+        .withColumn("needed", F.expr(needed))
+        .groupBy(*route)
+        .agg(
+            F.expr("count(*) AS n_fitting"),
+            F.expr("count_if(applies) AS n_applying"),
+            F.expr("count_if(needed) AS n_needed"),
+            F.expr("min(if(applies, NULL, stop)) AS shadowed_by"),
+        )
+    )
+    status = """CASE WHEN n_fitting = 0 THEN 'unused' WHEN n_applying = 0 THEN 'shadowed'
+        WHEN n_needed = 0 THEN 'redundant' ELSE 'needed' END"""
     return (
-        fits.withColumn("stop", stop.over(Window.partitionBy("alert_id")))
-        .where("route_id <= ifnull(stop, route_id)")
-        .groupBy("alert_id", "receiver")
-        .agg(F.min("route_id").alias("route_id"))
+        routes.select(*route)
+        .distinct()
+        .join(usage, route, "left")
+        .fillna(0, ["n_fitting", "n_applying", "n_needed"])
+        .withColumn("status", F.expr(status))
     )
 
 
@@ -119,3 +151,11 @@ def decide(
         .join(receivers(alerts, routes), "alert_id", "left")
         .fillna(default_receiver, ["receiver"])
     )
+
+
+def _tried(alerts: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each alert's fitting routes, with the one at which they ``stop`` and if each ``applies``."""
+    fits = fitting(alerts.select("alert_id", all_labels().alias("labels")), routes)
+    stop = F.min(F.when(~F.col("keep_going"), F.col("route_id")))
+    stopped = fits.withColumn("stop", stop.over(Window.partitionBy("alert_id")))
+    return stopped.withColumn("applies", F.expr("route_id <= ifnull(stop, route_id)"))

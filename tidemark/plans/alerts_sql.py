@@ -210,3 +210,30 @@ DISPATCH_BY_POLICY = f"""{_ALERTS},
     SELECT alert_id, notice, notify_at, coalesce(receiver, 'web.hook') AS receiver, route_id,
         rule_id, if(notice = 'resolved', bool_or(heard) OVER (PARTITION BY alert_id), heard) AS sent
     FROM judged LEFT JOIN applying USING (alert_id)"""
+
+ROUTE_AUDIT = f"""
+    WITH whole AS (SELECT DISTINCT ON (alert_id) * FROM received_alerts),
+    fitting AS MATERIALIZED (
+        SELECT alert_id, route_id, receiver, bool_and(keep_going) AS keep_going
+        FROM whole a, alert_routes r WHERE {_fits("matchers")} GROUP BY ALL),
+    tried AS MATERIALIZED (
+        SELECT *, (
+            SELECT min(e.route_id) FROM fitting e
+            WHERE e.alert_id = f.alert_id AND e.route_id < f.route_id AND NOT e.keep_going) AS ender
+        FROM fitting f),
+    judged AS (
+        SELECT *, ender IS NULL AND (
+            NOT EXISTS (
+                FROM tried o WHERE o.alert_id = t.alert_id AND o.receiver = t.receiver
+                    AND o.route_id <> t.route_id AND o.ender IS NULL)
+            OR NOT keep_going AND EXISTS (
+                FROM tried o WHERE o.alert_id = t.alert_id AND o.route_id > t.route_id)) AS needed
+        FROM tried t)
+    SELECT route_id, receiver, count(alert_id) AS n_fitting,
+        count(alert_id) FILTER (ender IS NULL) AS n_applying,
+        count(alert_id) FILTER (needed) AS n_needed, min(ender) AS shadowed_by,
+        CASE WHEN n_fitting = 0 THEN 'unused' WHEN n_applying = 0 THEN 'shadowed'
+            WHEN n_needed = 0 THEN 'redundant' ELSE 'needed' END AS status
+    FROM (SELECT DISTINCT route_id, receiver FROM alert_routes)
+        LEFT JOIN judged USING (route_id, receiver)
+    GROUP BY route_id, receiver"""
