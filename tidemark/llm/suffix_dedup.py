@@ -15,7 +15,8 @@ The result is that of comparing every window of the corpus with every other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -29,10 +30,14 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.frames import bring_back, limit_batches, named, set_aside
 from tidemark.llm.words import Words, cut, flat, slices, utf8, word_edges
-from tidemark.operators.joins import Lookup
-from tidemark.sources.scratch import pin
+from tidemark.operators.joins import Lookup, shuffle_partitions
+from tidemark.sources.scratch import pin, pin_measured
 
 _KEY = ["id", "digest"]
+_ORDER = ["suffix", *_KEY, "position"]
+_SUFFIXES = """
+    id long, digest long, position int, n_before int, before binary, suffix binary, range int"""
+_SAMPLE_PER_RANGE = 500
 _SPANS = "array<struct<start: int, end: int>>"
 _LAST_ID = 2**63 - 1
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -88,7 +93,7 @@ def remove_repeated_passages(
         digest=F.xxhash64(named(text)),
         text=named(text),
     )
-    suffixes = _sorted_suffixes(keyed.select(*_KEY, utf8("text").alias("text")), passages)
+    suffixes = sorted_suffixes(keyed.select(*_KEY, utf8("text").alias("text")), passages)
     spans = Lookup.of(_merged(_repeats(suffixes, passages)), _KEY)
     found = F.coalesce("spans", F.array().cast(_SPANS))
     removed = F.aggregate(found, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
@@ -119,22 +124,49 @@ def minimisers(words: Words, passages: Passages) -> Minimisers:
     return Minimisers(chosen, seeds[chosen].view(np.int64), owners[chosen], first, last)
 
 
-def _sorted_suffixes(texts: DataFrame, passages: Passages) -> DataFrame:
-    """The sparse suffix array: each suffix with as much text on either side as its windows span."""
+def sorted_suffixes(texts: DataFrame, passages: Passages) -> DataFrame:
+    """The sparse suffix array of rows with ``id``, ``digest`` and the bytes of a ``text``.
+
+    Each suffix has as much text on either side as its windows span. Partitions hold consecutive
+    ranges of about equal size. A sample of the texts places their bounds, which bears on balance
+    alone; Spark's own range sort would build every suffix twice, once only to sample it.
+    """
+    n_ranges = shuffle_partitions(texts.sparkSession)
+    lone, n_shared = _lone_seeds(texts, passages)
+
+    def suffixes(some: DataFrame, bounds: Sequence[tuple] = ()) -> DataFrame:
+        listing = partial(_list_suffixes, passages=passages, bounds=bounds)
+        return some.join(lone, _KEY, "left").mapInArrow(listing, _SUFFIXES)
+
+    fraction = min(_SAMPLE_PER_RANGE * n_ranges / max(n_shared, 1), 1.0)
+    bounds = _range_bounds(suffixes(texts.sample(fraction, seed=0)), n_ranges) if n_shared else ()
+    return suffixes(texts, bounds).repartitionById(n_ranges, "range").sortWithinPartitions(*_ORDER)
+
+
+def _lone_seeds(texts: DataFrame, passages: Passages) -> tuple[DataFrame, int]:
+    """Where each document has a seed that occurs only once, and the number of all other seeds."""
     seeds = texts.mapInArrow(
         partial(_list_seeds, passages=passages), "seed long, id long, digest long, position int"
     )
     # A seed that occurs once is its own minimum, so no join is needed to find where it is.
-    lone = seeds.groupBy("seed").agg(
+    counted = seeds.groupBy("seed").agg(
         F.count("*").alias("n"), *[F.min(name).alias(name) for name in [*_KEY, "position"]]
     )
-    lone = lone.where("n = 1").groupBy(*_KEY).agg(F.collect_list("position").alias("lone"))
-    suffixes = texts.join(lone, _KEY, "left").mapInArrow(
-        partial(_list_suffixes, passages=passages),
-        "id long, digest long, position int, n_before int, before binary, suffix binary",
+    is_lone = F.col("n") == 1
+    # The other seeds are only added up, under a null key that joins no document.
+    lone = counted.groupBy(*[F.when(is_lone, F.col(name)).alias(name) for name in _KEY]).agg(
+        F.collect_list(F.when(is_lone, F.col("position"))).alias("lone"),
+        F.sum(F.when(~is_lone, F.col("n"))).alias("n_shared"),
     )
-    order = ["suffix", *_KEY, "position"]
-    return suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+    lone, (n_shared,) = pin_measured(lone, F.sum("n_shared"))
+    return lone.drop("n_shared"), n_shared or 0
+
+
+def _range_bounds(sample: DataFrame, n_ranges: int) -> list[tuple]:
+    """The greatest key of each range of some suffixes, but for the last."""
+    ranged = pin(sample.select(*_ORDER)).repartitionByRange(n_ranges, *_ORDER)
+    greatest = ranged.groupBy(F.spark_partition_id()).agg(F.max(F.struct(*_ORDER)).alias("key"))
+    return sorted(map(tuple, greatest.select("key.*").collect()))[:-1]
 
 
 def _repeats(suffixes: DataFrame, passages: Passages) -> DataFrame:
@@ -221,19 +253,21 @@ def _list_seeds(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterat
 
 
 def _list_suffixes(
-    batches: Iterator[pa.RecordBatch], passages: Passages
+    batches: Iterator[pa.RecordBatch], passages: Passages, bounds: Sequence[tuple]
 ) -> Iterator[pa.RecordBatch]:
     for docs, words, found in _retained(batches, passages):
         n_lone = docs["lone"].value_lengths().fill_null(0).to_numpy()
         lone = np.repeat(words.first[:-1], n_lone) + docs["lone"].flatten().to_numpy()
         shared = ~np.isin(found.position, lone)
         found = Minimisers(*(column[shared] for column in found))
-        context = {
+        columns = _places(docs, words, found) | {
             "n_before": (found.position - found.first_window).astype(np.int32),
             "before": _stretches(words, found.first_window, found.position),
             "suffix": _stretches(words, found.position, found.last_window + passages.min_words),
         }
-        yield pa.record_batch(_places(docs, words, found) | context)
+        keys = zip(*(columns[name].tolist() for name in _ORDER))
+        ranges = pa.array([bisect_left(bounds, key) for key in keys], pa.int32())
+        yield pa.record_batch(columns | {"range": ranges})
 
 
 def _stretches(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
