@@ -8,7 +8,7 @@ a store. Nothing is ever deleted here: ``superseded`` names the folders that may
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -102,10 +102,10 @@ class Log(_Steps):
         """The complete steps, oldest first, with those that have expired."""
         return sorted({*range(self._segments.next_step()), *super().steps()})
 
-    def read(self, schema: Schema | None = None) -> DataFrame:
-        """All entries. A schema allows an empty log."""
-        segments = self._segments.steps()
-        recent = [self.folder(n) for n in super().steps() if not segments or n > segments[-1]]
+    def read(self, schema: Schema | None = None, spare: Collection[int] = ()) -> DataFrame:
+        """All entries. A schema allows an empty log. Steps to ``spare`` may be left out."""
+        segments, steps = self._segments.steps(), [n for n in super().steps() if n not in spare]
+        recent = [self.folder(n) for n in steps if not segments or n > segments[-1]]
         if not segments:
             return self._load(recent, schema)
         merged = self._segments._load([self._segments.folder(n) for n in segments], schema)
@@ -137,11 +137,16 @@ class Log(_Steps):
             return rows
         return join_on(rows, self._keys_near(rows, keys).distinct(), keys, "left_anti")
 
-    def surplus(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """The rows that the log lacks, counting copies: rows of equal identity are equal."""
+    def surplus(
+        self, rows: DataFrame, identity: Sequence[str], spare: Collection[int] = ()
+    ) -> DataFrame:
+        """The rows that the log lacks, counting copies: rows of equal identity are equal.
+
+        ``spare`` names steps that are known to hold none of the rows.
+        """
         if self.next_step() == 0:
             return rows
-        logged = self._keys_near(rows, identity).withColumn("_due", F.lit(-1))
+        logged = self._keys_near(rows, identity, spare).withColumn("_due", F.lit(-1))
         balance = rows.select(*identity).withColumn("_due", F.lit(1)).union(logged)
         due = balance.groupBy(*identity).agg(F.sum("_due").alias("_due")).where("_due > 0")
         return (
@@ -157,11 +162,14 @@ class Log(_Steps):
         """Append the rows whose keys are not in the log yet."""
         self.write(self.unseen(rows, keys))
 
-    def _keys_near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _keys_near(
+        self, rows: DataFrame, keys: Sequence[str], spare: Collection[int] = ()
+    ) -> DataFrame:
         """The logged keys that one of the rows may have, without reading all of history."""
         # CSV columns are found by position, so only a CSV log must be read in full width.
         stored = rows if self.file_format == "csv" else rows.select(*{*keys, *self.partition_by})
-        return self.read(stored.schema).where(near(rows, keys, self.partition_by)).select(*keys)
+        logged = self.read(stored.schema, spare)
+        return logged.where(near(rows, keys, self.partition_by)).select(*keys)
 
     @property
     def _segments(self) -> _Steps:
