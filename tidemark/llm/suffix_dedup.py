@@ -38,6 +38,8 @@ _ORDER = ["suffix", *_KEY, "position"]
 _SUFFIXES = """
     id long, digest long, position int, n_before int, before binary, suffix binary, range int"""
 _SAMPLE_PER_RANGE = 500
+# No text gives the sample more suffixes than about so many of its bytes have.
+_SAMPLE_BYTES_PER_TEXT = 1024
 _SPANS = "array<struct<start: int, end: int>>"
 _LAST_ID = 2**63 - 1
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -134,13 +136,18 @@ def sorted_suffixes(texts: DataFrame, passages: Passages) -> DataFrame:
     n_ranges = shuffle_partitions(texts.sparkSession)
     lone, n_shared = _lone_seeds(texts, passages)
 
-    def suffixes(some: DataFrame, bounds: Sequence[tuple] = ()) -> DataFrame:
-        listing = partial(_list_suffixes, passages=passages, bounds=bounds)
-        return some.join(lone, _KEY, "left").mapInArrow(listing, _SUFFIXES)
+    def suffixes(some: DataFrame, share: Column, bounds: Sequence[tuple] = ()) -> DataFrame:
+        marked = some.join(lone, _KEY, "left").withColumn("share", share)
+        return marked.mapInArrow(partial(_list_suffixes, passages, bounds), _SUFFIXES)
 
+    # A long text is drawn more often and gives a smaller share, so all suffixes are equally likely.
+    # Otherwise those of long, repetitive texts, which sort together, would be missed all at once.
     fraction = min(_SAMPLE_PER_RANGE * n_ranges / max(n_shared, 1), 1.0)
-    bounds = _range_bounds(suffixes(texts.sample(fraction, seed=0)), n_ranges) if n_shared else ()
-    return suffixes(texts, bounds).repartitionById(n_ranges, "range").sortWithinPartitions(*_ORDER)
+    weight = F.greatest(F.length("text") / _SAMPLE_BYTES_PER_TEXT, F.lit(1.0))
+    chance = F.least(fraction * weight, F.lit(1.0))
+    sample = suffixes(texts.where(F.rand(seed=0) < chance), fraction / chance)
+    ranged = suffixes(texts, F.lit(1.0), _range_bounds(sample, n_ranges) if n_shared else ())
+    return ranged.repartitionById(n_ranges, "range").sortWithinPartitions(*_ORDER)
 
 
 def _lone_seeds(texts: DataFrame, passages: Passages) -> tuple[DataFrame, int]:
@@ -253,13 +260,16 @@ def _list_seeds(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterat
 
 
 def _list_suffixes(
-    batches: Iterator[pa.RecordBatch], passages: Passages, bounds: Sequence[tuple]
+    passages: Passages, bounds: Sequence[tuple], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Each text's ``share`` of its suffixes that are not ``lone``; at a share of 1, all of them."""
+    draws = np.random.default_rng(0)
     for docs, words, found in _retained(batches, passages):
         n_lone = docs["lone"].value_lengths().fill_null(0).to_numpy()
         lone = np.repeat(words.first[:-1], n_lone) + docs["lone"].flatten().to_numpy()
-        shared = ~np.isin(found.position, lone)
-        found = Minimisers(*(column[shared] for column in found))
+        drawn = draws.random(len(found.owner)) < docs["share"].to_numpy()[found.owner]
+        wanted = drawn & ~np.isin(found.position, lone)
+        found = Minimisers(*(column[wanted] for column in found))
         columns = _places(docs, words, found) | {
             "n_before": (found.position - found.first_window).astype(np.int32),
             "before": _stretches(words, found.first_window, found.position),
