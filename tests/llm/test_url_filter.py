@@ -1,6 +1,7 @@
 """URL rules against enumerating every combination of tokens. All URLs are made up."""
 
 import random
+import warnings
 from collections import Counter
 from itertools import combinations
 
@@ -111,12 +112,29 @@ def test_a_frequent_url_of_many_tokens_does_not_explode(spark):
 
 
 def test_long_urls_that_differ_in_one_token_each_raise_the_support_and_say_so(spark):
+    """They must do neither: every rule with the support that was asked for is found."""
     words = [a + b for a in "abcdefgh" for b in "abcde"]
     rows = [("http://a.test/" + "/".join(words[:n] + words[n + 1 :]), True) for n in range(40)]
     labelled = frame(spark, LABELLED, rows + [("http://b.test/", False)] * 50)
-    with pytest.warns(UserWarning, match="mining those in 42"):
+    with warnings.catch_warnings(action="error", category=UserWarning):
         mined = mine_rules(labelled, Mining(min_urls=21, max_combinations=5000))
-    assert_rows(mined, [(["host:b"], "allow", 1.0)], "antecedent", "verdict", "confidence")
+    expected = [(["host:b"], "allow", 1.0), (["host:a"], "block", 1.0)]
+    expected += [([f"path:{word}"], "block", 1.0) for word in words]
+    assert_rows(mined, expected, "antecedent", "verdict", "confidence")
+
+
+def test_rules_equal_brute_force_when_combinations_are_too_many_to_list(spark):
+    draws, rows, baskets = random.Random(4), [], []
+    for _ in range(120):
+        words = sorted(draws.sample("abcdef", draws.randint(2, 4)))
+        blocked = draws.random() < (0.95 if {"a", "b", "c"} <= set(words) else 0.25)
+        rows.append((f"https://test/{'/'.join(words)}", blocked))
+        tokens = ["host:test", *(f"path:{word}" for word in words)]
+        baskets.append((tokens, "block" if blocked else "allow"))
+    expected = plain_rules(baskets, least=3, min_confidence=0.6)
+    assert {1, 2, 3} <= {len(rule[3]) for rule in expected}
+    mined = mine_rules(frame(spark, LABELLED, rows), Mining(min_confidence=0.6, max_combinations=9))
+    assert_rows(mined, expected, "confidence", "support", "verdict", "antecedent")
 
 
 def test_no_rows(spark):

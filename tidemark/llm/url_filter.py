@@ -6,13 +6,13 @@ and reliably enough, and a URL gets the verdict of the best such rule whose toke
 
 FP-growth lists every frequent combination, ``2 ** n`` for one frequent URL of ``n`` tokens. So
 tokens that occur in exactly the same labelled URLs are mined as one, and each may stand in for it
-in a rule.
+in a rule. Where the combinations are too many to list even so, they are grown a token at a time,
+leaving out those that can only make redundant rules. The rules are the same either way.
 """
 
 from __future__ import annotations
 
 import math
-import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
@@ -53,7 +53,7 @@ class Mining:
     """The number of them, however few URLs are labelled."""
     min_confidence: float = 0.95
     max_combinations: int = 2_000_000
-    """While more combinations than this are frequent, the support is doubled, with a warning."""
+    """Up to this many frequent combinations are listed at once. The rules do not depend on it."""
 
 
 def host_of(url: Column | str) -> Column:
@@ -84,8 +84,7 @@ def mine_rules(
 
     A rule is dropped if a part of its tokens gives the same verdict as reliably. ``entry`` is its
     rarest token, under which the inverted index lists it. URLs are mined whole, for rules of any
-    length, and every support and confidence is exact. Many long URLs that share most of their
-    tokens raise the least support, as :class:`Mining` says. Rows with a null label are left out,
+    length, and every support and confidence is exact. Rows with a null label are left out,
     repeated rows count again, and no rows give no rules.
     """
     verdict = F.when(named(blocked), BLOCK).when(~named(blocked), ALLOW)
@@ -181,17 +180,58 @@ def _inseparable(occurrences: DataFrame, least: int) -> DataFrame:
 
 
 def _frequent(baskets: DataFrame, n_urls: int, least: int, most: int) -> DataFrame:
-    """The ``items`` and ``freq`` of all combinations in ``least`` baskets, or in enough more."""
-    while least <= n_urls:
-        miner = FPGrowth(minSupport=(least - 0.5) / n_urls)
-        miner.setNumPartitions(shuffle_partitions(baskets.sparkSession))
-        combinations = miner.fit(baskets).freqItemsets
-        # They are made as they are read, so no task lists more of them than this to tell.
-        if combinations.limit(most + 1).count() <= most:
-            return pin(combinations)
-        warnings.warn(f"over {most} combinations are in {least} URLs; mining those in {2 * least}")
-        least *= 2
-    return no_rows(baskets.sparkSession, "items array<string>, freq long")
+    """The ``items`` and ``freq`` of the combinations in ``least`` baskets that a rule may need."""
+    miner = FPGrowth(minSupport=min((least - 0.5) / n_urls, 1.0))
+    miner.setNumPartitions(shuffle_partitions(baskets.sparkSession))
+    combinations = miner.fit(baskets).freqItemsets.where(F.col("freq") >= least)
+    # They are made as they are read, so no task lists more of them than this to tell.
+    if combinations.limit(most + 1).count() <= most:
+        return pin(combinations)
+    return _grown_by_token(baskets, least)
+
+
+def _grown_by_token(baskets: DataFrame, least: int) -> DataFrame:
+    """:func:`_frequent` for only the rules in which every token excludes a counter-example.
+
+    Without a token that excludes none, a rule is at least as reliable, and so is any longer one.
+    """
+    verdicts, rule = F.lit([ALLOW, BLOCK]), ["antecedent", "verdict"]
+    alike = baskets.groupBy(
+        F.sort_array(F.array_except("items", verdicts)).alias("rest"),
+        F.array_intersect("items", verdicts)[0].alias("label"),
+    ).count()
+    no_tokens = F.array().cast("array<string>").alias("antecedent")
+    projected = alike.select("*", no_tokens, F.explode(verdicts).alias("verdict"))
+    counts = [
+        F.expr("sum(if(label = verdict, count, 0)) AS freq"),
+        F.expr("sum(if(label = verdict, 0, count)) AS against"),
+    ]
+    shorter = F.expr("explode(transform(tokens, token -> array_remove(tokens, token)))")
+    growing = pin(projected.groupBy(*rule).agg(*counts))
+    found = no_rows(baskets.sparkSession, growing.schema)
+    while not growing.isEmpty():
+        parts = Lookup.of(growing.selectExpr(*rule, "against AS before"), rule)
+        projected = pin(parts.onto(projected, "left_semi"))
+        projected = projected.selectExpr("*", "posexplode(rest) AS (place, token)").selectExpr(
+            "slice(rest, place + 2, size(rest)) AS rest",
+            "label",
+            "count",
+            "array_append(antecedent, token) AS antecedent",
+            "verdict",
+        )
+        longer = pin(projected.groupBy(*rule).agg(*counts).where(F.col("freq") >= least))
+        longer = longer.withColumnRenamed("antecedent", "tokens").withColumn("antecedent", shorter)
+        kept = pin(
+            parts.onto(longer, "inner")
+            .where("against < before OR size(tokens) = 1")
+            .groupBy(F.col("tokens").alias("antecedent"), "verdict", "freq", "against")
+            .count()
+            .where("count = size(antecedent)")
+            .drop("count")
+        )
+        found, growing = found.union(kept), kept.where("against > 0")
+    totals = found.selectExpr("antecedent AS items", "freq + against AS freq").distinct()
+    return pin(totals.union(found.selectExpr("array_append(antecedent, verdict)", "freq")))
 
 
 def _confident(frequent: DataFrame, min_confidence: float) -> DataFrame:
