@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.csv_cells import plain_cells, quoted_cells, without_return
 from tidemark.operators.csv_records import join_records
 from tidemark.operators.joins import Lookup, shuffle_partitions
 from tidemark.operators.ordering import number_pieces
-from tidemark.sources.files import make_way, qualified, read_csv
+from tidemark.sources.files import qualified, read_csv, read_many, write_texts
 from tidemark.sources.scratch import pin_measured
 from tidemark.sources.stores import Log
 from tidemark.sources.tables import read_table
@@ -36,7 +36,7 @@ class CsvFolder:
         A folder that cannot be read, or that has none of the files, is an error.
         """
         self.spark = pairs.sparkSession
-        listing = self.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        listing = files_in(self.spark, path)
         found = listing.select("path", F.xxhash64("length", "modificationTime").alias("revision"))
         named = pairs.select(
             *[F.col(name).cast("bigint") for name in ("file_id", "baseline_id")],
@@ -92,11 +92,10 @@ class DropFolder:
         # first, and choosing CRLF for the second, brings every line back exactly as it was.
         marked = F.col("content").startswith(_BYTE_ORDER_MARK)
         text = F.concat(F.when(marked, _BYTE_ORDER_MARK).otherwise(""), "content")
-        texts = new.where("content <> ''").select("file_id", text)
+        texts = new.where("content <> ''").select("file_id", text.alias("text"))
         # Creating the files costs more than moving their text, so they are dealt out evenly.
         texts = texts.repartition(shuffle_partitions(self.spark), "file_id")
-        make_way(self.spark, self._folder(delivery))
-        texts.write.partitionBy("file_id").text(self._folder(delivery), lineSep="\r\n")
+        write_texts(texts.sortWithinPartitions("file_id"), self._folder(delivery), "\r\n")
         facts = {"revision": F.lit(delivery), "has_content": F.expr("content <> ''")}
         self._manifest.write(new.withColumns(facts).drop("content"), delivery)
 
@@ -145,13 +144,26 @@ def csv_files(spark: SparkSession, data_dir: str, pairs: str | None, drop_folder
     return drops
 
 
+def files_in(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of all files under a folder."""
+
+    def read(reader: DataFrameReader) -> DataFrame:
+        return reader.load(folder, "binaryFile", recursiveFileLookup=True).drop("content")
+
+    return read_many(spark, read)
+
+
 def _split_lines(spark: SparkSession, paths: list[str], file: Column) -> DataFrame:
     """``file, split, line`` for all text under the paths, cut at line feeds."""
-    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-        file.alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line"),
-    )
+
+    def read(reader: DataFrameReader) -> DataFrame:
+        return reader.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+            file.alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.col("value").alias("line"),
+        )
+
+    return read_many(spark, read)
 
 
 def _numbered_lines(spark: SparkSession, paths: list[str], file: Column) -> DataFrame:
