@@ -201,3 +201,22 @@ def test_the_drill_trips_the_alarm_and_spares_untouched_columns(spark, awkward_t
     assert_rows(Log(spark, f"{out}/outbox", "json").read(), rows_of(drifted), "model_name")
     copy = spark.read.csv(f"{out}/drifted_copy", header=True, escape='"')
     assert copy.where("double(feature2) BETWEEN 1000 AND 2000").count() == copy.count() == 2603
+
+
+def test_small_baselines_give_the_same_report_without_shuffled_copies(spark, large_spark):
+    rng, rows = np.random.default_rng(7), []
+    for file_id, size in enumerate([1200, 300, 150, 90, 1, 40]):
+        columns = rng.normal(size=size).round(1), rng.integers(0, 4, size), rng.random(size) < 0.3
+        rows += [(file_id, *map(float, values)) for values in zip(*columns)]
+    rows += [(3, -0.0, 9.0, None), (6, None, math.inf, 1.0)]
+    pairs = [(2, 0), (3, 1), (4, 0), (5, 1), (6, 1), (1, 0), (0, 77)]
+
+    def report(session):
+        files = frame(session, "file_id long, a double, b double, c double", rows)
+        paired = frame(session, "file_id long, baseline_id long", pairs)
+        return shared_baselines.report_against_baselines(files, paired, ["a", "b", "c"]).toArrow()
+
+    with mock.patch.object(shared_baselines, "_report_on_copies", side_effect=AssertionError):
+        together = report(spark)
+    assert len(set(together["method"].to_pylist())) == 5
+    assert differences(together, report(large_spark)) == ""

@@ -3,17 +3,22 @@
 Giving every data set its own copy of its baseline would multiply the work by the number of
 data sets. A baseline column is copied, as value counts, only if it is small or seldom used. For
 all others the report's test is the Wasserstein distance, which is read off one sorted baseline.
+Where a column's cells of all data sets are few enough for one task, the copies stay in that task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tidemark.functions.numeric import is_finite, parse_decimal
-from tidemark.operators.joins import Lookup, shuffle_partitions
+from tidemark.operators.joins import Lookup, broadcast_bytes, in_parts, shuffle_partitions
 from tidemark.operators.ordering import running_totals
 from tidemark.operators.prepare import long_form
 from tidemark.operators.two_sample import (
@@ -21,14 +26,18 @@ from tidemark.operators.two_sample import (
     FEW_VALUES,
     LEAST_SPREAD,
     SMALL_BASELINE,
+    SUMMARY,
     report_on_counts,
+    report_on_summaries,
+    summary_of,
 )
-from tidemark.sources.scratch import pin
+from tidemark.sources.scratch import pin, pin_measured
 
 MOST_COPIED_VALUES = 50_000
 
 _BASELINE = ["baseline_id", "column_name"]
 _FILE = ["file_id", "column_name"]
+_CELL_BYTES = 32
 
 
 def report_against_baselines(
@@ -42,8 +51,9 @@ def report_against_baselines(
     users = Lookup.of(pairs, ["baseline_id"])
     baselines = users.onto(rows.withColumnRenamed("file_id", "baseline_id"), "left_semi")
     currents = users.keyed_by("file_id").onto(rows, "inner")
-    ref = _cells(baselines, ["baseline_id"], columns)
-    return _report_on_numbers(ref, _cells(currents, ["file_id", "baseline_id"], columns), users)
+    ref = _cells(baselines, ["baseline_id"], columns).withColumn("is_ref", F.lit(True))
+    cur = _cells(currents, ["file_id", "baseline_id"], columns).withColumn("is_ref", F.lit(False))
+    return _report_on_numbers(cur.unionByName(ref, allowMissingColumns=True), users)
 
 
 def report_on_untyped(cells: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -56,16 +66,17 @@ def report_on_untyped(cells: DataFrame, pairs: DataFrame) -> DataFrame:
     kinds = Lookup.of(cells.groupBy(*_FILE).agg(F.every(F.isnotnull("number")).alias("own")), _FILE)
     of_baselines = Lookup.of(kinds.table.toDF(*_BASELINE, "theirs"), _BASELINE)
     shared = of_baselines.onto(kinds.table.join(pairs, "file_id"), "inner")
-    shared = Lookup.of(shared.selectExpr(*_FILE, "baseline_id", "own AND theirs AS numeric"), _FILE)
-
-    def sides(kind: str, value: str) -> tuple[DataFrame, DataFrame]:
-        columns, values = shared.where(kind).select("baseline_id"), cells.select(*_FILE, value)
-        of_baseline = columns.keyed_by(*_BASELINE).select().distinct()
-        ref = of_baseline.onto(values.toDF(*_BASELINE, value), "left_semi")
-        return ref, columns.onto(values, "inner")
-
-    numbers = _report_on_numbers(*sides("numeric", "number"), Lookup.of(pairs, ["baseline_id"]))
-    report = numbers.unionByName(_report_on_texts(*sides("NOT numeric", "text")), True)
+    shared = shared.selectExpr(*_FILE, "baseline_id", "own AND theirs AS numeric")
+    as_ref = "baseline_id AS file_id", "column_name", "baseline_id", "numeric", "true"
+    roles = shared.selectExpr("*", "false AS is_ref").union(shared.selectExpr(*as_ref).distinct())
+    roles = Lookup.of(roles, _FILE)
+    numbers = roles.where("numeric").onto(cells.where("number IS NOT NULL").drop("text"), "inner")
+    ref, cur = (
+        roles.where(f"{side} AND NOT numeric").onto(cells.drop("number"), "inner")
+        for side in ("is_ref", "NOT is_ref")
+    )
+    report = _report_on_numbers(numbers.drop("numeric"), Lookup.of(pairs, ["baseline_id"]))
+    report = report.unionByName(_report_on_texts(ref, cur), True)
     return report.withColumn("column_type", F.expr("nvl2(top_text, 'text', 'number')"))
 
 
@@ -94,16 +105,25 @@ def _report_on_texts(ref: DataFrame, cur: DataFrame) -> DataFrame:
     return users.keyed_by(*_FILE).select("top_text").onto_even(report)
 
 
-def _report_on_numbers(ref: DataFrame, cur: DataFrame, users: Lookup) -> DataFrame:
-    large = _large_columns(ref, users.table)
-    report = _report_on_copies(large.onto(ref, "left_anti"), large.onto(cur, "left_anti"), users)
-    if large.is_empty:
-        return report
-    ref, cur = (
-        large.onto(cells, "inner").withColumn("z", F.expr("(number - centre) / spread"))
-        for cells in (ref, cur)
+def _report_on_numbers(cells: DataFrame, users: Lookup) -> DataFrame:
+    """The report from the cells of both sides, which ``is_ref`` tells apart."""
+    ways, (n_together, n_copied, n_ranked) = pin_measured(
+        _ways(cells, users.table),
+        *[F.expr(f"sum(if(way = '{way}', n_cells, 0))") for way in ("together", "copy", "rank")],
     )
-    return report.unionByName(wasserstein_by_rank(ref, cur))
+    if not (n_copied or n_ranked):
+        return _report_together(cells, n_together or 0)
+    large = Lookup.of(ways.where("way <> 'together'").drop("n_cells"), _BASELINE)
+    report = _report_together(large.onto(cells, "left_anti"), n_together or 0)
+
+    def sides(way: str) -> tuple[DataFrame, DataFrame]:
+        own = large.where(F.col("way") == way).onto(cells, "inner")
+        own = pin(own.selectExpr(*cells.columns, "(number - centre) / spread AS z"))
+        return own.where("is_ref").drop("file_id"), own.where("NOT is_ref")
+
+    if n_copied:
+        report = report.unionByName(_report_on_copies(*sides("copy"), users))
+    return report.unionByName(wasserstein_by_rank(*sides("rank"))) if n_ranked else report
 
 
 def _cells(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -111,23 +131,57 @@ def _cells(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> Data
     return cells.withColumnsRenamed({"feature": "column_name", "value": "number"})
 
 
-def _large_columns(ref: DataFrame, pairs: DataFrame) -> Lookup:
-    """The continuous, large columns that are too costly to copy, with ``centre`` and ``spread``.
+def _ways(cells: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each baseline column's ``n_cells``, ``centre`` and ``spread``, and the cheapest ``way``.
 
-    Distinct values are only sketched, so a column must be well beyond few values to qualify.
+    That is 'rank' for a continuous, large column that is too costly to copy, else 'together' if its
+    cells fit a task, else 'copy'. All give the same report. Distinct values are only sketched, so a
+    column must be well beyond few values to be ranked.
     """
-    sizes = ref.groupBy(*_BASELINE).agg(
-        F.expr("count(*) AS n_ref"),
-        F.expr("approx_count_distinct(number, 0.1) AS values"),
-        F.expr("avg(number) AS centre"),
-        F.expr(f"greatest(stddev_pop(number), {LEAST_SPREAD}D) AS spread"),
-    )
-    large = (
-        sizes.where(f"n_ref > {SMALL_BASELINE} AND values > {10 * FEW_VALUES}")
-        .join(pairs.groupBy("baseline_id").agg(F.expr("count(*) AS users")), "baseline_id")
-        .where(f"(users - 1) * values > {MOST_COPIED_VALUES}")
+    of_baseline = "if(is_ref, number, NULL)"
+    sizes = cells.groupBy(*_BASELINE).agg(
+        F.expr("count(*) AS n_cells"),
+        F.expr("count_if(is_ref) AS n_ref"),
+        F.expr(f"approx_count_distinct({of_baseline}, 0.1) AS values"),
+        F.expr(f"avg({of_baseline}) AS centre"),
+        F.expr(f"greatest(stddev_pop({of_baseline}), {LEAST_SPREAD}D) AS spread"),
     )
-    return Lookup.of(large, _BASELINE).select("centre", "spread")
+    # A file that is paired twice has a single report, from the cells of both pairings.
+    paired_once = pairs.groupBy("file_id").count().where("count > 1").isEmpty()
+    most_cells = broadcast_bytes(cells.sparkSession) // _CELL_BYTES if paired_once else 0
+    way = f"""CASE
+        WHEN n_ref > {SMALL_BASELINE} AND values > {10 * FEW_VALUES}
+            AND (users - 1) * values > {MOST_COPIED_VALUES} THEN 'rank'
+        ELSE if(n_cells <= {most_cells}, 'together', 'copy')
+    END AS way"""
+    users = pairs.groupBy("baseline_id").agg(F.expr("count(*) AS users"))
+    used = sizes.join(users, "baseline_id", "left")
+    return used.selectExpr(*_BASELINE, "n_cells", "centre", "spread", way)
+
+
+def _report_together(cells: DataFrame, n_cells: int) -> DataFrame:
+    """The report from one shuffle, which brings each baseline column to the files that use it."""
+    keys = ", ".join(f"{name} {kind}" for name, kind in cells.select(*_FILE).dtypes)
+    schema = StructType.fromDDL(f"{keys}, {SUMMARY}")
+    shape = to_arrow_schema(schema)
+
+    def summaries(column: pa.Table) -> pa.Table:
+        sides = column.group_by(["is_ref", "file_id"], use_threads=False)
+        sides = sides.aggregate([("number", "list")]).sort_by([("is_ref", "descending")])
+        if not sides["is_ref"][0].as_py():
+            return shape.empty_table()
+        baseline, *files = (numbers.values.to_numpy() for numbers in sides["number_list"])
+        known, counts = np.unique(baseline, return_counts=True)
+        name, made = column["column_name"][0].as_py(), []
+        for file_id, own in zip(sides["file_id"].to_pylist()[1:], files):
+            numbers, places = np.unique(np.append(known, own), return_inverse=True)
+            ref = np.bincount(places[: len(known)], counts, len(numbers))
+            cur = np.bincount(places[len(known) :], None, len(numbers))
+            made.append({"file_id": file_id, "column_name": name, **summary_of(numbers, ref, cur)})
+        return pa.Table.from_pylist(made, shape)
+
+    columns = in_parts(cells, _BASELINE, n_cells).groupBy(*_BASELINE)
+    return report_on_summaries(columns.applyInArrow(summaries, schema))
 
 
 def _report_on_copies(ref: DataFrame, cur: DataFrame, users: Lookup) -> DataFrame:

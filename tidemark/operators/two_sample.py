@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +42,11 @@ _FIGURES = {
     # For two values, the square of the pooled two-proportion z.
     "z_squared": "sum(pow(q - p, 2) * total_ref * total_cur / (ref + cur))",
 }
+_REPORTED = [name for name in _FIGURES if name not in ("n_ref", "n_cur", "greatest_value")]
+
+SUMMARY = """
+    n_ref long, n_cur long, n_categories long, is_text boolean, largest_gap double, area double,
+    spread double, chi_square double, jensen_shannon double, z_squared double"""
 
 
 def kolmogorov_smirnov(comparison: Comparison) -> DataFrame:
@@ -119,6 +125,33 @@ def column_report(comparison: Comparison) -> DataFrame:
 
 def report_on_counts(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:func:`column_report` from rows like :meth:`Comparison.cells`, which may be added up."""
+    return report_on_summaries(_ordered_summary(cells, keys, *_REPORTED))
+
+
+def summary_of(numbers: np.ndarray, ref: np.ndarray, cur: np.ndarray) -> dict:
+    """The :data:`SUMMARY` of a column that a task holds: its values in order, and their counts."""
+    n_ref, n_cur = int(ref.sum()), int(cur.sum())
+    p, q = ref / n_ref, cur / n_cur
+    gap = np.abs(ref.cumsum() / n_ref - cur.cumsum() / n_cur)
+    with np.errstate(all="ignore"):
+        divergence = sum(np.where(own > 0, own * np.log(2 * own / (p + q)), 0) for own in (p, q))
+        deviations = p * (numbers - (ref * numbers).sum() / n_ref) ** 2
+        return {
+            "n_ref": n_ref,
+            "n_cur": n_cur,
+            "n_categories": len(numbers),
+            "is_text": False,
+            "largest_gap": gap.max(),
+            "area": (gap[:-1] * np.diff(numbers))[gap[:-1] > 0].sum(),
+            "spread": np.sqrt(deviations[ref > 0].sum()),
+            "chi_square": ((q - p) ** 2 / p * n_cur).sum() if ref.all() else None,
+            "jensen_shannon": np.sqrt(max(0.0, divergence.sum() / 2)),
+            "z_squared": ((q - p) ** 2 * n_ref * n_cur / (ref + cur)).sum(),
+        }
+
+
+def report_on_summaries(summaries: DataFrame) -> DataFrame:
+    """:func:`column_report` from each column's keys and :data:`SUMMARY`."""
     continuous = f"n_categories > {FEW_VALUES} AND NOT is_text"
     is_test = F.col("n_ref") <= SMALL_BASELINE
     method = F.expr(
@@ -137,14 +170,12 @@ def report_on_counts(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
         .otherwise(F.zeroifnull(chi_square_tail(F.expr(squared), F.expr("n_categories - 1"))))
     )
     drifted = F.when(is_test, F.expr("score < threshold")).otherwise(F.expr("score >= threshold"))
-    figures = [name for name in _FIGURES if name not in ("n_ref", "n_cur", "greatest_value")]
     return (
-        _ordered_summary(cells, keys, *figures)
-        .withColumn("method", method)
+        summaries.withColumn("method", method)
         .withColumn("score", score)
         .withColumn("threshold", F.when(is_test, SIGNIFICANCE).otherwise(DISTANCE_LIMIT))
         .withColumn("drifted", drifted)
-        .drop(*figures)
+        .drop(*_REPORTED)
     )
 
 
