@@ -3,12 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_rows, frame, rows_of
 from tidemark.ml.classifier import Forest
-from tidemark.ml.groves import LEAF, Growth, pack
-from tidemark.ml.trees import CROWN, grow_forests, vote
+from tidemark.ml.groves import LEAF, STEM, Growth, pack
+from tidemark.ml.trees import CROWN, _parties, grow_forests, vote
 
 
 def noisy_examples(n):
@@ -83,3 +84,13 @@ def test_a_forest_is_the_same_in_one_block_and_in_many(spark, large_spark, depth
         assert in_parts.where(f"stem <> {CROWN}").count() >= 24
     else:
         assert_rows(in_parts, rows_of(whole))
+
+
+def test_the_rows_that_reach_a_stem_travel_as_one_party():
+    crown = {"grove": 0, "n_roots": 1, "feature": [0, STEM, STEM], "child": [1, 0, 0]}
+    crown |= {"threshold": [399.0, 0.0, 0.0], "share": [0.5] * 3}
+    rows = pa.table({"row_id": range(1000), "inputs": [[float(n)] for n in range(1000)]})
+    (parties,) = _parties(rows, pa.Table.from_pylist([crown]))
+    expected = [list(range(400)), list(range(400, 1000))]
+    assert list(parties["stem"]) == [1, 2] and parties["row_id"].to_pylist() == expected
+    assert [np.frombuffer(packed).tolist() for packed in parties["inputs"]] == expected

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidemark.ml.classifier import Forest
-from tidemark.ml.groves import STEM, Growth, descend, pack
+from tidemark.ml.groves import STEM, Growth, descend_all, pack
 from tidemark.operators.joins import Lookup, shuffle_partitions
 from tidemark.operators.ordering import number_rows
 from tidemark.sources.scratch import pin
@@ -81,15 +81,21 @@ def vote(
     """For each ``key`` and ``row_id`` with a forest: its ``prediction`` and ``confidence``.
 
     A block of rows meets all crowns of its model in one task, which sums their votes. Only a row
-    that ends at a stem goes on, to the task of that branch.
+    that ends at a stem goes on, to the task of that branch, in one *party* with the others of its
+    block that do.
     """
     crowns, branches = (groves.where(f"stem {relation} {CROWN}") for relation in ("=", "<>"))
-    votes = _votes(rows.select(key, "row_id", "inputs"), crowns, [key], block_values)
+    sizes = _sizes(rows, [key], F.size("inputs"), block_values)
+    blocks = _in_blocks(rows.select(key, "row_id", "inputs"), sizes, F.xxhash64("row_id"))
+    crowns = _each_block(sizes.onto_even(crowns, "inner"))
+    fields = f"row_id {_id_type(rows)}, votes long, voters long, grove int, stem int, n_values long"
+    votes = _by_group(blocks, crowns, [key, "block"], _vote, fields)
     if not branches.isEmpty():
         votes = pin(votes)
-        onward = votes.where("at IS NOT NULL").select(key, "row_id", "at.*")
-        later = _votes(onward, branches, [key, "grove", "stem"], block_values)
-        votes = votes.union(later.select(*votes.columns)).groupBy(key, "row_id")
+        onward, votes = votes.where("stem IS NOT NULL"), votes.where("stem IS NULL")
+        stems = _sizes(onward, [key, "grove", "stem"], F.col("n_values"), block_values)
+        later = _branch_votes(blocks, crowns, branches, stems)
+        votes = votes.select(*later.columns).union(later).groupBy(key, "row_id")
         votes = votes.agg(F.sum("votes").alias("votes"), F.sum("voters").alias("voters"))
     share = F.coalesce(F.try_divide("votes", "voters") / _VOTE, F.lit(0.5))
     answers = (share > 0.5).cast("int"), F.greatest(share, 1 - share)
@@ -149,15 +155,32 @@ def _finished(sprouts: DataFrame, pieces: DataFrame, key: str) -> DataFrame:
     return _by_group(sprouts, pieces, [key, "grove", "stem"], _finish, fields)
 
 
-def _votes(rows: DataFrame, groves: DataFrame, keys: list[str], block_values: int) -> DataFrame:
-    """Each row's ``votes`` and ``voters``, and a row more for each stem that it is ``at``."""
-    n_blocks = F.ceil(F.sum(F.size("inputs")) / block_values).alias("n_blocks")
-    sizes = Lookup.of(rows.groupBy(*keys).agg(n_blocks), keys)
-    fields = f"""
-        row_id {rows.schema["row_id"].dataType.simpleString()}, votes long, voters long,
-        at struct<grove: int, stem: int, inputs: array<double>>"""
-    dealt, copies = _in_blocks(rows, sizes, F.xxhash64("row_id")), sizes.onto_even(groves, "inner")
-    return _by_group(dealt, _each_block(copies), [*keys, "block"], _vote, fields)
+def _sizes(rows: DataFrame, keys: list[str], n_values: Column, block_values: int) -> Lookup:
+    n_blocks = F.ceil(F.sum(n_values) / block_values).alias("n_blocks")
+    return Lookup.of(rows.groupBy(*keys).agg(n_blocks), keys)
+
+
+def _id_type(rows: DataFrame) -> str:
+    return rows.schema["row_id"].dataType.simpleString()
+
+
+def _branch_votes(
+    blocks: DataFrame, crowns: DataFrame, branches: DataFrame, stems: Lookup
+) -> DataFrame:
+    """The ``votes`` and ``voters`` of each row at each of the ``stems`` that it reaches."""
+    key, ids = stems.keys[0], f"row_id array<{_id_type(blocks)}>"
+    deep = stems.keyed_by(key).select().distinct()
+    blocks, crowns = deep.onto(blocks, "left_semi"), deep.onto_even(crowns, "left_semi")
+    fields = f"grove int, stem int, {ids}, inputs binary"
+    parties = _by_group(blocks, crowns, [key, "block"], _parties, fields)
+    parties = stems.onto_even(parties.withColumnRenamed("block", "origin"), "inner")
+    parties = parties.withColumn("block", F.pmod("origin", "n_blocks"))
+    copies = _each_block(stems.onto_even(branches, "inner"))
+    fields = f"origin long, {ids}, votes array<int>, voters array<byte>"
+    cast = _by_group(parties, copies, [*stems.keys, "block"], _vote_in_branch, fields)
+    # Back in its block, the votes of a row are added up before they are shuffled one by one.
+    back = cast.repartition(shuffle_partitions(cast.sparkSession), key, "origin")
+    return back.select(key, F.inline(F.arrays_zip("row_id", "votes", "voters")))
 
 
 def _by_row(
@@ -254,13 +277,25 @@ def _pieces(row: dict) -> Iterator[Columns]:
     """The examples of a block that have reached each stem."""
     growth = Growth.thaw(row["growth"])
     sample = growth.sample(row["examples"])
-    sample = sample.keep(growth.nodes["feature"][sample.at] == STEM)
-    sample = sample.keep(np.argsort(sample.at))
-    stems, starts = np.unique(sample.at, return_index=True)
-    pieces = [sample.block[rows].tobytes() for rows in np.split(sample.rows, starts)[1:]]
+    stems, places = _at_stems(growth.nodes, sample.at)
+    pieces = [sample.block.take(sample.rows[own]).tobytes() for own in places]
     yield {"stem": stems, "examples": pieces}
 
 
+def _stem_sizes(nodes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stems that occur in ``at``, and how often."""
+    sizes = np.bincount(at[nodes["feature"][at] == STEM])
+    return np.flatnonzero(sizes), sizes[sizes > 0]
+
+
+def _at_stems(nodes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The stems that occur in ``at``, and at which places."""
+    stems, sizes = _stem_sizes(nodes, at)
+    places = np.flatnonzero(nodes["feature"][at] == STEM)
+    order = at[places].astype(np.min_scalar_type(len(nodes["feature"]))).argsort(kind="stable")
+    return stems, np.split(places[order], sizes.cumsum())[:-1]
+
+
 def _finish(sprout: pa.Table, pieces: pa.Table) -> Iterator[Columns]:
     growth = Growth.thaw(sprout["growth"][0].as_py())
     growth.finish(b"".join(pieces["examples"].to_pylist()))
@@ -276,20 +311,56 @@ def _grove(growth: Growth) -> Columns:
     return figures | {name: [growth.nodes[name].copy()] for name in _ARRAYS}
 
 
-def _vote(rows: pa.Table, groves: pa.Table) -> Iterator[Columns]:
-    inputs, ids = _matrix(rows["inputs"]), rows["row_id"].combine_chunks()
-    votes, voters = np.zeros((2, len(rows)), np.int64)
+def _ends(groves: pa.Table, inputs: np.ndarray) -> Iterator[tuple[int, dict, np.ndarray]]:
+    """Each grove's number and nodes, and the node at which each of its trees leaves each row."""
     for grove in groves.to_struct_array() if len(groves) else ():
         nodes = {name: grove[name].values.to_numpy() for name in _ARRAYS}
-        roots, own = np.divmod(np.arange(grove["n_roots"].as_py() * len(rows)), len(rows))
-        at = descend(nodes, inputs, own, roots)
-        goes_on = nodes["feature"][at] == STEM
-        shares = np.where(goes_on, np.nan, nodes["share"][at]).reshape(-1, len(rows))
-        votes += np.nan_to_num(shares * _VOTE).astype(np.int64).sum(axis=0)
-        voters += np.isfinite(shares).sum(axis=0)
-        if len(own := own[goes_on]):
-            where = pa.repeat(grove["grove"], len(own)), at[goes_on], rows["inputs"].take(own)
-            place = pa.table(where, ["grove", "stem", "inputs"]).to_struct_array().combine_chunks()
-            yield {"row_id": ids.take(own), "at": place}
-    if len(groves):
-        yield {"row_id": ids, "votes": votes, "voters": voters}
+        yield grove["grove"].as_py(), nodes, descend_all(nodes, grove["n_roots"].as_py(), inputs)
+
+
+def _ballots(nodes: dict, at: np.ndarray) -> np.ndarray:
+    """For each row, the sum of the votes of the leaves that it is at, and their number."""
+    is_voter = (nodes["feature"] != STEM) & np.isfinite(nodes["share"])
+    votes = np.where(is_voter, nodes["share"] * _VOTE, 0).astype(np.int64)
+    return np.stack([votes.take(at).sum(axis=0), is_voter.take(at).sum(axis=0)])
+
+
+def _vote(rows: pa.Table, crowns: pa.Table) -> Iterator[Columns]:
+    """The votes of the crowns' leaves, and the number of input values that go on from each stem."""
+    inputs, ballots = _matrix(rows["inputs"]), np.zeros((2, len(rows)), np.int64)
+    for grove, nodes, at in _ends(crowns, inputs):
+        ballots += _ballots(nodes, at)
+        if STEM in nodes["feature"]:
+            stems, sizes = _stem_sizes(nodes, at)
+            n_values = sizes * inputs.shape[1]
+            yield {"grove": [grove] * len(stems), "stem": stems, "n_values": n_values}
+    if len(crowns):
+        yield {"row_id": rows["row_id"].combine_chunks(), "votes": ballots[0], "voters": ballots[1]}
+
+
+def _parties(rows: pa.Table, crowns: pa.Table) -> Iterator[Columns]:
+    inputs, ids = _matrix(rows["inputs"]).astype(float), rows["row_id"].combine_chunks()
+    for grove, nodes, at in _ends(crowns, inputs):
+        stems, places = _at_stems(nodes, at.ravel())
+        if members := [own % len(rows) for own in places]:
+            offsets = np.cumsum([0, *map(len, members)])
+            yield {
+                "grove": [grove] * len(stems),
+                "stem": stems,
+                "row_id": pa.ListArray.from_arrays(offsets, ids.take(np.concatenate(members))),
+                "inputs": [inputs.take(own, axis=0).tobytes() for own in members],
+            }
+
+
+def _vote_in_branch(parties: pa.Table, branch: pa.Table) -> Iterator[Columns]:
+    ids = parties["row_id"].combine_chunks()
+    offsets = np.cumsum([0, *ids.value_lengths().to_pylist()])
+    inputs = np.frombuffer(b"".join(parties["inputs"].to_pylist())).reshape(offsets[-1], -1)
+    for _, nodes, at in _ends(branch, inputs):
+        votes, voters = _ballots(nodes, at)
+        yield {
+            "origin": parties["origin"].combine_chunks(),
+            "row_id": ids,
+            "votes": pa.ListArray.from_arrays(offsets, votes.astype(np.int32)),
+            "voters": pa.ListArray.from_arrays(offsets, voters.astype(np.int8)),
+        }
