@@ -83,10 +83,13 @@ class Fleet:
     def predict(self, rows: DataFrame) -> DataFrame:
         """:meth:`predict_on` a table in whose columns each model finds its features by name."""
         names = feature_columns(rows)
-        by_name = F.map_from_arrays(F.lit(names), F.array(*names).cast("array<double>"))
-        models = Lookup.of(self.models().select(self.key, "features"), [self.key])
-        inputs = F.transform("features", lambda name: by_name[name])
-        examples = models.onto(rows, "inner").withColumn("inputs", inputs)
+        places = F.transform("features", lambda name: F.array_position(F.lit(names), name) - 1)
+        models = self.models().select(self.key, places.cast("array<int>").alias("_places"))
+        placed = Lookup.of(models, [self.key]).onto(rows, "inner")
+        placed = placed.withColumn("_values", F.array(*names).cast("array<double>"))
+        # Coming out of a generator, the inputs are not gathered again for the filter.
+        inputs = F.expr("explode(array(transform(_places, place -> get(_values, place))))")
+        examples = placed.withColumn("inputs", inputs).drop("_places", "_values")
         complete = examples.where(F.forall("inputs", is_finite))
         return self.predict_on(complete).select(*rows.columns, "prediction", "confidence")
 
