@@ -1,13 +1,14 @@
 """Time series, rules and dashboards on hand-worked cases."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from tests.support import INF, NAN, assert_rows, at, frame, rows_of, same, sql_result, write_tables
 from tidemark.functions.clock import latest
 from tidemark.functions.labels import fill_template
-from tidemark.operators import rules, series_views
+from tidemark.operators import joins, rules, series_views
 from tidemark.operators.series import Ticks
 from tidemark.plans import alerts, alerts_sql, series
 from tidemark.sources.stores import KeyedTable, Table
@@ -129,3 +130,16 @@ def test_notices_state_the_value_of_their_time(request, spark, tables):
         assert same(got[:-1], wanted) and (got[-1] is None) == (template is None)
         pattern = r"(-?[0-9.]+(?:E-?\d+)?)".join(map(re.escape, (template or "").split("{$value}")))
         assert {float(n) for n in re.fullmatch(pattern, got[-1] or "").groups()} <= {got[5]}
+
+
+def test_more_buckets_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    rows = [
+        (n, "m_bucket", {"host": str(n // 20), "le": le}, at(n % 20 * 15), 20.0)
+        for n in range(2000)
+        for le in ("1", "+Inf")
+    ]
+    quantiles = view(spark, series_views.histogram_p95, rows)
+    tasks = quantiles.selectExpr("spark_partition_id() AS task", "p95").collect()
+    assert [row.p95 for row in tasks] == pytest.approx([0.95] * 2000)
+    assert max(Counter(row.task for row in tasks).values()) <= 100
