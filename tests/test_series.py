@@ -143,3 +143,15 @@ def test_more_buckets_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
     tasks = quantiles.selectExpr("spark_partition_id() AS task", "p95").collect()
     assert [row.p95 for row in tasks] == pytest.approx([0.95] * 2000)
     assert max(Counter(row.task for row in tasks).values()) <= 100
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+@pytest.mark.parametrize("operator", [series_views.latest_values, series_views.increases])
+def test_every_step_onto_the_grid_is_sized_by_its_rows(request, monkeypatch, session, operator):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    rows = [(n, "m", {"host": str(n // 2)}, at(14 + n % 2), 1.0) for n in range(3000)]
+    on_grid = view(request.getfixturevalue(session), operator, rows)
+    tasks = on_grid.selectExpr("spark_partition_id() AS task", "labels").collect()
+    assert sorted(row.labels for row in tasks) == sorted(f"host={n}" for n in range(1500))
+    assert max(Counter(row.task for row in tasks).values()) <= 100
+    assert "ENSURE_REQUIREMENTS" not in on_grid._jdf.queryExecution().executedPlan().toString()

@@ -63,7 +63,7 @@ def tick_time() -> Column:
 def latest_values(samples: DataFrame, ticks: Ticks) -> DataFrame:
     """Every series at every tick, by its latest sample of the past five minutes."""
     points = series.points(samples)
-    values = names(samples).onto(series.as_of(points, ticks), like=points)
+    values = names(samples).onto_in_parts(series.as_of(points, ticks), like=points)
     sample_ts = F.timestamp_micros("us").alias("sample_ts")
     return values.select("metric", "labels", tick_time(), sample_ts, "value")
 
@@ -71,7 +71,7 @@ def latest_values(samples: DataFrame, ticks: Ticks) -> DataFrame:
 def increases(samples: DataFrame, ticks: Ticks, range_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
     """Every series' growth as a counter over the trailing range, in all and per second."""
     points = series.points(samples, range_seconds)
-    grown = names(samples).onto(series.increase(points, ticks), like=points)
+    grown = names(samples).onto_in_parts(series.increase(points, ticks), like=points)
     rate = F.expr("increase / range_seconds AS rate")
     return grown.select("metric", "labels", tick_time(), "n_samples", "delta", "increase", rate)
 
@@ -81,7 +81,7 @@ def instant_rates(
 ) -> DataFrame:
     """Every series' growth per second between its last two samples."""
     points = series.points(samples, range_seconds)
-    rates = names(samples).onto(series.instant_rate(points, ticks), like=points)
+    rates = names(samples).onto_in_parts(series.instant_rate(points, ticks), like=points)
     return rates.select("metric", "labels", tick_time(), "irate")
 
 
@@ -90,7 +90,7 @@ def cpu_usage(samples: DataFrame, ticks: Ticks) -> DataFrame:
     idle = samples.where((F.col("metric") == CPU_SECONDS) & (label("labels", "mode") == "idle"))
     return (
         describe(idle, label("labels", "instance").alias("instance"))
-        .onto(series.instant_rate(series.points(idle), ticks), like=series.points(idle))
+        .onto_in_parts(series.instant_rate(series.points(idle), ticks), like=series.points(idle))
         .groupBy("instance", tick_time())
         .agg(F.count("*").alias("n_series"), series.busy_percent().alias("busy_percent"))
     )
@@ -99,10 +99,11 @@ def cpu_usage(samples: DataFrame, ticks: Ticks) -> DataFrame:
 def message_rates(samples: DataFrame, ticks: Ticks) -> DataFrame:
     """Messages produced and consumed per second for each topic; a rate of 0 is a stall."""
     counters = samples.where(F.col("metric").isin(PRODUCED, CONSUMED))
+    points = series.points(counters)
     rate = "sum(if(metric = '{}', increase / range_seconds, NULL))"
     return (
         describe(counters, "metric", label("labels", "topic").alias("topic"))
-        .onto(series.increase(series.points(counters), ticks), like=series.points(counters))
+        .onto_in_parts(series.increase(points, ticks), like=points)
         .groupBy("topic", tick_time())
         .agg(
             F.expr(rate.format(PRODUCED)).alias("produce_rate"),
@@ -124,8 +125,9 @@ def histogram_p95(samples: DataFrame, ticks: Ticks) -> DataFrame:
         series.bucket_bound("labels").alias("bound"),
     ).where("bound IS NOT NULL")
     points = series.points(buckets)
-    counts = bounds.onto(series.as_of(points, ticks), "inner", like=points)
-    return series.bucket_quantile(counts, ["metric", "labels"]).select(
+    latest = series.as_of(points, ticks)
+    counts = bounds.onto_in_parts(latest, "inner", like=points)
+    return series.bucket_quantile(counts, ["metric", "labels"], n_rows=latest.count()).select(
         "metric", "labels", tick_time(), "total", F.col("quantile").alias("p95")
     )
 
@@ -136,9 +138,10 @@ def ratios(
     """Each ratio's ``percent`` per label set and tick; null where the divisor is 0."""
     inputs = samples.where(F.col("metric").isin([name for r in wanted for name in (r.a, r.b)]))
     uses = F.array(*[_use(ratio, operand) for ratio in wanted for operand in "ab"])
+    points = series.points(inputs)
     operands = describe(
         inputs, labels_text("labels").alias("labels"), F.inline(F.array_compact(uses))
-    ).onto(series.as_of(series.points(inputs), ticks), "inner", like=series.points(inputs))
+    ).onto_in_parts(series.as_of(points, ticks), "inner", like=points)
     return series.paired(operands, ["ratio_name", "formula", "labels"]).select(
         "ratio_name", "labels", tick_time(), series.percentage().alias("percent")
     )
