@@ -1,10 +1,13 @@
 """Scoring in batches against MLlib's own answers."""
 
 import numpy as np
+import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from tests.support import frame
+from tidemark.ml import flat_forest
 from tidemark.ml.classifier import Classifier
+from tidemark.ml.groves import LEAF, descend_all
 
 
 def test_batches_are_scored_to_the_very_bits_of_mllib(spark, out):
@@ -20,3 +23,29 @@ def test_batches_are_scored_to_the_very_bits_of_mllib(spark, out):
     scored = classifier.predict(usable)
     assert {row.row_id: (row.prediction, row.confidence) for row in scored.collect()} == expected
     assert "ArrowEvalPython" in scored._jdf.queryExecution().executedPlan().toString()
+
+
+def full_trees(n_trees, depth, rng):
+    """Random trees on features 0 to 2, with few thresholds, so that many branches are dead."""
+    places = np.arange(n_trees * (2 ** (depth + 1) - 1))
+    splits = places < n_trees * (2**depth - 1)
+    return {
+        "feature": np.where(splits, rng.integers(3, size=len(places)), LEAF),
+        "threshold": rng.integers(-3, 4, len(places)).astype(float),
+        "child": np.where(splits, n_trees + 2 * places, 0),
+    }
+
+
+@pytest.mark.parametrize("depth", [0, 1, 6])
+def test_masks_find_the_leaves_that_a_descent_finds(depth):
+    rng = np.random.default_rng(depth)
+    nodes = full_trees(20, depth, rng)
+    nodes["feature"][:60:7] = LEAF
+    inputs = rng.choice([*np.arange(-4, 4.5, 0.5), -0.0, -np.inf, np.inf], size=(2000, 4))
+    masks = flat_forest.LeafMasks.of(nodes, 20)
+    assert np.array_equal(masks.ends(inputs), descend_all(nodes, 20, inputs))
+    assert masks.ends(inputs[:0]).shape == (20, 0)
+
+
+def test_trees_with_more_leaves_than_a_mask_has_bits_get_no_masks():
+    assert flat_forest.LeafMasks.of(full_trees(2, 7, np.random.default_rng(0)), 2) is None

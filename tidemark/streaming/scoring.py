@@ -51,11 +51,15 @@ class ScoringConsumer(Consumer):
         scored = self.classifier.predict(decoded.where("problem IS NULL"))
         messages = prediction_messages(scored, POSITION, features, self.version)
         quarantine, predictions = logs = self.log("quarantine"), self.log("predictions", "json")
+        is_repeated = any(log.has(step) for log in logs)
         together(
             self.spark,
             lambda: quarantine.write(set_aside, step),
             lambda: predictions.write(messages, step),
         )
-        # An earlier attempt at this step may have stored other rows, so the logs are read back.
-        rejected, sent = (log.read_step(step, decoded.select(*POSITION).schema) for log in logs)
-        self._answered.add(rejected.union(sent), step)
+        answered = decoded.select(*POSITION)
+        if is_repeated:
+            # An earlier attempt at this step may have stored other rows, so the logs are read back.
+            rejected, sent = (log.read_step(step, answered.schema) for log in logs)
+            answered = rejected.union(sent)
+        self._answered.add(answered, step)
