@@ -142,7 +142,7 @@ def ratios(
     operands = describe(
         inputs, labels_text("labels").alias("labels"), F.inline(F.array_compact(uses))
     ).onto_in_parts(series.as_of(points, ticks), "inner", like=points)
-    return series.paired(operands, ["ratio_name", "formula", "labels"]).select(
+    return series.paired(operands, ["ratio_name", "formula", "labels"], points.count()).select(
         "ratio_name", "labels", tick_time(), series.percentage().alias("percent")
     )
 
