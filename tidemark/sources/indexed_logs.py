@@ -37,9 +37,16 @@ class IndexedLog:
         return TieredLog(self.log.spark, f"{self.log.path}/_keys", self.keys, period)
 
     def append_new(
-        self, entries: DataFrame, as_messages: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        entries: DataFrame,
+        as_messages: Callable[[DataFrame], DataFrame] | None = None,
+        is_pinned: bool = False,
     ) -> None:
-        """Append the entries whose keys are not on record, or the messages made of them."""
+        """Append the entries whose keys are not on record, or the messages made of them.
+
+        They are read twice. ``is_pinned`` says that they come straight from a checkpoint, so that
+        the first append, to which all are new, needs no copy of them.
+        """
         index, step = self.index, self.log.next_step()
         for missing in range(index.next_step(), step):
             index.append(self._entries_of(missing, entries).select(*self._indexed), missing)
@@ -47,7 +54,7 @@ class IndexedLog:
             close_by = near(entries.withColumns(index.filing), self.keys, index.partition_by)
             known = index.read(entries.select(*self._indexed).schema, step, close_by)
             entries = join_on(entries, known.select(*self.keys).distinct(), self.keys, "left_anti")
-        new = pin(entries)
+        new = entries if is_pinned and step == 0 else pin(entries)
         self.log.write(as_messages(new) if as_messages else new, step)
         index.append(new.select(*self._indexed), step)
 
